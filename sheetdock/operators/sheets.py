@@ -20,7 +20,6 @@ from sheetdock.operators.deliveries import (
     newest_deliveries,
     newest_first,
 )
-from sheetdock.scratch import materialize
 from sheetdock.sources.files import FileStore, FileTable
 from sheetdock.sources.layouts import Layouts, StageLayout
 from sheetdock.sources.scan import LOAD_REGION, NO_SHEET, UNREADABLE, Region, scan_blocks
@@ -28,40 +27,38 @@ from sheetdock.sources.scan import LOAD_REGION, NO_SHEET, UNREADABLE, Region, sc
 SHEET_SETTINGS = [*WATCH_SETTINGS, "sheet_name"]
 LOAD_SETTINGS = [*SHEET_SETTINGS, "column_list", "target_table"]
 SHEET = ["feed_id", "file_id"]
+_ONLY_FOR_MATCHING = ("base_path", "file_pattern", "pattern", "n_files")
 _BLOCK_COLUMNS = ("block_no", "rows", "n_rows", "col_nos")
 
 
 def read_sheets(
     store: FileStore, picks: DataFrame, region: Region = LOAD_REGION, detailed: bool = False
 ) -> DataFrame:
-    """Join picks, which name a file and a ``sheet_name``, to the blocks of that sheet.
-
-    A sheet that several feeds load is decoded once. ``picks`` is read twice.
-    """
-    wanted = picks.select(*store.key, "sheet_name").distinct()
-    blocks = scan_blocks(store.fetch(wanted), region, detailed)
-    return picks.join(blocks, ["file_id", "sheet_name"])
+    """Turn picks, which name a file and a ``sheet_name``, into the blocks of that sheet."""
+    files = store.fetch(picks.drop(*_ONLY_FOR_MATCHING))
+    return scan_blocks(files, region, detailed, store.estimated_bytes())
 
 
 def delivered_sheets(
     feeds: DataFrame, store: FileStore, region: Region = LOAD_REGION, detailed: bool = False
 ) -> DataFrame:
     """The blocks of each feed's sheet in all of its deliveries."""
-    return read_sheets(store, materialize(all_deliveries(feeds, store)), region, detailed)
+    return read_sheets(store, all_deliveries(feeds, store), region, detailed)
 
 
 def newest_sheets(
     feeds: DataFrame, store: FileStore, region: Region = LOAD_REGION, detailed: bool = False
 ) -> DataFrame:
     """The blocks of each feed's sheet in its newest delivery."""
-    picks = materialize(newest_deliveries(feeds, store).where("file_id IS NOT NULL"))
+    picks = newest_deliveries(feeds, store).where("file_id IS NOT NULL")
     return read_sheets(store, picks, region, detailed)
 
 
 def every_workbook(table: FileTable, region: Region, sheet_name: str | None = None) -> DataFrame:
     """The blocks of one named tab, or of all tabs, of every readable file."""
-    requests = table.files.withColumn("sheet_name", F.lit(sheet_name).cast("string"))
-    return scan_blocks(requests, region).where("fault IS NULL")
+    tab = F.lit(sheet_name).cast("string").alias("sheet_name")
+    files = table.files.select("file_id", tab, "content")
+    return scan_blocks(files, region, zipped_bytes=table.estimated_bytes()).where("fault IS NULL")
 
 
 def keep_data_rows(blocks: DataFrame, header_row: int = LOAD_REGION.first_row) -> DataFrame:

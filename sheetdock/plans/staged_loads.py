@@ -19,7 +19,7 @@ from sheetdock.plans.dataset import Dataset
 from sheetdock.scratch import materialize, scratch_scope
 from sheetdock.session import in_parallel
 from sheetdock.sources.files import FileStore, FileTable
-from sheetdock.sources.layouts import Layouts, StageColumn, StageLayout
+from sheetdock.sources.layouts import LINEAGE_COLUMNS, Layouts, StageColumn, StageLayout
 from sheetdock.sources.scan import LOAD_REGION, Region
 from sheetdock.sources.spreadsheet import read_sheet
 from sheetdock.warehouse import Warehouse, staging
@@ -96,7 +96,7 @@ def _staged(data: Dataset, *targets: str) -> list[DataFrame]:
             if to.target_table == target
         ]
         if not parts:
-            columns = f"{staging.LINEAGE_COLUMNS}, {data.layouts[target].ddl}, db_prefix string"
+            columns = f"{LINEAGE_COLUMNS}, {data.layouts[target].ddl}, db_prefix string"
             return data.spark.createDataFrame([], columns)
         return reduce(DataFrame.unionByName, parts)
 
@@ -181,12 +181,12 @@ def backfill_deliveries(
     data = Dataset(spark, data_dir, warehouse)
     layout, store = data.profit_layout, data.drop_files
     history = data.warehouse.keyed_table(
-        "profit_history", f"{staging.LINEAGE_COLUMNS}, delivered_on date, {layout.ddl}", SHEET
+        "profit_history", f"{LINEAGE_COLUMNS}, delivered_on date, {layout.ddl}", SHEET
     )
     watches = deliveries.drop_watches(data.feeds_of(layout.target).select(*LOAD_SETTINGS))
     with scratch_scope(spark):
         listing = deliveries.deliverable(store.listing(digests=True))
-        picks = materialize(deliveries.matches(watches, listing))
+        picks = deliveries.matches(watches, listing)
         checked = materialize(sheets.loadable_check(sheets.read_sheets(store, picks), data.layouts))
         heads = sheets.sheet_heads(checked)
 
@@ -196,7 +196,7 @@ def backfill_deliveries(
             dated = due.withColumn("delivered_on", utc_day("modified_at"))
             rows = sheets.staged_rows(dated, layout, [*SHEET, "delivered_on"])
             row = [*SHEET, "row_no"]
-            history.append(rows.join(history.stored_near(picks).select(*row), row, "left_anti"))
+            history.append(rows.join(history.stored_near(heads).select(*row), row, "left_anti"))
 
         rejects = heads.where("fault IS NOT NULL").select(*SHEET, "fault", "detail")
         report = partial(data.warehouse.publish, "backfill_rejects", rejects)
@@ -220,7 +220,7 @@ def restore_from_archive(
     feeds = data.feeds_of(layout.target).select(*LOAD_SETTINGS, "env")
     copies = store.listing().where(utc_day("modified_at") <= day).drop("length")
     with scratch_scope(spark):
-        picks = materialize(deliveries.matches(deliveries.archive_watches(feeds), copies))
+        picks = deliveries.matches(deliveries.archive_watches(feeds), copies)
         checked = materialize(sheets.loadable_check(sheets.read_sheets(store, picks), data.layouts))
         newest = checked.join(sheets.newest_loadable(checked).select(*SHEET), SHEET, "left_semi")
         rows = sheets.staged_rows(newest, layout).selectExpr(

@@ -40,20 +40,20 @@ def build_session(
 
 
 @contextmanager
-def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Give a setting a value inside the block. A block nested in an equal one does nothing."""
-    before = spark.conf.get(key, None)
-    if before == value:
-        yield
-        return
-    spark.conf.set(key, value)
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings for the time of the block. A block nested in an equal one does nothing."""
+    current = {key: spark.conf.get(key, None) for key in settings}
+    changed = {key: before for key, before in current.items() if before != settings[key]}
+    for key in changed:
+        spark.conf.set(key, settings[key])
     try:
         yield
     finally:
-        if before is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before)
+        for key, before in changed.items():
+            if before is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, before)
 
 
 def in_parallel(spark: SparkSession, calls: Iterable[Callable[[], T]]) -> list[T]:

@@ -39,6 +39,9 @@ class FileStore(Protocol):
     def fetch(self, wanted: DataFrame) -> DataFrame:
         """Add ``content`` to rows that hold a file's ``key``."""
 
+    def estimated_bytes(self) -> int | None:
+        """Roughly how large all files are together, if that is known without listing them."""
+
 
 def _path_id():
     return F.xxhash64("folder", "file_name", "modified_at", "length")
@@ -73,18 +76,23 @@ class FileTable:
         )
         return cls(files.withColumn("file_id", _path_id()))
 
+    def with_length(self) -> DataFrame:
+        """The files' rows with the ``length`` of their bytes."""
+        if "length" in self.files.columns:
+            return self.files
+        return self.files.withColumn("length", F.length("content").cast("bigint"))
+
     def listing(self, folders: DataFrame | None = None, digests: bool = False) -> DataFrame:
         """List all files, with ``digests`` also the SHA-256 of their bytes, in one pass."""
-        derived = {"length": "CAST(length(content) AS BIGINT)", "digest": "sha2(content, 256)"}
-        names = [*LISTING_COLUMNS, "digest"] if digests else LISTING_COLUMNS
-        stored = self.files.columns
-        return self.files.selectExpr(
-            *(name if name in stored else f"{derived[name]} AS {name}" for name in names)
-        )
+        digest = "digest" if "digest" in self.files.columns else "sha2(content, 256) AS digest"
+        return self.with_length().selectExpr(*LISTING_COLUMNS, *([digest] if digests else []))
 
     def fetch(self, wanted: DataFrame) -> DataFrame:
         return wanted.join(self.files.select("file_id", "content"), "file_id")
 
+    def estimated_bytes(self) -> int:
+        return int(str(self.files._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
 
 @dataclass(frozen=True)
 class FolderTree:
@@ -118,6 +126,9 @@ class FolderTree:
         schema = f"{timed.schema.toDDL()}, content binary"
         return timed.mapInArrow(partial(_read_files, self.root), schema).drop("millis")
 
+    def estimated_bytes(self) -> None:
+        return None
+
 
 def _open_root(root: str) -> tuple[fs.FileSystem, str]:
     file_system, path = fs.FileSystem.from_uri(root.replace("s3a://", "s3://", 1))

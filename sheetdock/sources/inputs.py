@@ -56,6 +56,14 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_table_file(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read input table ``name`` from Parquet, or from a path ending in ``.csv`` or ``.json``."""
+    reader = spark.read.schema(SCHEMAS[name])
+    if path.endswith(".csv"):
+        return reader.csv(path, header=True, enforceSchema=False, escape='"', mode="FAILFAST")
+    return reader.json(path, mode="FAILFAST") if path.endswith(".json") else reader.parquet(path)
+
+
 def read_input_stream(
     spark: SparkSession, folder: str, name: str, max_bytes_per_batch: str | None = None
 ) -> DataFrame:

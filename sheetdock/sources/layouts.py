@@ -6,10 +6,14 @@ from dataclasses import dataclass
 from itertools import groupby
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from sheetdock.functions.sql import quoted
 
+# Many feeds can share a staging table, so its rows start with where they came from.
+LINEAGE_NAMES = ["feed_id", "file_id", "row_no"]
+LINEAGE_COLUMNS = "feed_id bigint, file_id bigint, row_no int"
+
 
 class StageColumn(NamedTuple):
     name: str
@@ -19,10 +23,26 @@ class StageColumn(NamedTuple):
 
 @dataclass(frozen=True)
 class StageLayout:
-    """The columns that a feed's column list fills, by position, for one target."""
+    """The columns that a feed's column list fills, by position, for one target.
+
+    A staging table that a load creates also has the lineage columns; a caller's own may lack them.
+    """
 
     target: str
     columns: tuple[StageColumn, ...]
+    has_lineage: bool = True
+
+    @classmethod
+    def of_table(cls, spark: SparkSession, table_name: str, target: str) -> StageLayout:
+        """Read the layout of an existing staging table from the catalog."""
+        if not spark.catalog.tableExists(table_name):
+            raise LookupError(f"The table {table_name} doesn't exist.")
+        listed = spark.catalog.listColumns(table_name)
+        columns = tuple(StageColumn(c.name, c.dataType, c.isPartition) for c in listed)
+        lineage, rest = columns[: len(LINEAGE_NAMES)], columns[len(LINEAGE_NAMES) :]
+        if [column.name for column in lineage] == LINEAGE_NAMES:
+            return cls(target, rest)
+        return cls(target, columns, has_lineage=False)
 
     @property
     def names(self) -> list[str]:

@@ -1,11 +1,11 @@
 """The sheet scan: decodes many workbooks in parallel into blocks of rows.
 
-A block is one Spark row that holds a run of sheet rows together with the sheet's header, so
-header logic runs once per block and needs no join. Every scanned sheet has a block number 0,
+A block is one Spark row that holds a run of sheet rows together with the sheet's header and the
+columns that came with the file, such as its feed's settings. Header logic therefore runs once per
+block, and decoded rows never have to be joined back. Every scanned sheet has a block number 0,
 also when it is empty or can't be read.
 
 ================  ==========================================================================
-``file_id``       the file
 ``sheet_name``    the tab's name
 ``tab_no``        its place in the workbook, from 1, and ``visibility`` whether it is hidden
 ``fault``         ``unreadable`` or ``no_sheet``, explained by ``reason``; null otherwise
@@ -17,6 +17,7 @@ also when it is empty or can't be read.
 
 from __future__ import annotations
 
+import math
 import re
 from functools import partial
 from itertools import chain, islice, product
@@ -24,7 +25,7 @@ from string import ascii_uppercase
 from typing import NamedTuple
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -40,10 +41,12 @@ _CELL_DETAILS = (
     " has_formula: boolean, has_result: boolean>"
 )
 _BLOCK = (
-    "file_id bigint, sheet_name string, tab_no int, visibility string, fault string,"
-    " reason string, header array<string>, block_no int,"
-    " rows array<struct<row_no: int, cells: array<{cell}>>>"
+    "sheet_name string, tab_no int, visibility string, fault string, reason string,"
+    " header array<string>, block_no int, rows array<struct<row_no: int, cells: array<{cell}>>>"
 )
+# Decoding a megabyte of zipped workbooks keeps a core busy for about a second.
+_BYTES_PER_TASK = 1 << 20
+_TASKS_PER_CORE = 4
 
 
 class Region(NamedTuple):
@@ -81,26 +84,46 @@ class Region(NamedTuple):
 
 
 # The part of a sheet that a load reads.
-LOAD_REGION = Region.parse("A1:JZ20000")
+LOAD_RANGE = "A1:JZ20000"
+LOAD_REGION = Region.parse(LOAD_RANGE)
 WHOLE_SHEET = Region(1, 1, 2**31 - 1, xlsx.column_number("ZZZ"))
 
 
 def scan_blocks(
-    files: DataFrame, region: Region = LOAD_REGION, detailed: bool = False
+    files: DataFrame,
+    region: Region = LOAD_REGION,
+    detailed: bool = False,
+    zipped_bytes: int | None = None,
 ) -> DataFrame:
-    """Decode rows of ``(file_id, sheet_name, content)``; a null ``sheet_name`` means every tab.
+    """Decode rows with a ``file_id``, ``sheet_name`` and ``content``; a null name means every tab.
 
     Cells are text, or with ``detailed`` structs that also tell the stored number, its format,
-    an error value and whether there is a formula. A workbook can't be split, so files are spread
-    evenly over tasks; shuffling zipped bytes costs little next to decoding them.
+    an error value and whether there is a formula. All other columns are passed on to each block.
+
+    A workbook can't be split, so files are spread evenly over tasks, and so are the feeds of a
+    file that many share. Shuffling zipped bytes costs little next to decoding them.
+    ``zipped_bytes`` is a rough size of the input, from which the number of tasks follows.
     """
-    schema = StructType.fromDDL(_BLOCK.format(cell=_CELL_DETAILS if detailed else "string"))
-    large_types = files.sparkSession.conf.get("spark.sql.execution.arrow.useLargeVarTypes")
+    spark = files.sparkSession
+    block = StructType.fromDDL(_BLOCK.format(cell=_CELL_DETAILS if detailed else "string"))
+    large_types = spark.conf.get("spark.sql.execution.arrow.useLargeVarTypes") == "true"
     decode = partial(
         xlsx.decode,
-        schema=to_arrow_schema(schema, prefers_large_types=large_types == "true"),
+        block_schema=to_arrow_schema(block, prefers_large_types=large_types),
         bounds=tuple(region),
         detailed=detailed,
     )
-    spread = files.select("file_id", "sheet_name", "content").repartition("file_id")
-    return spread.mapInArrow(decode, schema)
+    carried = [field for field in files.schema if field.name not in ("sheet_name", "content")]
+    ids = [name for name in ("file_id", "feed_id") if name in files.columns]
+    spread = files.repartition(_decode_tasks(spark, zipped_bytes), *ids)
+    return spread.mapInArrow(decode, StructType(carried + block.fields))
+
+
+def _decode_tasks(spark: SparkSession, zipped_bytes: int | None) -> int:
+    """Adaptive execution sizes tasks for cheap rows; for workbooks that would give too few."""
+    cores = spark.sparkContext.defaultParallelism
+    most = max(_TASKS_PER_CORE * cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    if zipped_bytes is None:
+        return most
+    waves = math.ceil(zipped_bytes / (cores * _BYTES_PER_TASK))
+    return min(max(waves, 1) * cores, most)

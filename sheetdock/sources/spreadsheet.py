@@ -33,56 +33,59 @@ def read_sheet(
 
     The range applies to each workbook, and its first row is the header. Workbooks are aligned by
     header name, ignoring dots and case. A column that a workbook lacks is null in its rows, unless
-    it is one of the ``required`` names, which are written without dots.
+    it is one of the ``required`` names, which are written without dots and are always columns.
 
     ``_file_id`` and ``_row_no`` tell where a row came from. Lock files and empty files are passed
     over. All files are decoded before this returns, so a bad one raises :class:`WorkbookError`
     before anything is overwritten.
     """
     region = Region.parse(cell_range) if isinstance(cell_range, str) else cell_range
-    files = table.files if "length" in table.files.columns else table.files.withColumn(
-        "length", F.length("content")
+    files = deliverable(table.with_length()).select(
+        "file_id", "folder", "file_name", F.lit(sheet_name).alias("sheet_name"), "content"
     )
-    requests = deliverable(files).withColumn("sheet_name", F.lit(sheet_name))
-    scanned = keep_data_rows(scan_blocks(requests, region), region.first_row)
-    blocks = materialize(with_header_names(scanned))
+    scanned = scan_blocks(files, region, zipped_bytes=table.estimated_bytes())
+    blocks = materialize(with_header_names(keep_data_rows(scanned, region.first_row)))
     heads = blocks.where("block_no = 0")
-    _refuse_bad_files(heads, table, required)
+    _refuse_bad_files(heads, required)
 
-    spellings = heads.selectExpr("posexplode(arrays_zip(name_keys, header, names)) AS (col_no, c)")
-    columns = (
-        spellings.groupBy(F.col("c.name_keys").alias("key"))
-        .agg(F.min("col_no").alias("col_no"), F.min(F.coalesce("c.header", "c.names")).alias("name"))
-        .orderBy("col_no", "key")
-        .take(WHOLE_SHEET.width + 1)
-    )
-    if len(columns) > WHOLE_SHEET.width:
-        raise WorkbookError("The workbooks have more different header names than fit in a sheet.")
-    keys = F.lit([column.key for column in columns]).cast("array<string>")
-    placed = blocks.withColumn("keys", keys).selectExpr(
+    columns = _columns_by_key(heads) or {name.lower(): name for name in required}
+    placed = blocks.withColumn("keys", F.lit(list(columns)).cast("array<string>")).selectExpr(
         "file_id",
         "transform(keys, key -> CAST(array_position(name_keys, key) AS INT)) AS col_nos",
         "inline(rows)",
     )
     return placed.selectExpr(
-        *(f"get(cells, col_nos[{i}] - 1) AS {quoted(c.name)}" for i, c in enumerate(columns)),
+        *(f"get(cells, col_nos[{i}] - 1) AS {quoted(n)}" for i, n in enumerate(columns.values())),
         "file_id AS _file_id",
         "row_no AS _row_no",
     )
 
 
-def _refuse_bad_files(heads: DataFrame, table: FileTable, required: Sequence[str]) -> None:
+def _columns_by_key(heads: DataFrame) -> dict[str, str]:
+    """One spelling of each header name, in sheet order. This is the schema, not data."""
+    spellings = heads.selectExpr("posexplode(arrays_zip(name_keys, header, names)) AS (col_no, c)")
+    columns = (
+        spellings.groupBy(F.col("c.name_keys").alias("key"))
+        .agg(F.expr("min(col_no) AS col_no"), F.expr("min(coalesce(c.header, c.names)) AS name"))
+        .orderBy("col_no", "key")
+        .take(WHOLE_SHEET.width + 1)
+    )
+    if len(columns) > WHOLE_SHEET.width:
+        raise WorkbookError("The workbooks have more different header names than fit in a sheet.")
+    return {column.key: column.name for column in columns}
+
+
+def _refuse_bad_files(heads: DataFrame, required: Sequence[str]) -> None:
     lacking = F.expr("get(filter(required, name -> NOT array_contains(name_keys, lower(name))), 0)")
-    bad = (
+    words = F.expr("""coalesce(concat(' has the header name "', doubled, '" twice'),
+                               concat(' has no column "', lacking, '"'))""")
+    problems = (
         heads.withColumn("required", F.lit(list(required)).cast("array<string>"))
         .withColumns({"doubled": F.get(headers.repeated("name_keys"), 0), "lacking": lacking})
-        .where("coalesce(fault, doubled, lacking) IS NOT NULL")
+        .select(F.coalesce(scan_problem(), F.concat(file_path(), words)).alias("problem"))
+        .where("problem IS NOT NULL")
+        .orderBy("problem")
+        .take(_PROBLEMS_SHOWN)
     )
-    if bad.isEmpty():
-        return
-    words = F.expr("""coalesce(concat(' has the header name "', doubled, '" twice'),
-                               concat(' has no column "', lacking, '"'))""")
-    named = bad.join(table.files.select("file_id", "folder", "file_name"), "file_id")
-    problem = F.coalesce(scan_problem(), F.concat(file_path(), words))
-    problems = named.select(problem).take(_PROBLEMS_SHOWN)
-    raise WorkbookError("; ".join(problem for (problem,) in problems))
+    if problems:
+        raise WorkbookError("; ".join(problem for (problem,) in problems))

@@ -13,11 +13,13 @@ import re
 import struct
 import zipfile
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from datetime import datetime, timedelta
 from decimal import Decimal
+from functools import lru_cache
 from urllib.parse import unquote
 from xml.etree import ElementTree
+from xml.etree.ElementTree import Element
 from xml.parsers import expat
 
 import pyarrow as pa
@@ -26,8 +28,9 @@ import pyarrow as pa
 MAX_INFLATED_BYTES = 4 << 30
 # Rough sizes of one block, which is one Spark row, and of one batch of blocks.
 BLOCK_BYTES = 256 << 10
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 2 << 20
 _CHUNK_BYTES = 32 << 10
+_HEADER_CHUNK_BYTES = 2 << 10
 
 # The built-in number formats that show a date or a time.
 _DATE_FORMAT_IDS = frozenset([*range(14, 23), *range(45, 48)])
@@ -35,34 +38,44 @@ _FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
 _DATE_LETTERS = re.compile("[ymdhs]", re.IGNORECASE)
 _ESCAPE = re.compile("_x([0-9A-Fa-f]{4})_")
 _DOCTYPE = re.compile(rb"[^<]*(?:<[?!][^>]*>\s*)*?<!DOCTYPE")
-_DIGITS = "0123456789"
 _DAMAGE = (
-    zipfile.BadZipFile, zlib.error, struct.error, EOFError, OSError, RuntimeError,
-    ElementTree.ParseError, expat.ExpatError, LookupError, ValueError, OverflowError,
+    zipfile.BadZipFile,
+    zlib.error,
+    struct.error,
+    ElementTree.ParseError,
+    expat.ExpatError,
+    EOFError,
+    LookupError,
+    OSError,
+    OverflowError,
+    RuntimeError,
+    ValueError,
 )
 
+Bounds = tuple[int, int, int, int]
+
 
 def column_number(letters: str) -> int:
     """The number of a column from its letters: A is 1, JZ is 286."""
-    if not re.fullmatch("[A-Za-z]{1,3}", letters):
+    if not re.fullmatch(r"\$?[A-Za-z]{1,3}\$?", letters):
         raise ValueError(f"{letters!r} is not a column")
-    return sum((ord(char) - 64) * 26**i for i, char in enumerate(reversed(letters.upper())))
+    backwards = reversed(letters.strip("$").upper())
+    return sum((ord(char) - 64) * 26**i for i, char in enumerate(backwards))
 
 
 def _unescaped(text: str) -> str:
-    if "_x" not in text:
-        return text
     units = _ESCAPE.sub(lambda match: chr(int(match[1], 16)), text)
     return units.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
 
 
-def _number_text(number: float) -> str | None:
+def _number_text(stored: str) -> str | None:
+    number = float(stored)
+    if number.is_integer() and -1e15 < number < 1e15:
+        return str(int(number))
     text = repr(number)
-    if text.endswith(".0"):
-        return text[:-2] if number else "0"
     if "e" in text:
         return format(Decimal(text), "f")
-    return text if math.isfinite(number) else None
+    return text.removesuffix(".0") if math.isfinite(number) else None
 
 
 def _instant_text(origin: datetime, days: float) -> str:
@@ -70,19 +83,70 @@ def _instant_text(origin: datetime, days: float) -> str:
     return instant.replace(tzinfo=None).isoformat(" ").removesuffix(" 00:00:00")
 
 
+def _date_text(stored: str, is_1904: bool) -> str | None:
+    serial = float(stored)
+    if not 0 <= serial < (2957003 if is_1904 else 2958465) + 0.99999:
+        return _number_text(stored)
+    if is_1904:
+        return _instant_text(datetime(1904, 1, 1), serial)
+    # The 1900 system counts a 29 February 1900 that never was.
+    return _instant_text(datetime(1899, 12, 30 if serial >= 61 else 31), serial)
+
+
+def _sections(xml: bytes) -> dict[str, Element]:
+    return {child.tag.rpartition("}")[2]: child for child in ElementTree.fromstring(xml)}
+
+
+def _links(xml: bytes, folder: str) -> dict[str, tuple[str, str]]:
+    """The kind and the target part of each relationship, by its id."""
+    links = {}
+    for link in ElementTree.fromstring(xml):
+        target = posixpath.normpath(posixpath.join("/", folder, unquote(link.attrib["Target"])))
+        kind = link.attrib["Type"].rpartition("/")[2]
+        links[link.attrib["Id"]] = (kind, target.lstrip("/").lower())
+    return links
+
+
+def _styles(xml: bytes) -> tuple[dict[str, tuple[int, str | None]], set[str]]:
+    """The number format of each cell style, without a code if built in, and the date styles."""
+    groups = _sections(xml)
+    codes = {int(f.attrib["numFmtId"]): f.get("formatCode") for f in groups.get("numFmts", ())}
+    ids = (int(style.get("numFmtId", "0")) for style in groups.get("cellXfs", ()))
+    formats = {str(style): (id_, codes.get(id_)) for style, id_ in enumerate(ids)}
+
+    def is_date(format_id: int, code: str | None) -> bool:
+        if code is None:
+            return format_id in _DATE_FORMAT_IDS
+        return bool(_DATE_LETTERS.search(_FORMAT_LITERALS.sub("", code)))
+
+    return formats, {style for style, number_format in formats.items() if is_date(*number_format)}
+
+
+class Memo:
+    """What a task remembers between files: deliveries repeat their template and their dates."""
+
+    def __init__(self):
+        self.links = lru_cache(maxsize=64)(_links)
+        self.styles = lru_cache(maxsize=8)(_styles)
+        self.date_text = lru_cache(maxsize=4096)(_date_text)
+        self.column_numbers: dict[str, int] = {}
+
+
 class Workbook:
     """An open package. Parts are inflated and parsed in chunks, and only when they are needed."""
 
-    def __init__(self, content: bytes):
+    def __init__(self, content: bytes, memo: Memo):
+        self._memo = memo
         self._zip = zipfile.ZipFile(io.BytesIO(content))
         self._parts = {unquote(part.filename).lower(): part for part in self._zip.infolist()}
         if sum(part.file_size for part in self._parts.values()) > MAX_INFLATED_BYTES:
             raise ValueError("the package inflates to more than the limit")
         self._unverified = set(self._parts)
 
-        main = dict(self._links("").values())["officeDocument"]
-        book = {child.tag.rpartition("}")[2]: child for child in self._elements(main, "*")}
-        links = self._links(main)
+        main = dict(memo.links(self._whole("_rels/.rels"), "").values())["officeDocument"]
+        folder, name = posixpath.split(main)
+        links = memo.links(self._whole(posixpath.join(folder, "_rels", f"{name}.rels")), folder)
+        book = _sections(self._whole(main))
         namespace = book["sheets"].tag.removesuffix("sheets")
         self._v, self._is, self._t, self._r, self._f = (
             namespace + name for name in ("v", "is", "t", "r", "f")
@@ -100,32 +164,28 @@ class Workbook:
         shared = dict(links.values())
         items = self._elements(shared["sharedStrings"], "*") if "sharedStrings" in shared else ()
         self._strings = [self._string(item) for item in items]
-        self._formats = self._number_formats(shared["styles"]) if "styles" in shared else {}
-        self._date_styles = {
-            style
-            for style, (format_id, code) in self._formats.items()
-            if (
-                format_id in _DATE_FORMAT_IDS
-                if code is None
-                else _DATE_LETTERS.search(_FORMAT_LITERALS.sub("", code))
-            )
-        }
-
-    def _chunks(self, part: str) -> Iterator[bytes]:
+        styles = self._whole(shared["styles"]) if "styles" in shared else b"<none/>"
+        self._formats, self._date_styles = memo.styles(styles)
+
+    def _chunks(self, part: str, size: int = _CHUNK_BYTES) -> Iterator[bytes]:
         with self._zip.open(self._parts[part]) as stream:
-            chunk = stream.read(_CHUNK_BYTES)
+            chunk = stream.read(size)
             if part.endswith((".xml", ".rels")) and _DOCTYPE.match(chunk):
                 raise ValueError(f"the part {part} declares a document type")
             while chunk:
                 yield chunk
-                chunk = stream.read(_CHUNK_BYTES)
+                chunk = stream.read(size)
+
+    def _whole(self, part: str) -> bytes:
+        self._unverified.discard(part)
+        return b"".join(self._chunks(part))
 
-    def _elements(self, part: str, parent_path: str) -> Iterator[ElementTree.Element]:
+    def _elements(self, part: str, parent_path: str, size: int = _CHUNK_BYTES) -> Iterator[Element]:
         """Yield the children of one element of a part, keeping a chunk's worth in memory."""
         builder = ElementTree.TreeBuilder()
         document = builder.start("document", {})
         parser = ElementTree.XMLParser(target=builder)
-        for count, chunk in enumerate(self._chunks(part)):
+        for count, chunk in enumerate(self._chunks(part, size)):
             if count and (parent := document.find(parent_path)) is not None:
                 complete = parent[:-1]
                 del parent[:-1]
@@ -136,63 +196,38 @@ class Workbook:
         if (parent := document.find(parent_path)) is not None:
             yield from parent
 
-    def _links(self, part: str) -> dict[str, tuple[str, str]]:
-        """Return the kind and the target of each relationship of a part, by its id."""
-        folder, name = posixpath.split(part)
-        links = {}
-        for link in self._elements(posixpath.join(folder, "_rels", f"{name}.rels"), "*"):
-            target = posixpath.join("/", folder, unquote(link.attrib["Target"]))
-            kind = link.attrib["Type"].rpartition("/")[2]
-            links[link.attrib["Id"]] = (kind, posixpath.normpath(target).lstrip("/").lower())
-        return links
-
-    def _number_formats(self, part: str) -> dict[str, tuple[int, str | None]]:
-        """Return the number format of each cell style; built-in formats have no code."""
-        groups = {group.tag.rpartition("}")[2]: group for group in self._elements(part, "*")}
-        codes = {int(f.attrib["numFmtId"]): f.get("formatCode") for f in groups.get("numFmts", ())}
-        ids = (int(style.get("numFmtId", "0")) for style in groups.get("cellXfs", ()))
-        return {str(style): (id_, codes.get(id_)) for style, id_ in enumerate(ids)}
-
-    def _string(self, item: ElementTree.Element) -> str | None:
+    def _string(self, item: Element) -> str | None:
         text = ""
         for child in item:
-            if child.tag == self._t:
-                text += _unescaped(child.text or "")
-            elif child.tag == self._r:
-                text += _unescaped(child.findtext(self._t, ""))
+            tag = child.tag
+            run = child.text if tag == self._t else tag == self._r and child.findtext(self._t)
+            if run:
+                text += _unescaped(run) if "_x" in run else run
         return text or None
 
-    def _date_text(self, serial: float) -> str | None:
-        if not 0 <= serial < (2957003 if self._is_1904 else 2958465) + 0.99999:
-            return _number_text(serial)
-        if self._is_1904:
-            return _instant_text(datetime(1904, 1, 1), serial)
-        # The 1900 system counts a 29 February 1900 that never was.
-        return _instant_text(datetime(1899, 12, 30 if serial >= 61 else 31), serial)
-
-    def text(self, cell: ElementTree.Element) -> str | None:
+    def text(self, cell: Element) -> str | None:
         """The text of a cell; None for errors, empty strings and formulas without a result."""
         kind = cell.get("t", "n")
         if kind == "inlineStr":
             item = cell.find(self._is)
             return None if item is None else self._string(item)
         stored = cell.findtext(self._v)
-        if not stored or kind == "e":
+        if not stored:
             return None
-        if kind == "s":
-            return self._strings[int(stored)]
         if kind == "n":
             if cell.get("s", "0") in self._date_styles:
-                return self._date_text(float(stored))
-            return _number_text(float(stored))
+                return self._memo.date_text(stored, self._is_1904)
+            return _number_text(stored)
+        if kind == "s":
+            return self._strings[int(stored)]
         if kind == "b":
             return "TRUE" if stored.strip() in ("1", "true") else "FALSE"
         if kind == "d":
             instant = datetime.fromisoformat(stored)
             return _instant_text(instant.replace(microsecond=0), instant.microsecond / 864e8)
-        return _unescaped(stored)
+        return None if kind == "e" else _unescaped(stored)
 
-    def details(self, cell: ElementTree.Element) -> tuple | None:
+    def details(self, cell: Element) -> tuple | None:
         """A cell as (text, number, format_id, format_code, error, has_formula, has_result)."""
         kind, stored, text = cell.get("t", "n"), cell.findtext(self._v), self.text(cell)
         error = stored if kind == "e" and stored else None
@@ -204,37 +239,35 @@ class Workbook:
         number_format = self._formats.get(cell.get("s", "0"), (0, None))
         return text, number, *number_format, error, has_formula, bool(stored) or empty_string
 
-    def rows(self, part: str, bounds: tuple[int, int, int, int], read: Callable) -> list[tuple]:
+    def rows(self, part: str, bounds: Bounds, read: Callable) -> list[tuple[int, list]]:
         """Return (row_no, cells) for the rows with something in them; cells end at the last one."""
         first_row, first_col, last_row, last_col = bounds
+        numbers = self._memo.column_numbers
         grid: dict[int, list] = {}
-        offsets: dict[str, int] = {}
-        width = last_col - first_col + 1
         row_no = 0
-        for row in self._elements(part, "*/{*}sheetData"):
-            named = row.get("r") or (len(row) and row[0].get("r", "").lstrip("$").upper())
+        size = _CHUNK_BYTES if last_row > first_row else _HEADER_CHUNK_BYTES
+        for row in self._elements(part, "*/{*}sheetData", size):
+            named = row.get("r") or (len(row) and row[0].get("r", "").upper())
             row_no = int(named.lstrip("ABCDEFGHIJKLMNOPQRSTUVWXYZ$")) if named else row_no + 1
             if row_no > last_row:
                 break
             if row_no < first_row:
                 continue
-            if row_no >= 1 << 31:
-                raise ValueError(f"there is no row {row_no}")
             cells = grid.setdefault(row_no, [])
-            offset = -first_col
+            col_no = 0
             for cell in row:
                 if address := cell.get("r"):
-                    letters = address.rstrip(_DIGITS)
-                    if (offset := offsets.get(letters)) is None:
-                        offset = offsets[letters] = column_number(letters.strip("$")) - first_col
+                    letters = address.rstrip("0123456789")
+                    if (col_no := numbers.get(letters)) is None:
+                        col_no = numbers[letters] = column_number(letters)
                 else:
-                    offset += 1
-                if 0 <= offset < width and (value := read(cell)) is not None:
-                    if offset == len(cells):
-                        cells.append(value)
+                    col_no += 1
+                if first_col <= col_no <= last_col and (value := read(cell)) is not None:
+                    if gap := col_no - first_col - len(cells):
+                        cells.extend([None] * (gap + 1))
+                        cells[col_no - first_col] = value
                     else:
-                        cells.extend([None] * (offset + 1 - len(cells)))
-                        cells[offset] = value
+                        cells.append(value)
         return [(number, cells) for number, cells in sorted(grid.items()) if cells]
 
     def verify(self) -> None:
@@ -248,48 +281,59 @@ class Workbook:
                 parser.Parse(b"", True)
 
 
-def _blocks(content, sheet_name, bounds, detailed) -> Iterator[tuple[int, dict]]:
+def blocks_of(
+    content: bytes | None, sheet_name: str | None, bounds: Bounds, detailed: bool, memo: Memo
+) -> Iterator[tuple[int, dict]]:
     """Yield the blocks of one file with their sizes. A damaged file gives only its fault."""
+    nothing = {"sheet_name": sheet_name, "header": [], "block_no": 0, "rows": []}
     try:
-        book = Workbook(content or b"")
-        read = book.details if detailed else book.text
+        book = Workbook(content or b"", memo)
         tabs = [tab for tab in book.tabs if sheet_name in (None, tab[1])]
+        read = book.details if detailed else book.text
         sheets = [(tab, book.rows(tab[3], bounds, read)) for tab in tabs]
         book.verify()
     except _DAMAGE as error:
-        yield 0, {"fault": "unreadable", "reason": f"{type(error).__name__}: {error}"}
+        yield 0, nothing | {"fault": "unreadable", "reason": f"{type(error).__name__}: {error}"}
         return
     if not sheets:
-        yield 0, {"fault": "no_sheet", "reason": f"its tabs are {[tab[1] for tab in book.tabs]}"}
+        yield 0, nothing | {"fault": "no_sheet", "reason": f"it has {[t[1] for t in book.tabs]}"}
+
+    def texts(cells: list) -> list[str | None]:
+        return [cell and cell[0] for cell in cells] if detailed else cells
+
     for (tab_no, name, visibility, _), rows in sheets if sheet_name is None else sheets[:1]:
-        texts = (lambda cells: [c and c[0] for c in cells]) if detailed else (lambda cells: cells)
         header = texts(rows[0][1]) if rows and rows[0][0] == bounds[0] else []
         tab = {"sheet_name": name, "tab_no": tab_no, "visibility": visibility, "header": header}
         start = size = block_no = 0
         for end, (_, cells) in enumerate(rows, 1):
-            size += 12 * len(cells) + sum(map(len, filter(None, texts(cells))))
+            size += 12 * len(cells) + len("".join(filter(None, texts(cells))))
             if size >= BLOCK_BYTES and end < len(rows):
-                yield size, {**tab, "block_no": block_no, "rows": rows[start:end]}
+                yield size, tab | {"block_no": block_no, "rows": rows[start:end]}
                 start, size, block_no = end, 0, block_no + 1
-        yield size, {**tab, "block_no": block_no, "rows": rows[start:]}
+        yield size, tab | {"block_no": block_no, "rows": rows[start:]}
 
 
 def decode(
-    batches: Iterator[pa.RecordBatch],
-    schema: pa.Schema,
-    bounds: tuple[int, int, int, int],
-    detailed: bool,
+    batches: Iterable[pa.RecordBatch], block_schema: pa.Schema, bounds: Bounds, detailed: bool
 ) -> Iterator[pa.RecordBatch]:
-    """Turn batches of (file_id, sheet_name, content) into batches of blocks of bounded size."""
-    pending, pending_bytes = [], 0
-    for batch in batches:
-        for file_id, sheet_name, content in zip(*batch.columns):
-            request = {"file_id": file_id.as_py(), "sheet_name": sheet_name.as_py()}
-            for size, block in _blocks(content.as_py(), request["sheet_name"], bounds, detailed):
-                pending.append({"block_no": 0, "header": [], "rows": [], **request, **block})
+    """Replace ``sheet_name`` and ``content`` by blocks, repeating the other columns for each."""
+    memo = Memo()
+
+    def joined(files: pa.RecordBatch, origins: list[int], blocks: list[dict]) -> pa.RecordBatch:
+        carried = files.drop_columns(["sheet_name", "content"]).take(origins)
+        decoded = pa.RecordBatch.from_pylist(blocks, block_schema)
+        names = carried.schema.names + block_schema.names
+        return pa.record_batch(carried.columns + decoded.columns, names)
+
+    for files in batches:
+        origins, blocks, pending_bytes = [], [], 0
+        for i, (content, name) in enumerate(zip(files["content"], files["sheet_name"])):
+            for size, block in blocks_of(content.as_py(), name.as_py(), bounds, detailed, memo):
+                origins.append(i)
+                blocks.append(block)
                 pending_bytes += size + 256
                 if pending_bytes >= BATCH_BYTES:
-                    yield pa.RecordBatch.from_pylist(pending, schema)
-                    pending, pending_bytes = [], 0
-    if pending:
-        yield pa.RecordBatch.from_pylist(pending, schema)
+                    yield joined(files, origins, blocks)
+                    origins, blocks, pending_bytes = [], [], 0
+        if blocks:
+            yield joined(files, origins, blocks)

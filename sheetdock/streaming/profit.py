@@ -48,9 +48,9 @@ class WorkbookStream:
         )
 
     def start(self, files: DataFrame, interval: str | None = None) -> StreamingQuery:
-        measured = files.selectExpr("*", "CAST(length(content) AS BIGINT) AS length")
+        arrivals = deliveries.deliverable(FileTable(files).with_length())
         name = self.target.name.partition(".")[2]
-        return start(deliveries.deliverable(measured), self.warehouse, name, self.merge, interval)
+        return start(arrivals, self.warehouse, name, self.merge, interval)
 
     def merge(self, files: DataFrame) -> None:
         store = FileTable(files)

@@ -8,12 +8,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sheetdock.functions.times import utc_day
 from sheetdock.operators import runs
-from sheetdock.session import session_setting
+from sheetdock.session import session_settings
 from sheetdock.streaming.runner import start
 from sheetdock.warehouse import Warehouse
 
 _GROUP = ["run_day", "env", "status"]
-_STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    )
+}
 
 
 class RunOutcomes:
@@ -44,8 +48,7 @@ class RunOutcomes:
             .groupBy(*_GROUP)
             .agg(F.expr("count(*) AS n_runs"), F.expr("coalesce(sum(row_count), 0) AS rows_read"))
         )
-        provider = "spark.sql.streaming.stateStore.providerClass"
-        with session_setting(self.warehouse.spark, provider, _STATE_ON_DISK):
+        with session_settings(self.warehouse.spark, _STATE_ON_DISK):
             return start(totals, self.warehouse, "run_outcomes", self.merge, interval, "update")
 
     def merge(self, totals: DataFrame) -> None:

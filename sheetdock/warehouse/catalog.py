@@ -126,7 +126,11 @@ class Warehouse:
 
     def read(self, name: str, db_prefix: str | None = None) -> DataFrame:
         """Read a table that this session has opened or that the metastore knows."""
-        return self.spark.table(self._locate(name, db_prefix)[0])
+        return self.spark.table(self.table_name(name, db_prefix))
+
+    def table_name(self, name: str, db_prefix: str | None = None) -> str:
+        """A table's full name in the catalog."""
+        return self._locate(name, db_prefix)[0]
 
     def _locate(self, name: str, db_prefix: str | None) -> tuple[str, str]:
         database, name = self.database(db_prefix), identifier(name)

@@ -12,12 +12,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetdock.functions.sql import literal, quoted
-from sheetdock.session import session_setting
+from sheetdock.session import session_settings
 
+_OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 
-def overwrite_mode(spark: SparkSession, mode: str) -> AbstractContextManager[None]:
-    """Make overwrites replace whole tables (``STATIC``) or only some partitions (``DYNAMIC``)."""
-    return session_setting(spark, "spark.sql.sources.partitionOverwriteMode", mode)
+
+def overwriting_tables(spark: SparkSession) -> AbstractContextManager[None]:
+    """Inside the block, an overwrite replaces the whole of a partitioned table."""
+    return session_settings(spark, {_OVERWRITE_MODE: "STATIC"})
+
+
+def overwriting_partitions(spark: SparkSession) -> AbstractContextManager[None]:
+    """Inside the block, an overwrite replaces only the partitions that get rows."""
+    settings = {_OVERWRITE_MODE: "DYNAMIC", "hive.exec.dynamic.partition.mode": "nonstrict"}
+    return session_settings(spark, settings)
 
 
 @dataclass(frozen=True)
@@ -47,13 +55,12 @@ class Table:
         if not self.partition_by:
             self.insert(rows, overwrite=True)
             return
-        with overwrite_mode(self.spark, "STATIC"):
+        with overwriting_tables(self.spark):
             self.insert(rows, overwrite=True)
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that get at least one of these rows, and leave the others."""
-        hive_mode = session_setting(self.spark, "hive.exec.dynamic.partition.mode", "nonstrict")
-        with overwrite_mode(self.spark, "DYNAMIC"), hive_mode:
+        with overwriting_partitions(self.spark):
             self.insert(rows, overwrite=True)
 
     def insert(self, rows: DataFrame, overwrite: bool) -> None:
