@@ -25,6 +25,7 @@ DATA_SETS = os.environ.get("TEST_SETS", "sf0.01,awkward").split(",")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     settings = {
         "spark.driver.memory": "4g",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("default-warehouse")),
         # Results must not depend on the session's time zone, so tests run in an unusual one.
@@ -32,7 +33,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         # Even tiny inputs are cut into several partitions, as large ones would be.
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "2k",
     }
-    session = build_session("local[*]", settings)
+    # A task gets a second attempt, as on a cluster.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
 
