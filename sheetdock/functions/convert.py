@@ -19,7 +19,8 @@ _NUMBER = _PLAIN_NUMBER + r"(?:[eE][+-]?[0-9]++)?"
 _DAY_OR_INSTANT = (
     r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?: (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?"
 )
-_FLAG = r"(?i:true|t|yes|y|1|false|f|no|n|0)"
+_YES = ("true", "t", "yes", "y", "1")
+_NO = ("false", "f", "no", "n", "0")
 
 
 def _guarded(text: str, shape: str, value: str) -> str:
@@ -48,7 +49,8 @@ def conversion_sql(text: str, data_type: str) -> str:
         plain = _guarded(text, _PLAIN_NUMBER, cast)
         return f"coalesce({plain}, {_guarded(text, _NUMBER, scientific)})"
     if family == "boolean":
-        return _guarded(text, _FLAG, cast)
+        word = f"lower({text})"
+        return f"CASE WHEN {word} IN {_YES} THEN true WHEN {word} IN {_NO} THEN false END"
     if family in ("date", "timestamp_ntz"):
         return _guarded(text, _DAY_OR_INSTANT, cast)
     if family == "timestamp":

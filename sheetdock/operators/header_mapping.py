@@ -7,7 +7,7 @@ three-letter pieces, or nothing but its target.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sheetdock.functions import headers
@@ -20,14 +20,18 @@ _FEATURE = ["target_table", "level", "feature"]
 _VOTE_SCALE = 1_000_000
 
 
-def labelled_entries(feeds: DataFrame, layouts: Layouts) -> DataFrame:
-    """Each entry of the complete column lists, with the column it fills as ``actual``."""
+def _labels(layouts: Layouts) -> Column:
+    """The column names of a feed's target, in order; null if it has no staging table."""
     by_target = ", ".join(
         f"{literal(target)}, array({', '.join(map(literal, layout.names))})"
         for target, layout in layouts.items()
     )
-    labels = f"CAST(map({by_target}) AS map<string, array<string>>)[target_table] AS labels"
-    lists = feeds.withColumn("entries", headers.list_entries()).selectExpr("*", labels)
+    return F.expr(f"CAST(map({by_target}) AS map<string, array<string>>)[target_table]")
+
+
+def labelled_entries(feeds: DataFrame, layouts: Layouts) -> DataFrame:
+    """Each entry of the complete column lists, with the column it fills as ``actual``."""
+    lists = feeds.withColumns({"entries": headers.list_entries(), "labels": _labels(layouts)})
     complete = lists.where("size(entries) = size(labels) AND NOT array_contains(entries, '*')")
     entries = complete.selectExpr("*", "posexplode(entries) AS (i, entry)")
     return entries.selectExpr("feed_id", *_NAME, "i + 1 AS ordinal", "labels[i] AS actual")
@@ -60,7 +64,10 @@ def train(examples: DataFrame) -> DataFrame:
 
 
 def predict(model: DataFrame, entries: DataFrame) -> DataFrame:
-    """Add ``predicted`` to rows of ``target_table`` and ``entry``; null for an unseen target."""
+    """Add ``predicted`` to rows of ``target_table`` and ``entry``; null for an unseen target.
+
+    ``level`` tells what decided, from 2 for the whole name to 0, and ``score`` how clearly.
+    """
     features = _features(entries.select(*_NAME).distinct())
     scores = (
         join_summary(features, model, _FEATURE)
@@ -68,8 +75,41 @@ def predict(model: DataFrame, entries: DataFrame) -> DataFrame:
         .groupBy(*_NAME, "level", "label")
         .agg(F.sum("vote").alias("score"))
     )
-    winner = F.expr("min(struct(-level, -score, label)).label AS predicted")
-    return join_summary(entries, scores.groupBy(*_NAME).agg(winner), _NAME, "left")
+    best = F.expr("min_by(struct(label AS predicted, level, score), struct(-level, -score, label))")
+    winners = scores.groupBy(*_NAME).agg(best.alias("best")).select(*_NAME, "best.*")
+    return join_summary(entries, winners, _NAME, "left")
+
+
+def proposed_lists(model: DataFrame, heads: DataFrame, layouts: Layouts) -> DataFrame:
+    """Propose a column list for each sheet from its header ``names``, which are read twice.
+
+    Of the names that the model maps to a staging column, one that the feed's ``column_list`` has
+    already comes first, then the one the model is surest about. A column that gets no name is
+    listed in ``unmatched``, and then there is no ``proposed_list``.
+    """
+    sheet = ["feed_id", "file_id", "target_table"]
+    names = (
+        heads.selectExpr(*sheet, "column_list", "posexplode(names) AS (col_no, entry)")
+        .where("entry != '*' AND NOT contains(entry, ',')")
+        .withColumn("is_new", F.expr("find_in_set(lower(entry), lower(column_list)) = 0"))
+        .drop("column_list")
+    )
+    guess = "struct(is_new, -level AS doubt, -score AS weakness, col_no, entry, predicted)"
+    mapped = (
+        predict(model, names)
+        .where("level > 0")
+        .groupBy(*sheet)
+        .agg(F.expr(f"sort_array(collect_list({guess})) AS guesses"))
+    )
+    picks = "transform(labels, label -> get(filter(guesses, g -> g.predicted = label), 0).entry)"
+    proposals = (
+        heads.join(mapped, sheet, "left")
+        .withColumn("labels", _labels(layouts))
+        .withColumn("picks", F.expr(picks))
+        .withColumn("unmatched", F.expr("filter(labels, (label, i) -> picks[i] IS NULL)"))
+    )
+    proposed = F.expr("IF(size(unmatched) = 0, array_join(picks, ','), NULL) AS proposed_list")
+    return proposals.select(*heads.columns, proposed, "unmatched")
 
 
 def accuracy(predictions: DataFrame) -> DataFrame:

@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheetdock.functions import headers
-from sheetdock.functions.convert import conversion_sql
-from sheetdock.functions.sql import quoted
+from sheetdock.functions.convert import conversion_sql, unfit_sql
+from sheetdock.functions.sql import literal, quoted
 from sheetdock.operators.sheets import SHEET, keep_data_rows, with_header_names, with_selection
+from sheetdock.sources.layouts import Layouts
 from sheetdock.sources.scan import LOAD_REGION, Region
 
 # The types that are tried for a column, the most specific first.
@@ -137,6 +138,37 @@ def broken_cells(detailed_blocks: DataFrame) -> DataFrame:
     )
 
 
+def unfit_cells(checked: DataFrame, layouts: Layouts) -> DataFrame:
+    """The cells of loadable sheets whose text doesn't fit the staging column that they fill."""
+    typed = [
+        (target, i, column)
+        for target, layout in layouts.items()
+        for i, column in enumerate(layout.columns)
+        if column.data_type != "string"
+    ]
+    places = ", ".join(
+        f"IF(target_table = {literal(target)},"
+        f" ({literal(column.name)}, {literal(column.data_type)}, col_nos[{i}]), NULL)"
+        for target, i, column in typed
+    )
+    place_type = "array<struct<column_name: string, data_type: string, col_no: int>>"
+    sheets = checked.where("fault IS NULL").selectExpr(
+        *SHEET, f"array_compact(CAST(array({places}) AS {place_type})) AS places", "rows"
+    )
+    cells = (
+        sheets.selectExpr(*SHEET, "places", "inline(rows)")
+        .selectExpr(*SHEET, "row_no", "cells", "inline(places)")
+        .withColumn("raw_text", F.expr("get(cells, col_no - 1)"))
+    )
+    is_unfit = " OR ".join(
+        f"(data_type = {literal(data_type)} AND {unfit_sql('raw_text', data_type)})"
+        for data_type in sorted({column.data_type for _, _, column in typed})
+    )
+    return cells.where(is_unfit or "false").select(
+        *SHEET, headers.cell_address().alias("cell_ref"), "column_name", "data_type", "raw_text"
+    )
+
+
 def suggested_types(blocks: DataFrame, min_percent: int = 90) -> DataFrame:
     """Suggest for each header column the first type that ``min_percent`` of its values fit."""
     named = with_header_names(keep_data_rows(blocks))

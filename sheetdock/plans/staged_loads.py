@@ -23,7 +23,7 @@ from sheetdock.sources.layouts import LINEAGE_COLUMNS, Layouts, StageColumn, Sta
 from sheetdock.sources.scan import LOAD_REGION, Region
 from sheetdock.sources.spreadsheet import read_sheet
 from sheetdock.warehouse import Warehouse, staging
-from sheetdock.warehouse.staging import Destination
+from sheetdock.warehouse.staging import Destination, StageTable
 from sheetdock.warehouse.tables import Table
 
 DEFAULT_RESTORE_DAY = date(2024, 1, 20)
@@ -54,7 +54,7 @@ def stage_sheet(
 
 def stage_feeds(
     warehouse: Warehouse, layouts: Layouts, feeds: DataFrame, store: FileStore
-) -> dict[Destination, Table]:
+) -> dict[Destination, StageTable]:
     """Overwrite the staging tables with each feed's newest workbook, and return those tables.
 
     A feed gives the files, sheet, column list, database prefix and target. ``stage_report`` gets
@@ -80,9 +80,7 @@ def stage_feeds(
         failures, _ = in_parallel(warehouse.spark, writes)
     if failures:
         raise RuntimeError(f"These staging tables could not be written: {failures}")
-    return {
-        to: staging.stage_table(warehouse, to.db_prefix, layouts[to.target_table]) for to in tables
-    }
+    return {to: StageTable(warehouse, to.db_prefix, layouts[to.target_table]) for to in tables}
 
 
 def _staged(data: Dataset, *targets: str) -> list[DataFrame]:

@@ -99,6 +99,15 @@ def formula_error_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return inspection.broken_cells(_newest(Dataset(spark, data_dir), detailed=True))
 
 
+def workbook_cast_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cells that the next load would turn into nulls because their text doesn't fit its type.
+
+    Each comes with its address, so the sender can correct the workbook before it is loaded.
+    """
+    data = Dataset(spark, data_dir)
+    return inspection.unfit_cells(sheets.loadable_check(_newest(data), data.layouts), data.layouts)
+
+
 def resolve_column_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which sheet column each entry of a column list picks, and which staging column it fills."""
     data = Dataset(spark, data_dir)
@@ -170,3 +179,26 @@ def learn_header_mapping(
     )
     data.warehouse.publish("header_mapping_accuracy", header_mapping.accuracy(predictions))
     return predictions.select("feed_id", "ordinal", "entry", "actual", "predicted")
+
+
+def propose_column_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A column list that would load each newest workbook that its feed's own list doesn't fit.
+
+    Header names are mapped as the feeds whose list does fit map them. These are proposals for a
+    person to check; no feed is changed.
+    """
+    data = Dataset(spark, data_dir)
+    blocks = sheets.with_header_names(_newest(data, LOAD_REGION.header_only))
+    heads = materialize(
+        sheets.check_sheets(blocks, data.layouts).select(
+            *SHEET, "target_table", "column_list", "fault", "names"
+        )
+    )
+    examples = header_mapping.labelled_entries(heads.where("fault IS NULL"), data.layouts)
+    unfitting = heads.where(
+        F.col("fault").isin("missing_column", "width_mismatch")
+        & F.col("target_table").isin(*data.layouts)
+    )
+    model = header_mapping.train(examples)
+    proposals = header_mapping.proposed_lists(model, unfitting, data.layouts)
+    return proposals.select(*SHEET, "fault", "column_list", "proposed_list", "unmatched")

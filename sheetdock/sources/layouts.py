@@ -13,6 +13,8 @@ from sheetdock.functions.sql import quoted
 # Many feeds can share a staging table, so its rows start with where they came from.
 LINEAGE_NAMES = ["feed_id", "file_id", "row_no"]
 LINEAGE_COLUMNS = "feed_id bigint, file_id bigint, row_no int"
+# Ends the name of a column that holds the values which are too long to name a partition.
+IN_FULL = "_in_full"
 
 
 class StageColumn(NamedTuple):
@@ -41,7 +43,8 @@ class StageLayout:
         columns = tuple(StageColumn(c.name, c.dataType, c.isPartition) for c in listed)
         lineage, rest = columns[: len(LINEAGE_NAMES)], columns[len(LINEAGE_NAMES) :]
         if [column.name for column in lineage] == LINEAGE_NAMES:
-            return cls(target, rest)
+            spare = {column.name + IN_FULL for column in rest if column.is_partition}
+            return cls(target, tuple(column for column in rest if column.name not in spare))
         return cls(target, columns, has_lineage=False)
 
     @property

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sheetdock.scratch import materialize, scratch_scope
@@ -17,23 +18,23 @@ def start(
     name: str,
     merge: Callable[[DataFrame], None],
     interval: str | None = None,
-    output_mode: str = "append",
+    number_column: str | None = None,
 ) -> StreamingQuery:
     """Pass each batch to ``merge``, every ``interval`` or else until the input is used up.
 
     The stream's position is kept under ``name`` beside the warehouse's tables, so starting it
     again continues where it stopped. A batch is computed once and handed over as a table in the
-    warehouse's session, where it can be read several times.
+    warehouse's session, where it can be read several times. ``number_column`` adds its number.
     """
 
-    def handle(batch: DataFrame, _batch_id: int) -> None:
+    def handle(batch: DataFrame, number: int) -> None:
         with scratch_scope(warehouse.spark):
-            merge(materialize(batch, into=warehouse.spark))
+            rows = materialize(batch, into=warehouse.spark)
+            merge(rows.withColumn(number_column, F.lit(number)) if number_column else rows)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         stream.writeStream.queryName(f"{warehouse.name}_{name}")
-        .outputMode(output_mode)
         .option("checkpointLocation", f"{warehouse.root}/{warehouse.name}_streams/{name}")
         .trigger(**trigger)
         .foreachBatch(handle)

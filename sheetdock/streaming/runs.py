@@ -23,16 +23,17 @@ _STATE_ON_DISK = {
 class RunOutcomes:
     """Counts runs and rows read per day, environment and status, in ``run_outcomes``.
 
-    Spark's state store remembers the runs it has seen, on disk rather than in memory, and keeps
-    the totals. A batch brings the new totals of the groups it changed, and those replace the
-    stored ones.
+    Spark's state store, on disk rather than in memory, lets each run through once. A batch's runs
+    are counted per feed before they meet the feeds, so a feed with very many is no burden. Each
+    total remembers the last batch that was added to it, so a replayed one isn't added again.
     """
 
     def __init__(self, warehouse: Warehouse, feeds: DataFrame):
         self.warehouse, self.feeds = warehouse, feeds
         self.table = warehouse.dated_table(
             "run_outcomes",
-            "run_day date, env string, status string, n_runs bigint, rows_read bigint",
+            "run_day date, env string, status string, n_runs bigint, rows_read bigint,"
+            " batch_no bigint",
             month=F.trunc("run_day", "month"),
         )
 
@@ -40,21 +41,30 @@ class RunOutcomes:
         logged = runs.with_status(run_log).select(
             "run_id", "feed_id", utc_day("started_at").alias("run_day"), "status", "row_count"
         )
-        environments = self.feeds.selectExpr("feed_id", "upper(env) AS env")
-        totals = (
-            logged.dropDuplicates(["run_id"])
-            .join(environments, "feed_id", "left")
-            .fillna("UNKNOWN", ["env"])
-            .groupBy(*_GROUP)
-            .agg(F.expr("count(*) AS n_runs"), F.expr("coalesce(sum(row_count), 0) AS rows_read"))
-        )
+        new_runs = logged.dropDuplicates(["run_id"])
         with session_settings(self.warehouse.spark, _STATE_ON_DISK):
-            return start(totals, self.warehouse, "run_outcomes", self.merge, interval, "update")
+            return start(new_runs, self.warehouse, "run_outcomes", self.merge, interval, "batch_no")
 
-    def merge(self, totals: DataFrame) -> None:
-        self.table.rewrite(
-            totals, lambda stored: stored.join(totals, _GROUP, "left_anti").unionByName(totals)
+    def merge(self, new_runs: DataFrame) -> None:
+        per_feed = new_runs.groupBy("feed_id", "run_day", "status", "batch_no").agg(
+            F.expr("count(*) AS n_runs"), F.expr("coalesce(sum(row_count), 0) AS rows_read")
         )
+        environments = self.feeds.selectExpr("feed_id", "upper(env) AS env")
+        counts = per_feed.join(environments, "feed_id", "left").fillna("UNKNOWN", ["env"])
+
+        def added_to(stored: DataFrame) -> DataFrame:
+            # What is stored after a replayed batch has that batch's number and already holds it.
+            parts = stored.withColumn("is_stored", F.lit(True)).unionByName(
+                counts.drop("feed_id").withColumn("is_stored", F.lit(False))
+            )
+            is_replay = "max(IF(is_stored, batch_no, -1)) = max(batch_no)"
+            totals = (
+                F.expr(f"IF({is_replay}, sum(IF(is_stored, {name}, 0)), sum({name})) AS {name}")
+                for name in ("n_runs", "rows_read")
+            )
+            return parts.groupBy(*_GROUP).agg(*totals, F.max("batch_no").alias("batch_no"))
+
+        self.table.rewrite(new_runs, added_to)
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        return self.table.read().drop("batch_no")

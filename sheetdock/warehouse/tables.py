@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -44,6 +45,10 @@ class Table:
         columns = spark.catalog.listColumns(name)
         return cls(spark, name, tuple(column.name for column in columns if column.isPartition))
 
+    @cached_property
+    def columns(self) -> list[str]:
+        return self.read().columns
+
     def read(self) -> DataFrame:
         return self.spark.table(self.name)
 
@@ -64,10 +69,10 @@ class Table:
             self.insert(rows, overwrite=True)
 
     def insert(self, rows: DataFrame, overwrite: bool) -> None:
-        columns = self.read().columns
-        if len(rows.columns) != len(columns):
-            raise ValueError(f"{self.name} has {len(columns)} columns, not {len(rows.columns)}.")
-        rows = rows.toDF(*columns)
+        width, given = len(self.columns), len(rows.columns)
+        if given != width:
+            raise ValueError(f"{self.name} has {width} columns, not {given}.")
+        rows = rows.toDF(*self.columns)
         if self.partition_by:
             # Few files per partition, while a partition with very many rows is still split.
             rows = rows.hint("rebalance", *map(F.col, map(quoted, self.partition_by)))
@@ -180,14 +185,18 @@ class MergeTable:
             return
         if spark.catalog.getTable(self.name).tableType != "MANAGED":
             # The files of an external table would outlive their partition.
-            nulls = ", ".join(["NULL"] * len(self.read().columns))
+            nulls = ", ".join(["NULL"] * len(self._columns))
             for spec in specs:
                 spark.sql(f"INSERT OVERWRITE TABLE {self.name} {spec} SELECT {nulls} WHERE false")
         spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(specs)} PURGE")
         spark.catalog.refreshTable(self.name)
 
+    @property
+    def _columns(self) -> list[str]:
+        return [name for name in self.table.columns if name != self.partitioning.column]
+
     def _partition_text(self) -> Column:
         return self.partitioning.value.cast("string")
 
     def _placed(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*map(quoted, self.read().columns), self.partitioning.value)
+        return rows.selectExpr(*map(quoted, self._columns)).select("*", self.partitioning.value)

@@ -93,6 +93,18 @@ def formula_error_audit(w: World):
                 yield feed.feed_id, file.file_id, f"{letters(col_no)}{row_no}", *problem
 
 
+def workbook_cast_rejects(w: World):
+    for feed, file, tab in w.sheets(newest_only=True):
+        if w.fault(feed, file.content):
+            continue
+        for (_, col_no), column in zip(selection(feed, tab), w.columns(feed.target_table)):
+            for row_no, cells in tab.data_rows.items():
+                text = cells[col_no - 1]
+                if text and convert(text, column.data_type) is None:
+                    cell = (feed.feed_id, file.file_id, f"{letters(col_no)}{row_no}")
+                    yield *cell, column.column_name, column.data_type, text
+
+
 def resolve_column_lists(w: World):
     for feed, _, tab in w.sheets(newest_only=True):
         if len(set(tab.keys)) == len(tab.keys):

@@ -1,12 +1,16 @@
 """Results that are estimated or learned stay within their promised bounds."""
 
+import os
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
+from types import SimpleNamespace
+
+from pyspark.sql import functions as F
 
 from sheetdock.operators import header_mapping, logged_rows, runs
 from sheetdock.plans.logged_rows import approx_column_cardinality
 from sheetdock.plans.runs import approx_run_durations
-from sheetdock.plans.workbooks import learn_header_mapping
+from sheetdock.plans.workbooks import learn_header_mapping, propose_column_lists
 from sheetdock.sources.inputs import read_input
 from tests.compare import assert_same_rows, rows_of
 
@@ -76,4 +80,40 @@ def test_an_unseen_header_is_mapped_by_its_pieces(table):
     )
     asked = table("target_table string, entry string", [("t", "NET REVENUE"), ("other", "Cost")])
     predictions = header_mapping.predict(header_mapping.train(examples), asked)
-    assert_same_rows(predictions, [("t", "NET REVENUE", "revenue"), ("other", "Cost", None)])
+    assert_same_rows(
+        predictions.select("entry", "predicted", "level"),
+        [("NET REVENUE", "revenue", 1), ("Cost", None, None)],
+    )
+
+
+def test_a_proposed_list_makes_its_workbook_loadable(spark, data_dir, world_of):
+    world = world_of(data_dir)
+    unfitting = {
+        feed.feed_id: (feed, file)
+        for feed, file, _ in world.sheets(newest_only=True)
+        if world.columns(feed.target_table)
+        and world.fault(feed, file.content) in ("missing_column", "width_mismatch")
+    }
+    proposals = propose_column_lists(spark, data_dir).collect()
+    assert sorted(row.feed_id for row in proposals) == sorted(unfitting)
+    for row in proposals:
+        feed, file = unfitting[row.feed_id]
+        assert (row.proposed_list is None) == bool(row.unmatched)
+        if row.proposed_list:
+            corrected = SimpleNamespace(**vars(feed) | {"column_list": row.proposed_list})
+            assert world.fault(corrected, file.content) is None
+
+
+def test_proposals_restore_lists_that_were_held_out(spark, tmp_path):
+    sample = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    for name in ("drop_files", "stage_columns"):
+        (tmp_path / f"{name}.parquet").symlink_to(f"{sample}/{name}.parquet")
+    feeds = read_input(spark, sample, "feeds")
+    forgotten = F.expr("IF(feed_id % 4 = 0, 'forgotten', column_list)")
+    feeds.withColumn("column_list", forgotten).write.parquet(str(tmp_path / "feeds.parquet"))
+
+    proposals = propose_column_lists(spark, str(tmp_path)).where("feed_id % 4 = 0")
+    checked = feeds.selectExpr("feed_id", "lower(column_list) AS listed").join(proposals, "feed_id")
+    verdicts = checked.where("listed != '*'").selectExpr("lower(proposed_list) <=> listed")
+    right = [is_right for (is_right,) in rows_of(verdicts)]
+    assert len(right) > 100 and sum(right) > 0.6 * len(right)

@@ -16,6 +16,7 @@ JOBS = [
     workbooks.workbook_sheet_inventory,
     workbooks.range_overflow_report,
     workbooks.formula_error_audit,
+    workbooks.workbook_cast_rejects,
     workbooks.resolve_column_lists,
     workbooks.suggest_column_types,
     workbooks.header_drift,

@@ -15,7 +15,7 @@ from sheetdock.streaming.downloads import DownloadVersions, LandingStream, LoadD
 from sheetdock.streaming.profit import UpsertStream, WorkbookStream
 from sheetdock.streaming.runs import RunOutcomes
 from tests.compare import assert_same_rows
-from tests.test_load import SALES, feed, file
+from tests.feeds import SALES, feed, file
 
 START = datetime(2024, 1, 31, 12, tzinfo=UTC)
 
@@ -64,11 +64,11 @@ def serve(spark, table, warehouse, tmp_path):
 def test_a_late_or_failed_download_does_not_replace_a_newer_copy(serve, warehouse, table):
     job = serve(
         lambda: LandingStream(warehouse, table("feeds", [feed(1)])),
-        {"downloads": [download(1, 0, b"first"), download(3, 2, b"newest")]},
-        {"downloads": [download(2, 1, b"late"), download(4, 3, b"busy", 503), download(1, 0, b"first")]},
+        {"downloads": [download(1, 0, b"A"), download(3, 2, b"C")]},
+        {"downloads": [download(2, 1, b"B"), download(4, 3, b"busy", 503), download(1, 0, b"A")]},
     )
-    assert_same_rows(job.read(), [("/in/1/input", "a.xlsx", 3, at(2), sha256(b"newest").hexdigest())])
-    assert_same_rows(job.landing.with_replaced().select("content", "replaced"), [(b"newest", 2)])
+    assert_same_rows(job.read(), [("/in/1/input", "a.xlsx", 3, at(2), sha256(b"C").hexdigest())])
+    assert_same_rows(job.landing.with_replaced().select("content", "replaced"), [(b"C", 2)])
     assert_same_rows(job.landing.rejected().select("download_id", "outcome"), [(4, "http_503")])
 
 
@@ -78,7 +78,8 @@ def test_a_late_download_revises_the_versions(serve, warehouse):
         {"downloads": [download(1, 0, b"A"), download(3, 2, b"A"), download(5, 4, b"C")]},
         {"downloads": [download(2, 1, b"B"), download(4, 3, b"C"), download(1, 0, b"A")]},
     )
-    assert_same_rows(job.read().select("download_id", "version_no"), [(n, n) for n in (1, 2, 3, 4)])
+    versions = job.read().select("download_id", "version_no")
+    assert_same_rows(versions, [(1, 1), (2, 2), (3, 3), (4, 4)])
 
 
 def test_a_late_run_becomes_the_first_load_also_across_the_end_of_a_month(serve, warehouse):
@@ -97,27 +98,27 @@ def test_a_run_counts_once_however_often_it_is_logged(serve, warehouse, table):
         {"run_log": [logged_run(1, 0), logged_run(2, 12, feed_id=9)]},
         {"run_log": [logged_run(1, 0), logged_run(3, -12)]},
     )
-    assert_same_rows(
-        job.read(),
-        [(date(2024, 1, 31), "PRD", "success", 2, 20), (date(2024, 2, 1), "UNKNOWN", "success", 1, 10)],
-    )
+    known = (date(2024, 1, 31), "PRD", "success", 2, 20)
+    assert_same_rows(job.read(), [known, (date(2024, 2, 1), "UNKNOWN", "success", 1, 10)])
 
 
 def test_a_late_run_does_not_overwrite_newer_figures(serve, warehouse):
+    late = [sheet_row(1, 0, "A", "5"), sheet_row(4, 2, "B", "2"), sheet_row(5, 2, "", "3")]
     job = serve(
         lambda: UpsertStream(warehouse),
         {"sheet_rows": [sheet_row(2, 1, "A", "n/a"), sheet_row(3, 1, "B", "1")]},
-        {"sheet_rows": [sheet_row(1, 0, "A", "5"), sheet_row(4, 2, "B", "2"), sheet_row(5, 2, "", "3")]},
+        {"sheet_rows": late},
     )
     assert_same_rows(job.read().select("account_no", "revenue"), [("A", None), ("B", 2)])
     assert_same_rows(job.rejects.read().select("run_id"), [(5,)])
 
 
 def test_rows_follow_the_newest_loadable_workbook_even_if_it_has_none(serve, warehouse, table):
+    damaged = file(12, 1, 21, content=b"cut")
     job = serve(
         lambda: WorkbookStream(warehouse, table("feeds", [feed(1), feed(2), feed(3)]), SALES),
         {"drop_files": [file(11, 1, 20, 1), file(22, 2, 21), file(31, 3, 20, 3)]},
-        {"drop_files": [file(12, 1, 21, content=b"cut"), file(21, 2, 20, 2), file(32, 3, 21, 4, 4)]},
+        {"drop_files": [damaged, file(21, 2, 20, 2), file(32, 3, 21, 4, 4)]},
     )
     assert_same_rows(job.read().select("feed_id", "n"), [(1, 1), (3, 4), (3, 4)])
     assert_same_rows(job.quarantine.read().select("file_id", "fault"), [(12, "unreadable")])
