@@ -108,7 +108,8 @@ def _formatted_digits(number: str, digits: str) -> str:
     places = rf"length(regexp_extract({digits}, r'\.([0#?]*)', 1))"
     # Halves round away from zero on the number as it is written, not on its binary neighbour.
     written = f"try_cast({number} AS decimal(38,15))"
-    scaled = f"try_cast(try_multiply({written}, try_cast(pow(10, {places}) AS BIGINT)) AS decimal(38))"
+    factor = f"try_cast(pow(10, {places}) AS BIGINT)"
+    scaled = f"try_cast(try_multiply({written}, {factor}) AS decimal(38))"
     rounded = f"coalesce(double({scaled}) / pow(10, {places}), {number})"
     exponent = _with_exponent(number, pattern)
     return f"IF({digits} ILIKE '%e%', {exponent}, format_number({rounded}, {pattern}))"

@@ -97,7 +97,7 @@ def newest_deliveries(feeds: DataFrame, store: FileStore, subfolder: str = "") -
 
 
 def with_digests(picks: DataFrame, store: FileStore, only: Column | None = None) -> DataFrame:
-    """Add the SHA-256 ``digest`` of each picked file, reading every file once. Reads picks twice."""
+    """Add the SHA-256 ``digest`` of each picked file. Files are read once, ``picks`` twice."""
     needed = picks if only is None else picks.where(only)
     wanted = needed.where("file_id IS NOT NULL").select(*store.key).distinct()
     digests = store.fetch(wanted).selectExpr("file_id", "sha2(content, 256) AS digest")

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from sheetdock.functions import headers
 from sheetdock.functions.outcomes import has_deployed_script

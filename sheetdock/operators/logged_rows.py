@@ -54,10 +54,8 @@ def unfit_values(sheet_rows: DataFrame) -> DataFrame:
     """One row per value that typing would turn into null. Only these are shuffled."""
     typed_columns = [c for c in CUSTOMER_PROFIT.columns if c.data_type != "string"]
     origin = ["run_id", "row_no", "feed_id"]
-    unfit = sheet_rows.selectExpr(
-        *origin,
-        *(f"IF({unfit_sql(name, kind)}, {name}, NULL) AS {name}" for name, kind, _ in typed_columns),
-    )
+    texts = (f"IF({unfit_sql(name, kind)}, {name}, NULL) {name}" for name, kind, _ in typed_columns)
+    unfit = sheet_rows.selectExpr(*origin, *texts)
     values = ", ".join(f"'{name}', '{kind}', {name}" for name, kind, _ in typed_columns)
     listed = unfit.selectExpr(
         *origin, f"stack({len(typed_columns)}, {values}) AS (column_name, data_type, raw_text)"

@@ -60,12 +60,15 @@ SELECT *, CASE WHEN logged_rows IS NULL THEN 'not_logged'
                WHEN found_rows < logged_rows THEN 'short'
                WHEN found_rows > logged_rows THEN 'over'
                ELSE 'equal' END AS verdict
-FROM found LEFT JOIN (SELECT DISTINCT run_id, row_count AS logged_rows FROM run_log) USING (run_id)"""
+FROM found
+LEFT JOIN (SELECT DISTINCT run_id, row_count AS logged_rows FROM run_log) USING (run_id)"""
 
 RECONCILE_STAGE_TARGET = f"""
 WITH {STAGED_ROWS},
-s AS (SELECT feed_id, fiscal_month, count(*) AS n, sum(revenue) AS sum FROM staged_rows GROUP BY ALL),
-t AS (SELECT feed_id, fiscal_month, count(*) AS n, sum(revenue) AS sum FROM profit_facts GROUP BY ALL)
+s AS (SELECT feed_id, fiscal_month, count(*) AS n, sum(revenue) AS sum
+      FROM staged_rows GROUP BY ALL),
+t AS (SELECT feed_id, fiscal_month, count(*) AS n, sum(revenue) AS sum
+      FROM profit_facts GROUP BY ALL)
 SELECT coalesce(s.feed_id, t.feed_id) AS feed_id,
        coalesce(s.fiscal_month, t.fiscal_month) AS fiscal_month,
        coalesce(s.n, 0) AS stage_rows, coalesce(t.n, 0) AS target_rows,
@@ -75,4 +78,5 @@ SELECT coalesce(s.feed_id, t.feed_id) AS feed_id,
             WHEN s.n IS NULL THEN 'target_only'
             WHEN s.n = t.n AND stage_revenue = target_revenue THEN 'equal'
             ELSE 'different' END AS verdict
-FROM s FULL JOIN t ON s.feed_id = t.feed_id AND s.fiscal_month IS NOT DISTINCT FROM t.fiscal_month"""
+FROM s
+FULL JOIN t ON s.feed_id = t.feed_id AND s.fiscal_month IS NOT DISTINCT FROM t.fiscal_month"""

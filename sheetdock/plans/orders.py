@@ -12,6 +12,7 @@ from sheetdock.warehouse import Warehouse
 ORDER_PATTERN = "orders_*.xlsx"
 ORDER_SHEET = "Order Lines"
 ORDER_COLUMN_LIST = "Order No,Cust Key,Total Amt"
+_STAGE_COLUMNS = "order_key bigint, cust_key bigint, amount decimal(18,2)"
 
 
 def load_nation_revenue(
@@ -22,7 +23,7 @@ def load_nation_revenue(
     Orders of unknown customers or nations are left out. They are added up per customer before the
     join, so a customer with very many orders is one row there.
     """
-    stage = warehouse.table("orders_stage", "order_key bigint, cust_key bigint, amount decimal(18,2)")
+    stage = warehouse.table("orders_stage", _STAGE_COLUMNS)
     workbooks = FileTable.from_path(warehouse.spark, folder, ORDER_PATTERN)
     stage_sheet(workbooks, ORDER_SHEET, ORDER_COLUMN_LIST, stage.name)
 

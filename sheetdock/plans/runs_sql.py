@@ -27,7 +27,8 @@ SELECT run_id, recipient, recipient_role, status, upper(env) || ' - ' || {_LABEL
        concat_ws(' ',
            CASE status
                WHEN 'success' THEN 'The workbook was loaded.'
-               WHEN 'already_processed' THEN 'The workbook is unchanged, so it was not loaded again.'
+               WHEN 'already_processed'
+                   THEN 'The workbook is unchanged, so it was not loaded again.'
                WHEN 'source_missing' THEN 'No workbook was found, so nothing was loaded.'
                WHEN 'stage_failed' THEN 'The workbook could not be staged.'
                ELSE 'The workbook was staged, but the target could not be loaded.' END,
@@ -76,7 +77,8 @@ FROM judged WHERE row_count < usual_count / 2 OR row_count > usual_count * 2"""
 OVERLAPPING_STAGE_RUNS = f"""
 WITH {RUNS},
 staged AS (
-    SELECT run_id, db_prefix, target_table, started_at, ended_at FROM runs JOIN feeds USING (feed_id)
+    SELECT run_id, db_prefix, target_table, started_at, ended_at
+    FROM runs JOIN feeds USING (feed_id)
     WHERE status NOT IN ('source_missing', 'already_processed') AND ended_at > started_at)
 SELECT a.run_id, db_prefix, target_table, count(*) AS n_overlapping
 FROM staged a JOIN staged b USING (db_prefix, target_table)

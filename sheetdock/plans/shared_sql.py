@@ -29,9 +29,10 @@ def archive_name(name: str) -> str:
 def converted(column: str, data_type: str) -> str:
     text = f"trim({column}, ' ')"
     number = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
+    double = f"TRY_CAST({text} AS DOUBLE)"
     shape, value = {
         "int": ("[+-]?[0-9]+", f"TRY_CAST({text} AS INTEGER)"),
-        "double": (number, f"IF(isfinite(TRY_CAST({text} AS DOUBLE)), TRY_CAST({text} AS DOUBLE), NULL)"),
+        "double": (number, f"IF(isfinite({double}), {double}, NULL)"),
         "decimal(18,2)": (number, f"TRY_CAST({text} AS DECIMAL(18,2))"),
         "date": (
             r"\d{4}-\d\d-\d\d( ([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?",

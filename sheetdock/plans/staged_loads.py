@@ -189,7 +189,8 @@ def backfill_deliveries(
         heads = sheets.sheet_heads(checked)
 
         def load_new_rows() -> None:
-            files = heads.where("fault IS NULL").select(*SHEET, "file_name", "modified_at", "digest")
+            loadable = heads.where("fault IS NULL")
+            files = loadable.select(*SHEET, "file_name", "modified_at", "digest")
             due = checked.join(changes.without_resent(files).select(*SHEET), SHEET, "left_semi")
             dated = due.withColumn("delivered_on", utc_day("modified_at"))
             rows = sheets.staged_rows(dated, layout, [*SHEET, "delivered_on"])

@@ -129,6 +129,7 @@ class _Maker:
         mistakes = ["*", "*", f"*,{listed}", f"{listed},", listed.replace(",", ", ", 1)]
         mistakes += [",".join(HEADERS[target]), listed.rpartition(",")[0], listed.lower(), ""]
         stored_target = f"{target}_v2" if self.chance(0.05) else target
+        several = "a@x.example, B@X.example,a@x.example"
         return {
             "feed_id": feed_id,
             "env": self.pick(["prd", "prd", "dev", "PRD", "te.st"]),
@@ -139,7 +140,7 @@ class _Maker:
             "column_list": self.pick(mistakes) if self.chance(0.25) else listed,
             "target_table": stored_target,
             "load_script": "old.sql" if self.chance(0.12) else f"{stored_target}.sql",
-            "email_to": self.pick([None, " , ", "a@x.example", "a@x.example, B@X.example,a@x.example"]),
+            "email_to": self.pick([None, " , ", "a@x.example", several]),
             "email_cc": self.pick([None, "", " A@x.example,c@x.example,"]),
         }
 
@@ -158,15 +159,18 @@ class _Maker:
             return self.text(name, data_type, narrow=True)
 
         rows = {1: dict(enumerate(header, 1))}
-        for row_no in self.random.sample([2, 3, 4, 5, 7, 51, 52, 20_000, 20_001], self.pick([0, 4, 8])):
+        row_nos = [2, 3, 4, 5, 7, 51, 52, 20_000, 20_001]
+        for row_no in self.random.sample(row_nos, self.pick([0, 4, 8])):
             values = [cell(name, data_type) for _, (name, data_type, _) in columns]
-            only_beside = {self.pick([len(columns) + 1, 27, 286, 287, 703]): self.pick(STORED_CELLS)}
+            beside = self.pick([len(columns) + 1, 27, 286, 287, 703])
+            only_beside = {beside: self.pick(STORED_CELLS)}
             rows[row_no] = only_beside if self.chance(0.15) else dict(enumerate(values, 1))
         if self.chance(0.06):
             rows[1] = self.pick([{}, {287: "far"}, {1: "Title"}, rows[1] | {287: "far"}])
         tabs = {"Empty": [], feed["sheet_name"] + " " * self.chance(0.05): rows}
         if self.chance(0.3):
-            tabs["Rates"] = {1: ["Curr."], 2: ["XAA", STORED_CELLS[0], 1.25], 4: {4: "beside"}, 5: {3: " "}}
+            rate = ["XAA", STORED_CELLS[0], 1.25]
+            tabs["Rates"] = {1: ["Curr."], 2: rate, 4: {4: "beside"}, 5: {3: " "}}
         states = {name: self.pick(["hidden", "veryHidden"]) for name in tabs if self.chance(0.2)}
         whole = parts(tabs, shared=self.chance(0.5), date1904=self.chance(0.2), states=states)
         if not self.chance(0.1):
@@ -186,13 +190,15 @@ class _Maker:
                 folder = feed["base_path"] + "/old" * self.chance(0.05)
                 waiting[folder, name] = (self.pick(INSTANTS), self.pick(contents))
                 if self.chance(0.6):
-                    place = (f"{feed['base_path']}/archive", f"{feed['env']}_{name.rsplit('.', 1)[0]}.xlsx")
+                    stem = name.rsplit(".", 1)[0]
+                    place = (f"{feed['base_path']}/archive", f"{feed['env']}_{stem}.xlsx")
                     archived[place] = (self.pick(INSTANTS), self.pick(contents))
                 for _ in range(self.pick([0, 1, 4])):
                     status = self.pick([200] * 8 + [404, None])
                     feed_id = 99 if self.chance(0.05) else feed["feed_id"]
                     answer = (status, status and self.pick(contents))
-                    downloads.append((feed_id, name, "https://x.example", self.pick(INSTANTS), *answer))
+                    request = (feed_id, name, "https://x.example", self.pick(INSTANTS))
+                    downloads.append((*request, *answer))
 
         def numbered(rows: list[tuple]) -> list[tuple]:
             self.random.shuffle(rows)
@@ -213,16 +219,18 @@ class _Maker:
         steps = [self.pick([0] * 6 + [1, None]) for _ in range(2)]
         count = self.pick([None, 0, 4, 5, 10, 10, 10, 11, 20, 21])
         same = self.pick([None, False, False, False, True])
-        return run_id, self.feed_id(), start, None if self.chance(0.1) else end, "op", path, same, count, *steps
+        feed_id, end = self.feed_id(), None if self.chance(0.1) else end
+        return run_id, feed_id, start, end, "op", path, same, count, *steps
 
     def logged_rows(self, run_id: int) -> list[tuple]:
         feed_id, read_at = self.feed_id(), self.pick(INSTANTS)
         rows = []
         for row_no in range(2, self.pick([3, 7, 13, 14])):
-            texts = [self.text(name, kind, narrow=True) for name, kind, _ in CUSTOMER_PROFIT.columns]
+            texts = [self.text(c.name, c.data_type, narrow=True) for c in CUSTOMER_PROFIT.columns]
             if self.chance(0.12):
                 texts = [self.pick([None, ""]) for _ in texts]
-            rows.append((run_id, row_no, feed_id, read_at, *texts, self.pick([None, "", " ", "ok"])))
+            remark = self.pick([None, "", " ", "ok"])
+            rows.append((run_id, row_no, feed_id, read_at, *texts, remark))
         return rows
 
     def fact(self) -> tuple:
@@ -230,7 +238,8 @@ class _Maker:
         amount = self.pick([None, Decimal("10.00"), Decimal("-3.25")])
         key = [self.text(name, "string", narrow=True) for name in ("account_no", "product_line")]
         country = self.text("country", "string")
-        return self.feed_id(), *key, month, 1, 0.5, amount, amount, None, country, self.pick([None, "op"])
+        feed_id, user = self.feed_id(), self.pick([None, "op"])
+        return feed_id, *key, month, 1, 0.5, amount, amount, None, country, user
 
     def listing_line(self) -> str | None:
         fields = [
@@ -282,7 +291,11 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> str:
         run_log=make.with_repeats([make.run(run_id) for run_id in range(1, 600)]),
         sheet_rows=make.with_repeats([r for run in range(450, 640) for r in make.logged_rows(run)]),
         profit_facts=make.with_repeats([make.fact() for _ in range(400)]),
-        accounts=[("007", "One", "Retail", "IN"), ("7", None, "", None), ("A 1", "Two", "retail", "")],
+        accounts=[
+            ("007", "One", "Retail", "IN"),
+            ("7", None, "", None),
+            ("A 1", "Two", "retail", ""),
+        ],
         listing_lines=[(i % 23 if i % 3 else 0, i, make.listing_line()) for i in range(500)],
         orders=[(key, make.pick([None, 1, 1, 2, 3, 4, 9]), make.pick(prices)) for key in range(90)]
         + [(90, 5, None)],

@@ -76,22 +76,24 @@ def parts(
 
     def row(row_no: int, values: list | dict) -> str:
         cells = ((col_no, cell(value)) for col_no, value in numbered(values) if value is not None)
-        xml = "".join(f'<c r="{letters(n)}{row_no}" {c.attributes}>{c.content}</c>' for n, c in cells)
-        return f'<row r="{row_no}">{xml}</row>'
+        xml = (f'<c r="{letters(n)}{row_no}" {c.attributes}>{c.content}</c>' for n, c in cells)
+        return f'<row r="{row_no}">{"".join(xml)}</row>'
 
     result, sheets, links = {}, [], []
     for i, (name, rows) in enumerate(tabs.items()):
         part = f"worksheets/sheet{len(tabs) - i}.xml"
         data = rows if isinstance(rows, str) else "".join(row(*r) for r in numbered(rows))
-        result[f"xl/{part}"] = f'<worksheet xmlns="{MAIN}"><sheetData>{data}</sheetData></worksheet>'
+        sheet_data = f"<sheetData>{data}</sheetData>"
+        result[f"xl/{part}"] = f'<worksheet xmlns="{MAIN}">{sheet_data}</worksheet>'
         state = f'state="{states[name]}"' if states and name in states else ""
         sheets.append(f'<sheet name={quoteattr(name)} sheetId="{i + 1}" {state} r:id="tab{i}"/>')
         links.append((f"tab{i}", "worksheet", part))
-    links += [("strings", "sharedStrings", "sharedStrings.xml"), ("css", "styles", "/xl/styles.xml")]
+    links.append(("strings", "sharedStrings", "sharedStrings.xml"))
+    links.append(("css", "styles", "/xl/styles.xml"))
 
     def relationships(entries: list[tuple[str, str, str]]) -> str:
-        xml = "".join(f'<Relationship Id="{i}" Type="{OFFICE}/{k}" Target="{t}"/>' for i, k, t in entries)
-        return f'<Relationships xmlns="{PACKAGE}">{xml}</Relationships>'
+        xml = (f'<Relationship Id="{i}" Type="{OFFICE}/{k}" Target="{t}"/>' for i, k, t in entries)
+        return f'<Relationships xmlns="{PACKAGE}">{"".join(xml)}</Relationships>'
 
     ids = [f if isinstance(f, int) else 164 + i for i, f in enumerate(formats)]
     codes = "".join(
@@ -104,11 +106,13 @@ def parts(
         "_rels/.rels": relationships([("book", "officeDocument", "xl/workbook.xml")]),
         "docProps/app.xml": f"<Properties>{note}</Properties>",
         "xl/workbook.xml": f"""<workbook xmlns="{MAIN}" xmlns:r="{OFFICE}">
-            <workbookPr date1904="{int(date1904)}"/><sheets>{"".join(sheets)}</sheets></workbook>""",
+            <workbookPr date1904="{int(date1904)}"/>
+            <sheets>{"".join(sheets)}</sheets></workbook>""",
         "xl/_rels/workbook.xml.rels": relationships(links),
         "xl/sharedStrings.xml": f'<sst xmlns="{MAIN}">{"".join(strings)}</sst>',
         "xl/styles.xml": f"""<styleSheet xmlns="{MAIN}"><numFmts>{codes}</numFmts>
-            <cellStyleXfs><xf numFmtId="14"/></cellStyleXfs><cellXfs>{styles}</cellXfs></styleSheet>""",
+            <cellStyleXfs><xf numFmtId="14"/></cellStyleXfs>
+            <cellXfs>{styles}</cellXfs></styleSheet>""",
     }
 
 

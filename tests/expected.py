@@ -118,7 +118,8 @@ def suggest_column_types(w: World):
         for i, name in enumerate(tab.names):
             texts = [cells[i] for cells in tab.data_rows.values() if cells[i] is not None]
             suggestion = (None, 0)
-            for data_type in ("bigint", "double", "timestamp", "boolean", "string") if texts else ():
+            candidates = ("bigint", "double", "timestamp", "boolean", "string") if texts else ()
+            for data_type in candidates:
                 unfit = sum(convert(text, data_type) is None for text in texts)
                 if unfit * 10 <= len(texts):
                     suggestion = (data_type, unfit)
@@ -304,8 +305,8 @@ def archive_loaded_sources(w: World):
         return archive_id, file_id, folder, name, file.modified_at, sha256(file.content).hexdigest()
 
     added = {
-        copy(None, file.file_id, f"{feed.base_path}/archive", archive_name(feed, file.file_name), file)
-        for feed, file, status, _, _ in w.runs()
+        copy(None, f.file_id, f"{feed.base_path}/archive", archive_name(feed, f.file_name), f)
+        for feed, f, status, _, _ in w.runs()
         if status == "success"
     }
     earlier = [copy(c.archive_id, None, c.folder, c.file_name, c) for c in w.archive_files]

@@ -3,6 +3,7 @@
 import random
 from datetime import UTC, date, datetime
 from decimal import Decimal
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,10 +15,10 @@ from sheetdock.functions.sql import literal, quoted
 from sheetdock.functions.times import utc_day
 from sheetdock.operators import deliveries, inspection
 from sheetdock.sources.scan import scan_blocks
-from tests import model
 from tests.awkward import TEXTS
 from tests.books import Formatted, Xml, book, letters
 from tests.compare import assert_same_rows, rows_of
+from tests.model import convert, fits
 
 CONVERSIONS = {
     "string": {" a ": " a ", "": None, "NULL": "NULL"},
@@ -56,7 +57,7 @@ def test_conversions_of_mistyped_text_match_the_model(table):
     values = table("text string", [(text,) for text in texts]).selectExpr(
         "text", *(conversion_sql("text", data_type) for data_type in types)
     )
-    assert_same_rows(values, ((text, *(model.convert(text, t) for t in types)) for text in texts))
+    assert_same_rows(values, ((text, *(convert(text, t) for t in types)) for text in texts))
 
 
 def test_a_type_without_a_text_form_is_refused():
@@ -79,7 +80,7 @@ def test_patterns_match_as_the_model_does(table):
     )
     assert_same_rows(
         deliveries.matches(watches, listing).select("pattern", "file_name"),
-        ((pattern, name) for pattern in patterns for name in file_names if model.fits(name, pattern)),
+        ((pattern, name) for pattern, name in product(patterns, file_names) if fits(name, pattern)),
     )
 
 
@@ -90,7 +91,8 @@ def test_archive_names(table):
 
 
 def test_a_column_list_picks_by_name_without_dots_or_case(table):
-    sheet = table("header array<string>, column_list string", [(["No.", None, "A"], "a,NO, a,No.,*")])
+    header, column_list = ["No.", None, "A"], "a,NO, a,No.,*"
+    sheet = table("header array<string>, column_list string", [(header, column_list)])
     picks = (
         sheet.withColumns({"names": headers.header_names(), "entries": headers.list_entries()})
         .withColumn("keys", headers.lower_cased("names"))

@@ -21,7 +21,10 @@ REPORTS = [job for job in JOBS.values() if "warehouse" not in inspect.signature(
 
 @pytest.fixture(autouse=True)
 def large_tables(spark):
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "999"}
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.maxMetadataStringLength": "999",
+    }
     with session_settings(spark, settings):
         yield
 
