@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from sheetdock.functions.names import LANDING_FOLDER
 from sheetdock.functions.outcomes import EXIT_CODES, SOURCE_MISSING, STAGE_FAILED
 from sheetdock.functions.times import RETENTION_DAYS
+from sheetdock.operators.deliveries import deliverable
 from sheetdock.plans import registry
 from sheetdock.plans.load import Load
 from sheetdock.plans.staged_loads import stage_sheet
@@ -98,7 +99,7 @@ def load(spark: SparkSession, args: Arguments) -> int:
 def stage(spark: SparkSession, args: Arguments) -> int:
     """Overwrite an existing table with one sheet of the workbooks under a path."""
     files = FileTable.from_path(spark, args.path, args.pattern)
-    if files.listing().isEmpty():
+    if deliverable(files.listing()).isEmpty():
         print(f"No file under {args.path} fits {args.pattern}.", file=sys.stderr)
         return EXIT_CODES[SOURCE_MISSING]
     row_count = stage_sheet(files, args.sheet, args.columns, args.table, args.range)
@@ -195,7 +196,7 @@ def _report(audit: DataFrame) -> int:
     """Print how many feeds ended how, and some of the reasons; return the exit code."""
     totals = audit.groupBy("status").agg(F.count("*"), F.sum("row_count")).collect()
     for status, feeds, rows in sorted(totals):
-        print(f"{status}: {feeds} feeds, {rows or 0} rows")
+        print(f"{status}: feeds={feeds} rows={rows or 0}")
     failures = audit.where("detail IS NOT NULL").select("feed_id", "detail").orderBy("feed_id")
     for feed_id, detail in failures.take(_FAILURES_SHOWN):
         print(f"feed {feed_id}: {detail}", file=sys.stderr)

@@ -148,16 +148,19 @@ def with_displayed_text(cells: DataFrame) -> DataFrame:
     def joined(piece: str) -> str:
         return f"array_join(transform(tokens, (t, i) -> {piece}), '')"
 
+    def unless_general(pieces: str) -> str:
+        return f"IF(number_format = 'General', array('General'), {pieces})"
+
     steps = {
         "number_format": f"coalesce(cell.format_code, {built_in}, 'General')",
-        "sections": f"regexp_extract_all(concat({code}, ';'), r'{_SECTION}', 1)",
+        "sections": unless_general(f"regexp_extract_all(concat({code}, ';'), r'{_SECTION}', 1)"),
         "section_no": """
             CASE WHEN cell.number IS NULL THEN least(size(sections) - 1, 3)
                  WHEN cell.number < 0 AND size(sections) > 1 THEN 1
                  WHEN cell.number = 0 AND size(sections) > 2 THEN 2
                  ELSE 0 END""",
         "section": "get(sections, section_no)",
-        "tokens": f"regexp_extract_all(section, r'{_TOKEN}', 0)",
+        "tokens": unless_general(f"regexp_extract_all(section, r'{_TOKEN}', 0)"),
         "digits": r"get(filter(tokens, t -> t RLIKE r'\A\.?[0#?]'), 0)",
         "magnitude": f"abs(cell.number) * {percent} / {thousands}",
         "instant": r"""IF(cell.number IS NOT NULL AND cell.text RLIKE r'\A\d{4}-',

@@ -84,9 +84,9 @@ def newest_matches(
     return join_summary(watches, newest, WATCH, "left").fillna(0, ["n_files"])
 
 
-def all_deliveries(feeds: DataFrame, store: FileStore) -> DataFrame:
+def all_deliveries(feeds: DataFrame, store: FileStore, subfolder: str = "") -> DataFrame:
     """One row per feed and file that is waiting for it."""
-    watches = drop_watches(feeds)
+    watches = drop_watches(feeds, subfolder)
     return matches(watches, deliverable(store.listing(watches)))
 
 

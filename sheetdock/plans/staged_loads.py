@@ -39,8 +39,8 @@ def stage_sheet(
     """Load one sheet of some workbooks into an existing table, and return the number of rows.
 
     The listed columns fill the table's by position and are converted to its types. The table is
-    overwritten; a partitioned one only in the partitions that get rows. Any problem with a file,
-    a column or the table is raised before the table is touched.
+    overwritten, also if there are no rows; a partitioned one only in the partitions that get rows.
+    Any problem with a file, a column or the table is raised before the table is touched.
     """
     table = Table.existing(files.files.sparkSession, table_name)
     layout = StageLayout(table_name, tuple(StageColumn(*c) for c in table.read().dtypes))

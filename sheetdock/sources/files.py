@@ -19,6 +19,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sheetdock.scratch import hadoop_path
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 LISTING_COLUMNS = ("file_id", "folder", "file_name", "modified_at", "length")
@@ -65,9 +67,14 @@ class FileTable:
 
     @classmethod
     def from_path(cls, spark: SparkSession, path: str, pattern: str = "*") -> FileTable:
-        """The files under a path whose names fit a glob, through Spark's own file connectors."""
+        """The files under a path whose names fit a glob, through Spark's own file connectors.
+
+        An absent path has no files.
+        """
+        file_system, location = hadoop_path(spark, path)
+        paths = [path] if file_system.globStatus(location) else []
         reader = spark.read.format("binaryFile")
-        files = reader.load(path, pathGlobFilter=pattern, recursiveFileLookup=True).selectExpr(
+        files = reader.load(paths, pathGlobFilter=pattern, recursiveFileLookup=True).selectExpr(
             r"regexp_replace(path, r'\A\w+:(//[^/]*)?|/[^/]*\z', '') AS folder",
             "substring_index(path, '/', -1) AS file_name",
             "modificationTime AS modified_at",

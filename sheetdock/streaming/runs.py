@@ -13,11 +13,7 @@ from sheetdock.streaming.runner import start
 from sheetdock.warehouse import Warehouse
 
 _GROUP = ["run_day", "env", "status"]
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    )
-}
+_STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 class RunOutcomes:
@@ -42,7 +38,12 @@ class RunOutcomes:
             "run_id", "feed_id", utc_day("started_at").alias("run_day"), "status", "row_count"
         )
         new_runs = logged.dropDuplicates(["run_id"])
-        with session_settings(self.warehouse.spark, _STATE_ON_DISK):
+        # The state is partitioned like the warehouse's keyed tables, and keeps that number too.
+        state = {
+            "spark.sql.streaming.stateStore.providerClass": _STATE_ON_DISK,
+            "spark.sql.shuffle.partitions": str(self.warehouse.buckets),
+        }
+        with session_settings(self.warehouse.spark, state):
             return start(new_runs, self.warehouse, "run_outcomes", self.merge, interval, "batch_no")
 
     def merge(self, new_runs: DataFrame) -> None:
