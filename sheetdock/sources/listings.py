@@ -5,17 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sheetdock.functions.convert import conversion_sql
+from sheetdock.functions.convert import converted
+from sheetdock.scratch import materialize
 
 # Mode, replication, owner, group, size, date, time and path, separated by runs of spaces.
 _ENTRY = r"(?s)\A[-d][^ ]*+(?: ++[^ ]++){3} ++[0-9]++ ++[^ ]++ ++[0-9]{2}:[0-9]{2} ++/"
 
 
 def parse_lines(listing_lines: DataFrame) -> DataFrame:
-    """Add ``path``, ``is_dir``, ``length`` and ``modified_at``, and tell by ``is_entry`` whether
-    the line describes a file or folder at all. Totals, warnings and cut lines don't."""
+    """Give each line its ``path``, ``is_dir``, ``length`` and ``modified_at``.
+
+    ``is_entry`` tells whether the line describes a file or folder at all. Totals, warnings and cut
+    lines don't, and only they keep their ``line_text``. The result is stored, because a filter on
+    it would otherwise parse a line again for every field that it looks at.
+    """
     fields = f"CASE WHEN line_text RLIKE r'{_ENTRY}' THEN split(line_text, ' +', 8) END"
-    instant = "concat(fields[5], ' ', fields[6], ':00')"
     parsed = listing_lines.withColumn("fields", F.expr(fields)).selectExpr(
         "listing_id",
         "line_no",
@@ -23,6 +27,9 @@ def parse_lines(listing_lines: DataFrame) -> DataFrame:
         "fields[7] AS path",
         "startswith(fields[0], 'd') AS is_dir",
         "try_cast(fields[4] AS bigint) AS length",
-        f"{conversion_sql(instant, 'timestamp')} AS modified_at",
+        "concat(fields[5], ' ', fields[6], ':00') AS modified_at",
     )
-    return parsed.withColumn("is_entry", F.expr("length IS NOT NULL AND modified_at IS NOT NULL"))
+    timed = parsed.withColumn("modified_at", converted("modified_at", "timestamp"))
+    is_entry = F.expr("length IS NOT NULL AND modified_at IS NOT NULL")
+    rejected_text = F.when(~is_entry, F.col("line_text"))
+    return materialize(timed.withColumns({"is_entry": is_entry, "line_text": rejected_text}))

@@ -31,6 +31,7 @@ BLOCK_BYTES = 256 << 10
 BATCH_BYTES = 2 << 20
 _CHUNK_BYTES = 32 << 10
 _HEADER_CHUNK_BYTES = 2 << 10
+_METHODS = (zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED)
 
 # The built-in number formats that show a date or a time.
 _DATE_FORMAT_IDS = frozenset([*range(14, 23), *range(45, 48)])
@@ -111,7 +112,9 @@ def _styles(xml: bytes) -> tuple[dict[str, tuple[int, str | None]], set[str]]:
     """The number format of each cell style, without a code if built in, and the date styles."""
     groups = _sections(xml)
     codes = {int(f.attrib["numFmtId"]): f.get("formatCode") for f in groups.get("numFmts", ())}
-    ids = (int(style.get("numFmtId", "0")) for style in groups.get("cellXfs", ()))
+    ids = [int(style.get("numFmtId", "0")) for style in groups.get("cellXfs", ())]
+    if not all(0 <= id_ < 2**31 for id_ in ids):
+        raise ValueError("a style has an impossible number format")
     formats = {str(style): (id_, codes.get(id_)) for style, id_ in enumerate(ids)}
 
     def is_date(format_id: int, code: str | None) -> bool:
@@ -141,6 +144,8 @@ class Workbook:
         self._parts = {unquote(part.filename).lower(): part for part in self._zip.infolist()}
         if sum(part.file_size for part in self._parts.values()) > MAX_INFLATED_BYTES:
             raise ValueError("the package inflates to more than the limit")
+        if any(part.compress_type not in _METHODS for part in self._parts.values()):
+            raise ValueError("a part is neither stored nor deflated")
         self._unverified = set(self._parts)
 
         main = dict(memo.links(self._whole("_rels/.rels"), "").values())["officeDocument"]

@@ -41,6 +41,7 @@ class RunOutcomes:
         # The state is partitioned like the warehouse's keyed tables, and keeps that number too.
         state = {
             "spark.sql.streaming.stateStore.providerClass": _STATE_ON_DISK,
+            "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
             "spark.sql.shuffle.partitions": str(self.warehouse.buckets),
         }
         with session_settings(self.warehouse.spark, state):

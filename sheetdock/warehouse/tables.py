@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
-from contextlib import AbstractContextManager
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
@@ -20,6 +20,8 @@ _OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 
 def overwriting_tables(spark: SparkSession) -> AbstractContextManager[None]:
     """Inside the block, an overwrite replaces the whole of a partitioned table."""
+    if spark.conf.get(_OVERWRITE_MODE).upper() == "STATIC":
+        return nullcontext()
     return session_settings(spark, {_OVERWRITE_MODE: "STATIC"})
 
 
@@ -57,15 +59,12 @@ class Table:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace all rows. A failure leaves the table empty, so compute risky rows beforehand."""
-        if not self.partition_by:
-            self.insert(rows, overwrite=True)
-            return
-        with overwriting_tables(self.spark):
+        with overwriting_tables(self.spark) if self.partition_by else nullcontext():
             self.insert(rows, overwrite=True)
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that get at least one of these rows, and leave the others."""
-        with overwriting_partitions(self.spark):
+        with overwriting_partitions(self.spark) if self.partition_by else nullcontext():
             self.insert(rows, overwrite=True)
 
     def insert(self, rows: DataFrame, overwrite: bool) -> None:

@@ -1,10 +1,12 @@
 """Unpacking workbooks, checked on hand-written XML. The damaged files are made up for the tests."""
 
 import io
+import random
 import re
 import zipfile
 from decimal import Decimal
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -204,3 +206,44 @@ def test_a_package_that_inflates_too_far_is_not_opened(monkeypatch):
     monkeypatch.setattr(xlsx, "MAX_INFLATED_BYTES", 50_000)
     [block] = blocks(book({"Data": [["a" * 60_000]]}))
     assert "inflates" in block["reason"]
+
+
+def test_no_random_damage_raises_an_error():
+    dice = random.Random(5)
+    cells = ["a", 1.5, True, Formatted(45322, 14), Xml('t="d"', "<v>2024-01-31T08:30:00</v>")]
+    good = parts({"Data": [cells, [Formatted(2, "0.0"), inline("<r><t>b</t></r>")]]}, shared=True)
+    intact = pack(good)
+
+    def with_changed_byte() -> bytes:
+        at = dice.randrange(len(intact))
+        return intact[:at] + bytes([dice.choice([0, 12, 14, 255])]) + intact[at + 1 :]
+
+    def with_changed_value() -> bytes:
+        name = dice.choice(list(good))
+        values = list(re.finditer(r'(?<==")[^"]*|(?<=>)[^<]+|(?<= )\w+(?==)', good[name]))
+        if not values:
+            return intact
+        start, end = dice.choice(values).span()
+        other = dice.choice(["", "x", "-1", "9" * 30, "1e999", "nan", "A0", "s", "d", "_xD800_"])
+        return pack(good | {name: good[name][:start] + other + good[name][end:]})
+
+    contents = [damage() for damage in (with_changed_byte, with_changed_value) for _ in range(1500)]
+    files = pa.record_batch(
+        [range(len(contents)), pa.nulls(len(contents), pa.string()), contents],
+        ["file_id", "sheet_name", "content"],
+    )
+    cell = pa.struct(
+        {
+            "text": pa.string(),
+            "number": pa.float64(),
+            "format_id": pa.int32(),
+            "format_code": pa.string(),
+            "error": pa.string(),
+            "has_formula": pa.bool_(),
+            "has_result": pa.bool_(),
+        }
+    )
+    row = pa.struct({"row_no": pa.int32(), "cells": pa.list_(cell)})
+    schema = pa.schema({"sheet_name": pa.string(), "reason": pa.string(), "rows": pa.list_(row)})
+    decoded = pa.Table.from_batches(xlsx.decode([files], schema, tuple(WHOLE_SHEET), True))
+    assert set(decoded["file_id"].to_pylist()) == set(range(len(contents)))
