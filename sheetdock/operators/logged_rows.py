@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from sheetdock.functions.convert import unfit_sql
 from sheetdock.functions.times import utc_month
 from sheetdock.operators import cleaning
+from sheetdock.operators.joins import join_summary
 from sheetdock.sources.layouts import CUSTOMER_PROFIT
 
 ORIGIN = ["run_id", "row_no", "feed_id", "read_at"]
@@ -68,11 +69,17 @@ def unfit_values(sheet_rows: DataFrame) -> DataFrame:
 
 
 def repeated_keys(sheet_rows: DataFrame) -> DataFrame:
-    """The row keys that one run holds more than once, and in how many different versions."""
+    """The row keys that one run holds more than once, and in how many different versions.
+
+    Few keys repeat, so a narrow pass over their hashes first picks the rows worth comparing.
+    """
     key = ["run_id", *ROW_KEY]
+    rows = typed_with_repeats(sheet_rows).where(HAS_ROW_KEY).withColumn("hash", F.xxhash64(*key))
+    spans = rows.groupBy("hash").agg(F.expr("min(row_no) < max(row_no) AS is_repeated"))
     variants = (
-        typed(sheet_rows)
-        .where(HAS_ROW_KEY)
+        join_summary(rows, spans.where("is_repeated"), ["hash"], "left_semi")
+        .select(*key, *MEASURES, "row_no")
+        .distinct()
         .groupBy(*key, *MEASURES)
         .agg(
             F.expr("count(*) AS n_rows"),
