@@ -117,4 +117,4 @@ def test_proposals_restore_lists_that_were_held_out(spark, tmp_path):
     checked = feeds.selectExpr("feed_id", "lower(column_list) AS listed").join(proposals, "feed_id")
     verdicts = checked.where("listed != '*'").selectExpr("lower(proposed_list) <=> listed")
     right = [is_right for (is_right,) in rows_of(verdicts)]
-    assert len(right) > 100 and sum(right) > 0.6 * len(right)
+    assert len(right) > 100 and sum(right) > 0.9 * len(right)
