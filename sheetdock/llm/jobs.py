@@ -10,6 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetdock.llm import contamination, language, mixing, personal_data, quality, token_counts
+from sheetdock.llm.minhash import Similarity
+from sheetdock.llm.near_duplicates import group_near_duplicates
+from sheetdock.llm.repeated_bytes import remove_repeated_bytes
+from sheetdock.llm.repeated_words import remove_repeated_words
 from sheetdock.llm.token_shards import Encoding, TokenShards
 from sheetdock.llm.vocabularies import Vocabulary
 from sheetdock.scratch import new_folder
@@ -30,6 +34,29 @@ def training_encoding() -> Encoding:
     return Encoding(Vocabulary.read("word_bpe_49k.json"), end_id=1, by_word=True)
 
 
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut every run of 35 words that the corpus holds twice or more."""
+    cut = remove_repeated_words(read_documents(spark, data_dir), window=35)
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut every run of 50 bytes that a document with a smaller id holds too."""
+    return remove_repeated_bytes(read_documents(spark, data_dir), length=50).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that share 85 % of their five-word shingles, and keep the first."""
+    groups = group_near_duplicates(read_documents(spark, data_dir), Similarity(threshold=0.85))
+    return groups.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
 def token_files(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Write the corpus as token ids, by default into the shared folder, and read it back."""
     docs = read_documents(spark, data_dir)
