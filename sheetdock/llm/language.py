@@ -209,11 +209,12 @@ def _decode(batches: Iterator[pa.RecordBatch], model: LanguageModel) -> Iterator
         )
 
 
-def identify(docs: DataFrame, model: LanguageModel, min_lead: float = 0.5) -> DataFrame:
+def identify(docs: DataFrame, model: LanguageModel, min_lead: float = TYPICAL_LOGIT / 4) -> DataFrame:
     """Return ``doc_id``, ``lang_pred``, ``score`` and ``ambiguous`` from each whole text.
 
     The score, from 0 to 1, is the weighted geometric mean of the probabilities of the codeword's
     bits. A text is ambiguous if the next language's loss is less than ``min_lead`` higher.
+    Codewords differ in half their bits, so the default is half the lead of a typical text.
     """
     texts = docs.select(
         doc_id().alias("doc_id"), whole_text().alias("text"), _has_letter().alias("has_letter")
