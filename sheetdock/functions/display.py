@@ -3,7 +3,8 @@
 Number formats are rewritten into patterns for Spark's ``format_number`` and ``date_format``.
 Sections for positive, negative and zero values and for text, literals, currency signs, grouping,
 scaling, percentages, exponents, dates, times and elapsed times are understood. Colours and
-alignment don't affect the text. Fractions and conditional sections are shown as ``General``.
+alignment don't affect the text. Any other format, such as one with fractions, conditions or parts
+of a second, is flagged as unsupported, and its cells show their plain text.
 """
 
 from __future__ import annotations
@@ -65,12 +66,14 @@ DATE_TOKENS = {
     "s": "s",
     "ss": "ss",
     "am/pm": "a",
+    "mmmmm": "MMM",
+    "a/p": "a",
 }
 
 _LITERAL = r'"[^"]*"|\[[^\]]*\]|[\\_*].'
 _SECTION = rf"((?:{_LITERAL}|[^;])*+);"
 _DIGITS = r"(?:[0#?][0#?,]*+(?:\.[0#?]*+)?|\.[0#?]++),*+(?:e[+-]0++)?"
-_TOKEN = rf"(?is){_LITERAL}|general|am/pm|y++|m++|d++|h++|s++|{_DIGITS}|."
+_TOKEN = rf"(?is){_LITERAL}|general|am/pm|a/p|y++|m++|d++|h++|s++|{_DIGITS}|."
 
 
 def _map_sql(values: dict) -> str:
@@ -102,9 +105,40 @@ def _general(number: str) -> str:
     return f"IF({in_range}, trim(TRAILING '.' FROM {plain}), {exponent})"
 
 
+def _number_pattern(digits: str) -> str:
+    """SQL for a pattern that ``format_number`` is sure to take, built from counted placeholders."""
+    whole = rf"regexp_extract({digits}, r'\A[0#?,]*', 0)"
+    decimals = rf"regexp_extract({digits}, r'\.([0#?]*)', 1)"
+    zeros = f"length(regexp_replace({whole}, r'\\A[^0]*|,', ''))"
+    width = f"length(replace({whole}, ','))"
+    grouped = f"lpad(repeat('0', {zeros}), greatest({zeros}, 4), '#')"
+    fixed = rf"length(regexp_extract({decimals}, '.*0', 0))"
+    return rf"""concat(
+        IF({whole} RLIKE ',[0#?]' AND {digits} NOT ILIKE '%e%',
+           regexp_replace({grouped}, r'(?=...\z)', ','),
+           lpad(repeat('0', {zeros}), greatest({width}, 1), '#')),
+        IF(contains({digits}, '.'), '.', ''),
+        rpad(repeat('0', {fixed}), length({decimals}), '#'),
+        IF({digits} ILIKE '%e%', 'E' || regexp_extract({digits}, r'0+\z', 0), ''))"""
+
+
+def _digit_group(number: str) -> str:
+    """SQL for the digits of a whole number that go to token ``i``, where there are several groups.
+
+    They are filled from the right, and the first group takes what is left over.
+    """
+    places = "length(array_join(filter({}, g -> g RLIKE r'\\A[0#?]'), ''))"
+    before = places.format("slice(tokens, 1, i)")
+    after = places.format("slice(tokens, i + 2, size(tokens))")
+    zeros = "length(regexp_extract(array_join(groups, ''), '0.*', 0))"
+    pattern = f"lpad(repeat('0', {zeros}), greatest({zeros}, 1), '#')"
+    backwards = f"reverse(format_number(round({number}), {pattern}))"
+    return f"reverse(substr({backwards}, {after} + 1, IF({before} = 0, 400, length(t))))"
+
+
 def _formatted_digits(number: str, digits: str) -> str:
     """SQL for a non-negative number under digit placeholders such as ``#,##0.00``."""
-    pattern = rf"regexp_replace(translate(upper({digits}), '?+-', '#'), r',+(?=\.|E|\z)', '')"
+    pattern = _number_pattern(digits)
     places = rf"length(regexp_extract({digits}, r'\.([0#?]*)', 1))"
     # Halves round away from zero on the number as it is written, not on its binary neighbour.
     written = f"try_cast({number} AS decimal(38,15))"
@@ -123,24 +157,25 @@ def _date_piece(instant: str, days: str) -> str:
         AND ({before} RLIKE r'h\]?[^a-z]*\z' OR {after} RLIKE r'\A[^a-z]*s')"""
     pattern = f"""
         CASE WHEN {is_minute} THEN lower(t)
-             WHEN lower(t) IN ('h', 'hh') AND section ILIKE '%am/pm%' THEN lower(t)
+             WHEN lower(t) IN ('h', 'hh') AND section RLIKE '(?i)am/pm|a/p' THEN lower(t)
              ELSE try_element_at({_map_sql(DATE_TOKENS)}, lower(t)) END"""
     seconds = "CASE lower(substr(t, 2, 1)) WHEN 'h' THEN 3600 WHEN 'm' THEN 60 ELSE 1 END"
     elapsed = f"string(CAST(round({days} * 86400) AS BIGINT) div {seconds})"
     return rf"""
         CASE WHEN t RLIKE r'(?i)\A\[(h+|m+|s+)\]\z'
                  THEN lpad({elapsed}, greatest(length(t) - 2, length({elapsed})), '0')
+             WHEN lower(t) IN ('mmmmm', 'a/p') THEN left(date_format({instant}, {pattern}), 1)
              ELSE coalesce(date_format({instant}, {pattern}), {_literal_text("t")}) END"""
 
 
 def with_displayed_text(cells: DataFrame) -> DataFrame:
-    """Add ``number_format`` and ``displayed_text`` to rows with a detailed ``cell``."""
+    """Add ``number_format``, ``displayed_text`` and ``is_supported`` beside a detailed ``cell``."""
     built_in = f"try_element_at({_map_sql(BUILT_IN_FORMATS)}, cell.format_id)"
-    code = r"IF(number_format RLIKE r'\[[<>=]|[0#?]/[0-9#?]', 'General', number_format)"
     percent = "pow(100, size(filter(tokens, t -> t = '%')))"
     thousands = r"pow(1000, length(regexp_extract(coalesce(digits, ''), r'(,*)\z', 1)))"
     number_piece = f"""
         CASE WHEN lower(t) = 'general' OR t = '@' THEN {_general("magnitude")}
+             WHEN size(groups) > 1 AND array_contains(groups, t) THEN {_digit_group("magnitude")}
              WHEN t = digits THEN {_formatted_digits("magnitude", "digits")}
              ELSE {_literal_text("t")} END"""
     text_piece = f"IF(t = '@', cell.text, {_literal_text('t')})"
@@ -153,7 +188,7 @@ def with_displayed_text(cells: DataFrame) -> DataFrame:
 
     steps = {
         "number_format": f"coalesce(cell.format_code, {built_in}, 'General')",
-        "sections": unless_general(f"regexp_extract_all(concat({code}, ';'), r'{_SECTION}', 1)"),
+        "sections": unless_general(f"regexp_extract_all(concat(number_format, ';'), r'{_SECTION}', 1)"),
         "section_no": """
             CASE WHEN cell.number IS NULL THEN least(size(sections) - 1, 3)
                  WHEN cell.number < 0 AND size(sections) > 1 THEN 1
@@ -161,20 +196,30 @@ def with_displayed_text(cells: DataFrame) -> DataFrame:
                  ELSE 0 END""",
         "section": "get(sections, section_no)",
         "tokens": unless_general(f"regexp_extract_all(section, r'{_TOKEN}', 0)"),
-        "digits": r"get(filter(tokens, t -> t RLIKE r'\A\.?[0#?]'), 0)",
+        "groups": r"filter(tokens, t -> t RLIKE r'\A\.?[0#?]')",
+        "digits": "get(groups, 0)",
         "magnitude": f"abs(cell.number) * {percent} / {thousands}",
         "instant": r"""IF(cell.number IS NOT NULL AND cell.text RLIKE r'\A\d{4}-',
                           try_cast(cell.text AS timestamp_ntz), NULL)""",
+        "is_supported": rf"""
+            CASE WHEN cell.number IS NULL THEN true
+                 WHEN number_format RLIKE r'\[[<>=]' THEN false
+                 WHEN instant IS NOT NULL THEN size(groups) = 0 AND NOT exists(tokens, t ->
+                     t RLIKE '(?i)^[ymdhs]' AND NOT map_contains_key({_map_sql(DATE_TOKENS)}, lower(t)))
+                 WHEN exists(tokens, t -> t RLIKE '(?i)^[ymdhs/]') THEN false
+                 ELSE size(groups) < 2 OR array_join(groups, '') RLIKE r'\A[0#?]+\z' END""",
         "shown": f"""
             CASE WHEN cell.error IS NOT NULL THEN cell.error
+                 WHEN NOT is_supported THEN cell.text
                  WHEN instant IS NOT NULL THEN {joined(_date_piece("instant", "cell.number"))}
                  WHEN cell.number IS NOT NULL THEN {joined(number_piece)}
                  WHEN array_contains(tokens, '@') THEN {joined(text_piece)}
                  ELSE cell.text END""",
         "displayed_text": """
-            IF(cell.number < 0 AND section_no = 0 AND shown RLIKE '[1-9]', '-' || shown, shown)""",
+            IF(is_supported AND cell.number < 0 AND section_no = 0 AND shown RLIKE '[1-9]',
+               '-' || shown, shown)""",
     }
     rows = cells
     for name, sql in steps.items():
         rows = rows.withColumn(name, F.expr(sql))
-    return rows.select(*cells.columns, "number_format", "displayed_text")
+    return rows.select(*cells.columns, "number_format", "displayed_text", "is_supported")

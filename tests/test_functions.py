@@ -146,12 +146,40 @@ DISPLAYED = [
     (Formatted(45322.5625, "yyyy\\-mm\\-dd hh:mm"), "2024-01-31 13:30"),
     (Formatted(45322, "dddd, d mmmm"), "Wednesday, 31 January"),
     (Formatted(1.5, 46), "36:00:00"),
+    (Formatted(412345678, "0#########"), "0412345678"),
+    (Formatted(412345678, "#,##0.#0"), "412,345,678.00"),
+    (Formatted(123456789, "000-00-0000"), "123-45-6789"),
+    (Formatted(6789, "000-00-0000"), "000-00-6789"),
+    (Formatted(15551234567, "(000) 000-0000"), "(1555) 123-4567"),
+    (Formatted(45322, "mmmmm"), "J"),
+    (Formatted(45322.75, "h:mm A/P"), "6:00 P"),
 ]
+UNSUPPORTED = [Formatted(61.7 / 86400, 47), Formatted(-1.5, 12), Formatted(1500, '[>=1000]0.0,"K";0')]
 
 
-def test_displayed_text(table):
-    content = book({"Data": [[cell] for cell, _ in DISPLAYED]})
+def displayed(table, cells: list) -> list:
+    content = book({"Data": [[cell] for cell in cells]})
     files = table("file_id bigint, sheet_name string, content binary", [(1, "Data", content)])
     cells = inspection.filled_cells(scan_blocks(files, detailed=True), [])
-    shown = with_displayed_text(cells).orderBy("row_no").select("displayed_text")
-    assert [text for (text,) in rows_of(shown)] == [text for _, text in DISPLAYED]
+    return with_displayed_text(cells).orderBy("row_no").collect()
+
+
+def test_displayed_text(table):
+    shown = displayed(table, [cell for cell, _ in DISPLAYED])
+    assert [row.displayed_text for row in shown] == [text for _, text in DISPLAYED]
+    assert all(row.is_supported for row in shown)
+
+
+def test_formats_that_are_not_applied_are_flagged(table):
+    for row in displayed(table, UNSUPPORTED):
+        assert not row.is_supported and row.displayed_text == row.cell.text
+
+
+def test_no_format_code_fails_the_job(table):
+    dice = random.Random(3)
+    pieces = [*"0000####??..,,%;@eE+-/:ymdhs'\"[]\\_* $", "E+00", "[h]", "AM/PM", "General"]
+    values = [0, 1.5, -45322.75, 45322.75, 1e-300, 1e308, "text"]
+    codes = ("".join(dice.choices(pieces, k=dice.randint(1, 9))) for _ in range(4000))
+    cells = [Formatted(dice.choice(values), code) for code in codes]
+    shown = displayed(table, cells)
+    assert len(shown) == len(cells) and all(row.displayed_text is not None for row in shown)
