@@ -21,6 +21,7 @@ from sheetdock.llm.arrays import in_chunks
 from sheetdock.llm.columns import doc_id, whole_text
 from sheetdock.llm.steps import Steps, store_result, write_table
 from sheetdock.llm.vocabularies import Vocabulary
+from sheetdock.operators.joins import join_summary
 from sheetdock.scratch import hadoop_path
 
 COUNTS = "digest binary, n_tokens bigint"
@@ -74,5 +75,5 @@ def count_tokens(
         counts = cached_counts().groupBy("digest").agg(F.min("n_tokens").alias("n_tokens"))
         counts = counts.join(misses.withColumn("missed", F.lit(True)), "digest", "left")
         was_cached = F.col("missed").isNull().alias("was_cached")
-        counted = digests.join(counts, "digest").select("doc_id", "n_bytes", "n_tokens", was_cached)
-        return store_result(counted)
+        counted = join_summary(digests, counts, ["digest"])
+        return store_result(counted.select("doc_id", "n_bytes", "n_tokens", was_cached))
