@@ -26,11 +26,12 @@ from sheetdock.operators.deliveries import deliverable
 from sheetdock.plans import registry
 from sheetdock.plans.load import Load
 from sheetdock.plans.staged_loads import stage_sheet
+from sheetdock.scratch import scratch_scope
 from sheetdock.session import build_session
 from sheetdock.sources.files import FileStore, FileTable, FolderTree
 from sheetdock.sources.inputs import SCHEMAS, read_input_stream, read_table_file
 from sheetdock.sources.layouts import CUSTOMER_PROFIT, stage_layouts
-from sheetdock.sources.scan import LOAD_RANGE
+from sheetdock.sources.scan import LOAD_RANGE, Region
 from sheetdock.streaming.downloads import DownloadVersions, LandingStream, LoadDelays
 from sheetdock.streaming.profit import UpsertStream, WorkbookStream
 from sheetdock.streaming.runs import RunOutcomes
@@ -85,7 +86,7 @@ def load(spark: SparkSession, args: Arguments) -> int:
     run = Load(
         warehouse,
         stage_layouts(read_table_file(spark, args.stage_columns, "stage_columns")),
-        scripts=read_scripts(args.scripts) if args.scripts else {},
+        scripts=read_scripts(args.scripts) if args.scripts else None,
         subfolder=LANDING_FOLDER if args.landed else "",
         **_load_options(args),
     )
@@ -162,11 +163,12 @@ def job(spark: SparkSession, args: Arguments) -> int:
         options[name] = parse(text)
     if args.warehouse and "warehouse" in defaults:
         options["warehouse"] = _warehouse(spark, args)
-    result = function(spark, args.data_dir, **options)
-    if args.out:
-        result.write.parquet(args.out)
-    else:
-        result.show(truncate=60)
+    with scratch_scope(spark):
+        result = function(spark, args.data_dir, **options)
+        if args.out:
+            result.write.parquet(args.out)
+        else:
+            result.show(truncate=60)
     return 0
 
 
@@ -189,6 +191,7 @@ def _load_options(args: Arguments, default_key: str | None = None) -> dict:
         "run_key": args.run_key or default_key,
         "skip_unchanged": args.skip_unchanged,
         "retention_days": args.retention_days,
+        "region": Region.parse(args.range),
     }
 
 
@@ -232,12 +235,15 @@ def _parser() -> argparse.ArgumentParser:
         add("--run-key", help="name of the run; giving it again continues that run")
         add("--skip-unchanged", action="store_true", help="skip a file equal to the last archived")
 
+    def cells(add: Callable) -> None:
+        add("--range", default=LOAD_RANGE, help="cells to read; default: %(default)s")
+
     def sheet(add: Callable) -> None:
         add("--pattern", default="*.xlsx", help="file names to load; default: %(default)s")
         add("--sheet", required=True, help="name of the tab")
         add("--columns", required=True, help="header names without dots, in the table's order")
 
-    add = command(ingest, warehouse, retention, run, sheet)
+    add = command(ingest, warehouse, retention, run, sheet, cells)
     add("--env", required=True, help="environment; starts the names of archived copies")
     add("--db-prefix", required=True, help="picks the database")
     add("--target", required=True, help="the staging table is <target>_stage")
@@ -247,18 +253,17 @@ def _parser() -> argparse.ArgumentParser:
     add("--email-cc", help="recipients of a copy")
     add("--feed-id", type=int, default=0, help="number of the feed in the audit")
 
-    add = command(load, warehouse, retention, run)
+    add = command(load, warehouse, retention, run, cells)
     add("--feeds", required=True, help="table of the feeds' settings")
     add("--stage-columns", required=True, help="table of the staging tables' columns")
-    add("--scripts", help="folder of <target>.sql files that fill targets")
+    add("--scripts", help="folder of <target>.sql files; a target without one fails")
     add("--files", help="take files from this table instead of from folders")
     add("--landed", action="store_true", help="take files from the landing area")
     add("--drain", action="store_true", help="work through each feed's whole backlog")
 
-    add = command(stage, sheet)
+    add = command(stage, sheet, cells)
     add("path", help="a workbook or a folder of them")
     add("--table", required=True, help="the table to overwrite")
-    add("--range", default=LOAD_RANGE, help="cells to read; default: %(default)s")
 
     add = command(land, warehouse)
     add("--downloads", required=True, help="table of the document store's answers")

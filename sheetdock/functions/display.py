@@ -179,6 +179,7 @@ def with_displayed_text(cells: DataFrame) -> DataFrame:
              WHEN t = digits THEN {_formatted_digits("magnitude", "digits")}
              ELSE {_literal_text("t")} END"""
     text_piece = f"IF(t = '@', cell.text, {_literal_text('t')})"
+    is_known = f"t NOT RLIKE '(?i)^[ymdhs]' OR map_contains_key({_map_sql(DATE_TOKENS)}, lower(t))"
 
     def joined(piece: str) -> str:
         return f"array_join(transform(tokens, (t, i) -> {piece}), '')"
@@ -188,7 +189,9 @@ def with_displayed_text(cells: DataFrame) -> DataFrame:
 
     steps = {
         "number_format": f"coalesce(cell.format_code, {built_in}, 'General')",
-        "sections": unless_general(f"regexp_extract_all(concat(number_format, ';'), r'{_SECTION}', 1)"),
+        "sections": unless_general(
+            f"regexp_extract_all(concat(number_format, ';'), r'{_SECTION}', 1)"
+        ),
         "section_no": """
             CASE WHEN cell.number IS NULL THEN least(size(sections) - 1, 3)
                  WHEN cell.number < 0 AND size(sections) > 1 THEN 1
@@ -204,8 +207,7 @@ def with_displayed_text(cells: DataFrame) -> DataFrame:
         "is_supported": rf"""
             CASE WHEN cell.number IS NULL THEN true
                  WHEN number_format RLIKE r'\[[<>=]' THEN false
-                 WHEN instant IS NOT NULL THEN size(groups) = 0 AND NOT exists(tokens, t ->
-                     t RLIKE '(?i)^[ymdhs]' AND NOT map_contains_key({_map_sql(DATE_TOKENS)}, lower(t)))
+                 WHEN instant IS NOT NULL THEN size(groups) = 0 AND forall(tokens, t -> {is_known})
                  WHEN exists(tokens, t -> t RLIKE '(?i)^[ymdhs/]') THEN false
                  ELSE size(groups) < 2 OR array_join(groups, '') RLIKE r'\A[0#?]+\z' END""",
         "shown": f"""

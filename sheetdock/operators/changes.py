@@ -75,16 +75,16 @@ def cell_changes(pairs: DataFrame, store: FileStore, archive: FileStore) -> Data
     )
 
 
-def row_changes(checked: DataFrame, layout: StageLayout) -> DataFrame:
-    """The rows that a feed's two newest loadable files hold a different number of times."""
-    sides = (
-        sheets.newest_loadable(checked, 2)
-        .groupBy("feed_id")
-        .agg(F.expr("collect_list(struct(file_id, recency = 1 AS is_new)) AS files"))
-        .where("size(files) = 2")
-        .selectExpr("feed_id", "inline(files)")
-    )
-    rows = sheets.staged_rows(checked.join(sides, SHEET), layout, ["feed_id", "is_new"])
+def row_changes(store: FileStore, heads: DataFrame, layout: StageLayout) -> DataFrame:
+    """The rows that a feed's two newest loadable files hold a different number of times.
+
+    Of the sheets that ``heads`` has checked, only those two are decoded.
+    """
+    newest = sheets.newest_loadable(heads, 2).withColumn("is_new", F.expr("recency = 1"))
+    sides = newest.withColumn("n_files", F.expr("count(*) OVER (PARTITION BY feed_id)"))
+    sides = materialize(sides.where("n_files = 2"))
+    checked = sheets.decode_checked(store, sides, {layout.target: layout})
+    rows = sheets.staged_rows(checked, layout, ["feed_id", "is_new"])
     return (
         rows.groupBy("feed_id", *layout.names)
         .agg(F.expr("count_if(NOT is_new) AS old_count"), F.expr("count_if(is_new) AS new_count"))

@@ -17,7 +17,8 @@ from sheetdock.sources.files import FileStore
 WATCH_SETTINGS = ["feed_id", "base_path", "file_pattern"]
 WATCH = ["folder", "pattern"]
 _SHAPE = ["folder", "_head_length", "_tail_length"]
-_ANCHORS = [*_SHAPE, "_head", "_tail"]
+_ANCHORS = [*_SHAPE, "_head", "_tail", "_salt"]
+_SALTS = "IF(_head_length = 0, 32, 1)"
 
 
 def drop_watches(feeds: DataFrame, subfolder: str = "") -> DataFrame:
@@ -48,7 +49,8 @@ def matches(watches: DataFrame, listing: DataFrame) -> DataFrame:
 
     Joining on the folder alone would try every pattern of a shared folder on every file in it.
     The literal start and end of a pattern are join keys as well: a file offers the start and end
-    of its name once for each pair of lengths that is in use in its folder.
+    of its name once for each pair of lengths that is in use in its folder. Patterns without a
+    literal start share their keys, so their files are salted over many tasks.
     """
     anchored = watches.select(
         "*",
@@ -57,9 +59,13 @@ def matches(watches: DataFrame, listing: DataFrame) -> DataFrame:
         names.pattern_regex("pattern").alias("_regex"),
     ).selectExpr("*", "length(_head) AS _head_length", "length(_tail) AS _tail_length")
     offers = listing.join(anchored.select(*_SHAPE).distinct(), "folder").selectExpr(
-        "*", "left(file_name, _head_length) AS _head", "right(file_name, _tail_length) AS _tail"
+        "*",
+        "left(file_name, _head_length) AS _head",
+        "right(file_name, _tail_length) AS _tail",
+        f"pmod(hash(file_name), {_SALTS}) AS _salt",
     )
-    paired = offers.join(anchored, _ANCHORS).where("regexp_like(file_name, _regex)")
+    salted = anchored.selectExpr("*", f"explode(sequence(0, {_SALTS} - 1)) AS _salt")
+    paired = offers.join(salted, _ANCHORS).where("regexp_like(file_name, _regex)")
     return paired.drop(*_ANCHORS[1:], "_regex")
 
 

@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sheetdock.functions.times import utc_month
 from sheetdock.operators.joins import join_summary
 from sheetdock.operators.logged_rows import ROW_KEY
-from sheetdock.operators.series import Previous, Series, following, row_number
 
 # Of two statements of one key, the one that is greater in these columns is the later.
 STATEMENT_ORDER = ["read_at", "run_id", "row_no"]
@@ -26,18 +25,22 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
 
 
 def versions(rows: DataFrame) -> DataFrame:
-    """Each restatement of revenue and cost per row key, with the span in which it was current."""
+    """Each restatement of revenue and cost per row key, with the span in which it was current.
+
+    A key has one statement per time it was read, so its history is short and a window holds it.
+    """
     stated = rows.select(*ROW_KEY, *STATEMENT_ORDER, F.struct("revenue", "cost").alias("amounts"))
     statements = latest_per_key(stated, [*ROW_KEY, "read_at"], STATEMENT_ORDER)
+    in_time = Window.partitionBy(*ROW_KEY).orderBy("read_at")
     history = (
-        Series.of(statements.drop("run_id", "row_no"), ROW_KEY, ["read_at"])
-        .annotate(before=Previous(F.col("amounts")))
+        statements.withColumn("before", F.lag("amounts").over(in_time))
         .where("amounts IS DISTINCT FROM before")
-        .annotate(version_no=row_number(), valid_to=following(F.col("read_at")))
+        .withColumn("version_no", F.row_number().over(in_time))
+        .withColumn("valid_to", F.lead("read_at").over(in_time))
     )
-    return history.rows.selectExpr(
+    return history.selectExpr(
         *ROW_KEY,
-        "CAST(version_no AS INT) AS version_no",
+        "version_no",
         "amounts.*",
         "read_at AS valid_from",
         "valid_to",

@@ -20,6 +20,7 @@ from sheetdock.operators.deliveries import (
     newest_deliveries,
     newest_first,
 )
+from sheetdock.scratch import materialize
 from sheetdock.sources.files import FileStore, FileTable
 from sheetdock.sources.layouts import Layouts, StageLayout
 from sheetdock.sources.scan import LOAD_REGION, NO_SHEET, UNREADABLE, Region, scan_blocks
@@ -34,16 +35,18 @@ _BLOCK_COLUMNS = ("block_no", "rows", "n_rows", "col_nos")
 def read_sheets(
     store: FileStore, picks: DataFrame, region: Region = LOAD_REGION, detailed: bool = False
 ) -> DataFrame:
-    """Turn picks, which name a file and a ``sheet_name``, into the blocks of that sheet."""
-    files = store.fetch(picks.drop(*_ONLY_FOR_MATCHING))
-    return scan_blocks(files, region, detailed, store.estimated_bytes())
+    """Turn picks, which name a file and a ``sheet_name``, into the blocks of that sheet.
+
+    The picks are read twice, so they should be materialized.
+    """
+    return scan_blocks(store.fetch(picks.drop(*_ONLY_FOR_MATCHING)), region, detailed)
 
 
 def delivered_sheets(
     feeds: DataFrame, store: FileStore, region: Region = LOAD_REGION, detailed: bool = False
 ) -> DataFrame:
     """The blocks of each feed's sheet in all of its deliveries."""
-    return read_sheets(store, all_deliveries(feeds, store), region, detailed)
+    return read_sheets(store, materialize(all_deliveries(feeds, store)), region, detailed)
 
 
 def newest_sheets(
@@ -51,14 +54,14 @@ def newest_sheets(
 ) -> DataFrame:
     """The blocks of each feed's sheet in its newest delivery."""
     picks = newest_deliveries(feeds, store).where("file_id IS NOT NULL")
-    return read_sheets(store, picks, region, detailed)
+    return read_sheets(store, materialize(picks), region, detailed)
 
 
 def every_workbook(table: FileTable, region: Region, sheet_name: str | None = None) -> DataFrame:
     """The blocks of one named tab, or of all tabs, of every readable file."""
     tab = F.lit(sheet_name).cast("string").alias("sheet_name")
     files = table.files.select("file_id", tab, "content")
-    return scan_blocks(files, region, zipped_bytes=table.estimated_bytes()).where("fault IS NULL")
+    return scan_blocks(table.spread(files, "file_id"), region, faults=False)
 
 
 def keep_data_rows(blocks: DataFrame, header_row: int = LOAD_REGION.first_row) -> DataFrame:
@@ -139,9 +142,20 @@ def check_sheets(blocks: DataFrame, layouts: Layouts) -> DataFrame:
     )
 
 
-def loadable_check(blocks: DataFrame, layouts: Layouts) -> DataFrame:
-    """Blocks cut to their data rows and checked against their feeds."""
-    return check_sheets(keep_data_rows(blocks), layouts)
+def loadable_check(blocks: DataFrame, layouts: Layouts, region: Region = LOAD_REGION) -> DataFrame:
+    """Blocks of a region, cut to their data rows and checked against their feeds."""
+    return check_sheets(keep_data_rows(blocks, region.first_row), layouts)
+
+
+def checked_heads(store: FileStore, picks: DataFrame, layouts: Layouts) -> DataFrame:
+    """Check the picked sheets as a load would, but bring only their headers out of the tasks."""
+    return sheet_heads(check_sheets(read_sheets(store, picks, LOAD_REGION.header_only), layouts))
+
+
+def overflow_note(region: Region) -> Column:
+    """Words for the ``cells_outside`` of a sheet, or null if it has none."""
+    words = F.format_string(f"%d filled cells outside {region} were not read", "cells_outside")
+    return F.when(F.col("cells_outside") > 0, words)
 
 
 def sheet_outcomes(checked: DataFrame) -> DataFrame:
@@ -156,18 +170,22 @@ def sheet_heads(checked: DataFrame) -> DataFrame:
     return checked.where("block_no = 0").drop(*_BLOCK_COLUMNS)
 
 
-def newest_loadable(checked: DataFrame, count: int = 1) -> DataFrame:
+def newest_loadable(heads: DataFrame, count: int = 1) -> DataFrame:
     """The ``count`` newest loadable files of each feed, numbered from the newest by ``recency``.
 
     Spark applies the limit before the shuffle too, so a feed with very many files is no burden.
     """
     newest = Window.partitionBy("feed_id").orderBy(newest_first())
-    ranked = sheet_heads(checked).where("fault IS NULL").withColumn(
-        "recency", F.row_number().over(newest)
-    )
+    ranked = heads.where("fault IS NULL").withColumn("recency", F.row_number().over(newest))
     return ranked.where(f"recency <= {count}")
 
 
+def decode_checked(store: FileStore, heads: DataFrame, layouts: Layouts) -> DataFrame:
+    """The checked blocks of some of the sheets of :func:`checked_heads`, which are read twice."""
+    picks = heads.drop("fault", "detail", "missing_entry", "cells_outside")
+    return loadable_check(read_sheets(store, picks), layouts)
+
+
 def staged_rows(
     checked: DataFrame, layout: StageLayout, carry: Sequence[str] = tuple(SHEET)
 ) -> DataFrame:

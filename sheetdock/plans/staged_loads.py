@@ -53,22 +53,29 @@ def stage_sheet(
 
 
 def stage_feeds(
-    warehouse: Warehouse, layouts: Layouts, feeds: DataFrame, store: FileStore
+    warehouse: Warehouse,
+    layouts: Layouts,
+    feeds: DataFrame,
+    store: FileStore,
+    region: Region = LOAD_REGION,
 ) -> dict[Destination, StageTable]:
     """Overwrite the staging tables with each feed's newest workbook, and return those tables.
 
     A feed gives the files, sheet, column list, database prefix and target. ``stage_report`` gets
-    one row per feed: its sheet's row count, or the file that couldn't be loaded and why.
+    one row per feed: its sheet's row count and the filled ``cells_outside`` the region, or the
+    file that couldn't be loaded and why.
     """
     with scratch_scope(warehouse.spark):
         settings = feeds.select(*LOAD_SETTINGS, "db_prefix")
         chosen = materialize(deliveries.newest_deliveries(settings, store))
-        stored = staging.decode(layouts, store, chosen.where("file_id IS NOT NULL"))
-        read = sheets.sheet_outcomes(stored.select("feed_id", "fault", "detail", "n_rows"))
+        files = staging.fetch(store, chosen.where("file_id IS NOT NULL"))
+        stored = staging.decode(layouts, files, region)
+        read = sheets.sheet_outcomes(stored.select("feed_id", *staging.OUTCOME))
         report = chosen.join(read, "feed_id", "left").select(
             *SHEET,
             names.file_path().alias("file_path"),
             "row_count",
+            "cells_outside",
             F.expr(f"IF(file_id IS NULL, '{SOURCE_MISSING}', fault) AS fault"),
             "detail",
         )
@@ -184,7 +191,7 @@ def backfill_deliveries(
     watches = deliveries.drop_watches(data.feeds_of(layout.target).select(*LOAD_SETTINGS))
     with scratch_scope(spark):
         listing = deliveries.deliverable(store.listing(digests=True))
-        picks = deliveries.matches(watches, listing)
+        picks = materialize(deliveries.matches(watches, listing))
         checked = materialize(sheets.loadable_check(sheets.read_sheets(store, picks), data.layouts))
         heads = sheets.sheet_heads(checked)
 
@@ -219,9 +226,10 @@ def restore_from_archive(
     feeds = data.feeds_of(layout.target).select(*LOAD_SETTINGS, "env")
     copies = store.listing().where(utc_day("modified_at") <= day).drop("length")
     with scratch_scope(spark):
-        picks = deliveries.matches(deliveries.archive_watches(feeds), copies)
-        checked = materialize(sheets.loadable_check(sheets.read_sheets(store, picks), data.layouts))
-        newest = checked.join(sheets.newest_loadable(checked).select(*SHEET), SHEET, "left_semi")
+        picks = materialize(deliveries.matches(deliveries.archive_watches(feeds), copies))
+        checked = materialize(sheets.checked_heads(store, picks, data.layouts))
+        winners = materialize(sheets.newest_loadable(checked))
+        newest = sheets.decode_checked(store, winners, data.layouts)
         rows = sheets.staged_rows(newest, layout).selectExpr(
             "feed_id", "row_no", "file_id AS archive_id", *map(quoted, layout.names)
         )

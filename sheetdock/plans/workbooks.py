@@ -25,6 +25,11 @@ def _newest(data: Dataset, region: Region = LOAD_REGION, detailed: bool = False)
     return sheets.newest_sheets(feeds, data.drop_files, region, detailed)
 
 
+def _checked_deliveries(data: Dataset, feeds: DataFrame) -> DataFrame:
+    picks = deliveries.all_deliveries(feeds.select(*LOAD_SETTINGS), data.drop_files)
+    return sheets.checked_heads(data.drop_files, materialize(picks), data.layouts)
+
+
 def xlsx_scan(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The data rows of every delivered sheet, as arrays of text, whatever its columns are.
 
@@ -49,12 +54,14 @@ def xlsx_displayed_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells of every delivered sheet as a spreadsheet shows them, beside their plain text.
 
     Loads use the plain text, because ``1,234.5 mt`` or ``Jan-24`` can't be typed reliably. This is
-    for comparing loaded values with what the sender saw.
+    for comparing loaded values with what the sender saw. ``is_supported`` is false for the few
+    formats that aren't applied, such as fractions; those cells show their plain text.
     """
     cells = inspection.filled_cells(_delivered(Dataset(spark, data_dir), detailed=True), SHEET)
     visible = cells.where("cell.text IS NOT NULL OR cell.error IS NOT NULL")
+    shown = ["number_format", "displayed_text", "is_supported"]
     return with_displayed_text(visible).selectExpr(
-        *SHEET, "row_no", "col_no", "cell.text AS cell_text", "number_format", "displayed_text"
+        *SHEET, "row_no", "col_no", "cell.text AS cell_text", *shown
     )
 
 
@@ -125,14 +132,12 @@ def quarantine_workbooks(
 ) -> DataFrame:
     """Check every delivery against its feed and copy those that can't be loaded to ``quarantine``.
 
-    Only headers are decoded, and the source files stay where they are.
+    The source files stay where they are.
     """
     data = Dataset(spark, data_dir, warehouse)
     quarantine = Quarantine(data.warehouse)
     with scratch_scope(spark):
-        feeds = data.feeds.select(*LOAD_SETTINGS)
-        heads = sheets.delivered_sheets(feeds, data.drop_files, LOAD_REGION.header_only)
-        checked = sheets.sheet_heads(sheets.check_sheets(heads, data.layouts))
+        checked = _checked_deliveries(data, data.feeds)
         quarantine.add(data.drop_files, materialize(checked.where("fault IS NOT NULL")))
     return quarantine.read().select(*SHEET, "fault", "missing_entry", "detail")
 
@@ -157,9 +162,8 @@ def resaved_unchanged_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
 def delivery_row_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profit rows that a feed's newest loadable workbook adds or withdraws."""
     data = Dataset(spark, data_dir)
-    feeds = data.feeds_of(data.profit_layout.target).select(*LOAD_SETTINGS)
-    checked = sheets.loadable_check(sheets.delivered_sheets(feeds, data.drop_files), data.layouts)
-    return changes.row_changes(materialize(checked), data.profit_layout)
+    heads = _checked_deliveries(data, data.feeds_of(data.profit_layout.target))
+    return changes.row_changes(data.drop_files, heads, data.profit_layout)
 
 
 def learn_header_mapping(

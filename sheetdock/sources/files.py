@@ -2,11 +2,13 @@
 
 A store answers two questions. ``listing`` gives ``file_id``, ``folder``, ``file_name``,
 ``modified_at`` and ``length`` of the files, and ``fetch`` adds the ``content`` to those that were
-picked from the listing. Choosing among files therefore never shuffles their bytes.
+picked from the listing. Choosing among files therefore never shuffles their bytes, and fetching
+moves only those of picked files, at most once.
 """
 
 from __future__ import annotations
 
+import math
 import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -16,7 +18,7 @@ from typing import Protocol
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetdock.scratch import hadoop_path
@@ -26,6 +28,13 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 LISTING_COLUMNS = ("file_id", "folder", "file_name", "modified_at", "length")
 _FILES_PER_BATCH = 10_000
 _BYTES_PER_BATCH = 32 << 20
+# Decoding a megabyte of zipped workbooks keeps a core busy for about a second.
+_BYTES_PER_TASK = 1 << 20
+_TASKS_PER_CORE = 4
+# Picked files are announced to the scan by hash slot, which bounds that broadcast at any scale.
+_SLOTS = 1 << 20
+_PICKS_PER_COPY = 8
+_MOST_COPIES = 4096
 
 
 class FileStore(Protocol):
@@ -39,10 +48,24 @@ class FileStore(Protocol):
         """List at least the files directly inside the ``folder`` values of ``folders``."""
 
     def fetch(self, wanted: DataFrame) -> DataFrame:
-        """Add ``content`` to rows that hold a file's ``key``."""
+        """Add ``content`` to rows that hold a file's ``key``, spread evenly over tasks.
 
-    def estimated_bytes(self) -> int | None:
-        """Roughly how large all files are together, if that is known without listing them."""
+        ``wanted`` may be read twice. The feeds of a file that many share are spread too.
+        """
+
+
+def _task_count(spark: SparkSession, zipped_bytes: int | None = None) -> int:
+    """Adaptive execution sizes tasks for cheap rows; for workbooks that would give too few."""
+    cores = spark.sparkContext.defaultParallelism
+    most = max(_TASKS_PER_CORE * cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    if zipped_bytes is None:
+        return most
+    waves = math.ceil(zipped_bytes / (cores * _BYTES_PER_TASK))
+    return min(max(waves, 1) * cores, most)
+
+
+def _pick_ids(wanted: DataFrame) -> list[str]:
+    return [name for name in ("file_id", "feed_id") if name in wanted.columns]
 
 
 def _path_id():
@@ -54,10 +77,12 @@ class FileTable:
     """Files kept as rows of ``file_id``, ``folder``, ``file_name``, ``modified_at``, ``content``.
 
     If the rows also hold ``length`` and ``digest``, listing them doesn't read their bytes.
+    ``contents`` may name cheaper rows of ``file_id`` and ``content`` to fetch from.
     """
 
     files: DataFrame
     tie_break: str = "file_name"
+    contents: DataFrame | None = None
     key = ("file_id",)
 
     @classmethod
@@ -95,10 +120,29 @@ class FileTable:
         return self.with_length().selectExpr(*LISTING_COLUMNS, *([digest] if digests else []))
 
     def fetch(self, wanted: DataFrame) -> DataFrame:
-        return wanted.join(self.files.select("file_id", "content"), "file_id")
+        """Files whose slot has no pick are dropped in the scan; the others meet their picks."""
+        slot = F.pmod(F.xxhash64("file_id"), F.lit(_SLOTS)).alias("_slot")
+        n_copies = F.least(F.ceil(F.max("count") / _PICKS_PER_COPY), F.lit(_MOST_COPIES))
+        slots = wanted.groupBy("file_id").count().groupBy(slot).agg(n_copies.alias("_copies"))
 
-    def estimated_bytes(self) -> int:
-        return int(str(self.files._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+        def dealt(rows: DataFrame, copy: Column) -> DataFrame:
+            announced = rows.select("*", slot).join(F.broadcast(slots), "_slot")
+            copies = announced.select(*rows.columns, copy.alias("_copy"))
+            return self.spread(copies, "file_id", "_copy")
+
+        picks = dealt(wanted, F.pmod(F.xxhash64(*_pick_ids(wanted)), F.col("_copies")))
+        every_copy = F.expr("explode(sequence(0, _copies - 1))")
+        files = dealt(self._stored.select("file_id", "content"), every_copy)
+        return picks.hint("shuffle_hash").join(files, ["file_id", "_copy"]).drop("_copy")
+
+    @property
+    def _stored(self) -> DataFrame:
+        return self.files if self.contents is None else self.contents
+
+    def spread(self, rows: DataFrame, *by: str) -> DataFrame:
+        """Deal rows of these files to as many tasks as decoding them needs."""
+        size = int(str(self._stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+        return rows.repartition(_task_count(rows.sparkSession, size), *by)
 
 
 @dataclass(frozen=True)
@@ -115,9 +159,8 @@ class FolderTree:
     key = LISTING_COLUMNS
     tie_break = "file_name"
 
-    def _spread(self, rows: DataFrame, column: str) -> DataFrame:
-        tasks = self.tasks or rows.sparkSession.sparkContext.defaultParallelism
-        return rows.repartition(tasks, column)
+    def _spread(self, rows: DataFrame, *by: str) -> DataFrame:
+        return rows.repartition(self.tasks or _task_count(rows.sparkSession), *by)
 
     def listing(self, folders: DataFrame) -> DataFrame:
         entries = self._spread(folders.select("folder").distinct(), "folder").mapInArrow(
@@ -129,13 +172,11 @@ class FolderTree:
 
     def fetch(self, wanted: DataFrame) -> DataFrame:
         """Read the files. One that has gone or changed since it was listed has a null content."""
-        timed = self._spread(wanted, "file_id").withColumn("millis", F.unix_millis("modified_at"))
+        spread = self._spread(wanted, *_pick_ids(wanted))
+        timed = spread.withColumn("millis", F.unix_millis("modified_at"))
         schema = f"{timed.schema.toDDL()}, content binary"
         return timed.mapInArrow(partial(_read_files, self.root), schema).drop("millis")
 
-    def estimated_bytes(self) -> None:
-        return None
-
 
 def _open_root(root: str) -> tuple[fs.FileSystem, str]:
     file_system, path = fs.FileSystem.from_uri(root.replace("s3a://", "s3://", 1))

@@ -13,8 +13,8 @@ from sheetdock.functions.sql import quoted
 # Many feeds can share a staging table, so its rows start with where they came from.
 LINEAGE_NAMES = ["feed_id", "file_id", "row_no"]
 LINEAGE_COLUMNS = "feed_id bigint, file_id bigint, row_no int"
-# Ends the name of a column that holds the values which are too long to name a partition.
-IN_FULL = "_in_full"
+# Ends the name of the column by which a table is partitioned in place of a text column.
+FOLDER = "_folder"
 
 
 class StageColumn(NamedTuple):
@@ -43,8 +43,12 @@ class StageLayout:
         columns = tuple(StageColumn(c.name, c.dataType, c.isPartition) for c in listed)
         lineage, rest = columns[: len(LINEAGE_NAMES)], columns[len(LINEAGE_NAMES) :]
         if [column.name for column in lineage] == LINEAGE_NAMES:
-            spare = {column.name + IN_FULL for column in rest if column.is_partition}
-            return cls(target, tuple(column for column in rest if column.name not in spare))
+            partitions = {column.name for column in rest if column.is_partition}
+            folders = partitions & {column.name + FOLDER for column in rest}
+            own = (
+                c._replace(is_partition=bool({c.name, c.name + FOLDER} & partitions)) for c in rest
+            )
+            return cls(target, tuple(column for column in own if column.name not in folders))
         return cls(target, columns, has_lineage=False)
 
     @property

@@ -10,6 +10,7 @@ also when it is empty or can't be read.
 ``tab_no``        its place in the workbook, from 1, and ``visibility`` whether it is hidden
 ``fault``         ``unreadable`` or ``no_sheet``, explained by ``reason``; null otherwise
 ``header``        the texts of the region's first row, up to the last filled one
+``cells_outside`` how many filled cells of the sheet lie outside the region
 ``block_no``      0, 1, ... within the sheet
 ``rows``          ``(row_no, cells)`` for each row with a filled cell, the header row included
 ================  ==========================================================================
@@ -17,7 +18,6 @@ also when it is empty or can't be read.
 
 from __future__ import annotations
 
-import math
 import re
 from functools import partial
 from itertools import chain, islice, product
@@ -25,7 +25,7 @@ from string import ascii_uppercase
 from typing import NamedTuple
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -42,11 +42,9 @@ _CELL_DETAILS = (
 )
 _BLOCK = (
     "sheet_name string, tab_no int, visibility string, fault string, reason string,"
-    " header array<string>, block_no int, rows array<struct<row_no: int, cells: array<{cell}>>>"
+    " header array<string>, cells_outside bigint, block_no int,"
+    " rows array<struct<row_no: int, cells: array<{cell}>>>"
 )
-# Decoding a megabyte of zipped workbooks keeps a core busy for about a second.
-_BYTES_PER_TASK = 1 << 20
-_TASKS_PER_CORE = 4
 
 
 class Region(NamedTuple):
@@ -78,6 +76,10 @@ class Region(NamedTuple):
         own = islice(chain.from_iterable(every), self.first_col - 1, self.last_col)
         return ["".join(letters) for letters in own]
 
+    def __str__(self) -> str:
+        first, last = self.column_letters[0], self.column_letters[-1]
+        return f"{first}{self.first_row}:{last}{self.last_row}"
+
     @property
     def header_only(self) -> Region:
         return self._replace(last_row=self.first_row)
@@ -90,19 +92,15 @@ WHOLE_SHEET = Region(1, 1, 2**31 - 1, xlsx.column_number("ZZZ"))
 
 
 def scan_blocks(
-    files: DataFrame,
-    region: Region = LOAD_REGION,
-    detailed: bool = False,
-    zipped_bytes: int | None = None,
+    files: DataFrame, region: Region = LOAD_REGION, detailed: bool = False, faults: bool = True
 ) -> DataFrame:
-    """Decode rows with a ``file_id``, ``sheet_name`` and ``content``; a null name means every tab.
+    """Decode rows with a ``sheet_name`` and ``content``; a null name means every tab.
 
     Cells are text, or with ``detailed`` structs that also tell the stored number, its format,
     an error value and whether there is a formula. All other columns are passed on to each block.
+    Without ``faults``, sheets that can't be read have no block.
 
-    A workbook can't be split, so files are spread evenly over tasks, and so are the feeds of a
-    file that many share. Shuffling zipped bytes costs little next to decoding them.
-    ``zipped_bytes`` is a rough size of the input, from which the number of tasks follows.
+    Files are decoded in the tasks that hold them, and a file store deals them out evenly.
     """
     spark = files.sparkSession
     block = StructType.fromDDL(_BLOCK.format(cell=_CELL_DETAILS if detailed else "string"))
@@ -112,18 +110,7 @@ def scan_blocks(
         block_schema=to_arrow_schema(block, prefers_large_types=large_types),
         bounds=tuple(region),
         detailed=detailed,
+        faults=faults,
     )
     carried = [field for field in files.schema if field.name not in ("sheet_name", "content")]
-    ids = [name for name in ("file_id", "feed_id") if name in files.columns]
-    spread = files.repartition(_decode_tasks(spark, zipped_bytes), *ids)
-    return spread.mapInArrow(decode, StructType(carried + block.fields))
-
-
-def _decode_tasks(spark: SparkSession, zipped_bytes: int | None) -> int:
-    """Adaptive execution sizes tasks for cheap rows; for workbooks that would give too few."""
-    cores = spark.sparkContext.defaultParallelism
-    most = max(_TASKS_PER_CORE * cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    if zipped_bytes is None:
-        return most
-    waves = math.ceil(zipped_bytes / (cores * _BYTES_PER_TASK))
-    return min(max(waves, 1) * cores, most)
+    return files.mapInArrow(decode, StructType(carried + block.fields))

@@ -16,11 +16,9 @@ from sheetdock.scratch import materialize
 from sheetdock.sources.files import FileTable
 from sheetdock.sources.scan import LOAD_REGION, WHOLE_SHEET, Region, scan_blocks
 
-_PROBLEMS_SHOWN = 5
-
 
 class WorkbookError(ValueError):
-    """A workbook can't be read as asked. The message names the file."""
+    """Workbooks can't be read as asked. The message names each of them, one to a line."""
 
 
 def read_sheet(
@@ -43,7 +41,7 @@ def read_sheet(
     files = deliverable(table.with_length()).select(
         "file_id", "folder", "file_name", F.lit(sheet_name).alias("sheet_name"), "content"
     )
-    scanned = scan_blocks(files, region, zipped_bytes=table.estimated_bytes())
+    scanned = scan_blocks(table.spread(files, "file_id"), region)
     blocks = materialize(with_header_names(keep_data_rows(scanned, region.first_row)))
     heads = blocks.where("block_no = 0")
     _refuse_bad_files(heads, required)
@@ -85,7 +83,7 @@ def _refuse_bad_files(heads: DataFrame, required: Sequence[str]) -> None:
         .select(F.coalesce(scan_problem(), F.concat(file_path(), words)).alias("problem"))
         .where("problem IS NOT NULL")
         .orderBy("problem")
-        .take(_PROBLEMS_SHOWN)
+        .collect()
     )
     if problems:
-        raise WorkbookError("; ".join(problem for (problem,) in problems))
+        raise WorkbookError("\n".join(problem for (problem,) in problems))

@@ -13,10 +13,12 @@ import re
 import struct
 import zipfile
 import zlib
-from collections.abc import Callable, Iterable, Iterator
+from array import array
+from collections.abc import Iterable, Iterator
 from datetime import datetime, timedelta
 from decimal import Decimal
 from functools import lru_cache
+from itertools import batched, chain, pairwise, zip_longest
 from urllib.parse import unquote
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
@@ -24,13 +26,13 @@ from xml.parsers import expat
 
 import pyarrow as pa
 
-# A package that inflates to more than this is reported as unreadable instead of being opened.
-MAX_INFLATED_BYTES = 4 << 30
+# Rows wait until their whole file is known to be intact. Beyond this size they are let go, and
+# are decoded a second time once it is.
+HELD_BYTES = 16 << 20
 # Rough sizes of one block, which is one Spark row, and of one batch of blocks.
 BLOCK_BYTES = 256 << 10
 BATCH_BYTES = 2 << 20
 _CHUNK_BYTES = 32 << 10
-_HEADER_CHUNK_BYTES = 2 << 10
 _METHODS = (zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED)
 
 # The built-in number formats that show a date or a time.
@@ -38,7 +40,6 @@ _DATE_FORMAT_IDS = frozenset([*range(14, 23), *range(45, 48)])
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
 _DATE_LETTERS = re.compile("[ymdhs]", re.IGNORECASE)
 _ESCAPE = re.compile("_x([0-9A-Fa-f]{4})_")
-_DOCTYPE = re.compile(rb"[^<]*(?:<[?!][^>]*>\s*)*?<!DOCTYPE")
 _DAMAGE = (
     zipfile.BadZipFile,
     zlib.error,
@@ -54,6 +55,8 @@ _DAMAGE = (
 )
 
 Bounds = tuple[int, int, int, int]
+Row = tuple[int, list]
+_NOWHERE = (1, 1, 0, 0)
 
 
 def column_number(letters: str) -> int:
@@ -125,6 +128,41 @@ def _styles(xml: bytes) -> tuple[dict[str, tuple[int, str | None]], set[str]]:
     return formats, {style for style, number_format in formats.items() if is_date(*number_format)}
 
 
+class _RootReached(Exception):
+    """No document type can follow."""
+
+
+def _prolog_parser(part: str) -> expat.XMLParserType:
+    """A parser that refuses a document type, whose entities could blow a small file up."""
+
+    def refuse(*_declaration):
+        raise ValueError(f"the part {part} declares a document type")
+
+    def stop(*_element):
+        raise _RootReached
+
+    parser = expat.ParserCreate()
+    parser.StartDoctypeDeclHandler, parser.StartElementHandler = refuse, stop
+    return parser
+
+
+def _texts(cells: list, detailed: bool) -> list[str | None]:
+    return [cell and cell[0] for cell in cells] if detailed else cells
+
+
+def _size(cells: list, detailed: bool) -> int:
+    return 12 * len(cells) + len("".join(filter(None, _texts(cells, detailed))))
+
+
+def _merged(rows: Iterable[Row]) -> list[Row]:
+    """Sort rows that a file holds out of order, and lay the parts of a split row together."""
+    grid: dict[int, list] = {}
+    for row_no, cells in rows:
+        pairs = zip_longest(grid.get(row_no, ()), cells)
+        grid[row_no] = [old if new is None else new for old, new in pairs]
+    return sorted(grid.items())
+
+
 class Memo:
     """What a task remembers between files: deliveries repeat their template and their dates."""
 
@@ -142,11 +180,11 @@ class Workbook:
         self._memo = memo
         self._zip = zipfile.ZipFile(io.BytesIO(content))
         self._parts = {unquote(part.filename).lower(): part for part in self._zip.infolist()}
-        if sum(part.file_size for part in self._parts.values()) > MAX_INFLATED_BYTES:
-            raise ValueError("the package inflates to more than the limit")
         if any(part.compress_type not in _METHODS for part in self._parts.values()):
             raise ValueError("a part is neither stored nor deflated")
         self._unverified = set(self._parts)
+        self._room = HELD_BYTES
+        self._outside = 0
 
         main = dict(memo.links(self._whole("_rels/.rels"), "").values())["officeDocument"]
         folder, name = posixpath.split(main)
@@ -172,25 +210,27 @@ class Workbook:
         styles = self._whole(shared["styles"]) if "styles" in shared else b"<none/>"
         self._formats, self._date_styles = memo.styles(styles)
 
-    def _chunks(self, part: str, size: int = _CHUNK_BYTES) -> Iterator[bytes]:
+    def _chunks(self, part: str) -> Iterator[bytes]:
+        prolog = _prolog_parser(part) if part.endswith((".xml", ".rels")) else None
         with self._zip.open(self._parts[part]) as stream:
-            chunk = stream.read(size)
-            if part.endswith((".xml", ".rels")) and _DOCTYPE.match(chunk):
-                raise ValueError(f"the part {part} declares a document type")
-            while chunk:
+            while chunk := stream.read(_CHUNK_BYTES):
+                if prolog:
+                    try:
+                        prolog.Parse(chunk)
+                    except _RootReached:
+                        prolog = None
                 yield chunk
-                chunk = stream.read(size)
 
     def _whole(self, part: str) -> bytes:
         self._unverified.discard(part)
         return b"".join(self._chunks(part))
 
-    def _elements(self, part: str, parent_path: str, size: int = _CHUNK_BYTES) -> Iterator[Element]:
+    def _elements(self, part: str, parent_path: str) -> Iterator[Element]:
         """Yield the children of one element of a part, keeping a chunk's worth in memory."""
         builder = ElementTree.TreeBuilder()
         document = builder.start("document", {})
         parser = ElementTree.XMLParser(target=builder)
-        for count, chunk in enumerate(self._chunks(part, size)):
+        for count, chunk in enumerate(self._chunks(part)):
             if count and (parent := document.find(parent_path)) is not None:
                 complete = parent[:-1]
                 del parent[:-1]
@@ -244,22 +284,19 @@ class Workbook:
         number_format = self._formats.get(cell.get("s", "0"), (0, None))
         return text, number, *number_format, error, has_formula, bool(stored) or empty_string
 
-    def rows(self, part: str, bounds: Bounds, read: Callable) -> list[tuple[int, list]]:
-        """Return (row_no, cells) for the rows with something in them; cells end at the last one."""
+    def _rows(self, part: str, bounds: Bounds, detailed: bool = False) -> Iterator[Row]:
+        """Yield the filled rows of a region in the file's order; cells end at the last filled one.
+
+        The cells outside are read too, so whether a file is readable never depends on the region.
+        """
         first_row, first_col, last_row, last_col = bounds
-        numbers = self._memo.column_numbers
-        grid: dict[int, list] = {}
+        read, numbers = self.details if detailed else self.text, self._memo.column_numbers
         row_no = 0
-        size = _CHUNK_BYTES if last_row > first_row else _HEADER_CHUNK_BYTES
-        for row in self._elements(part, "*/{*}sheetData", size):
+        for row in self._elements(part, "*/{*}sheetData"):
             named = row.get("r") or (len(row) and row[0].get("r", "").upper())
             row_no = int(named.lstrip("ABCDEFGHIJKLMNOPQRSTUVWXYZ$")) if named else row_no + 1
-            if row_no > last_row:
-                break
-            if row_no < first_row:
-                continue
-            cells = grid.setdefault(row_no, [])
-            col_no = 0
+            end_col = last_col if first_row <= row_no <= last_row else 0
+            cells, col_no = [], 0
             for cell in row:
                 if address := cell.get("r"):
                     letters = address.rstrip("0123456789")
@@ -267,16 +304,44 @@ class Workbook:
                         col_no = numbers[letters] = column_number(letters)
                 else:
                     col_no += 1
-                if first_col <= col_no <= last_col and (value := read(cell)) is not None:
-                    if gap := col_no - first_col - len(cells):
-                        cells.extend([None] * (gap + 1))
-                        cells[col_no - first_col] = value
-                    else:
-                        cells.append(value)
-        return [(number, cells) for number, cells in sorted(grid.items()) if cells]
+                if (value := read(cell)) is None:
+                    continue
+                if not first_col <= col_no <= end_col:
+                    self._outside += 1
+                elif gap := col_no - first_col - len(cells):
+                    cells.extend([None] * (gap + 1))
+                    cells[col_no - first_col] = value
+                else:
+                    cells.append(value)
+            if cells:
+                yield row_no, cells
+
+    def sheet(self, part: str, bounds: Bounds, detailed: bool) -> tuple[Iterable[Row], int]:
+        """Read a tab to its end. Return the region's rows in order, and count the cells outside."""
+        held, row_nos, largest, self._outside = [], array("q"), 0, 0
+        for row in self._rows(part, bounds, detailed):
+            size = _size(row[1], detailed)
+            self._room -= size
+            largest = max(largest, size)
+            row_nos.append(row[0])
+            if self._room >= 0:
+                held.append(row)
+        in_order = all(a < b for a, b in pairwise(row_nos))
+        if self._room >= 0:
+            return held if in_order else _merged(held), self._outside
+        if in_order:
+            return self._rows(part, bounds, detailed), self._outside
+        # Too many rows to sort at once: each further pass takes the next band of them.
+        bands = batched(sorted(set(row_nos)), max(HELD_BYTES // (largest or 1), 1))
+        regions = ((band[0], bounds[1], band[-1], bounds[3]) for band in bands)
+        passes = (_merged(self._rows(part, region, detailed)) for region in regions)
+        return chain.from_iterable(passes), self._outside
 
     def verify(self) -> None:
-        """Check the parts that weren't read to their end, so damage anywhere is noticed."""
+        """Check the parts that weren't read: a readable file has no damage in any tab or part."""
+        for *_, part in self.tabs:
+            if part in self._unverified:
+                self.sheet(part, _NOWHERE, detailed=False)
         for part in self._unverified:
             parser = expat.ParserCreate() if part.endswith((".xml", ".rels")) else None
             for chunk in self._chunks(part):
@@ -287,39 +352,53 @@ class Workbook:
 
 
 def blocks_of(
-    content: bytes | None, sheet_name: str | None, bounds: Bounds, detailed: bool, memo: Memo
+    content: bytes | None,
+    sheet_name: str | None,
+    bounds: Bounds,
+    detailed: bool,
+    memo: Memo,
+    faults: bool = True,
 ) -> Iterator[tuple[int, dict]]:
-    """Yield the blocks of one file with their sizes. A damaged file gives only its fault."""
+    """Yield the blocks of one file with their sizes.
+
+    A file that is damaged or lacks the sheet gives only its fault, or without ``faults`` nothing.
+    """
     nothing = {"sheet_name": sheet_name, "header": [], "block_no": 0, "rows": []}
     try:
         book = Workbook(content or b"", memo)
         tabs = [tab for tab in book.tabs if sheet_name in (None, tab[1])]
-        read = book.details if detailed else book.text
-        sheets = [(tab, book.rows(tab[3], bounds, read)) for tab in tabs]
-        book.verify()
+        tabs = tabs if sheet_name is None else tabs[:1]
+        sheets = [(tab, *book.sheet(tab[3], bounds, detailed)) for tab in tabs]
+        if sheets or faults:
+            book.verify()
     except _DAMAGE as error:
-        yield 0, nothing | {"fault": "unreadable", "reason": f"{type(error).__name__}: {error}"}
+        if faults:
+            yield 0, nothing | {"fault": "unreadable", "reason": f"{type(error).__name__}: {error}"}
         return
-    if not sheets:
+    if faults and not sheets:
         yield 0, nothing | {"fault": "no_sheet", "reason": f"it has {[t[1] for t in book.tabs]}"}
 
-    def texts(cells: list) -> list[str | None]:
-        return [cell and cell[0] for cell in cells] if detailed else cells
-
-    for (tab_no, name, visibility, _), rows in sheets if sheet_name is None else sheets[:1]:
-        header = texts(rows[0][1]) if rows and rows[0][0] == bounds[0] else []
-        tab = {"sheet_name": name, "tab_no": tab_no, "visibility": visibility, "header": header}
-        start = size = block_no = 0
-        for end, (_, cells) in enumerate(rows, 1):
-            size += 12 * len(cells) + len("".join(filter(None, texts(cells))))
-            if size >= BLOCK_BYTES and end < len(rows):
-                yield size, tab | {"block_no": block_no, "rows": rows[start:end]}
-                start, size, block_no = end, 0, block_no + 1
-        yield size, tab | {"block_no": block_no, "rows": rows[start:]}
+    for (tab_no, name, visibility, _), rows, outside in sheets:
+        tab = {"sheet_name": name, "tab_no": tab_no, "visibility": visibility, "header": []}
+        tab["cells_outside"] = outside
+        block, size, block_no = [], 0, 0
+        for row in rows:
+            if row[0] == bounds[0]:
+                tab["header"] = _texts(row[1], detailed)
+            if size >= BLOCK_BYTES:
+                yield size, tab | {"block_no": block_no, "rows": block}
+                block, size, block_no = [], 0, block_no + 1
+            block.append(row)
+            size += _size(row[1], detailed)
+        yield size, tab | {"block_no": block_no, "rows": block}
 
 
 def decode(
-    batches: Iterable[pa.RecordBatch], block_schema: pa.Schema, bounds: Bounds, detailed: bool
+    batches: Iterable[pa.RecordBatch],
+    block_schema: pa.Schema,
+    bounds: Bounds,
+    detailed: bool,
+    faults: bool = True,
 ) -> Iterator[pa.RecordBatch]:
     """Replace ``sheet_name`` and ``content`` by blocks, repeating the other columns for each."""
     memo = Memo()
@@ -333,7 +412,8 @@ def decode(
     for files in batches:
         origins, blocks, pending_bytes = [], [], 0
         for i, (content, name) in enumerate(zip(files["content"], files["sheet_name"])):
-            for size, block in blocks_of(content.as_py(), name.as_py(), bounds, detailed, memo):
+            of_file = blocks_of(content.as_py(), name.as_py(), bounds, detailed, memo, faults)
+            for size, block in of_file:
                 origins.append(i)
                 blocks.append(block)
                 pending_bytes += size + 256

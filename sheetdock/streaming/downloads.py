@@ -13,7 +13,8 @@ from sheetdock.functions.outcomes import SUCCESS
 from sheetdock.functions.times import utc_day, utc_month
 from sheetdock.operators import runs
 from sheetdock.operators.joins import join_summary
-from sheetdock.operators.series import Previous, RunningSum, Series
+from sheetdock.operators.series import Previous, RunningSum, Series, row_number
+from sheetdock.scratch import materialize
 from sheetdock.session import in_parallel
 from sheetdock.streaming.runner import start
 from sheetdock.warehouse import Warehouse
@@ -48,15 +49,19 @@ class DownloadVersions:
 
     ``download_versions`` keeps the digest of every good fetch, because a late one can fall between
     two equal ones and so make a new version of the second. Only files with news are renumbered.
+    A fetch's number changes only when its ``place`` among the file's fetches has grown, so the
+    changed rows are appended and the one with the highest place counts.
     """
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
-        self.table = warehouse.keyed_table(
+        self.table = warehouse.versioned_table(
             "download_versions",
             "download_id bigint, feed_id bigint, file_name string, fetched_at timestamp,"
-            " digest string, version_no int",
-            _FILE,
+            " digest string, version_no int, place bigint",
+            key=["download_id", *_FILE, "fetched_at", "digest"],
+            version="place",
+            bucket_by=_FILE,
         )
 
     def start(self, downloads: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -67,18 +72,17 @@ class DownloadVersions:
 
     def merge(self, fetches: DataFrame) -> None:
         touched = fetches.select(*_FILE).distinct()
-        stored = self.table.stored_near(fetches)
-        earlier = join_summary(stored, touched, _FILE, "left_semi").drop("version_no")
-        known = earlier.unionByName(fetches).distinct()
+        stored = self.table.current_near(fetches)
+        earlier = materialize(join_summary(stored, touched, _FILE, "left_semi"))
+        known = earlier.drop("version_no", "place").unionByName(fetches).distinct()
         is_new = "digest IS DISTINCT FROM before"
         numbered = (
             Series.of(known, _FILE, ["fetched_at", "download_id"])
             .annotate(before=Previous(F.col("digest")))
-            .annotate(changes=RunningSum(F.expr(f"IF({is_new}, 1, 0)")))
-            .rows.selectExpr(*fetches.columns, f"IF({is_new}, int(changes), NULL) AS version_no")
+            .annotate(changes=RunningSum(F.expr(f"IF({is_new}, 1, 0)")), place=row_number())
+            .rows.withColumn("version_no", F.expr(f"IF({is_new}, int(changes), NULL)"))
         )
-        kept = join_summary(stored, touched, _FILE, "left_anti")
-        self.table.overwrite_partitions(kept.unionByName(numbered))
+        self.table.add(numbered.select(*earlier.columns).exceptAll(earlier))
 
     def read(self) -> DataFrame:
         """The downloads that brought something new, which are the ones worth loading."""

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from sheetdock.functions.outcomes import has_deployed_script
+from sheetdock.functions.sql import quoted
 from sheetdock.functions.times import utc_month
 from sheetdock.operators import deliveries, logged_rows, profit, sheets
 from sheetdock.operators.logged_rows import HAS_ROW_KEY, ROW_KEY
@@ -18,79 +19,94 @@ from sheetdock.sources.files import FileTable
 from sheetdock.sources.layouts import CUSTOMER_PROFIT, StageLayout
 from sheetdock.streaming.runner import start
 from sheetdock.warehouse import Warehouse
+from sheetdock.warehouse.catalog import identifier
 from sheetdock.warehouse.quarantine import Quarantine
 
-_VERSION = [*SHEET, "file_name", "modified_at"]
-
 
 class WorkbookStream:
     """Loads one target from arriving files, each feed's rows following its newest loadable one.
 
-    ``live_<target>`` has the rows and ``live_<target>_files`` the file that each feed's rows came
-    from, which is known also when a sheet has no rows. That table is written last, so a batch that
-    was cut short is simply done again. Files that can't be loaded go to the quarantine.
+    A file's rows are appended to ``live_<target>_rows``. Then ``live_<target>_files`` names the
+    file as its feed's current one, which shows them in the view ``live_<target>``, also if there
+    are none. A batch that was cut short is simply done again. Rows of replaced files are removed
+    as their buckets are compacted. Files that can't be loaded go to the quarantine.
     """
 
     def __init__(self, warehouse: Warehouse, feeds: DataFrame, layout: StageLayout):
-        self.warehouse, self.layout = warehouse, layout
+        self.warehouse, self.layout, self._layouts = warehouse, layout, {layout.target: layout}
         is_served = (feeds.target_table == layout.target) & has_deployed_script()
         self.feeds = feeds.where(is_served).select(*LOAD_SETTINGS)
         self.quarantine = Quarantine(warehouse)
-        self.target = warehouse.keyed_table(
-            f"live_{layout.target}",
+        self.name = f"live_{layout.target}"
+        columns = ["feed_id", "row_no", "file_id", *map(quoted, layout.names)]
+        self.rows = warehouse.keyed_table(
+            f"{self.name}_rows",
             f"feed_id bigint, row_no int, file_id bigint, {layout.ddl}",
             ["feed_id"],
         )
-        self.loaded_files = warehouse.keyed_table(
-            f"live_{layout.target}_files",
-            "feed_id bigint, file_id bigint, file_name string, modified_at timestamp",
+        self.loaded_files = warehouse.versioned_table(
+            f"{self.name}_files",
+            "feed_id bigint, file_id bigint, file_name string, modified_at timestamp, turn bigint",
             ["feed_id"],
+            "turn",
+        )
+        current = f"{warehouse.table_name(f'{self.name}_files')} USING (feed_id, file_id)"
+        warehouse.view(
+            self.name, f"SELECT {', '.join(columns)} FROM {self.rows.name} SEMI JOIN {current}"
         )
 
     def start(self, files: DataFrame, interval: str | None = None) -> StreamingQuery:
         arrivals = deliveries.deliverable(FileTable(files).with_length())
-        name = self.target.name.partition(".")[2]
-        return start(arrivals, self.warehouse, name, self.merge, interval)
+        return start(arrivals, self.warehouse, identifier(self.name), self.merge, interval)
 
     def merge(self, files: DataFrame) -> None:
         store = FileTable(files)
-        blocks = sheets.delivered_sheets(self.feeds, store)
-        checked = materialize(sheets.loadable_check(blocks, {self.layout.target: self.layout}))
-        faults = sheets.sheet_heads(checked).where("fault IS NOT NULL")
-        steps = [partial(self._load, checked), partial(self.quarantine.add, store, faults)]
+        picks = materialize(deliveries.all_deliveries(self.feeds, store))
+        heads = materialize(sheets.checked_heads(store, picks, self._layouts))
+        faults = heads.where("fault IS NOT NULL")
+        steps = [partial(self._load, store, heads), partial(self.quarantine.add, store, faults)]
         in_parallel(self.warehouse.spark, steps)
 
     def read(self) -> DataFrame:
-        return self.target.read()
+        return self.warehouse.read(self.name)
 
-    def _load(self, checked: DataFrame) -> None:
+    def _load(self, store: FileTable, heads: DataFrame) -> None:
+        """Decode the rows of only those files that take the place of their feed's current one."""
         age = deliveries.newest_first()
-        arrived = sheets.newest_loadable(checked).select(*_VERSION, age.alias("age"))
-        stored = self.loaded_files.stored_near(checked)
+        arrived = sheets.newest_loadable(heads).withColumn("age", age)
+        current = self.loaded_files.current_near(heads)
         newer = materialize(
-            arrived.join(stored.select("feed_id", age.alias("current_age")), "feed_id", "left")
+            arrived.join(
+                current.select("feed_id", "turn", age.alias("current_age")), "feed_id", "left"
+            )
             .where("current_age IS NULL OR age < current_age")
-            .select(*_VERSION)
+            .selectExpr(*heads.columns, "coalesce(turn, 0) + 1 AS turn")
         )
-        feed_ids = newer.select("feed_id")
-        winning = checked.join(newer.select(*SHEET), SHEET, "left_semi")
-        self.target.replace(feed_ids, sheets.staged_rows(winning, self.layout))
-        kept = stored.join(feed_ids, "feed_id", "left_anti")
-        self.loaded_files.overwrite_partitions(kept.unionByName(newer))
+        winning = sheets.decode_checked(store, newer, self._layouts)
+        rows = materialize(sheets.staged_rows(winning, self.layout))
+        self.rows.append_new(rows, [*SHEET, "row_no"])
+        self.loaded_files.stored.append(newer)
+
+        if buckets := self.loaded_files.crowded_buckets():
+            files = self.loaded_files.read(buckets).select(*SHEET)
+            self.rows.overwrite_partitions(self.rows.read(buckets).join(files, SHEET, "left_semi"))
+            self.loaded_files.compact(buckets)
 
 
 class UpsertStream:
     """Cleans, types and merges logged rows into ``live_profit_facts``, one row per key.
 
-    Each stored row remembers when it was read, so a late run never overwrites newer figures. Rows
-    with an incomplete key are set aside in ``live_rows_without_key``.
+    A batch is only appended. Each row remembers when it was read and the latest is shown, so a late
+    run never hides newer figures. Rows with an incomplete key are set aside in
+    ``live_rows_without_key``.
     """
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
         origin = "run_id bigint, read_at timestamp, row_no int"
         columns = f"feed_id bigint, {CUSTOMER_PROFIT.ddl}, {origin}"
-        self.target = warehouse.keyed_table("live_profit_facts", columns, ["feed_id"])
+        version = f"struct({', '.join(profit.STATEMENT_ORDER)})"
+        self.target = warehouse.versioned_table("live_profit_facts", columns, ROW_KEY, version)
         self.rejects = warehouse.dated_table(
             "live_rows_without_key", columns, month=utc_month("read_at")
         )
@@ -101,12 +117,9 @@ class UpsertStream:
 
     def merge(self, rows: DataFrame) -> None:
         keyed, keyless = rows.where(HAS_ROW_KEY), rows.where(f"NOT ({HAS_ROW_KEY})").distinct()
-
-        def merged(stored: DataFrame) -> DataFrame:
-            return profit.latest_per_key(stored.unionByName(keyed), ROW_KEY, profit.STATEMENT_ORDER)
-
+        latest = profit.latest_per_key(keyed, ROW_KEY, profit.STATEMENT_ORDER)
         steps = [
-            partial(self.target.rewrite, keyed, merged),
+            partial(self.target.add, latest),
             partial(self.rejects.append_new, keyless, ["run_id", "row_no"]),
         ]
         in_parallel(self.warehouse.spark, steps)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from sheetdock.functions.sql import literal, quoted
 from sheetdock.scratch import hadoop_path, new_folder
 from sheetdock.session import in_parallel
-from sheetdock.warehouse.tables import MergeTable, Partitioning, Table
+from sheetdock.warehouse.tables import MergeTable, Partitioning, Table, VersionedTable
 
 log = logging.getLogger(__name__)
 
@@ -37,8 +37,9 @@ class Warehouse:
     other tables in the database ``<name>``. Tables that the catalog already knows are used where
     they are. Without a lasting metastore, tables are found again in their folders under ``root``.
 
-    ``buckets`` is the number of hash partitions of new keyed tables. A change rewrites whole
-    buckets, so choose it to keep them at a few gigabytes. A table keeps the number it started with.
+    ``buckets`` is the number of hash partitions of new keyed tables. Loads and compactions
+    rewrite whole buckets, so choose it to keep them at a few gigabytes. A table keeps the number
+    it started with.
     """
 
     def __init__(
@@ -111,6 +112,29 @@ class Warehouse:
         partitioning = Partitioning(f"{_BUCKET_COLUMN}{buckets}", "int", bucket)
         return self.merge_table(name, columns, partitioning, db_prefix)
 
+    def versioned_table(
+        self,
+        name: str,
+        columns: str,
+        key: Sequence[str],
+        version: str,
+        bucket_by: Sequence[str] = (),
+    ) -> VersionedTable:
+        """Open ``<name>_versions``, bucketed by its key or a part of it, and the view ``<name>``.
+
+        The view has the current row of each key: the one greatest in the SQL ``version``.
+        """
+        stored = self.keyed_table(f"{name}_versions", columns, bucket_by or key)
+        shown = ", ".join(map(quoted, stored.read().columns))
+        age = f"row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY {version} DESC)"
+        self.view(
+            name, f"SELECT {shown} FROM (SELECT *, {age} AS _age FROM {stored.name}) WHERE _age = 1"
+        )
+        return VersionedTable(stored, key, version)
+
+    def view(self, name: str, query: str) -> None:
+        self.spark.sql(f"CREATE VIEW IF NOT EXISTS {self.table_name(name)} AS {query}")
+
     def publish(self, name: str, rows: DataFrame, db_prefix: str | None = None) -> DataFrame:
         """Make these rows the whole content of a table, and return the table."""
         columns = ", ".join(f"{quoted(column)} {data_type}" for column, data_type in rows.dtypes)

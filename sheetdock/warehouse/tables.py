@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections import Counter
+from collections.abc import Callable, Collection, Iterable, Sequence
 from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sheetdock.functions.sql import literal, quoted
+from sheetdock.scratch import materialize, scratch_scope
 from sheetdock.session import session_settings
 
 _OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
@@ -58,28 +60,43 @@ class Table:
         self.insert(rows, overwrite=False)
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace all rows. A failure leaves the table empty, so compute risky rows beforehand."""
-        with overwriting_tables(self.spark) if self.partition_by else nullcontext():
+        """Replace all rows.
+
+        Spark empties a table before it computes what goes into it. So a table that has something
+        to lose is touched only once its new rows are completely written elsewhere.
+        """
+        mode = overwriting_tables(self.spark) if self.partition_by else nullcontext()
+        with scratch_scope(self.spark), mode:
+            if not self.read().isEmpty():
+                rows = materialize(self._by_position(rows))
             self.insert(rows, overwrite=True)
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that get at least one of these rows, and leave the others."""
-        with overwriting_partitions(self.spark) if self.partition_by else nullcontext():
+        if not self.partition_by:
+            self.overwrite(rows)
+            return
+        with overwriting_partitions(self.spark):
             self.insert(rows, overwrite=True)
 
-    def insert(self, rows: DataFrame, overwrite: bool) -> None:
+    def _by_position(self, rows: DataFrame) -> DataFrame:
         width, given = len(self.columns), len(rows.columns)
         if given != width:
             raise ValueError(f"{self.name} has {width} columns, not {given}.")
-        rows = rows.toDF(*self.columns)
-        if self.partition_by:
+        return rows.toDF(*self.columns)
+
+    def insert(self, rows: DataFrame, overwrite: bool, rebalance: bool = True) -> None:
+        rows = self._by_position(rows)
+        if self.partition_by and rebalance:
             # Few files per partition, while a partition with very many rows is still split.
             rows = rows.hint("rebalance", *map(F.col, map(quoted, self.partition_by)))
         rows.write.insertInto(self.name, overwrite)
 
-    def partitions(self) -> list[tuple[str, ...]]:
-        """The values of all partitions, as text. This asks only the catalog."""
-        specs = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
+    def partitions(self, **having: str) -> list[tuple[str, ...]]:
+        """The values of all partitions, or of those ``having`` some, as text, from the catalog."""
+        values = ", ".join(f"{column} = {literal(value)}" for column, value in having.items())
+        only = f" PARTITION ({values})" if having else ""
+        specs = self.spark.sql(f"SHOW PARTITIONS {self.name}{only}").collect()
         return [
             tuple(unquote(level.partition("=")[2]) for level in spec.split("/"))
             for (spec,) in specs
@@ -133,8 +150,9 @@ class MergeTable:
         if not self.partitions():
             self.overwrite_partitions(rows)
 
-    def overwrite_partitions(self, rows: DataFrame) -> None:
-        self.table.insert(self._placed(rows), overwrite=True)
+    def overwrite_partitions(self, rows: DataFrame, rebalance: bool = True) -> None:
+        """Without ``rebalance``, each task writes the rows it has and nothing is shuffled."""
+        self.table.insert(self._placed(rows), overwrite=True, rebalance=rebalance)
 
     def stored_near(self, keys: DataFrame) -> DataFrame:
         """The stored rows of the partitions in which these keys belong."""
@@ -199,3 +217,44 @@ class MergeTable:
 
     def _placed(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*map(quoted, self._columns)).select("*", self.partitioning.value)
+
+
+@dataclass(frozen=True)
+class VersionedTable:
+    """A table of one current row per key, where a change costs only its own rows.
+
+    New versions are appended to ``stored`` and readers take the greatest ``version`` of each key,
+    so appending one twice does no harm. A bucket is compacted to its current rows once
+    ``crowded`` changes have written to it.
+    """
+
+    stored: MergeTable
+    key: Sequence[str]
+    version: str
+    crowded: int = 32
+
+    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
+        newest = Window.partitionBy(*self.key).orderBy(F.expr(self.version).desc())
+        ranked = self.stored.read(partitions).withColumn("_age", F.row_number().over(newest))
+        return ranked.where("_age = 1").drop("_age")
+
+    def current_near(self, keys: DataFrame) -> DataFrame:
+        """The current rows of the buckets in which these keys belong."""
+        return self.read(self.stored.partitions_of(keys) if self.stored.partitions() else ())
+
+    def add(self, versions: DataFrame) -> None:
+        self.stored.append(versions)
+        self.compact(self.crowded_buckets())
+
+    def crowded_buckets(self) -> set[str]:
+        """Every write gives its files one name, so names count the writes since a compaction."""
+        paths = (path.rsplit("/", 2) for path in self.stored.read().inputFiles())
+        writes = {
+            (folder.partition("=")[2], name.split("-", 2)[2][:36]) for _, folder, name in paths
+        }
+        counts = Counter(bucket for bucket, _ in writes)
+        return {bucket for bucket, count in counts.items() if count >= self.crowded}
+
+    def compact(self, buckets: Collection[str]) -> None:
+        if buckets:
+            self.stored.overwrite_partitions(self.read(buckets))

@@ -154,7 +154,9 @@ DISPLAYED = [
     (Formatted(45322, "mmmmm"), "J"),
     (Formatted(45322.75, "h:mm A/P"), "6:00 P"),
 ]
-UNSUPPORTED = [Formatted(61.7 / 86400, 47), Formatted(-1.5, 12), Formatted(1500, '[>=1000]0.0,"K";0')]
+UNSUPPORTED = [
+    Formatted(61.7 / 86400, 47), Formatted(-1.5, 12), Formatted(1500, '[>=1000]0.0,"K";0')
+]
 
 
 def displayed(table, cells: list) -> list:

@@ -5,9 +5,10 @@ import re
 
 import pytest
 
-from sheetdock import FileTable
-from sheetdock.operators import deliveries, sheets
+from sheetdock import FileTable, FolderTree
+from sheetdock.operators import deliveries, profit, sheets
 from sheetdock.operators.joins import join_summary
+from sheetdock.operators.logged_rows import typed_with_repeats
 from sheetdock.plans import logged_rows, workbooks
 from sheetdock.plans.registry import JOBS
 from sheetdock.session import session_settings
@@ -67,6 +68,46 @@ def test_estimates_read_only_their_columns(spark, awkward_dir):
     assert "remark" not in columns and "run_id" not in columns
 
 
+def shuffles_of_bytes(frame) -> list[str]:
+    """The part of the plan under each exchange that moves ``content``."""
+
+    def walk(node):
+        yield node
+        children = node.children()
+        for i in range(children.size()):
+            yield from walk(children.apply(i))
+
+    nodes = walk(frame._jdf.queryExecution().executedPlan().initialPlan())
+    exchanges = (node for node in nodes if "Exchange" in node.nodeName())
+    return [node.toString() for node in exchanges if "content" in node.schema().fieldNames()]
+
+
+def test_only_picked_bytes_are_shuffled_and_only_once(spark, awkward_dir, tmp_path):
+    feeds = read_input(spark, awkward_dir, "feeds")
+    store = FileTable(read_input(spark, awkward_dir, "drop_files"))
+    [shuffle] = shuffles_of_bytes(sheets.newest_sheets(feeds, store))
+    assert "BroadcastHashJoin [_slot" in shuffle
+    assert shuffles_of_bytes(sheets.newest_sheets(feeds, FolderTree(str(tmp_path)))) == []
+
+
+def test_row_history_reads_its_rows_once(spark, awkward_dir):
+    plan = plan_of(
+        profit.versions(typed_with_repeats(read_input(spark, awkward_dir, "sheet_rows")))
+    )
+    assert plan.count("FileScan") == 1 and plan.count("Exchange") <= 2
+
+
+def test_patterns_without_a_literal_start_are_tried_in_many_tasks(spark):
+    watches = spark.range(20).selectExpr("'/in' AS folder", "concat('*_', id, '_*') AS pattern")
+    files = spark.range(2000).selectExpr(
+        "'/in' AS folder", "concat(id, '_', id % 20, '_') AS file_name"
+    )
+    tasks = deliveries.matches(watches, files).selectExpr("spark_partition_id() AS task")
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        sizes = [size for _, size in rows_of(tasks.groupBy("task").count())]
+    assert sum(sizes) == 2000 and max(sizes) < 800
+
+
 def test_files_are_chosen_without_shuffling_their_bytes(spark, awkward_dir):
     store = FileTable(read_input(spark, awkward_dir, "drop_files"))
     newest = deliveries.newest_deliveries(read_input(spark, awkward_dir, "feeds"), store)

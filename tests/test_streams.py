@@ -4,12 +4,14 @@ Every batch is served to a new job object, and the last commit is then taken bac
 Spark replay that batch as it does after a stop between writing and committing.
 """
 
+from dataclasses import replace
 from datetime import UTC, date, datetime, timedelta
 from hashlib import sha256
 from pathlib import Path
 
 import pytest
 
+from sheetdock.operators import logged_rows
 from sheetdock.sources.inputs import read_input_stream
 from sheetdock.streaming.downloads import DownloadVersions, LandingStream, LoadDelays
 from sheetdock.streaming.profit import UpsertStream, WorkbookStream
@@ -122,3 +124,28 @@ def test_rows_follow_the_newest_loadable_workbook_even_if_it_has_none(serve, war
     )
     assert_same_rows(job.read().select("feed_id", "n"), [(1, 1), (3, 4), (3, 4)])
     assert_same_rows(job.quarantine.read().select("file_id", "fault"), [(12, "unreadable")])
+
+
+def test_a_small_batch_over_many_feeds_replaces_no_stored_file(warehouse, table):
+    feeds = table("feeds", [feed(n) for n in range(20)])
+    landing, upsert = LandingStream(warehouse, feeds), UpsertStream(warehouse)
+
+    def merge(turn: int) -> set[Path]:
+        fetched = [(100 * turn + n, n, *download(0, turn, b"A")[2:]) for n in range(20)]
+        landing.merge(table("downloads", fetched))
+        read = [sheet_row(100 * turn + n, turn, f"A{n}", str(turn)) for n in range(20)]
+        upsert.merge(logged_rows.typed_with_repeats(table("sheet_rows", read)))
+        return set(Path(warehouse.root.removeprefix("file:")).rglob("*.parquet"))
+
+    assert merge(1) < merge(2)
+    assert_same_rows(warehouse.read("landing").select("download_id"), zip(range(200, 220)))
+    assert_same_rows(warehouse.read("live_profit_facts").select("revenue"), [(2,)] * 20)
+
+
+def test_compaction_removes_the_rows_of_replaced_workbooks(warehouse, table):
+    job = WorkbookStream(warehouse, table("feeds", [feed(1)]), SALES)
+    job.loaded_files = replace(job.loaded_files, crowded=2)
+    for n in (1, 2):
+        job.merge(table("drop_files", [file(n, 1, 20 + n, n)]))
+    assert_same_rows(job.rows.read().select("n"), [(2,)])
+    assert_same_rows(job.read().select("n"), [(2,)])

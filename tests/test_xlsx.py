@@ -3,6 +3,7 @@
 import io
 import random
 import re
+import tracemalloc
 import zipfile
 from decimal import Decimal
 
@@ -191,6 +192,11 @@ def damaged_files() -> dict[str, bytes | None]:
         "missing tab": pack({k: v for k, v in good.items() if not k.endswith("sheet1.xml")}),
         "missing string": pack(good | {"xl/sharedStrings.xml": f'<sst xmlns="{MAIN}"/>'}),
         "document type": pack(good | {"xl/sharedStrings.xml": entities}),
+        "late document type": pack(
+            good | {"xl/sharedStrings.xml": f"<!--{'x' * 99_000}-->{entities}"}
+        ),
+        "missing string in a late row": book({"Data": [["a"], [1], [Xml('t="s"', "<v>9</v>")]]}),
+        "bad number in another tab": book({"Data": [["a"]], "Other": [[Xml("", "<v>x</v>")]]}),
         "impossible row": book({"Data": '<row r="x1x"/>'}),
     }
 
@@ -202,10 +208,33 @@ def test_a_damaged_file_gives_one_fault_and_no_rows(damage, region):
     assert block["fault"] == "unreadable" and block["rows"] == []
 
 
-def test_a_package_that_inflates_too_far_is_not_opened(monkeypatch):
-    monkeypatch.setattr(xlsx, "MAX_INFLATED_BYTES", 50_000)
-    [block] = blocks(book({"Data": [["a" * 60_000]]}))
-    assert "inflates" in block["reason"]
+def test_memory_does_not_grow_with_rows_times_the_last_column():
+    def peak(n_rows: int) -> int:
+        content = book({"Data": [{16_384: row} for row in range(n_rows)]})
+        tracemalloc.start()
+        decoded = xlsx.blocks_of(content, "Data", tuple(WHOLE_SHEET), False, xlsx.Memo())
+        assert sum(len(block["rows"]) for _, block in decoded) == n_rows
+        _, most = tracemalloc.get_traced_memory()
+        tracemalloc.stop()
+        return most
+
+    assert peak(2000) < 1.2 * peak(200) < 2 * xlsx.HELD_BYTES
+
+
+@pytest.mark.parametrize("held_bytes", [0, 100, 1 << 20])
+def test_rows_come_in_order_however_few_of_them_can_be_held(monkeypatch, held_bytes):
+    monkeypatch.setattr(xlsx, "HELD_BYTES", held_bytes)
+    cells = [(row_no, letter) for row_no in range(1, 30) for letter in "AB"]
+    random.Random(1).shuffle(cells)
+    scattered = "".join(
+        f'<row r="{n}"><c r="{letter}{n}"><v>{n}</v></c></row>' for n, letter in cells
+    )
+    for sheet in (scattered, [[n, n] for n in range(1, 30)]):
+        [block] = blocks(book({"Data": sheet}))
+        assert block["header"] == ["1", "1"]
+        assert block["rows"] == [(n, [str(n)] * 2) for n in range(1, 30)]
+    [block] = blocks(book({"Data": scattered + '<row r="40"><c><v>x</v></c></row>'}))
+    assert block["fault"] == "unreadable" and block["rows"] == []
 
 
 def test_no_random_damage_raises_an_error():
