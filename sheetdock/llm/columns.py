@@ -41,7 +41,9 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def indexes(count: Column) -> Column:
     """The array 0, 1, ... count - 1; empty unless count is positive."""
-    return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array().cast("array<int>"))
+    return F.when(
+        count > 0, F.sequence(F.lit(0), count - 1)
+    ).otherwise(F.array().cast("array<int>"))
 
 
 def array_sum(numbers: Column) -> Column:
@@ -53,7 +55,9 @@ def accumulate(numbers: Column, combine: Callable[[Column, Column], Column]) ->
 
     def reach_back(partial: Column, distance: Column) -> Column:
         return F.transform(
-            partial, lambda x, i: F.when(i < distance, x).otherwise(combine(x, partial[i - distance]))
+            partial, lambda x, i: F.when(i < distance, x).otherwise(
+                combine(x, partial[i - distance])
+            )
         )
 
     def scan(array: Column) -> Column:

@@ -42,7 +42,7 @@ def _plain_words(text: Column) -> Column:
 
 
 def _seeds(texts: DataFrame, masks: tuple[str, ...], whole_only: bool = False) -> DataFrame:
-    """From ``key`` and ``words``, one row of ``key``, ``position`` and ``seed`` per word and mask."""
+    """For each of the ``words`` and each mask, the text's ``key``, ``position`` and ``seed``."""
     words, position = F.col("words"), F.col("position")
 
     def seed(mask: str) -> Column:
@@ -57,7 +57,7 @@ def _seeds(texts: DataFrame, masks: tuple[str, ...], whole_only: bool = False) -
 
 
 def _hits(docs: DataFrame, item_seeds: DataFrame, matching: Matching) -> DataFrame:
-    """The ways to lay an item on a document, by ``shift``, with the first and last seed that hit."""
+    """The ways to lay an item on a document, by ``shift``, with the first and last hit."""
     texts = docs.select(row_key().alias("key"), _plain_words(whole_text()).alias("words"))
     return (
         _seeds(texts, matching.masks)
@@ -70,10 +70,11 @@ def _hits(docs: DataFrame, item_seeds: DataFrame, matching: Matching) -> DataFra
 def _alignments(
     docs: DataFrame, benchmark: DataFrame, matching: Matching, block_seeds: int
 ) -> DataFrame:
-    """Per document ``key``, the excerpts of items around its hits and where each would ``start``."""
+    """Per document ``key``, the excerpts of items around its hits and where each starts."""
     with Steps(docs.sparkSession) as steps:
         items = benchmark.select(
-            F.col("item_id").cast("long").alias("item_id"), _plain_words(whole_text()).alias("words")
+            F.col("item_id").cast("long").alias("item_id"),
+            _plain_words(whole_text()).alias("words"),
         )
         items = items.where(F.size("words") >= matching.shortest_item).distinct()
         items = steps.store_numbered(items, "key")
@@ -83,7 +84,9 @@ def _alignments(
         # Only one block of seeds is broadcast at a time, so the corpus's seeds are never shuffled.
         n_blocks = max(1, math.ceil(seeds.count() / block_seeds))
         block = F.pmod(F.xxhash64("item", "item_position"), F.lit(n_blocks))
-        hits = [steps.store(_hits(docs, seeds.where(block == n), matching)) for n in range(n_blocks)]
+        hits = [
+            steps.store(_hits(docs, seeds.where(block == n), matching)) for n in range(n_blocks)
+        ]
         hits = reduce(DataFrame.unionByName, hits).groupBy("key", "item", "shift")
         hits = hits.agg(F.min("first").alias("first"), F.max("last").alias("last"))
 
@@ -95,7 +98,9 @@ def _alignments(
             F.least(F.size("words"), F.lit(matching.window)).alias("window"),
         )
         aligned = hits.join(items.withColumnRenamed("key", "item"), "item")
-        return store_result(aligned.groupBy("key").agg(F.collect_list(alignment).alias("alignments")))
+        return store_result(
+            aligned.groupBy("key").agg(F.collect_list(alignment).alias("alignments"))
+        )
 
 
 def _verify(text: Column, alignments: Column, matching: Matching) -> Column:
@@ -119,10 +124,14 @@ def _verify(text: Column, alignments: Column, matching: Matching) -> Column:
                 )
                 return F.when(F.size(close) > 0, found)
 
-            same = F.transform(alignment.excerpt, lambda word, i: word.eqNullSafe(F.get(words, start + i)))
+            same = F.transform(
+                alignment.excerpt, lambda word, i: word.eqNullSafe(F.get(words, start + i))
+            )
             return let(let(same, close_windows), extent)
 
-        return F.sort_array(F.filter(F.transform(alignments, overlap), lambda found: found.isNotNull()))
+        return F.sort_array(
+            F.filter(F.transform(alignments, overlap), lambda found: found.isNotNull())
+        )
 
     none = F.array().cast(OVERLAPS)
     return F.when(alignments.isNull(), none).otherwise(let(_plain_words(text), overlaps))

@@ -137,3 +137,17 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_documents(spark, data_dir)
     plan = mixing.plan_mix(docs, mixing.cyclic_weights(docs, SOURCE_WEIGHTS))
     return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
+
+
+ALL = (
+    quality_rules,
+    near_dedup,
+    substring_dedup,
+    suffix_array_dedup,
+    decontamination,
+    personal_data_spans,
+    language_id,
+    cached_token_counts,
+    source_mix,
+    token_files,
+)

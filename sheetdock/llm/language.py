@@ -102,7 +102,7 @@ def codewords(n_languages: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``weights`` has a column per bit and one that counts n-grams. ``trust`` is shaped as ``code``."""
+    """``weights`` has a column per bit and one that counts n-grams; ``trust`` weighs ``code``."""
 
     languages: list[str]
     code: np.ndarray
@@ -121,14 +121,16 @@ class LanguageModel:
 
 
 def _bit_classifiers(counts: np.ndarray, code: np.ndarray) -> np.ndarray:
-    """Log ratios of the two sides' n-gram rates, scaled to put the closest languages at 1 and -1."""
+    """Log ratios of the two sides' n-gram rates, with the closest languages put at 1 and -1."""
     totals = np.maximum(counts.sum(axis=1, keepdims=True), 1)
     rates = counts / totals
     weights = np.zeros((N_FEATURES + 1, code.shape[1] + 1), np.float32)
     weights[:-1, -1] = 1
     for bit, is_set in enumerate((code > 0).T):
         unseen = 0.5 / totals.mean()
-        ratio = np.log((rates[is_set].mean(axis=0) + unseen) / (rates[~is_set].mean(axis=0) + unseen))
+        ratio = np.log(
+            (rates[is_set].mean(axis=0) + unseen) / (rates[~is_set].mean(axis=0) + unseen)
+        )
         typical = rates @ ratio
         lowest_set, highest_clear = typical[is_set].min(), typical[~is_set].max()
         half_gap = max((lowest_set - highest_clear) / 2, 1e-3)
@@ -144,14 +146,20 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             counts[label] = counts.get(label, 0) + _Grams.of(texts).counts()
     for label, of_label in counts.items():
         seen = np.flatnonzero(of_label)
-        yield pa.record_batch({"label": np.full(len(seen), label), "feature": seen, "n": of_label[seen]})
+        yield pa.record_batch(
+            {"label": np.full(len(seen), label), "feature": seen, "n": of_label[seen]}
+        )
 
 
-def _check_bits(batches: Iterator[pa.RecordBatch], model: LanguageModel) -> Iterator[pa.RecordBatch]:
+def _check_bits(
+    batches: Iterator[pa.RecordBatch], model: LanguageModel
+) -> Iterator[pa.RecordBatch]:
     for chunk in in_chunks(batches, "text"):
         labels = chunk["label"].to_numpy()
         right = model.logits(chunk["text"]) * model.code[labels] > 0
-        yield pa.record_batch({"label": labels, "right": pa.array(right.tolist(), pa.list_(pa.bool_()))})
+        yield pa.record_batch(
+            {"label": labels, "right": pa.array(right.tolist(), pa.list_(pa.bool_()))}
+        )
 
 
 def _has_letter() -> Column:
@@ -169,7 +177,9 @@ def train(labelled: DataFrame, sample_per_language: int = 2000) -> LanguageModel
     sizes = dict(sorted(labelled.groupBy("lang").count().collect()))
     languages, code = list(sizes), codewords(len(sizes))
     counts = np.zeros((len(languages), N_FEATURES), np.float32)
-    model = LanguageModel(languages, code, _bit_classifiers(counts, code[:, :0]), np.ones(code.shape))
+    model = LanguageModel(
+        languages, code, _bit_classifiers(counts, code[:, :0]), np.ones(code.shape)
+    )
     if len(languages) < 2:
         return model
 
@@ -183,7 +193,9 @@ def train(labelled: DataFrame, sample_per_language: int = 2000) -> LanguageModel
         counts[seen["label"].to_numpy(), seen["feature"].to_numpy()] = seen["n"].to_numpy()
         model = replace(model, weights=_bit_classifiers(counts, code))
 
-        checked = sample.mapInArrow(partial(_check_bits, model=model), "label bigint, right array<boolean>")
+        checked = sample.mapInArrow(
+            partial(_check_bits, model=model), "label bigint, right array<boolean>"
+        )
         checked = checked.select("label", F.posexplode("right").alias("bit", "right"))
         accuracy = (F.count_if("right") + 1) / (F.count("*") + 2)
         trust = np.full(code.shape, 0.5)
@@ -209,7 +221,9 @@ def _decode(batches: Iterator[pa.RecordBatch], model: LanguageModel) -> Iterator
         )
 
 
-def identify(docs: DataFrame, model: LanguageModel, min_lead: float = TYPICAL_LOGIT / 4) -> DataFrame:
+def identify(
+    docs: DataFrame, model: LanguageModel, min_lead: float = TYPICAL_LOGIT / 4
+) -> DataFrame:
     """Return ``doc_id``, ``lang_pred``, ``score`` and ``ambiguous`` from each whole text.
 
     The score, from 0 to 1, is the weighted geometric mean of the probabilities of the codeword's
@@ -221,4 +235,6 @@ def identify(docs: DataFrame, model: LanguageModel, min_lead: float = TYPICAL_LO
     )
     schema = "doc_id bigint, lang_pred string, score double, lead double"
     decoded = texts.mapInArrow(partial(_decode, model=model), schema)
-    return decoded.select("doc_id", "lang_pred", "score", (F.col("lead") < min_lead).alias("ambiguous"))
+    return decoded.select(
+        "doc_id", "lang_pred", "score", (F.col("lead") < min_lead).alias("ambiguous")
+    )

@@ -48,7 +48,7 @@ class Similarity:
 
     @property
     def prefix_length(self) -> int:
-        """Signatures with enough collisions have one among their first so many, in any one order."""
+        """Signatures with enough collisions have one among their first so many, in any order."""
         return self.coordinates - self.min_collisions + 1
 
     def shingle_sets(self, texts: pa.Array) -> list[np.ndarray]:
@@ -75,7 +75,9 @@ class Similarity:
             shingles, starts = np.concatenate(sets), bounds_of(list(map(len, sets)))[:-1]
             permuted = np.empty_like(shingles)
             for row, multiplier in zip(least, mix(coordinates + GOLDEN) | np.uint64(1)):
-                np.minimum.reduceat(np.multiply(shingles, multiplier, out=permuted), starts, out=row)
+                np.minimum.reduceat(
+                    np.multiply(shingles, multiplier, out=permuted), starts, out=row
+                )
         bits = np.uint64(self.coordinates.bit_length())
         return (least.T >> bits << bits | coordinates).view(np.int64)
 

@@ -25,7 +25,7 @@ from sheetdock.llm.steps import Steps, store_result, total_of
 
 @dataclass(frozen=True)
 class Recipe:
-    """The mix holds ``budget_share`` times the corpus's words, and no source over ``max_epochs``."""
+    """The mix has ``budget_share`` of the corpus's words, and no source over ``max_epochs``."""
 
     budget_share: float = 1.0
     max_epochs: int = 3

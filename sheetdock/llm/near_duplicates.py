@@ -63,19 +63,27 @@ def _compare(
     """Link the nodes that ``seats`` puts at the same ``table``. Small tables share a task."""
     seats = steps.store(seats.select("table", "node", "component", "weight"))
     n_tasks = bucket_count(steps.spark, total_of(seats, "weight"), cell_weight)
-    tasks = seats.select(F.pmod("table", F.lit(n_tasks)).alias("task"), "node", "component").distinct()
+    tasks = seats.select(
+        F.pmod("table", F.lit(n_tasks)).alias("task"), "node", "component"
+    ).distinct()
     blocks = tasks.join(members.select("node", "prefix", "text"), "node").groupBy("task")
-    return blocks.applyInArrow(lambda block: link_block(block, similarity), "node bigint, root bigint")
+    return blocks.applyInArrow(
+        lambda block: link_block(block, similarity), "node bigint, root bigint"
+    )
 
 
 def _cells_to_compare(listed: DataFrame) -> DataFrame:
     """Pairs of cells in a list, of which one holds a node outside the list's largest component."""
     sizes = listed.groupBy("token", "component").count()
-    largest = sizes.groupBy("token").agg(F.max(F.struct("count", "component")).component.alias("largest"))
+    largest = sizes.groupBy("token").agg(
+        F.max(F.struct("count", "component")).component.alias("largest")
+    )
     strays = listed.join(largest, "token").where("component != largest").select("token", "cell")
     others = listed.select("token", F.col("cell").alias("other")).distinct()
     pairs = strays.distinct().join(others, "token")
-    return pairs.select(F.least("cell", "other").alias("a"), F.greatest("cell", "other").alias("b")).distinct()
+    return pairs.select(
+        F.least("cell", "other").alias("a"), F.greatest("cell", "other").alias("b")
+    ).distinct()
 
 
 def _components(
@@ -101,9 +109,13 @@ def _components(
     roots = connected_components(steps, _compare(steps, seats, members, similarity, cell_weight))
 
     cells = cells.join(roots, "node", "left").withColumn("component", F.coalesce("root", "node"))
-    listed = steps.store(postings.join(cells, "node").select("token", *homes.columns, "cell", "component"))
+    listed = steps.store(
+        postings.join(cells, "node").select("token", *homes.columns, "cell", "component")
+    )
     unfinished = listed.groupBy("token").agg(
-        ((F.min("cell") != F.max("cell")) & (F.min("component") != F.max("component"))).alias("open")
+        (
+            (F.min("cell") != F.max("cell")) & (F.min("component") != F.max("component"))
+        ).alias("open")
     )
     listed = steps.store(listed.join(unfinished.where("open"), "token", "left_semi").drop("cell"))
     if listed.isEmpty():
@@ -116,7 +128,9 @@ def _components(
     waiting = steps.store(waiting.join(is_large, "component").withColumn("side", side))
     cells = steps.store(_with_cells(waiting, ["home", "side"], cell_weight))
     pairs = _cells_to_compare(steps.store(listed.join(cells.select("node", "cell"), "node")))
-    tables = pairs.select(F.xxhash64("a", "b").alias("table"), F.explode(F.array("a", "b")).alias("cell"))
+    tables = pairs.select(
+        F.xxhash64("a", "b").alias("table"), F.explode(F.array("a", "b")).alias("cell")
+    )
     links = _compare(steps, tables.join(cells, "cell"), members, similarity, cell_weight)
     return connected_components(steps, roots.union(links))
 
@@ -140,7 +154,9 @@ def _groups(docs: DataFrame, similarity: Similarity, cell_weight: int) -> DataFr
         )
         firsts = nodes.drop("first").join(nodes.groupBy("root").agg(_first_key("first")), "root")
         grouped = signed.select("key", "n_shingles", "digest").join(firsts, "digest", "left")
-        return store_result(grouped.select("key", "n_shingles", F.coalesce("first", "key").alias("first")))
+        return store_result(
+            grouped.select("key", "n_shingles", F.coalesce("first", "key").alias("first"))
+        )
 
 
 def group_near_duplicates(

@@ -78,7 +78,9 @@ class Detector:
     needs: str = "[0-9]"
 
 
-_PHONE_WORDS = ("phone", "tel", "telephone", "telefon", "téléphone", "teléfono", "mobile", "call", "fax")
+_PHONE_WORDS = (
+    "phone", "tel", "telephone", "telefon", "téléphone", "teléfono", "mobile", "call", "fax"
+)
 
 BASE_DETECTORS = (
     Detector(
@@ -153,7 +155,9 @@ def _score(detector: Detector, before: Column, after: Column) -> Column:
     before = F.right(before, F.lit(CONTEXT_CHARS))
     around = F.concat_ws(" ", before, F.left(after, F.lit(CONTEXT_CHARS)))
     evidence = mentions(around, detector.context_words) - mentions(before, IMPERSONAL_WORDS)
-    return F.round(F.greatest(F.lit(0), F.least(F.lit(1), detector.score + CONTEXT_WEIGHT * evidence)), 2)
+    return F.round(
+        F.greatest(F.lit(0), F.least(F.lit(1), detector.score + CONTEXT_WEIGHT * evidence)), 2
+    )
 
 
 def _detect(text: Column, detector: Detector, min_score: float) -> Column:

@@ -77,7 +77,9 @@ def _repeated_words(all_words: Column) -> Column:
 
     def repeated_starts(ranked: Column) -> Column:
         def has_twin(entry: Column, i: Column) -> Column:
-            return (F.get(ranked, i - 1).gram == entry.gram) | (F.get(ranked, i + 1).gram == entry.gram)
+            return (F.get(ranked, i - 1).gram == entry.gram) | (
+                F.get(ranked, i + 1).gram == entry.gram
+            )
 
         return F.sort_array(F.filter(ranked, has_twin).start)
 
@@ -89,7 +91,9 @@ def _repeated_words(all_words: Column) -> Column:
         )
 
     starts = indexes(F.size(all_words) - (REPEAT_WINDOW - 1))
-    windows = F.transform(starts, lambda i: F.concat_ws(" ", F.slice(all_words, i + 1, REPEAT_WINDOW)))
+    windows = F.transform(
+        starts, lambda i: F.concat_ws(" ", F.slice(all_words, i + 1, REPEAT_WINDOW))
+    )
     return let(windows, count)
 
 
@@ -104,7 +108,9 @@ def _measure(parts: Column) -> Column:
         "n_dup_lines": F.size(lines) - F.size(distinct_lines),
         "n_repeat_words": _repeated_words(all_words),
         "n_lines": F.size(lines),
-        "dup_line_chars": F.length(F.concat_ws("", lines)) - F.length(F.concat_ws("", distinct_lines)),
+        "dup_line_chars": F.length(F.concat_ws("", lines)) - F.length(
+            F.concat_ws("", distinct_lines)
+        ),
         "n_stutter_words": F.size(stutters),
         "n_letters": _characters(text, r"[\p{L}\p{M}]"),
         "n_capitals": _characters(text, r"\p{Lu}"),
@@ -116,7 +122,11 @@ def ledger_entry(text: Column) -> Column:
     """A struct of a text's ``measurements`` and its ``failure_bits``."""
 
     def judge(measurements: Column) -> Column:
-        bits = [F.when(fails(measurements), RULE_BITS[name]).otherwise(0) for name, fails in RULES.items()]
+        bits = [
+            F.when(
+                fails(measurements), RULE_BITS[name]
+            ).otherwise(0) for name, fails in RULES.items()
+        ]
         failure_bits = reduce(Column.__add__, bits).cast("long")
         return F.struct(measurements.alias("measurements"), failure_bits.alias("failure_bits"))
 
@@ -136,7 +146,7 @@ def build_ledger(docs: DataFrame, path: str | None = None) -> DataFrame:
 
 
 def apply_policy(ledger: DataFrame, policy: Policy = WEB_POLICY) -> DataFrame:
-    """Add ``kept``, the ``policy_version`` and the comma-separated ``failed_rules`` of the policy."""
+    """Add ``kept``, the ``policy_version`` and the policy's comma-separated ``failed_rules``."""
     bits = F.col("failure_bits")
     failed = [F.when(bits.bitwiseAND(RULE_BITS[name]) != 0, name) for name in policy.rules]
     return ledger.withColumns(

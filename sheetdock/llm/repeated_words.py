@@ -47,7 +47,7 @@ def _visits(batches: Iterator[pa.RecordBatch], windows: Windows) -> Iterator[pa.
 
 
 def _nonbranching_paths(steps: Steps, passages: DataFrame, windows: Windows) -> DataFrame:
-    """Each occurrence of a path: ``passage``, ``start`` and ``end`` word, and the words' ``digest``."""
+    """Each occurrence of a path: ``passage``, ``start`` and ``end`` word, and its ``digest``."""
     texts = passages.select("passage", F.col("content").cast("string").alias("text"))
     visits = texts.mapInArrow(
         partial(_visits, windows=windows), "node bigint, through bigint, passage bigint, at int"

@@ -50,5 +50,7 @@ class Vocabulary:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         return lambda texts: [
-            encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+            encoding.ids for encoding in tokenizer.encode_batch_fast(
+                texts, add_special_tokens=False
+            )
         ]

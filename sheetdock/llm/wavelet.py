@@ -47,7 +47,9 @@ class BitPlane:
         return self.size - int(self.ones_before_word[-1])
 
     def all_bits(self) -> np.ndarray:
-        return np.unpackbits(self.words.view(np.uint8), count=self.size, bitorder="little").view(bool)
+        return np.unpackbits(
+            self.words.view(np.uint8), count=self.size, bitorder="little"
+        ).view(bool)
 
     def bits_at(self, positions: np.ndarray) -> np.ndarray:
         return (self.words[positions >> 6] >> (positions & 63).astype(np.uint64)) & 1 == 1
@@ -55,7 +57,9 @@ class BitPlane:
     def descend(self, positions: np.ndarray, bits: np.ndarray | bool) -> np.ndarray:
         """Where the positions lie in the next plane if they follow the given bits."""
         below = (np.uint64(1) << (positions & 63).astype(np.uint64)) - np.uint64(1)
-        ones = self.ones_before_word[positions >> 6] + np.bitwise_count(self.words[positions >> 6] & below)
+        ones = self.ones_before_word[positions >> 6] + np.bitwise_count(
+            self.words[positions >> 6] & below
+        )
         return np.where(bits, self.n_zeros + ones, positions - ones)
 
     def select(self, bit: bool, ranks: np.ndarray) -> np.ndarray:
@@ -169,7 +173,9 @@ class Shard:
         while offset + struct.calcsize(SECTION) <= len(content):
             plain_size, stored_size = struct.unpack_from(SECTION, content, offset)
             offset += struct.calcsize(SECTION) + stored_size
-            sections.append(pa.decompress(content[offset - stored_size : offset], plain_size, "zstd"))
+            sections.append(
+                pa.decompress(content[offset - stored_size : offset], plain_size, "zstd")
+            )
         doc_ids, nulls, bounds, alphabet, *planes = sections
         planes = [BitPlane(np.frombuffer(plane, "<u8"), n_tokens) for plane in planes]
         return cls(

@@ -23,7 +23,9 @@ def overlaps(text, item):
         return False
     window, allowed = (13, 2) if len(item) >= 13 else (len(item), 0)
     places = sliding_window_view(np.pad(text, window), window)
-    return any(((places != w).sum(axis=1) <= allowed).any() for w in sliding_window_view(item, window))
+    return any(
+        ((places != w).sum(axis=1) <= allowed).any() for w in sliding_window_view(item, window)
+    )
 
 
 def items_in(rows, items):
@@ -58,16 +60,22 @@ def test_overlaps_are_those_of_all_alignments(spark, block_seeds):
         words = [word if rng.random() > 0.15 else "other" for word in words]
         leak = rng.choice([" ", ", ", "*** "]).join(words)
         leak = leak.upper() if doc_id % 3 else leak
-        rows.append((doc_id, f"{prose(doc_id + 99, doc_id % 4)} {leak} {prose(doc_id + 999, doc_id % 3)}"))
+        rows.append(
+            (doc_id, f"{prose(doc_id + 99, doc_id % 4)} {leak} {prose(doc_id + 999, doc_id % 3)}")
+        )
     found = find_overlaps(documents(spark, rows), benchmark(spark, items), block_seeds=block_seeds)
-    found = Counter((row.doc_id, frozenset(o.item_id for o in row.overlaps)) for row in found.collect())
+    found = Counter(
+        (row.doc_id, frozenset(o.item_id for o in row.overlaps)) for row in found.collect()
+    )
     assert found == Counter(items_in(rows, items))
     assert 100 < sum(bool(item_ids) for _, item_ids in found) < 300
 
 
 def test_an_overlap_is_located_and_its_document_dropped(spark):
     item = prose(1, 30)
-    docs = documents(spark, [(1, f"{prose(2, 10)} {item} {prose(3, 10)}"), (1, prose(4, 50)), (2, None)])
+    docs = documents(
+        spark, [(1, f"{prose(2, 10)} {item} {prose(3, 10)}"), (1, prose(4, 50)), (2, None)]
+    )
     items = benchmark(spark, [(7, item)])
     assert bag(find_overlaps(docs, items).selectExpr("inline(overlaps)")) == Counter([(7, 10, 40)])
     clean = drop_contaminated(docs, items)
@@ -78,9 +86,15 @@ def test_an_overlap_is_located_and_its_document_dropped(spark):
 def test_the_job_on_the_sample(spark):
     expected = items_in(sample_rows(), sample_rows("benchmark"))
     expected = Counter((doc_id, bool(items), len(items)) for doc_id, items in expected)
-    assert bag(jobs.decontamination(spark, sample_dir()), "doc_id", "contaminated", "n_items") == expected
+    assert bag(
+        jobs.decontamination(spark, sample_dir()), "doc_id", "contaminated", "n_items"
+    ) == expected
 
 
 def test_empty_tables(spark):
-    assert find_overlaps(documents(spark, []), benchmark(spark, [(1, prose(1, 20))])).collect() == []
-    assert drop_contaminated(documents(spark, odd_rows()), benchmark(spark, [])).count() == len(odd_rows())
+    assert find_overlaps(
+        documents(spark, []), benchmark(spark, [(1, prose(1, 20))])
+    ).collect() == []
+    assert drop_contaminated(
+        documents(spark, odd_rows()), benchmark(spark, [])
+    ).count() == len(odd_rows())

@@ -23,7 +23,9 @@ def speak(language, seed, n_words):
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [(i, speak(f"l{i % 9}", i, 60), f"l{i % 9}") for i in range(360)]
-    return train(documents(spark, [*rows, (None, None, "l1"), (1, "text", None)]), sample_per_language=20)
+    return train(
+        documents(spark, [*rows, (None, None, "l1"), (1, "text", None)]), sample_per_language=20
+    )
 
 
 def test_held_out_accuracy_on_the_sample(spark):
@@ -47,7 +49,9 @@ def test_nine_languages_are_told_apart_even_with_a_broken_bit(spark, model):
 def test_the_whole_text_counts_and_a_blend_is_ambiguous(spark, model):
     late = f"{speak('l1', 1, 2000)} {speak('l2', 2, 30_000)}"
     blend = f"{speak('l1', 1, 300)} {speak('l2', 2, 300)}"
-    late, blend = identify(documents(spark, [(1, late), (2, blend)]), model).orderBy("doc_id").collect()
+    late, blend = identify(
+        documents(spark, [(1, late), (2, blend)]), model
+    ).orderBy("doc_id").collect()
     assert (late.lang_pred, late.ambiguous) == ("l2", False)
     assert blend.ambiguous and blend.score < late.score
 

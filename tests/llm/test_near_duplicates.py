@@ -51,10 +51,14 @@ def similar_rows():
     return [*enumerate(texts), *odd_rows()]
 
 
-@pytest.mark.parametrize("threshold, cell_weight", [("0.85", 200_000), ("0.85", 4000), ("0.8", 1500)])
+@pytest.mark.parametrize(
+    "threshold, cell_weight", [("0.85", 200_000), ("0.85", 4000), ("0.8", 1500)]
+)
 def test_groups_are_those_of_all_pairs(spark, threshold, cell_weight):
     rows = similar_rows()
-    groups = group_near_duplicates(documents(spark, rows), Similarity(float(threshold)), cell_weight)
+    groups = group_near_duplicates(
+        documents(spark, rows), Similarity(float(threshold)), cell_weight
+    )
     assert bag(groups) == Counter(exact_groups(rows, threshold))
 
 

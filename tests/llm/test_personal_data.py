@@ -43,7 +43,9 @@ def scanned(spark, texts, *args):
 
 def test_spans_are_those_of_the_plain_patterns(spark):
     rng = random.Random(4)
-    pieces = [*"0127 .-+@_a(😀", "255.", "256.", "0000000000001.", "x.y", "4111 1111", "a@b.c", "+49 30"]
+    pieces = [
+        *"0127 .-+@_a(😀", "255.", "256.", "0000000000001.", "x.y", "4111 1111", "a@b.c", "+49 30"
+    ]
     texts = ["".join(rng.choices(pieces, k=rng.randrange(60))) for _ in range(3000)]
     texts += ["a@b.c_d@e.f+g@h.i", "1.2.3.4.5.6.7.8", *(row[1] for row in odd_rows())]
     found = [[span[:3] for span in row.spans] for row in scanned(spark, texts, BASE_DETECTORS)]
@@ -52,7 +54,13 @@ def test_spans_are_those_of_the_plain_patterns(spark):
 
 
 def test_long_runs_and_many_matches_take_linear_time(spark):
-    texts = ["a" * 300_000 + " @", "1 " * 200_000, "1" * 300_000, "x@y" + ".z" * 100_000, "a@b.c " * 20_000]
+    texts = [
+        "a" * 300_000 + " @",
+        "1 " * 200_000,
+        "1" * 300_000,
+        "x@y" + ".z" * 100_000,
+        "a@b.c " * 20_000,
+    ]
     rows = scanned(spark, texts)
     assert [len(row.spans) for row in rows] == [0, 0, 0, 1, 20_000]
     assert rows[-1].redacted == "[EMAIL] " * 20_000

@@ -26,7 +26,9 @@ def measured(row):
     seen = Counter(words[i : i + 8] for i in range(len(words) - 7))
     repeats = {i + k for i in range(len(words) - 7) if seen[words[i : i + 8]] > 1 for k in range(8)}
     symbols = sum(map(text.count, "#*$%&|<>"))
-    return row[0], len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(repeats)
+    return row[0], len(words), sum(
+        map(len, words)
+    ), symbols, len(lines) - len(set(lines)), len(repeats)
 
 
 def test_measurements_of_odd_rows(spark):
@@ -37,7 +39,9 @@ def test_measurements_of_odd_rows(spark):
 
 def test_each_rule_rejects_its_junk_and_prose_passes(spark):
     docs = documents(spark, [*enumerate(JUNK.values()), (99, prose(0, 20))])
-    verdicts = {row.doc_id: row for row in quality.apply_policy(quality.build_ledger(docs)).collect()}
+    verdicts = {
+        row.doc_id: row for row in quality.apply_policy(quality.build_ledger(docs)).collect()
+    }
     for doc_id, rule in enumerate(JUNK):
         assert rule in verdicts[doc_id].failed_rules.split(",") and not verdicts[doc_id].kept
     assert verdicts[99].kept and verdicts[99].failure_bits == 0
@@ -69,7 +73,11 @@ def test_the_job_on_the_sample_agrees_with_the_labels(spark):
     for row in rows:
         assert row.base_failed == (row.n_words < 20 or 100 * row.n_repeat_words > 30 * row.n_words)
         assert not (row.base_failed and row.kept)
-    agreed = [row.kept == labels[row.doc_id] for row in rows if row.doc_id in labels and not row.base_failed]
+    agreed = [
+        row.kept == labels[
+            row.doc_id
+        ] for row in rows if row.doc_id in labels and not row.base_failed
+    ]
     assert sum(agreed) >= 0.99 * len(agreed) > 0
 
 

@@ -36,7 +36,9 @@ def library(name):
 
 
 def counts_of(rows, name):
-    return Counter((row[0], len((row[1] or "").encode()), len(library(name)(row[1]))) for row in rows)
+    return Counter(
+        (row[0], len((row[1] or "").encode()), len(library(name)(row[1]))) for row in rows
+    )
 
 
 def test_only_distinct_misses_are_appended_to_the_cache(spark, tmp_path):
@@ -111,13 +113,17 @@ def test_shards_give_back_and_search_what_was_written(spark, tmp_path, name):
     read = shards.documents().orderBy("start").collect()
     expected = Counter((row[0], (*library(name)(row[1]), 1)) for row in rows)
     assert Counter((row.doc_id, tuple(row.ids)) for row in read) == expected
-    assert [row.doc_id for row in read] == sorted((r[0] for r in rows), key=lambda i: (i is None, i))
+    assert [row.doc_id for row in read] == sorted(
+        (r[0] for r in rows), key=lambda i: (i is None, i)
+    )
     assert [row.start for row in read] == [0, *np.cumsum([row.n_tokens for row in read])[:-1]]
 
     places = [(row.doc_id, i, row.start + i, t) for row in read for i, t in enumerate(row.ids)]
     common = Counter(place[-1] for place in places).most_common(3)
     assert bag(shards.count([t for t, _ in common] + [99_999])) == Counter([*common, (99_999, 0)])
-    assert bag(shards.occurrences(common[2][0])) == Counter(p[:3] for p in places if p[3] == common[2][0])
+    assert bag(shards.occurrences(common[2][0])) == Counter(
+        p[:3] for p in places if p[3] == common[2][0]
+    )
     wanted = places[::997] + places[-1:]
     assert bag(shards.tokens_at([p[2] for p in wanted] + [-1])) == Counter(p[2:] for p in wanted)
     assert shards.tokens_at([len(places)]).collect() == []
