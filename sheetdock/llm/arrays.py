@@ -34,6 +34,13 @@ def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def texts_of(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The inverse of :func:`bytes_of`."""
+    return pa.LargeStringArray.from_buffers(
+        len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data)
+    )
+
+
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Return the words of all texts in one array, and the n + 1 bounds of the texts in it."""
     pieces = pc.ascii_split_whitespace(texts)

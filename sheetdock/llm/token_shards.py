@@ -22,9 +22,9 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheetdock.llm.arrays import bounds_of, in_chunks, split_words
+from sheetdock.llm.arrays import bounds_of, bytes_of, in_chunks, split_words, texts_of
 from sheetdock.llm.columns import doc_id, whole_text
-from sheetdock.llm.steps import STEP_SETTINGS, Steps, write_table
+from sheetdock.llm.steps import STEP_SETTINGS, Steps, total_of, write_table
 from sheetdock.llm.vocabularies import Encoder, Vocabulary
 from sheetdock.llm.wavelet import MARK, Shard, WaveletMatrix
 from sheetdock.session import session_settings
@@ -32,6 +32,17 @@ from sheetdock.session import session_settings
 IDS = pa.large_list(pa.uint32())
 REMEMBERED_WORDS = 1 << 20
 WORDS_PER_CALL = 1 << 14
+# The more text a task gets, the more of its words it has met before.
+TASK_BYTES = 128 << 20
+
+
+def _detach_stops(texts: pa.Array) -> pa.Array:
+    """Put a space before each full stop or comma that follows an ASCII letter."""
+    data, bounds = bytes_of(texts)
+    stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(","))) + 1
+    before = data[stops - 1] | 32
+    stops = stops[(before >= ord("a")) & (before <= ord("z"))]
+    return texts_of(np.insert(data, stops, ord(" ")), bounds + np.searchsorted(stops, bounds))
 
 
 class _WordMemo:
@@ -47,7 +58,7 @@ class _WordMemo:
     def __call__(self, texts: pa.Array) -> pa.Array:
         if len(self.words) > REMEMBERED_WORDS:
             self.forget()
-        words, bounds = split_words(texts.cast(pa.large_string()))
+        words, bounds = split_words(_detach_stops(texts))
         n_known = len(self.words)
         coded = pa.concat_arrays([self.words, words]).dictionary_encode()
         self.words = coded.dictionary
@@ -64,8 +75,9 @@ class _WordMemo:
 class Encoding:
     """How texts become ids.
 
-    ``by_word`` is for tokenizers that drop white space and encode every word on its own. It gives
-    the same ids several times faster, and is refused for a tokenizer that works otherwise.
+    ``by_word`` is for tokenizers that drop white space and encode every word on its own, apart from
+    a full stop or comma after it. It gives the same ids several times faster, and is refused for a
+    tokenizer that works otherwise.
     """
 
     vocabulary: Vocabulary
@@ -74,9 +86,10 @@ class Encoding:
 
     def check(self) -> None:
         if self.by_word:
-            text = " It's  a\tprobe,\r\nof 12 words\x0b.\x0cÉté "
-            whole, *each = self.vocabulary.encoder()([text, *text.split()])
-            if whole != [token for word in each for token in word]:
+            texts, encode = [
+                " It's  a\tprobe,\r\nof 12 words.\x0b.\x0cÉté "
+            ], self.vocabulary.encoder()
+            if _WordMemo(encode)(pa.array(texts)).to_pylist() != encode(texts):
                 raise ValueError("This tokenizer doesn't encode words one by one.")
 
     def encoder(self) -> Callable[[pa.Array], pa.Array]:
@@ -120,7 +133,9 @@ def _documents(shard: Shard, with_ids: bool) -> dict:
         "ids_crc32": np.array([zlib.crc32(part) for part in np.split(ids, shard.bounds[1:-1])]),
     }
     if with_ids:
-        columns["ids"] = pa.ListArray.from_arrays(shard.bounds.astype(np.int32), ids.astype(np.int64))
+        columns["ids"] = pa.ListArray.from_arrays(
+            shard.bounds.astype(np.int32), ids.astype(np.int64)
+        )
     return columns
 
 
@@ -169,7 +184,9 @@ class TokenShards:
         order = [F.col("doc_id").asc_nulls_last(), F.xxhash64("text")]
         texts = docs.select(doc_id().alias("doc_id"), whole_text().alias("text"))
         build = partial(_build_shards, encoding=encoding, shard_tokens=shard_tokens)
-        files = texts.repartitionByRange(*order).sortWithinPartitions(*order)
+        cores = shards.spark.sparkContext.defaultParallelism
+        waves = 1 + total_of(texts, F.octet_length("text")) // (cores * TASK_BYTES)
+        files = texts.repartitionByRange(waves * cores, *order).sortWithinPartitions(*order)
         files = files.mapInArrow(build, "content binary").select(F.col("content").cast("string"))
         with session_settings(shards.spark, STEP_SETTINGS):
             # The text writer passes a value's bytes through and adds the closing line feed.
@@ -208,7 +225,9 @@ class TokenShards:
     ) -> DataFrame:
         """Put a question to each file, and move the column ``position`` from shard to corpus."""
         contents = (self._files() if files is None else files).select("content")
-        answers = contents.mapInArrow(partial(_ask_shards, question=question), f"{schema}, shard bigint")
+        answers = contents.mapInArrow(
+            partial(_ask_shards, question=question), f"{schema}, shard bigint"
+        )
         if position:
             answers = answers.join(self.manifest().select("shard", "shard_start"), "shard")
             answers = answers.withColumn(position, F.col(position) + F.col("shard_start"))
@@ -237,10 +256,14 @@ class TokenShards:
     def tokens_at(self, positions: Sequence[int]) -> DataFrame:
         """The ``token_id`` at each ``position`` that exists. Only the files concerned are read."""
         start, end = F.col("shard_start"), F.col("shard_start") + F.col("shard_tokens")
-        inside = F.filter(F.lit(list(positions)).cast("array<bigint>"), lambda p: (p >= start) & (p < end))
+        inside = F.filter(
+            F.lit(list(positions)).cast("array<bigint>"), lambda p: (p >= start) & (p < end)
+        )
         wanted = self.manifest().withColumn("offsets", F.transform(inside, lambda p: p - start))
         wanted = wanted.where(F.size("offsets") > 0).collect()
         paths = [f"{self.path}/shards/{row.file_name}" for row in wanted]
-        files = self.spark.read.format("binaryFile").load(paths) if paths else self._files().limit(0)
+        files = self.spark.read.format(
+            "binaryFile"
+        ).load(paths) if paths else self._files().limit(0)
         question = partial(_tokens_at, offsets={row.shard: row.offsets for row in wanted})
         return self._ask(question, "position bigint, token_id bigint", "position", files)
