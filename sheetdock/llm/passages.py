@@ -31,18 +31,26 @@ from sheetdock.llm.arrays import (
 )
 from sheetdock.llm.columns import row_key, whole_text
 from sheetdock.llm.steps import Steps, bucket_count, store_result, total_of
+from sheetdock.session import session_settings
 
 BUCKET_ANCHORS = 1 << 20
 BATCH_ANCHORS = 1 << 19
 HASHED_AT_ONCE = 1 << 16
 LAST_DOC_ID = (1 << 63) - 1
 
+# Where an anchor is sent depends on its batch. If a lost task is run again on rows in another
+# order, all tasks that read its first output must be run again too.
+_REDO_ON_MISMATCH = {
+    "spark.sql.shuffle.orderIndependentChecksum.enabled": "true",
+    "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch": "true",
+}
 _ANCHORED = [("anchor", "<u8"), ("doc", "<i8"), ("start", "<u4"), ("n", "u1"), ("repeats", "?")]
+_SUSPECT = [("doc", "<i8"), ("start", "<u4"), ("n", "u1")]
 
 
 @dataclass(frozen=True)
 class Phrases:
-    """Runs of ``n`` windows from token ``start`` of text ``row`` with their anchor at ``anchor_at``."""
+    """Runs of ``n`` windows from token ``start`` of text ``row``, anchored at ``anchor_at``."""
 
     row: np.ndarray
     start: np.ndarray
@@ -137,7 +145,13 @@ def _send_anchors(
         envoys = _mark_repeats(records)
         buckets = records["doc"] % n_buckets
         buckets[envoys] = records["anchor"][envoys] % n_buckets
-        return packs_by_bucket(records, buckets)
+        # Repeated rows give the same records, and one of each is enough.
+        others = np.delete(np.arange(len(records)), envoys)
+        others = others[
+            np.lexsort([records["n"][others], records["start"][others], records["doc"][others]])
+        ]
+        sent = np.delete(np.arange(len(records)), np.delete(others, run_starts(records[others])))
+        return packs_by_bucket(records[sent], buckets[sent])
 
     held = []
     for chunk in in_chunks(batches, "text"):
@@ -153,17 +167,33 @@ def _send_anchors(
         yield packs(held)
 
 
-def _repeated_phrases(packs: pa.Table, windows: Windows) -> pa.Table:
+def _repeated_phrases(packs: pa.Table, n_buckets: int) -> pa.Table:
+    """Send the phrases of a bucket whose anchor repeats on to the bucket of their document."""
     records = unpack(packs, np.dtype(_ANCHORED))
     _mark_repeats(records)
-    records = records[records["repeats"]]
-    records = records[np.argsort(records["doc"])]
-    starts = records["start"].astype(np.int32)
-    ends = starts + records["n"] + np.int32(windows.length - 1)
-    firsts = run_starts(records["doc"])
-    spans = pa.StructArray.from_arrays([starts, ends], ["start", "end"])
-    spans = pa.ListArray.from_arrays(np.append(firsts, len(records)).astype(np.int32), spans)
-    return pa.table({"doc": records["doc"][firsts], "spans": spans})
+    suspects = records[records["repeats"]][["doc", "start", "n"]].astype(_SUSPECT)
+    return pa.table(packs_by_bucket(suspects, suspects["doc"] % n_buckets))
+
+
+def _suspect_spans(packs: pa.Table, windows: Windows) -> pa.Table:
+    """Per document, the maximal runs of tokens that its suspect phrases cover."""
+    suspects = unpack(packs, np.dtype(_SUSPECT))
+    docs, doc_no = np.unique(suspects["doc"], return_inverse=True)
+    # With the document's number in the upper half, one sort merges the spans of all documents.
+    starts = (doc_no << 32) + suspects["start"]
+    starts, ends = _maximal_runs(starts, starts + suspects["n"] + (windows.length - 1))
+    spans = pa.StructArray.from_arrays(
+        [starts.astype(np.int32), ends.astype(np.int32)], ["start", "end"]
+    )
+    bounds = np.append(run_starts(starts >> 32), len(starts)).astype(np.int32)
+    return pa.table({"doc": docs, "spans": pa.ListArray.from_arrays(bounds, spans)})
+
+
+def _maximal_runs(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Merge one or more spans where they overlap or touch."""
+    starts, ends = np.sort(starts), np.sort(ends)
+    gap = starts[1:] > ends[:-1]
+    return starts[np.append(True, gap)], ends[np.append(gap, True)]
 
 
 def _merged_spans(spans: pa.Array) -> Iterator[list[tuple[int, int]]]:
@@ -175,16 +205,17 @@ def _merged_spans(spans: pa.Array) -> Iterator[list[tuple[int, int]]]:
         if not count:
             yield []
             continue
-        starts, ends = np.sort(all_starts[done : done + count]), np.sort(all_ends[done : done + count])
-        gap = starts[1:] > ends[:-1]
-        yield list(zip(starts[np.append(True, gap)].tolist(), ends[np.append(gap, True)].tolist()))
+        starts, ends = _maximal_runs(all_starts[done : done + count], all_ends[done : done + count])
+        yield list(zip(starts.tolist(), ends.tolist()))
         done += count
 
 
 def _extract(batches: Iterator[pa.RecordBatch], windows: Windows) -> Iterator[pa.RecordBatch]:
     for chunk in in_chunks(batches, "text"):
         rows, offsets, lengths, contents = [], [], [], []
-        for row, (text, spans) in enumerate(zip(chunk["text"].to_pylist(), _merged_spans(chunk["spans"]))):
+        for row, (text, spans) in enumerate(
+            zip(chunk["text"].to_pylist(), _merged_spans(chunk["spans"]))
+        ):
             tokens = windows.split(text)
             for start, end in spans:
                 rows.append(row)
@@ -201,7 +232,9 @@ def _extract(batches: Iterator[pa.RecordBatch], windows: Windows) -> Iterator[pa
         )
 
 
-def candidate_passages(steps: Steps, docs: DataFrame, windows: Windows) -> tuple[DataFrame, DataFrame]:
+def candidate_passages(
+    steps: Steps, docs: DataFrame, windows: Windows
+) -> tuple[DataFrame, DataFrame]:
     """Return the distinct passages that hold every repeated window, and where each stands.
 
     Passages have a number ``passage``, their ``content``, their ``copies`` and the ``first_doc``
@@ -214,12 +247,14 @@ def candidate_passages(steps: Steps, docs: DataFrame, windows: Windows) -> tuple
     n_buckets = bucket_count(steps.spark, 2 * n_tokens / (windows.choices + 1), BUCKET_ANCHORS)
 
     send = partial(_send_anchors, windows=windows, n_buckets=n_buckets)
-    suspects = texts.select("doc", "text").mapInArrow(send, PACKS).groupBy("bucket")
-    suspects = suspects.applyInArrow(
-        lambda packs: _repeated_phrases(packs, windows),
+    anchors = texts.select("doc", "text").mapInArrow(send, PACKS).groupBy("bucket")
+    phrases = anchors.applyInArrow(lambda packs: _repeated_phrases(packs, n_buckets), PACKS)
+    suspects = phrases.groupBy("bucket").applyInArrow(
+        lambda packs: _suspect_spans(packs, windows),
         "doc bigint, spans array<struct<start: int, end: int>>",
     )
-    suspects = steps.store(suspects.groupBy("doc").agg(F.flatten(F.collect_set("spans")).alias("spans")))
+    with session_settings(steps.spark, _REDO_ON_MISMATCH):
+        suspects = steps.store(suspects)
 
     found = texts.join(suspects, "doc").select("key", F.col("text").cast("binary"), "spans")
     found = found.mapInArrow(
@@ -234,7 +269,9 @@ def candidate_passages(steps: Steps, docs: DataFrame, windows: Windows) -> tuple
         F.min("doc").alias("first_doc"),
     )
     passages = steps.store_numbered(passages, "passage")
-    places = steps.store(found.drop("content").join(passages.drop("content"), "digest").drop("digest"))
+    places = steps.store(
+        found.drop("content").join(passages.drop("content"), "digest").drop("digest")
+    )
     return passages.drop("digest"), places
 
 
@@ -251,14 +288,18 @@ def _cut(batches: Iterator[pa.RecordBatch], windows: Windows) -> Iterator[pa.Rec
             {
                 "doc_id": chunk["doc_id"],
                 "n_tokens": pa.array(n_tokens, pa.int64()),
-                "n_removed": pa.array([sum(b - a for a, b in spans) for spans in removed], pa.int64()),
+                "n_removed": pa.array(
+                    [sum(b - a for a, b in spans) for spans in removed], pa.int64()
+                ),
                 "removed": pa.array(removed, pa.list_(span_type)),
                 "kept": pa.array(kept, pa.binary()),
             }
         )
 
 
-def cut_passages(docs: DataFrame, whole: DataFrame, partly: DataFrame, windows: Windows) -> DataFrame:
+def cut_passages(
+    docs: DataFrame, whole: DataFrame, partly: DataFrame, windows: Windows
+) -> DataFrame:
     """Remove the places ``whole``, and of the places ``partly`` the span from ``start`` to ``end``.
 
     Returns ``doc_id``, ``n_tokens``, ``n_removed``, the maximal runs ``removed``, and ``kept``.

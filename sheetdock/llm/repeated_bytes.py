@@ -128,7 +128,9 @@ class _SuffixSort:
             drawn = self.keys(suffixes[random.random(len(suffixes)) < share])
             yield pa.record_batch({"key": pa.array([key.tobytes() for key in drawn], pa.binary())})
 
-    def send(self, batches: Iterator[pa.RecordBatch], splitters: np.ndarray) -> Iterator[pa.RecordBatch]:
+    def send(
+        self, batches: Iterator[pa.RecordBatch], splitters: np.ndarray
+    ) -> Iterator[pa.RecordBatch]:
         def packs(parts: list[np.ndarray]) -> pa.RecordBatch:
             suffixes = np.concatenate(parts, dtype=self.dtype)
             buckets = np.searchsorted(_as_strings(splitters), _as_strings(self.keys(suffixes)))
@@ -191,7 +193,9 @@ def _splitters(passages: DataFrame, sort: _SuffixSort, bucket_suffixes: int) ->
     n_buckets = bucket_count(passages.sparkSession, n_suffixes, bucket_suffixes)
     share = SAMPLES_PER_BUCKET * n_buckets / max(n_suffixes, 1)
     with Steps(passages.sparkSession) as steps:
-        sample = steps.store(passages.mapInArrow(lambda rows: sort.sample(rows, share), "key binary"))
+        sample = steps.store(
+            passages.mapInArrow(lambda rows: sort.sample(rows, share), "key binary")
+        )
         ranged = sample.repartitionByRange(n_buckets, "key")
         lasts = ranged.groupBy(F.spark_partition_id()).agg(F.max("key").alias("key")).collect()
     joined = b"".join(sorted(row.key for row in lasts))
@@ -212,11 +216,15 @@ def remove_repeated_bytes(
         passages, places = candidate_passages(steps, docs, windows)
         passages = passages.select("passage", "first_doc", "content")
         splitters = _splitters(passages, sort, bucket_suffixes)
-        buckets = passages.mapInArrow(lambda rows: sort.send(rows, splitters), PACKS).groupBy("bucket")
-        findings = steps.store(buckets.applyInArrow(lambda packs: sort.compare(packs, splitters), FINDINGS))
+        buckets = passages.mapInArrow(
+            lambda rows: sort.send(rows, splitters), PACKS
+        ).groupBy("bucket")
+        findings = steps.store(
+            buckets.applyInArrow(lambda packs: sort.compare(packs, splitters), FINDINGS)
+        )
 
         asked = findings.where(F.col("window").isNotNull())
-        earliest = asked.groupBy("window").agg(F.min("doc").alias("earliest"))
+        earliest = steps.store(asked.groupBy("window").agg(F.min("doc").alias("earliest")))
         across = asked.join(earliest, "window").where("doc > earliest")
         span = ["passage", "start", "end"]
         repeats = findings.where(F.col("window").isNull()).select(*span).union(across.select(*span))
