@@ -18,56 +18,79 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheetdock.llm.arrays import bounds_of, bytes_of, in_chunks, split_words, texts_of
+from sheetdock.llm.arrays import bounds_of, bytes_of, hash_words, in_chunks, split_words, texts_of
 from sheetdock.llm.columns import doc_id, whole_text
 from sheetdock.llm.steps import STEP_SETTINGS, Steps, total_of, write_table
-from sheetdock.llm.vocabularies import Encoder, Vocabulary
+from sheetdock.llm.vocabularies import Vocabulary
 from sheetdock.llm.wavelet import MARK, Shard, WaveletMatrix
 from sheetdock.session import session_settings
 
 IDS = pa.large_list(pa.uint32())
 REMEMBERED_WORDS = 1 << 20
-WORDS_PER_CALL = 1 << 14
+WORDS_PER_CALL = 1 << 11
+MARKS = b".,:;!?#$%&*)"
 # The more text a task gets, the more of its words it has met before.
 TASK_BYTES = 128 << 20
 
 
-def _detach_stops(texts: pa.Array) -> pa.Array:
-    """Put a space before each full stop or comma that follows an ASCII letter."""
+def _detach_marks(texts: pa.Array) -> pa.Array:
+    """Put a space before each of the MARKS that follows an ASCII letter."""
     data, bounds = bytes_of(texts)
-    stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(","))) + 1
-    before = data[stops - 1] | 32
-    stops = stops[(before >= ord("a")) & (before <= ord("z"))]
-    return texts_of(np.insert(data, stops, ord(" ")), bounds + np.searchsorted(stops, bounds))
+    is_letter = (data | 32) - ord("a") < 26
+    ends = np.flatnonzero(is_letter[:-1] & ~is_letter[1:] & (data[1:] != ord(" "))) + 1
+    marks = ends[np.isin(data[ends], list(MARKS))]
+    return texts_of(np.insert(data, marks, ord(" ")), bounds + np.searchsorted(marks, bounds))
 
 
 class _WordMemo:
     """Encodes each distinct word once, for tokenizers whose tokens never reach past a word."""
 
-    def __init__(self, encode: Encoder):
-        self.encode = encode
+    def __init__(self, vocabulary: Vocabulary):
+        self.encode, self.encode_bare = vocabulary.encoder(), vocabulary.encoder(bare=True)
         self.forget()
 
     def forget(self) -> None:
-        self.words, self.ids = pa.array([], pa.large_string()), pa.array([], IDS)
+        """``hashes`` stay sorted and point to ``entries``; the last one only ends each search."""
+        self.words, self.ids = pa.array([""], pa.large_string()), pa.array([[]], IDS)
+        self.hashes, self.entries = ~np.zeros(1, np.uint64), np.zeros(1, np.int64)
+
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """Normalising and splitting cost more than the model, and plain words need neither."""
+        is_plain = pc.ascii_is_alpha(words).to_numpy(zero_copy_only=False)
+        ids = self.encode(words.filter(~is_plain).to_pylist())
+        ids += self.encode_bare(pc.ascii_lower(words.filter(is_plain)).to_pylist())
+        return pa.array(ids, IDS).take(np.argsort(np.argsort(is_plain, kind="stable")))
+
+    def _entries_of(self, distinct: pa.Array) -> np.ndarray:
+        """Look words up by hash, compare them in full, and enter those that are new."""
+        hashes = hash_words(distinct)
+        order = np.argsort(hashes)
+        places = np.searchsorted(self.hashes, hashes[order])
+        entries = np.empty(len(distinct), np.int64)
+        entries[order] = self.entries[places]
+        is_new = pc.not_equal(self.words.take(entries), distinct).to_numpy(zero_copy_only=False)
+        new, places = order[is_new[order]], places[is_new[order]]
+        entries[new] = len(self.words) + np.arange(len(new))
+        self.hashes = np.insert(self.hashes, places, hashes[new])
+        self.entries = np.insert(self.entries, places, entries[new])
+        words = distinct.take(new)
+        parts = (words.slice(start, WORDS_PER_CALL) for start in range(0, len(new), WORDS_PER_CALL))
+        self.ids = pa.concat_arrays([self.ids, *map(self._ids_of, parts)])
+        self.words = pa.concat_arrays([self.words, words])
+        return entries
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         if len(self.words) > REMEMBERED_WORDS:
             self.forget()
-        words, bounds = split_words(_detach_stops(texts))
-        n_known = len(self.words)
-        coded = pa.concat_arrays([self.words, words]).dictionary_encode()
-        self.words = coded.dictionary
-        new_ids = [
-            pa.array(self.encode(self.words.slice(start, WORDS_PER_CALL).to_pylist()), IDS)
-            for start in range(n_known, len(self.words), WORDS_PER_CALL)
-        ]
-        self.ids = pa.concat_arrays([self.ids, *new_ids])
-        per_word = self.ids.take(coded.indices[n_known:])
+        words, bounds = split_words(_detach_marks(texts))
+        coded = words.dictionary_encode()
+        entries = self._entries_of(coded.dictionary)
+        per_word = self.ids.take(entries).take(coded.indices)
         return pa.LargeListArray.from_arrays(per_word.offsets.take(bounds), per_word.values)
 
 
@@ -75,9 +98,9 @@ class _WordMemo:
 class Encoding:
     """How texts become ids.
 
-    ``by_word`` is for tokenizers that drop white space and encode every word on its own, apart from
-    a full stop or comma after it. It gives the same ids several times faster, and is refused for a
-    tokenizer that works otherwise.
+    ``by_word`` is for tokenizers that drop white space, fold the case of ASCII letters and encode
+    every word on its own, apart from the punctuation after it. It gives the same ids several times
+    faster, and is refused for a tokenizer that works otherwise.
     """
 
     vocabulary: Vocabulary
@@ -86,16 +109,14 @@ class Encoding:
 
     def check(self) -> None:
         if self.by_word:
-            texts, encode = [
-                " It's  a\tprobe,\r\nof 12 words.\x0b.\x0cÉté "
-            ], self.vocabulary.encoder()
-            if _WordMemo(encode)(pa.array(texts)).to_pylist() != encode(texts):
+            probe = [" It's  a\tProbe,\r\nof 12 words?!\x0b.\x0cÉté "]
+            if self.encoder()(pa.array(probe)).to_pylist() != self.vocabulary.encoder()(probe):
                 raise ValueError("This tokenizer doesn't encode words one by one.")
 
     def encoder(self) -> Callable[[pa.Array], pa.Array]:
-        encode = self.vocabulary.encoder()
         if self.by_word:
-            return _WordMemo(encode)
+            return _WordMemo(self.vocabulary)
+        encode = self.vocabulary.encoder()
         return lambda texts: pa.array([encode([text.as_py()])[0] for text in texts], IDS)
 
 
@@ -110,7 +131,7 @@ def _build_shards(
         shard = Shard(number, pa.concat_arrays(doc_ids), bounds_of(np.concatenate(lengths)), tokens)
         return pa.record_batch({"content": [shard.to_bytes()]})
 
-    for chunk in in_chunks(batches, "text", min(shard_tokens, 4 << 20)):
+    for chunk in in_chunks(batches, "text", min(shard_tokens, 2 << 20)):
         encode = encode or encoding.encoder()
         encoded = encode(chunk["text"])
         bounds = encoded.offsets.to_numpy()
@@ -176,7 +197,7 @@ class TokenShards:
 
     @classmethod
     def write(
-        cls, docs: DataFrame, encoding: Encoding, path: str, shard_tokens: int = 1 << 23
+        cls, docs: DataFrame, encoding: Encoding, path: str, shard_tokens: int = 1 << 22
     ) -> TokenShards:
         """Encode all documents into the new folder ``path``, about ``shard_tokens`` to a file."""
         encoding.check()
@@ -194,8 +215,8 @@ class TokenShards:
         shards._write_manifest()
         return shards
 
-    def _files(self) -> DataFrame:
-        return self.spark.read.format("binaryFile").load(f"{self.path}/shards")
+    def _files(self, paths: list[str] | None = None) -> DataFrame:
+        return self.spark.read.format("binaryFile").load(paths or f"{self.path}/shards")
 
     def _write_manifest(self) -> None:
         def header_number(place: int) -> Column:
@@ -262,8 +283,6 @@ class TokenShards:
         wanted = self.manifest().withColumn("offsets", F.transform(inside, lambda p: p - start))
         wanted = wanted.where(F.size("offsets") > 0).collect()
         paths = [f"{self.path}/shards/{row.file_name}" for row in wanted]
-        files = self.spark.read.format(
-            "binaryFile"
-        ).load(paths) if paths else self._files().limit(0)
+        files = self._files(paths) if paths else self._files().limit(0)
         question = partial(_tokens_at, offsets={row.shard: row.offsets for row in wanted})
         return self._ask(question, "position bigint, token_id bigint", "position", files)

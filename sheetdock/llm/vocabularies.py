@@ -35,8 +35,11 @@ class Vocabulary:
         release = f"{self.library} {version(self.library)}\n"
         return hashlib.sha256(release.encode() + self.content).hexdigest()
 
-    def encoder(self) -> Encoder:
-        """Texts to ids on one thread, without added special tokens, truncation or padding."""
+    def encoder(self, bare: bool = False) -> Encoder:
+        """Texts to ids on one thread, without added special tokens, truncation or padding.
+
+        A ``bare`` tokenizers encoder hands each text straight to the model, as one normalised word.
+        """
         if self.library == "sentencepiece":
             from sentencepiece import SentencePieceProcessor
 
@@ -47,6 +50,7 @@ class Vocabulary:
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_buffer(self.content)
+        tokenizer = Tokenizer(tokenizer.model) if bare else tokenizer
         tokenizer.no_truncation()
         tokenizer.no_padding()
         return lambda texts: [

@@ -13,6 +13,7 @@ Zstandard frame of little-endian numbers. A line feed ends the file.
 from __future__ import annotations
 
 import struct
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -24,6 +25,8 @@ from sheetdock.llm.arrays import bounds_of
 MARK = b"WMX1"
 HEADER = ">4sqq"
 SECTION = ">qq"
+# Numbers are parted in blocks that fit a processor's cache.
+BLOCK = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -76,6 +79,17 @@ class BitPlane:
         return 64 * word_no + offset.astype(np.int64)
 
 
+def _partings(bits: np.ndarray) -> Iterator[tuple[slice, np.ndarray, slice]]:
+    """Per block and bit value: the block, the places in it with that bit, and where those go."""
+    filled = 0
+    for wanted in (~bits, bits):
+        for start in range(0, len(bits), BLOCK):
+            block = slice(start, start + BLOCK)
+            chosen = wanted[block].nonzero()[0]
+            yield block, chosen, slice(filled, filled + len(chosen))
+            filled += len(chosen)
+
+
 @dataclass(frozen=True)
 class WaveletMatrix:
     """A sequence of ids that answers access, rank and select without being decoded."""
@@ -85,7 +99,8 @@ class WaveletMatrix:
 
     @classmethod
     def of(cls, ids: np.ndarray) -> WaveletMatrix:
-        counts = np.bincount(ids, minlength=1)
+        blocks, n_ids = np.split(ids, range(BLOCK, len(ids), BLOCK)), int(ids.max(initial=0)) + 1
+        counts = sum(np.bincount(block, minlength=n_ids) for block in blocks)
         alphabet = np.argsort(-counts, kind="stable")[: np.count_nonzero(counts)]
         number_of = np.zeros(len(counts), np.min_scalar_type(len(alphabet)))
         number_of[alphabet] = np.arange(len(alphabet))
@@ -93,7 +108,10 @@ class WaveletMatrix:
         for level in reversed(range(max(1, (len(alphabet) - 1).bit_length()))):
             bits = numbers & (1 << level) != 0
             planes.append(BitPlane.of(bits))
-            numbers = np.concatenate([numbers.compress(~bits), numbers.compress(bits)])
+            parted = np.empty_like(numbers)
+            for block, chosen, destination in _partings(bits):
+                numbers[block].take(chosen, out=parted[destination], mode="clip")
+            numbers = parted
         return cls(alphabet.astype("<u4"), planes)
 
     def __len__(self) -> int:
@@ -103,9 +121,10 @@ class WaveletMatrix:
         """All ids, by undoing the partings from the last plane up."""
         numbers = np.zeros(len(self), np.min_scalar_type(len(self.alphabet)))
         for level, plane in enumerate(reversed(self.planes)):
-            bits, parted, numbers = plane.all_bits(), numbers, np.empty_like(numbers)
-            numbers[np.flatnonzero(~bits)] = parted[: plane.n_zeros]
-            numbers[np.flatnonzero(bits)] = parted[plane.n_zeros :] | (1 << level)
+            parted, numbers = numbers, np.empty_like(numbers)
+            parted[plane.n_zeros :] |= 1 << level
+            for block, chosen, source in _partings(plane.all_bits()):
+                numbers[block][chosen] = parted[source]
         return self.alphabet[numbers]
 
     def access(self, positions: np.ndarray) -> np.ndarray:

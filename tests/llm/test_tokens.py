@@ -85,7 +85,7 @@ def by_word():
 
 
 @settings(deadline=None)
-@given(st.lists(st.text() | st.text(" \t\n\x0b\x1c\x85\xa0'sΣİé<|>1."), min_size=1))
+@given(st.lists(st.text() | st.text(" \t\n\x0b\x1c\x85\xa0'sΣİé<|>1.,!*)S\u0301"), min_size=1))
 def test_encoding_by_word_gives_the_ids_of_whole_texts(by_word, texts):
     assert by_word(pa.array(texts)).to_pylist() == list(map(library(WORD_BPE), texts))
 
@@ -94,7 +94,7 @@ def test_a_full_word_memo_starts_again(by_word, monkeypatch):
     monkeypatch.setattr(token_shards, "REMEMBERED_WORDS", 5)
     for text in (prose(1, 20), prose(2, 20)):
         assert by_word(pa.array([text])).to_pylist() == [library(WORD_BPE)(text)]
-    assert len(by_word.words) <= 20
+    assert len(by_word.words) <= 21
 
 
 def test_encoding_by_word_is_refused_where_it_would_differ():
