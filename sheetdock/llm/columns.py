@@ -41,9 +41,8 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def indexes(count: Column) -> Column:
     """The array 0, 1, ... count - 1; empty unless count is positive."""
-    return F.when(
-        count > 0, F.sequence(F.lit(0), count - 1)
-    ).otherwise(F.array().cast("array<int>"))
+    none = F.array().cast("array<int>")
+    return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(none)
 
 
 def array_sum(numbers: Column) -> Column:
@@ -54,11 +53,10 @@ def accumulate(numbers: Column, combine: Callable[[Column, Column], Column]) ->
     """Running sums or maxima of an array, in log n passes instead of n copies of it."""
 
     def reach_back(partial: Column, distance: Column) -> Column:
-        return F.transform(
-            partial, lambda x, i: F.when(i < distance, x).otherwise(
-                combine(x, partial[i - distance])
-            )
-        )
+        def extended(x: Column, i: Column) -> Column:
+            return F.when(i < distance, x).otherwise(combine(x, partial[i - distance]))
+
+        return F.transform(partial, extended)
 
     def scan(array: Column) -> Column:
         passes = indexes(F.ceil(F.log2(F.size(array) + 1)).cast("int"))

@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sheetdock.llm.arrays import GOLDEN, bytes_of, in_chunks, segment_sums, split_words
+from sheetdock.llm.arrays import GOLDEN, bytes_of, in_chunks, segment_sums, split_words, texts_of
 from sheetdock.llm.columns import doc_id, whole_text
 from sheetdock.llm.steps import Steps
 
@@ -58,10 +58,7 @@ class _Grams:
     def of(cls, texts: pa.Array) -> _Grams:
         """``features[n - 1][i]`` is the n-gram at character i, or N_FEATURES across words."""
         data, bounds = bytes_of(texts)
-        folded = pa.LargeStringArray.from_buffers(
-            len(texts), pa.py_buffer(bounds), pa.py_buffer(_FOLD.take(data))
-        )
-        words, text_bounds = split_words(folded)
+        words, text_bounds = split_words(texts_of(_FOLD.take(data), bounds))
         coded = words.dictionary_encode()
         spaced = " ".join(["", *coded.dictionary.to_pylist(), " " * (LONGEST_GRAM - 1)]).lower()
         characters = np.frombuffer(spaced.encode("utf-32-le"), np.uint32).astype(np.uint64)

@@ -213,9 +213,8 @@ def _merged_spans(spans: pa.Array) -> Iterator[list[tuple[int, int]]]:
 def _extract(batches: Iterator[pa.RecordBatch], windows: Windows) -> Iterator[pa.RecordBatch]:
     for chunk in in_chunks(batches, "text"):
         rows, offsets, lengths, contents = [], [], [], []
-        for row, (text, spans) in enumerate(
-            zip(chunk["text"].to_pylist(), _merged_spans(chunk["spans"]))
-        ):
+        texts = chunk["text"].to_pylist()
+        for row, (text, spans) in enumerate(zip(texts, _merged_spans(chunk["spans"]))):
             tokens = windows.split(text)
             for start, end in spans:
                 rows.append(row)

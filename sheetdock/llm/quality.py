@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -66,6 +65,10 @@ def _characters(text: Column, character_class: str) -> Column:
     return F.length(text) - F.length(F.regexp_replace(text, f"{character_class}+", ""))
 
 
+def _total_length(texts: Column) -> Column:
+    return F.length(F.concat_ws("", texts))
+
+
 def _repeated_words(all_words: Column) -> Column:
     """Count the words inside windows that the text holds twice or more."""
 
@@ -77,9 +80,8 @@ def _repeated_words(all_words: Column) -> Column:
 
     def repeated_starts(ranked: Column) -> Column:
         def has_twin(entry: Column, i: Column) -> Column:
-            return (F.get(ranked, i - 1).gram == entry.gram) | (
-                F.get(ranked, i + 1).gram == entry.gram
-            )
+            before, after = F.get(ranked, i - 1), F.get(ranked, i + 1)
+            return (before.gram == entry.gram) | (after.gram == entry.gram)
 
         return F.sort_array(F.filter(ranked, has_twin).start)
 
@@ -103,14 +105,12 @@ def _measure(parts: Column) -> Column:
     stutters = F.filter(all_words, lambda word, i: word == F.get(all_words, i - 1))
     measurements = {
         "n_words": F.size(all_words),
-        "word_chars": F.length(F.concat_ws("", all_words)),
+        "word_chars": _total_length(all_words),
         "n_symbols": _characters(text, r"[#*$%&|<>]"),
         "n_dup_lines": F.size(lines) - F.size(distinct_lines),
         "n_repeat_words": _repeated_words(all_words),
         "n_lines": F.size(lines),
-        "dup_line_chars": F.length(F.concat_ws("", lines)) - F.length(
-            F.concat_ws("", distinct_lines)
-        ),
+        "dup_line_chars": _total_length(lines) - _total_length(distinct_lines),
         "n_stutter_words": F.size(stutters),
         "n_letters": _characters(text, r"[\p{L}\p{M}]"),
         "n_capitals": _characters(text, r"\p{Lu}"),
@@ -122,12 +122,8 @@ def ledger_entry(text: Column) -> Column:
     """A struct of a text's ``measurements`` and its ``failure_bits``."""
 
     def judge(measurements: Column) -> Column:
-        bits = [
-            F.when(
-                fails(measurements), RULE_BITS[name]
-            ).otherwise(0) for name, fails in RULES.items()
-        ]
-        failure_bits = reduce(Column.__add__, bits).cast("long")
+        bits = [fails(measurements).cast("long") * RULE_BITS[name] for name, fails in RULES.items()]
+        failure_bits = sum(bits, F.lit(0))
         return F.struct(measurements.alias("measurements"), failure_bits.alias("failure_bits"))
 
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))

@@ -216,9 +216,8 @@ def remove_repeated_bytes(
         passages, places = candidate_passages(steps, docs, windows)
         passages = passages.select("passage", "first_doc", "content")
         splitters = _splitters(passages, sort, bucket_suffixes)
-        buckets = passages.mapInArrow(
-            lambda rows: sort.send(rows, splitters), PACKS
-        ).groupBy("bucket")
+        packed = passages.mapInArrow(lambda rows: sort.send(rows, splitters), PACKS)
+        buckets = packed.groupBy("bucket")
         findings = steps.store(
             buckets.applyInArrow(lambda packs: sort.compare(packs, splitters), FINDINGS)
         )
