@@ -81,8 +81,11 @@ class Steps:
         )
         so_far = Window.partitionBy(*group).orderBy(*order)
         so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        # Hashing the slices' numbers would put several in one task and none in others.
+        n_slices = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         return (
-            sliced.withColumn("total", F.sum(value).over(so_far))
+            sliced.repartitionById(n_slices, "slice")
+            .withColumn("total", F.sum(value).over(so_far))
             .join(carried, group)
             .select(*rows.columns, (F.col("total") + F.col("carried")).alias("total"))
         )

@@ -12,6 +12,7 @@ from sheetdock.llm import jobs
 from sheetdock.llm.__main__ import main
 from sheetdock.llm.steps import Steps
 from sheetdock.llm.token_shards import TokenShards
+from sheetdock.session import session_settings
 from tests.llm.corpus import bag, documents, odd_rows, prose, sample_dir, sample_rows
 
 BUILT_IN_ONLY = [
@@ -45,7 +46,8 @@ def test_steps_are_removed_also_after_a_failure(spark):
 
 def test_a_running_total_spreads_one_large_group(spark):
     rows = spark.range(6000).selectExpr("id", "IF(id < 5000, 0, id % 3 + 1) AS group", "1 AS one")
-    with Steps(spark) as steps:
+    as_if_large = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with session_settings(spark, as_if_large), Steps(spark) as steps:
         totals = steps.running_total(rows, "one", ["id"], per=["group"])
         tasks = totals.groupBy(F.spark_partition_id()).count().collect()
         expected = rows.selectExpr("id", "sum(one) OVER (PARTITION BY group ORDER BY id)")
