@@ -10,6 +10,8 @@ of the default masks fits between them, so joining seeds misses no overlap. Each
 verified on the words around it.
 
 Null texts overlap nothing. Repeated documents each get a result, and repeated items count once.
+Texts are read whole however long they are, other columns are ignored or, where rows are returned,
+passed on unchanged, and an empty table gives an empty result.
 """
 
 from __future__ import annotations

@@ -6,7 +6,9 @@ has the least loss against the predicted bits, each bit weighted by how reliably
 for that language in training. A few wrong bits are thereby outvoted.
 
 A text that is null or has no letter is ``und`` with score 0, and so is every text if nothing was
-learned. Equal losses go to the language that sorts first, and count as ambiguous.
+learned. Equal losses go to the language that sorts first, and count as ambiguous. Every row gets a
+prediction, whatever its id. Texts are read whole however long they are, other columns are ignored,
+and an empty table gives an empty result.
 """
 
 from __future__ import annotations

@@ -8,7 +8,9 @@ document. Documents are taken whole.
 
 A document's size is its number of words; one without words, or with a null text, is never taken. A
 null source is a source like any other. Repeated rows are separate documents. Ties are broken by
-hashes of id and text, so a rerun draws the same mix however the input is partitioned.
+hashes of id and text, so a rerun draws the same mix however the input is partitioned. Texts are
+read whole however long they are, other columns are ignored or, where rows are returned, passed on
+unchanged, and an empty table gives an empty result.
 """
 
 from __future__ import annotations

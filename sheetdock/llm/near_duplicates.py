@@ -12,7 +12,9 @@
 
 A text is lower-cased from A to Z and split at ASCII white space. One that is null or has no word is
 linked with nothing. Rows that share an id are separate documents, and a null id is never the
-smallest of a group unless all its ids are null.
+smallest of a group unless all its ids are null. Texts are read whole however long they are, other
+columns are ignored or, where rows are returned, passed on unchanged, and an empty table gives an
+empty result.
 """
 
 from __future__ import annotations

@@ -7,7 +7,8 @@ count code points from 0, and the end is exclusive.
 The patterns are possessive and start only where a run of their characters starts. They find what
 their plain forms would, but in linear time and without recursion, however long a text is.
 
-A null text has no spans and stays null when redacted. Rows are treated one by one.
+A null text has no spans and stays null when redacted. Rows are treated one by one. Texts are read
+whole however long they are, other columns are ignored, and an empty table gives an empty result.
 """
 
 from __future__ import annotations

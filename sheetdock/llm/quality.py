@@ -5,7 +5,9 @@ measurements and one bit per failed rule. A policy is a mask over those bits. Tr
 or asking what one rule costs then reads the ledger alone.
 
 A null text counts as empty: all its measurements are 0 and it is too short. Documents are judged
-one by one, so repeated rows get repeated entries and ids play no part.
+one by one, so repeated rows get repeated entries and ids play no part. Texts are read whole however
+long they are, other columns are ignored or, where rows are returned, passed on unchanged, and an
+empty table gives an empty result.
 """
 
 from __future__ import annotations

@@ -8,8 +8,9 @@ each. An anchor too frequent for one bucket is spread over several. Their window
 across the boundaries, one per bucket, by a last small join.
 
 Earlier means a smaller ``doc_id``. A null id comes after all others, and rows that share an id take
-nothing from each other. A null text is empty. A cut may fall inside a character, so what is kept
-is returned as bytes.
+nothing from each other. A null text is empty. A cut may fall inside a character, so what is kept is
+returned as bytes. Texts are read whole however long they are, other columns are ignored, and an
+empty table gives an empty result.
 """
 
 from __future__ import annotations

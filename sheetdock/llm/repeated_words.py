@@ -9,6 +9,8 @@ of the graph's hashes can only add a cut.
 
 Every occurrence is removed, the first too, and a text may repeat itself. A null text has no words.
 Repeated rows are copies of each other. Ids only label the result, so they may be null or shared.
+Texts are read whole however long they are, other columns are ignored, and an empty table gives an
+empty result.
 """
 
 from __future__ import annotations

@@ -5,7 +5,8 @@ digest. A run joins its texts' digests to it, encodes each distinct text that is
 appends the counts. An append that fails leaves nothing, and two runs that append the same digest
 do no harm.
 
-A null text counts as empty. Every row gets a count, whatever its id.
+A null text counts as empty. Every row gets a count, whatever its id. Texts are read whole however
+long they are, other columns are ignored, and an empty table gives an empty result.
 """
 
 from __future__ import annotations

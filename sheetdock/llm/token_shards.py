@@ -6,7 +6,8 @@ shard is one file under ``shards``, laid out as :mod:`sheetdock.llm.wavelet` say
 lost executor leaves no partial file and any file system will do.
 
 A null text is empty: it has only its end id. Null ids come last. Rows with the same id are all
-written, ordered by a hash of their text. A document is never split between shards.
+written, ordered by a hash of their text. A document is never split between shards. Texts are read
+whole however long they are, other columns are ignored, and an empty table gives an empty result.
 """
 
 from __future__ import annotations
