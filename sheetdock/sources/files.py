@@ -9,10 +9,12 @@ moves only those of picked files, at most once.
 from __future__ import annotations
 
 import math
+import os
 import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched
 from typing import Protocol
 
 import pyarrow as pa
@@ -183,30 +185,32 @@ def _open_root(root: str) -> tuple[fs.FileSystem, str]:
     return file_system, path.rstrip("/")
 
 
-def _list_folders(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    file_system, base = _open_root(root)
-    names = ["folder", "file_name", "millis", "length"]
+def _files_in(file_system: fs.FileSystem, path: str) -> Iterator[fs.FileInfo]:
+    """A mounted folder is read page by page; Arrow can list any other only as a whole."""
+    try:
+        if file_system.get_file_info(path).type != fs.FileType.Directory:
+            return
+        if isinstance(file_system, fs.LocalFileSystem):
+            with os.scandir(path) as entries:
+                for page in batched((entry.path for entry in entries), _FILES_PER_BATCH):
+                    yield from file_system.get_file_info(list(page))
+        else:
+            yield from file_system.get_file_info(fs.FileSelector(path, allow_not_found=True))
+    except (FileNotFoundError, PermissionError):
+        return
 
-    def entries(folder: str) -> list[fs.FileInfo]:
-        path = f"{base}/{folder.lstrip('/')}"
-        try:
-            if file_system.get_file_info(path).type != fs.FileType.Directory:
-                return []
-            return file_system.get_file_info(fs.FileSelector(path, allow_not_found=True))
-        except PermissionError:
-            return []
 
-    pending = []
-    for batch in batches:
-        for folder in batch["folder"].to_pylist():
-            for entry in entries(folder):
-                if entry.is_file:
-                    pending.append((folder, entry.base_name, entry.mtime_ns // 10**6, entry.size))
-                if len(pending) == _FILES_PER_BATCH:
-                    yield pa.record_batch(list(zip(*pending)), names)
-                    pending = []
-    if pending:
-        yield pa.record_batch(list(zip(*pending)), names)
+def _list_folders(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    file_system, base = _open_root(root)
+    files = (
+        (folder, entry.base_name, entry.mtime_ns // 10**6, entry.size)
+        for batch in batches
+        for folder in batch["folder"].to_pylist()
+        for entry in _files_in(file_system, f"{base}/{folder.lstrip('/')}")
+        if entry.is_file
+    )
+    for page in batched(files, _FILES_PER_BATCH):
+        yield pa.record_batch(list(zip(*page)), ["folder", "file_name", "millis", "length"])
 
 
 def _read_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
