@@ -6,6 +6,7 @@ import os
 import random
 from collections import Counter
 
+import duckdb
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,6 +60,12 @@ def sample_rows(table: str = "documents") -> list[tuple]:
     return [tuple(row.values())[:4] for row in rows]
 
 
+def sample_by_sql(sql: str) -> Counter:
+    database = duckdb.connect()
+    database.read_parquet(os.path.join(sample_dir(), "documents.parquet")).to_view("documents")
+    return Counter(database.sql(sql).fetchall())
+
+
 def words_of(text: str | None) -> list[str]:
     return [word.decode() for word in (text or "").encode().split()]
 

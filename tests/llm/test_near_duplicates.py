@@ -8,12 +8,12 @@ from itertools import combinations
 import pyarrow as pa
 import pytest
 
-from sheetdock.llm import jobs
+from sheetdock.llm import jobs, jobs_sql
 from sheetdock.llm.components import connected_components
 from sheetdock.llm.minhash import Similarity
 from sheetdock.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
 from sheetdock.llm.steps import Steps
-from tests.llm.corpus import bag, documents, odd_rows, prose, sample_dir, sample_rows
+from tests.llm.corpus import bag, documents, odd_rows, prose, sample_by_sql, sample_dir, sample_rows
 
 
 def shingles(text):
@@ -65,6 +65,7 @@ def test_groups_are_those_of_all_pairs(spark, threshold, cell_weight):
 def test_the_job_on_the_sample(spark):
     expected = Counter((*row, row[0] == row[2]) for row in exact_groups(sample_rows(), "0.85"))
     assert bag(jobs.near_dedup(spark, sample_dir())) == expected
+    assert sample_by_sql(jobs_sql.NEAR_DUPLICATE_GROUPS) == expected
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
