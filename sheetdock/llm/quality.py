@@ -87,34 +87,36 @@ def _repeated_words(all_words: Column) -> Column:
 
         return F.sort_array(F.filter(ranked, has_twin).start)
 
-    def count(grams: Column) -> Column:
-        entries = F.transform(grams, lambda gram, i: F.struct(gram.alias("gram"), i.alias("start")))
-        starts = let(F.sort_array(entries), repeated_starts)
-        return F.when(F.size(F.array_distinct(grams)) == F.size(grams), 0).otherwise(
-            let(starts, covered)
-        )
+    def window(i: Column) -> Column:
+        gram = F.concat_ws(" ", F.slice(all_words, i + 1, REPEAT_WINDOW))
+        return F.struct(gram.alias("gram"), i.alias("start"))
 
-    starts = indexes(F.size(all_words) - (REPEAT_WINDOW - 1))
-    windows = F.transform(
-        starts, lambda i: F.concat_ws(" ", F.slice(all_words, i + 1, REPEAT_WINDOW))
-    )
-    return let(windows, count)
+    def hashed_with(values: Column, distance: int) -> Column:
+        later = F.slice(values, distance + 1, F.size(values))
+        return F.zip_with(values, later, lambda a, b: F.xxhash64(a, b))
+
+    # Most texts have no repeat, which a hash of four words of each window is enough to show.
+    n_windows = F.greatest(F.size(all_words) - (REPEAT_WINDOW - 1), F.lit(0))
+    sketches = let(hashed_with(all_words, 3), lambda pairs: hashed_with(pairs, REPEAT_WINDOW - 4))
+    all_differ = F.size(F.array_distinct(F.slice(sketches, 1, n_windows))) == n_windows
+    starts = let(F.sort_array(F.transform(indexes(n_windows), window)), repeated_starts)
+    return F.when(all_differ, 0).otherwise(let(starts, covered))
 
 
 def _measure(parts: Column) -> Column:
     text, all_words, lines = parts.text, parts.words, parts.lines
-    distinct_lines = F.array_distinct(lines)
+    word_chars, distinct_lines = _total_length(all_words), F.array_distinct(lines)
     stutters = F.filter(all_words, lambda word, i: word == F.get(all_words, i - 1))
     measurements = {
         "n_words": F.size(all_words),
-        "word_chars": _total_length(all_words),
+        "word_chars": word_chars,
         "n_symbols": _characters(text, r"[#*$%&|<>]"),
         "n_dup_lines": F.size(lines) - F.size(distinct_lines),
         "n_repeat_words": _repeated_words(all_words),
         "n_lines": F.size(lines),
         "dup_line_chars": _total_length(lines) - _total_length(distinct_lines),
         "n_stutter_words": F.size(stutters),
-        "n_letters": _characters(text, r"[\p{L}\p{M}]"),
+        "n_letters": word_chars - _characters(text, r"[^a-z\x20\x09-\x0D\p{L}\p{M}]"),
         "n_capitals": _characters(text, r"\p{Lu}"),
     }
     return F.struct(*(value.cast("long").alias(name) for name, value in measurements.items()))
