@@ -27,6 +27,7 @@ from sheetdock.llm.arrays import GOLDEN, gram_hashes, in_chunks, ranges
 from sheetdock.llm.columns import indexes
 from sheetdock.llm.passages import Windows, candidate_passages, cut_passages
 from sheetdock.llm.steps import Steps
+from sheetdock.operators.joins import join_summary
 
 
 def _visits(batches: Iterator[pa.RecordBatch], windows: Windows) -> Iterator[pa.RecordBatch]:
@@ -91,7 +92,7 @@ def remove_repeated_words(docs: DataFrame, window: int = 35) -> DataFrame:
         passages, places = candidate_passages(steps, docs, windows)
         paths = steps.store(_nonbranching_paths(steps, passages, windows))
         confirmed = paths.groupBy("digest").count().where("count > 1").select("digest")
-        repeats = paths.join(confirmed, "digest", "left_semi")
+        repeats = join_summary(paths, confirmed, ["digest"], "left_semi")
         partly = places.where("copies = 1").join(repeats, "passage")
         cut = cut_passages(docs, places.where("copies > 1"), partly, windows)
     text = F.col("kept").cast("string").alias("text")
