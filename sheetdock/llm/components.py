@@ -6,31 +6,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheetdock.llm.steps import Steps
+from sheetdock.operators.joins import join_summary
 
 
 def _is_star_forest(edges: DataFrame) -> bool:
     """Whether every node points to at most one root, and no root points anywhere."""
     ends = edges.select("node", F.lit(1).alias("out"), F.lit(0).alias("into"))
     ends = ends.union(edges.select("root", F.lit(0), F.lit(1)))
-    return ends.groupBy("node").agg(
-        (F.sum("out") + F.max("into")).alias("n")
-    ).where("n > 1").isEmpty()
+    roles = ends.groupBy("node").agg((F.sum("out") + F.max("into")).alias("n"))
+    return roles.where("n > 1").isEmpty()
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Each node hands its larger neighbours to its least one."""
-    least = edges.groupBy("node").agg(
-        F.min("root").alias("least")
-    ).withColumnRenamed("node", "root")
-    return edges.join(least, "root", "left").select(
-        "node", F.coalesce("least", "root").alias("root")
-    )
+    least = edges.groupBy("node").agg(F.min("root")).toDF("root", "least")
+    handed = join_summary(edges, least, ["root"], "left")
+    return handed.select("node", F.coalesce("least", "root").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Each node hands itself and its smaller neighbours to its least one."""
     least = edges.groupBy("node").agg(F.min("root").alias("least"))
-    others = edges.join(least, "node").where("root != least").select("root", "least")
+    others = join_summary(edges, least, ["node"]).where("root != least").select("root", "least")
     return least.toDF("node", "root").union(others).distinct()
 
 

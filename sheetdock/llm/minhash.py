@@ -51,6 +51,11 @@ class Similarity:
         """Signatures with enough collisions have one among their first so many, in any order."""
         return self.coordinates - self.min_collisions + 1
 
+    def is_reached(self, shared, union):
+        """Whether ``shared / union`` reaches the threshold, exactly, for arrays or columns."""
+        threshold = Fraction(str(self.threshold))
+        return shared * threshold.denominator >= union * threshold.numerator
+
     def shingle_sets(self, texts: pa.Array) -> list[np.ndarray]:
         """Each text's distinct shingles as sorted 64-bit hashes. A short text is one shingle."""
         words, bounds = split_words(pc.ascii_lower(texts))
@@ -100,6 +105,16 @@ def sign(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[
         )
 
 
+def list_shingles(
+    batches: Iterator[pa.RecordBatch], similarity: Similarity
+) -> Iterator[pa.RecordBatch]:
+    """One row of ``node`` and ``shingle`` for each member of each text's set."""
+    for chunk in in_chunks(batches, "text"):
+        sets = similarity.shingle_sets(chunk["text"])
+        nodes = np.repeat(chunk["node"].to_numpy(), list(map(len, sets)))
+        yield pa.record_batch({"node": nodes, "shingle": np.concatenate(sets).view(np.int64)})
+
+
 def link_block(block: pa.Table, similarity: Similarity) -> pa.Table:
     """Return ``node`` and ``root`` for the components that the block connects: a forest.
 
@@ -115,7 +130,7 @@ def link_block(block: pa.Table, similarity: Similarity) -> pa.Table:
     signatures, sizes = np.concatenate(signatures), np.array(list(map(len, sets)))
     distinct, shingles = np.unique(np.concatenate(sets), return_inverse=True)
     set_bounds, in_set = bounds_of(sizes), np.zeros(len(distinct), np.int32)
-    needed, threshold = similarity.min_collisions, Fraction(str(similarity.threshold))
+    needed = similarity.min_collisions
 
     prefixes = block["prefix"].combine_chunks()
     tokens, prefix_bounds = prefixes.flatten().to_numpy(), bounds_of(prefixes.value_lengths())
@@ -129,8 +144,7 @@ def link_block(block: pa.Table, similarity: Similarity) -> pa.Table:
         theirs = shingles[ranges(set_bounds[others], sizes[others])]
         shared = segment_sums(in_set[theirs], bounds_of(sizes[others])).astype(np.int64)
         in_set[own] = 0
-        union = sizes[doc] + sizes[others] - shared
-        return others[threshold.denominator * shared >= threshold.numerator * union]
+        return others[similarity.is_reached(shared, sizes[doc] + sizes[others] - shared)]
 
     components = block["component"].to_numpy()
     roots = components.copy()

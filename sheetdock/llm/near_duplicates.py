@@ -4,6 +4,7 @@
 2. A node is posted under the coordinate-value pairs of its signature. With the pairs ordered by
    rarity, two nodes with enough collisions share one within their prefixes, so only the prefix is
    posted. Pairs that no other node has use up most prefixes, and those nodes drop out here.
+   So do nodes with too many shingles of their own, such as pages that only share a template.
 3. Nodes that share lists gather in cells of bounded size, and tasks count collisions and confirm
    links on the full sets. Every cell of a large group meets the group's first node, which connects
    a group of near copies in linear time.
@@ -26,8 +27,9 @@ from pyspark.sql import functions as F
 
 from sheetdock.llm.columns import keyed_rows, row_key, whole_text
 from sheetdock.llm.components import connected_components
-from sheetdock.llm.minhash import Similarity, link_block, sign
+from sheetdock.llm.minhash import Similarity, link_block, list_shingles, sign
 from sheetdock.llm.steps import Steps, bucket_count, store_result, total_of
+from sheetdock.operators.joins import join_summary
 
 # Cells and tasks are sized in shingles, and a document counts for this many besides its own.
 DOCUMENT_WEIGHT = 300
@@ -38,24 +40,43 @@ def _first_key(name: str) -> Column:
     return F.min_by(name, F.struct(F.col(f"{name}.doc_id").isNull(), name)).alias(name)
 
 
-def _postings(steps: Steps, nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ``token`` and ``node`` of each prefix entry that another node's prefix has too."""
+def _prefixes(steps: Steps, nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """Per ``node`` the tokens of its ``prefix`` that other nodes have too, if there are any."""
     tokens = nodes.select("node", F.explode("signature").alias("token"))
     shared = steps.store(tokens.groupBy("token").count().where("count > 1"))
     by_rarity = F.sort_array(F.collect_list(F.struct("count", "token"))).token.alias("tokens")
     room = similarity.prefix_length - (similarity.coordinates - F.size("tokens"))
     prefix = F.slice("tokens", 1, F.greatest(room, F.lit(0)))
     prefixes = tokens.join(shared, "token").groupBy("node").agg(by_rarity)
-    postings = steps.store(prefixes.select("node", F.explode(prefix).alias("token")))
+    return prefixes.select("node", prefix.alias("prefix")).where("size(prefix) > 0")
+
+
+def _able_to_link(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members that share enough of their shingles with all the others to be like one."""
+    shingles = members.select("node", "text").mapInArrow(
+        partial(list_shingles, similarity=similarity), "node bigint, shingle bigint"
+    )
+    holders = shingles.groupBy("shingle").agg(F.count("*").alias("n"), F.min("node").alias("node"))
+    own = holders.where("n = 1").groupBy("node").agg(F.count("*").alias("n_own"))
+    shared = F.col("n_shingles") - F.coalesce("n_own", F.lit(0))
+    counted = members.drop("text").join(own, "node", "left")
+    return counted.where(similarity.is_reached(shared, F.col("n_shingles")))
+
+
+def _postings(steps: Steps, members: DataFrame, similarity: Similarity) -> DataFrame:
+    """``node`` and ``weight`` under each ``token`` that lists several, and the list's ``head``."""
+    weight = (F.col("n_shingles") + DOCUMENT_WEIGHT).alias("weight")
+    able = _able_to_link(members, similarity)
+    postings = steps.store(able.select("node", weight, F.explode("prefix").alias("token")))
     lists = postings.groupBy("token").agg(F.min("node").alias("head"), F.count("*").alias("length"))
-    return steps.store(postings.join(lists.where("length > 1").drop("length"), "token"))
+    return steps.store(join_summary(postings, lists.where("length > 1").drop("length"), ["token"]))
 
 
 def _with_cells(members: DataFrame, group: list[str], cell_weight: int) -> DataFrame:
     """Add ``cell``: the member's group, salted into as many cells as the group's weight needs."""
     n_cells = F.ceil(F.sum("weight") / cell_weight).alias("n_cells")
     salt = F.pmod(F.xxhash64("node"), F.col("n_cells"))
-    sized = members.join(members.groupBy(*group).agg(n_cells), group)
+    sized = join_summary(members, members.groupBy(*group).agg(n_cells), group)
     return sized.withColumn("cell", F.xxhash64(*group, salt))
 
 
@@ -65,9 +86,8 @@ def _compare(
     """Link the nodes that ``seats`` puts at the same ``table``. Small tables share a task."""
     seats = steps.store(seats.select("table", "node", "component", "weight"))
     n_tasks = bucket_count(steps.spark, total_of(seats, "weight"), cell_weight)
-    tasks = seats.select(
-        F.pmod("table", F.lit(n_tasks)).alias("task"), "node", "component"
-    ).distinct()
+    task = F.pmod("table", F.lit(n_tasks)).alias("task")
+    tasks = seats.select(task, "node", "component").distinct()
     blocks = tasks.join(members.select("node", "prefix", "text"), "node").groupBy("task")
     return blocks.applyInArrow(
         lambda block: link_block(block, similarity), "node bigint, root bigint"
@@ -77,49 +97,42 @@ def _compare(
 def _cells_to_compare(listed: DataFrame) -> DataFrame:
     """Pairs of cells in a list, of which one holds a node outside the list's largest component."""
     sizes = listed.groupBy("token", "component").count()
-    largest = sizes.groupBy("token").agg(
-        F.max(F.struct("count", "component")).component.alias("largest")
-    )
-    strays = listed.join(largest, "token").where("component != largest").select("token", "cell")
+    largest = F.max(F.struct("count", "component")).component.alias("largest")
+    strays = join_summary(listed, sizes.groupBy("token").agg(largest), ["token"])
+    strays = strays.where("component != largest").select("token", "cell").distinct()
     others = listed.select("token", F.col("cell").alias("other")).distinct()
-    pairs = strays.distinct().join(others, "token")
-    return pairs.select(
-        F.least("cell", "other").alias("a"), F.greatest("cell", "other").alias("b")
-    ).distinct()
+    pair = F.least("cell", "other").alias("a"), F.greatest("cell", "other").alias("b")
+    return strays.join(others, "token").select(*pair).distinct()
 
 
 def _components(
     steps: Steps, docs: DataFrame, nodes: DataFrame, similarity: Similarity, cell_weight: int
 ) -> DataFrame:
     """The ``root`` of every ``node`` that is linked with a smaller one."""
-    postings = _postings(steps, nodes, similarity)
-    weight = (F.col("n_shingles") + DOCUMENT_WEIGHT).alias("weight")
     texts = docs.select(row_key().alias("key"), whole_text().alias("text"))
     members = steps.store(
-        postings.groupBy("node")
-        .agg(F.min("head").alias("home"), F.collect_list("token").alias("prefix"))
-        .join(nodes.select("node", "key", weight), "node")
+        _prefixes(steps, nodes, similarity)
+        .join(nodes.select("node", "key", "n_shingles"), "node")
         .join(texts, "key")
         .dropDuplicates(["key"])
     )
-    homes = members.select("node", "home", "weight")
+    postings = _postings(steps, members, similarity)
+    homes = postings.groupBy("node", "weight").agg(F.min("head").alias("home"))
 
     cells = steps.store(_with_cells(homes, ["home"], cell_weight))
-    hosts = cells.select("cell", F.col("home").alias("node")).distinct().join(homes, "node")
+    hosts = cells.select("cell", F.col("home").alias("node")).distinct()
+    hosts = hosts.join(cells.select("node", "weight"), "node")
     seats = cells.select("cell", "node", "weight").union(hosts.select("cell", "node", "weight"))
     seats = seats.withColumns({"table": F.col("cell"), "component": F.col("node")})
     roots = connected_components(steps, _compare(steps, seats, members, similarity, cell_weight))
 
     cells = cells.join(roots, "node", "left").withColumn("component", F.coalesce("root", "node"))
     listed = steps.store(
-        postings.join(cells, "node").select("token", *homes.columns, "cell", "component")
-    )
-    unfinished = listed.groupBy("token").agg(
-        (
-            (F.min("cell") != F.max("cell")) & (F.min("component") != F.max("component"))
-        ).alias("open")
+        postings.select("token", "node").join(cells.drop("n_cells", "root"), "node")
     )
-    listed = steps.store(listed.join(unfinished.where("open"), "token", "left_semi").drop("cell"))
+    is_open = (F.min("cell") != F.max("cell")) & (F.min("component") != F.max("component"))
+    unfinished = listed.groupBy("token").agg(is_open.alias("open")).where("open")
+    listed = steps.store(join_summary(listed, unfinished, ["token"], "left_semi").drop("cell"))
     if listed.isEmpty():
         return roots
 
@@ -127,7 +140,7 @@ def _components(
     waiting = listed.drop("token").distinct()
     is_large = waiting.groupBy("component").agg((F.sum("weight") > cell_weight).alias("large"))
     side = F.when(F.col("large"), F.col("component")).otherwise(-1)
-    waiting = steps.store(waiting.join(is_large, "component").withColumn("side", side))
+    waiting = steps.store(join_summary(waiting, is_large, ["component"]).withColumn("side", side))
     cells = steps.store(_with_cells(waiting, ["home", "side"], cell_weight))
     pairs = _cells_to_compare(steps.store(listed.join(cells.select("node", "cell"), "node")))
     tables = pairs.select(
@@ -154,7 +167,8 @@ def _groups(docs: DataFrame, similarity: Similarity, cell_weight: int) -> DataFr
         nodes = nodes.join(roots, "node", "left").select(
             "digest", F.col("key").alias("first"), F.coalesce("root", "node").alias("root")
         )
-        firsts = nodes.drop("first").join(nodes.groupBy("root").agg(_first_key("first")), "root")
+        firsts = nodes.groupBy("root").agg(_first_key("first"))
+        firsts = join_summary(nodes.drop("first"), firsts, ["root"])
         grouped = signed.select("key", "n_shingles", "digest").join(firsts, "digest", "left")
         return store_result(
             grouped.select("key", "n_shingles", F.coalesce("first", "key").alias("first"))

@@ -8,7 +8,7 @@ from itertools import combinations
 import pyarrow as pa
 import pytest
 
-from sheetdock.llm import jobs, jobs_sql
+from sheetdock.llm import jobs, jobs_sql, near_duplicates
 from sheetdock.llm.components import connected_components
 from sheetdock.llm.minhash import Similarity
 from sheetdock.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
@@ -77,6 +77,14 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert bag(kept, "doc_id", "text") == Counter([(2, text + " more"), (5, None), (6, None)])
 
 
+def test_pages_that_only_share_a_template_are_never_compared(spark, monkeypatch):
+    # A task that compared a block would now fail.
+    monkeypatch.setattr(near_duplicates, "link_block", None)
+    rows = [(i, f"{prose(0, 150)} {prose(i, 45)}") for i in range(1, 200)]
+    groups = group_near_duplicates(documents(spark, rows))
+    assert bag(groups, "doc_id", "component_id") == Counter((i, i) for i in range(1, 200))
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert group_near_duplicates(documents(spark, [])).collect() == []
 
