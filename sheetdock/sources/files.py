@@ -11,11 +11,13 @@ from __future__ import annotations
 import math
 import os
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from contextlib import suppress
 from dataclasses import dataclass
 from functools import partial
 from itertools import batched
 from typing import Protocol
+from urllib.parse import urlparse
 
 import pyarrow as pa
 from pyarrow import fs
@@ -28,6 +30,7 @@ from sheetdock.scratch import hadoop_path
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 LISTING_COLUMNS = ("file_id", "folder", "file_name", "modified_at", "length")
+_ENTRY = "folder string, file_name string, millis bigint, length bigint"
 _FILES_PER_BATCH = 10_000
 _BYTES_PER_BATCH = 32 << 20
 # Decoding a megabyte of zipped workbooks keeps a core busy for about a second.
@@ -165,10 +168,17 @@ class FolderTree:
         return rows.repartition(self.tasks or _task_count(rows.sparkSession), *by)
 
     def listing(self, folders: DataFrame) -> DataFrame:
-        entries = self._spread(folders.select("folder").distinct(), "folder").mapInArrow(
-            partial(_list_folders, self.root),
-            "folder string, file_name string, millis bigint, length bigint",
-        )
+        """An object store lists times and sizes along with names. On a mounted disk they cost a
+        request per file, so there the names are spread first and a crowded folder is shared out."""
+        folders = self._spread(folders.select("folder").distinct(), "folder")
+        if urlparse(self.root).scheme in ("", "file"):
+            names = folders.mapInArrow(
+                partial(_list_names, self.root), "folder string, file_name string"
+            )
+            names = self._spread(names, "folder", "file_name")
+            entries = names.mapInArrow(partial(_describe_files, self.root), _ENTRY)
+        else:
+            entries = folders.mapInArrow(partial(_list_folders, self.root), _ENTRY)
         timed = entries.withColumn("modified_at", F.timestamp_millis("millis"))
         return timed.withColumn("file_id", _path_id()).select(*LISTING_COLUMNS)
 
@@ -185,34 +195,63 @@ def _open_root(root: str) -> tuple[fs.FileSystem, str]:
     return file_system, path.rstrip("/")
 
 
-def _files_in(file_system: fs.FileSystem, path: str) -> Iterator[fs.FileInfo]:
-    """A mounted folder is read page by page; Arrow can list any other only as a whole."""
-    try:
-        if file_system.get_file_info(path).type != fs.FileType.Directory:
-            return
-        if isinstance(file_system, fs.LocalFileSystem):
-            with os.scandir(path) as entries:
-                for page in batched((entry.path for entry in entries), _FILES_PER_BATCH):
-                    yield from file_system.get_file_info(list(page))
-        else:
-            yield from file_system.get_file_info(fs.FileSelector(path, allow_not_found=True))
-    except (FileNotFoundError, PermissionError):
-        return
+def _folder_paths(base: str, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, str]]:
+    for batch in batches:
+        for folder in batch["folder"].to_pylist():
+            yield folder, f"{base}/{folder.lstrip('/')}"
 
 
-def _list_folders(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    file_system, base = _open_root(root)
+def _entry_pages(entries: Iterable[tuple[str, fs.FileInfo]]) -> Iterator[pa.RecordBatch]:
     files = (
         (folder, entry.base_name, entry.mtime_ns // 10**6, entry.size)
-        for batch in batches
-        for folder in batch["folder"].to_pylist()
-        for entry in _files_in(file_system, f"{base}/{folder.lstrip('/')}")
+        for folder, entry in entries
         if entry.is_file
     )
     for page in batched(files, _FILES_PER_BATCH):
         yield pa.record_batch(list(zip(*page)), ["folder", "file_name", "millis", "length"])
 
 
+def _list_folders(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    file_system, base = _open_root(root)
+
+    def entries() -> Iterator[tuple[str, fs.FileInfo]]:
+        for folder, path in _folder_paths(base, batches):
+            with suppress(FileNotFoundError, PermissionError):
+                if file_system.get_file_info(path).type == fs.FileType.Directory:
+                    inside = file_system.get_file_info(fs.FileSelector(path, allow_not_found=True))
+                    yield from ((folder, entry) for entry in inside)
+
+    return _entry_pages(entries())
+
+
+def _list_names(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The names in mounted folders, page by page and without a look at any file."""
+    file_system, base = _open_root(root)
+
+    def names() -> Iterator[tuple[str, str]]:
+        for folder, path in _folder_paths(base, batches):
+            with suppress(FileNotFoundError, PermissionError):
+                if file_system.get_file_info(path).type == fs.FileType.Directory:
+                    with os.scandir(path) as inside:
+                        yield from ((folder, entry.name) for entry in inside)
+
+    for page in batched(names(), _FILES_PER_BATCH):
+        yield pa.record_batch(list(zip(*page)), ["folder", "file_name"])
+
+
+def _describe_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add time and size to names. One that has gone meanwhile, or is no file, is left out."""
+    file_system, base = _open_root(root)
+
+    def entries() -> Iterator[tuple[str, fs.FileInfo]]:
+        for batch in batches:
+            for folder, name in zip(batch["folder"].to_pylist(), batch["file_name"].to_pylist()):
+                with suppress(PermissionError):
+                    yield folder, file_system.get_file_info(f"{base}/{folder.strip('/')}/{name}")
+
+    return _entry_pages(entries())
+
+
 def _read_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     file_system, base = _open_root(root)
 
