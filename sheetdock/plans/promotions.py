@@ -61,10 +61,11 @@ def _stage_latest_runs(data: Dataset, db_prefix: str = DEFAULT_DB_PREFIX) -> Dat
 
 def _profit_facts(data: Dataset) -> MergeTable:
     """The profit target. In a new warehouse it starts with the existing rows."""
+    facts = data.table("profit_facts")
     target = data.warehouse.keyed_table(
-        "profit_facts", SCHEMAS["profit_facts"], ["feed_id"], DEFAULT_DB_PREFIX
+        "profit_facts", SCHEMAS["profit_facts"], ["feed_id"], DEFAULT_DB_PREFIX, facts
     )
-    target.fill_once(data.table("profit_facts"))
+    target.fill_once(facts)
     return target
 
 

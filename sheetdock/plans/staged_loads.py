@@ -185,15 +185,16 @@ def backfill_deliveries(
     """
     data = Dataset(spark, data_dir, warehouse)
     layout, store = data.profit_layout, data.drop_files
-    history = data.warehouse.keyed_table(
-        "profit_history", f"{LINEAGE_COLUMNS}, delivered_on date, {layout.ddl}", SHEET
-    )
+    columns = f"{LINEAGE_COLUMNS}, delivered_on date, {layout.ddl}"
     watches = deliveries.drop_watches(data.feeds_of(layout.target).select(*LOAD_SETTINGS))
     with scratch_scope(spark):
         listing = deliveries.deliverable(store.listing(digests=True))
         picks = materialize(deliveries.matches(watches, listing))
         checked = materialize(sheets.loadable_check(sheets.read_sheets(store, picks), data.layouts))
         heads = sheets.sheet_heads(checked)
+        history = data.warehouse.keyed_table(
+            "profit_history", columns, SHEET, first_rows=sheets.staged_rows(checked, layout)
+        )
 
         def load_new_rows() -> None:
             loadable = heads.where("fault IS NULL")

@@ -42,7 +42,7 @@ class RunOutcomes:
         state = {
             "spark.sql.streaming.stateStore.providerClass": _STATE_ON_DISK,
             "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-            "spark.sql.shuffle.partitions": str(self.warehouse.buckets),
+            "spark.sql.shuffle.partitions": str(self.warehouse.bucket_count()),
         }
         with session_settings(self.warehouse.spark, state):
             return start(new_runs, self.warehouse, "run_outcomes", self.merge, interval, "batch_no")

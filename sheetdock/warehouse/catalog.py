@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import logging
+import math
 import re
 import uuid
 from collections.abc import Sequence
@@ -20,6 +21,10 @@ from sheetdock.warehouse.tables import MergeTable, Partitioning, Table, Versione
 log = logging.getLogger(__name__)
 
 _BUCKET_COLUMN = "bucket_of_"
+# A bucket starts at about 100 MB, which leaves the table room to grow thirtyfold.
+_FIRST_ROWS_PER_BUCKET = 2_000_000
+_FEWEST_BUCKETS = 8
+_MOST_BUCKETS = 1 << 16
 
 
 def identifier(text: str) -> str:
@@ -38,8 +43,9 @@ class Warehouse:
     they are. Without a lasting metastore, tables are found again in their folders under ``root``.
 
     ``buckets`` is the number of hash partitions of new keyed tables. Loads and compactions
-    rewrite whole buckets, so choose it to keep them at a few gigabytes. A table keeps the number
-    it started with.
+    rewrite whole buckets, so choose it to keep them at a few gigabytes. By default a table is sized
+    by its first rows, or gets a bucket per core if those aren't known, as in a stream. A table
+    keeps the number it started with.
     """
 
     def __init__(
@@ -49,7 +55,7 @@ class Warehouse:
         self.spark = spark
         self.root = file_system.makeQualified(path).toString()
         self.name = identifier(name)
-        self.buckets = buckets or spark.sparkContext.defaultParallelism
+        self.buckets = buckets
         self._databases: set[str] = set()
 
     @classmethod
@@ -103,11 +109,26 @@ class Warehouse:
         [(column, day)] = partition.items()
         return self.merge_table(name, columns, Partitioning(column, "date", day))
 
+    def bucket_count(self, first_rows: DataFrame | None = None) -> int:
+        """The number of buckets for a new table that starts with about these rows."""
+        if self.buckets or first_rows is None:
+            return self.buckets or self.spark.sparkContext.defaultParallelism
+        needed = math.ceil(first_rows.count() / _FIRST_ROWS_PER_BUCKET)
+        return min(max(needed, _FEWEST_BUCKETS), _MOST_BUCKETS)
+
     def keyed_table(
-        self, name: str, columns: str, key: Sequence[str], db_prefix: str | None = None
+        self,
+        name: str,
+        columns: str,
+        key: Sequence[str],
+        db_prefix: str | None = None,
+        first_rows: DataFrame | None = None,
     ) -> MergeTable:
-        """Open a table that is partitioned into buckets by a hash of ``key``."""
-        buckets = self._stored_buckets(name, db_prefix) or self.buckets
+        """Open a table that is partitioned into buckets by a hash of ``key``.
+
+        ``first_rows`` are only counted, and only if the table is new.
+        """
+        buckets = self._stored_buckets(name, db_prefix) or self.bucket_count(first_rows)
         bucket = F.expr(f"CAST(pmod(xxhash64({', '.join(key)}), {buckets}) AS INT)")
         partitioning = Partitioning(f"{_BUCKET_COLUMN}{buckets}", "int", bucket)
         return self.merge_table(name, columns, partitioning, db_prefix)
