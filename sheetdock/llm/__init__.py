@@ -1,8 +1,8 @@
 """Operators that turn a table of documents into training data for language models.
 
-Every operator reads the columns ``doc_id`` and ``text`` and ignores all others unless it says so,
-so no column of the input can clash with one of its own. Each row is a document, also if its id is
-null or repeated, and an empty table gives an empty result.
+Unless it says otherwise, an operator reads the columns ``doc_id`` and ``text`` and ignores all
+others, so no column of the input can clash with one of its own. Each row is a document, also if its
+id is null or repeated, and an empty table gives an empty result.
 
 =====================  ====================================================================
 ``quality``            rules evaluated once into a ledger of failure bits
@@ -15,6 +15,9 @@ null or repeated, and an empty table gives an empty result.
 ``token_counts``       token counts through a digest cache
 ``mixing``             draws sources to target weights by weighted fair queueing
 ``token_shards``       token ids as wavelet matrices, one file per shard
+``conversations``      repairs the order of roles with the cheapest edits
+``neighbours``         nearest vectors, from one-bit codes with error bounds
+``lexical_search``     BM25 search by scanning texts with an Aho-Corasick automaton
 ``jobs``               each operator applied to a folder of tables
 =====================  ====================================================================
 """

@@ -1,7 +1,7 @@
 """Each operator applied to the tables in a folder, with the settings used in production.
 
-Every job returns one row per document, with digests in place of texts, so that two runs can be
-compared cheaply.
+A search returns its hits, and every other job one row per document or conversation, with digests
+in place of texts, so that two runs can be compared cheaply.
 """
 
 from __future__ import annotations
@@ -9,9 +9,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheetdock.llm import contamination, language, mixing, personal_data, quality, token_counts
+from sheetdock.llm import (
+    contamination,
+    language,
+    lexical_search,
+    mixing,
+    personal_data,
+    quality,
+    token_counts,
+)
+from sheetdock.llm.conversations import repair_conversations
 from sheetdock.llm.minhash import Similarity
 from sheetdock.llm.near_duplicates import group_near_duplicates
+from sheetdock.llm.neighbours import Search, VectorIndex
 from sheetdock.llm.repeated_bytes import remove_repeated_bytes
 from sheetdock.llm.repeated_words import remove_repeated_words
 from sheetdock.llm.token_shards import Encoding, TokenShards
@@ -139,6 +149,24 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 
+def conversation_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count every conversation's faults and find the cheapest edits that make it well-formed."""
+    return repair_conversations(spark.read.parquet(f"{data_dir}/conversations.parquet")).report()
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str, index: str | None = None) -> DataFrame:
+    """Index all embeddings, and find the 20 nearest of each whose id is divisible by 20."""
+    vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    built = VectorIndex.build(vectors, index or new_folder(spark, "vector-index"))
+    return built.search(vectors.where("vec_id % 20 = 0"), Search(k=20))
+
+
+def ranked_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the ten documents that best match each item of the benchmark, by BM25."""
+    docs, benchmark = read_documents(spark, data_dir), read_benchmark(spark, data_dir)
+    return lexical_search.search(docs, benchmark, k=10)
+
+
 ALL = (
     quality_rules,
     near_dedup,
@@ -150,4 +178,7 @@ ALL = (
     cached_token_counts,
     source_mix,
     token_files,
+    conversation_repair,
+    nearest_vectors,
+    ranked_search,
 )

@@ -1,4 +1,4 @@
-"""What the deduplication jobs return, in DuckDB's SQL over ``documents`` with unique ids."""
+"""What the deduplication and search jobs return, in DuckDB's SQL over tables with unique ids."""
 
 from string import ascii_lowercase, ascii_uppercase
 
@@ -75,3 +75,32 @@ reached(doc_id, other) AS (
 SELECT doc_id, n AS n_shingles, min(other) AS component_id, doc_id = min(other) AS kept
 FROM reached JOIN sizes USING (doc_id) GROUP BY doc_id, n
 """
+
+_TERMS = (
+    f"regexp_extract_all(translate(text, '{ascii_uppercase}', '{ascii_lowercase}'),"
+    r" '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')"
+)
+
+BEST_MATCHING_DOCUMENTS = f"""
+WITH counts AS (
+    SELECT doc_id, term, count(*) AS tf
+    FROM (SELECT doc_id, unnest({_TERMS}) AS term FROM documents) GROUP BY ALL
+),
+lengths AS (SELECT doc_id, sum(tf) AS n FROM counts GROUP BY doc_id),
+norms AS (SELECT doc_id, 10 + 90 * n * count(*) OVER () // sum(n) OVER () AS m FROM lengths),
+weights AS (
+    SELECT term,
+           floor(1000 * ln((2 * (SELECT count(*) FROM lengths) + 2) / (2 * count(*) + 1))) AS w
+    FROM counts GROUP BY term
+),
+scores AS (
+    SELECT item_id, doc_id,
+           sum(w::BIGINT * (1000000000 * tf // (1000 * tf + 8 * m)))::BIGINT AS score
+    FROM (SELECT DISTINCT item_id, unnest({_TERMS}) AS term FROM benchmark)
+    JOIN counts USING (term) JOIN weights USING (term) JOIN norms USING (doc_id)
+    GROUP BY ALL
+)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INT AS rank,
+       doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 10
+"""

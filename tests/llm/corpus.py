@@ -62,7 +62,8 @@ def sample_rows(table: str = "documents") -> list[tuple]:
 
 def sample_by_sql(sql: str) -> Counter:
     database = duckdb.connect()
-    database.read_parquet(os.path.join(sample_dir(), "documents.parquet")).to_view("documents")
+    for table in ("documents", "benchmark"):
+        database.read_parquet(os.path.join(sample_dir(), f"{table}.parquet")).to_view(table)
     return Counter(database.sql(sql).fetchall())
 
 
