@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from sheetdock.functions.times import utc_month
 from sheetdock.operators.joins import join_summary
 from sheetdock.operators.logged_rows import ROW_KEY
+from sheetdock.operators.series import RunningSum, Series, row_number
 
 # Of two statements of one key, the one that is greater in these columns is the later.
 STATEMENT_ORDER = ["read_at", "run_id", "row_no"]
@@ -85,6 +86,23 @@ def profit_summary(detail: DataFrame) -> DataFrame:
     )
 
 
+def customer_ranking(facts: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Each country's customers from the most profitable, with the running total of their profit.
+
+    Rows without an account are left out, and a null country is a country. Equal profits rank by
+    account number. A customer whom the master lacks has no name, and missing amounts count as 0.
+    """
+    totals = (F.expr(f"CAST(nvl(sum({n}), 0) AS {_MONEY}) AS {n}") for n in ("revenue", "cost"))
+    customers = facts.where("account_no IS NOT NULL").groupBy("country", "account_no").agg(*totals)
+    named = customers.join(accounts, "account_no", "left").selectExpr(
+        "country", "account_no", "account_name", "revenue", "cost", "revenue - cost AS profit"
+    )
+    ranked = Series.of(named, ["country"], [F.desc("profit"), "account_no"]).annotate(
+        rank_no=row_number(), running_profit=RunningSum(F.col("profit"))
+    )
+    return ranked.rows.withColumn("running_profit", F.col("running_profit").cast("decimal(38,2)"))
+
+
 def reconciliation(staged: DataFrame, target: DataFrame) -> DataFrame:
     """Rows and revenue of staging and target side by side, per feed and month."""
     columns = ["feed_id", "fiscal_month", "revenue"]

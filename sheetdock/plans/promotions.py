@@ -207,3 +207,12 @@ def promote_profit_summary(
         unmatched_accounts=profit.unmatched_accounts(detail),
     )
     return written["profit_summary"]
+
+
+def customer_profit_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank each country's customers by their profit in the target, with a running total.
+
+    The total climbs while customers earn money and falls back where they lose it.
+    """
+    data = Dataset(spark, data_dir)
+    return profit.customer_ranking(data.table("profit_facts"), data.table("accounts"))

@@ -74,3 +74,14 @@ SELECT CASE grouping(country, segment) WHEN 0 THEN 'segment' WHEN 1 THEN 'countr
        coalesce(sum(cost), 0)::DECIMAL(28,2) AS cost,
        (coalesce(sum(revenue), 0) - coalesce(sum(cost), 0))::DECIMAL(29,2) AS profit
 FROM detail GROUP BY ROLLUP (country, segment)"""
+
+CUSTOMER_PROFIT_RANKING = """
+WITH customers AS (
+    SELECT country, account_no, coalesce(sum(revenue), 0)::DECIMAL(28,2) AS revenue,
+           coalesce(sum(cost), 0)::DECIMAL(28,2) AS cost
+    FROM profit_facts WHERE account_no IS NOT NULL GROUP BY ALL)
+SELECT country, account_no, account_name, revenue, cost, revenue - cost AS profit,
+       row_number() OVER best_first AS rank_no,
+       sum(revenue - cost) OVER best_first AS running_profit
+FROM customers LEFT JOIN accounts USING (account_no)
+WINDOW best_first AS (PARTITION BY country ORDER BY revenue - cost DESC, account_no)"""

@@ -42,6 +42,7 @@ STATEMENTS = {
     promotions.promote_upsert: promotions_sql.PROMOTE_UPSERT,
     promotions.promote_row_history: promotions_sql.PROMOTE_ROW_HISTORY,
     promotions.promote_profit_summary: promotions_sql.PROMOTE_PROFIT_SUMMARY,
+    promotions.customer_profit_ranking: promotions_sql.CUSTOMER_PROFIT_RANKING,
     runs.run_audit: runs_sql.RUN_AUDIT,
     runs.run_notices: runs_sql.RUN_NOTICES,
     runs.feed_freshness: runs_sql.FEED_FRESHNESS,
