@@ -8,7 +8,7 @@ import math
 import re
 import uuid
 from collections.abc import Sequence
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from sheetdock.functions.sql import literal, quoted
 from sheetdock.scratch import hadoop_path, new_folder
 from sheetdock.session import in_parallel
+from sheetdock.warehouse.locations import current_folder
 from sheetdock.warehouse.tables import MergeTable, Partitioning, Table, VersionedTable
 
 log = logging.getLogger(__name__)
@@ -78,10 +79,16 @@ class Warehouse:
         partition_by: Sequence[str] = (),
         db_prefix: str | None = None,
         keeps_other_partitions: bool = False,
+        is_replaced_whole: bool = False,
     ) -> Table:
-        """Open a table with these columns, given as DDL. Partition columns move to the end."""
-        full_name, location = self._locate(name, db_prefix)
+        """Open a table with these columns, given as DDL. Partition columns move to the end.
+
+        The catalog doesn't list the partitions of a table that ``is_replaced_whole``, so that one
+        change of its folder replaces them all.
+        """
+        full_name, home = self._locate(name, db_prefix)
         if not self.spark.catalog.tableExists(full_name):
+            location = current_folder(self.spark, home)
             file_system, path = hadoop_path(self.spark, location)
             has_files = file_system.exists(path)
             clauses = [f"CREATE TABLE IF NOT EXISTS {full_name} ({columns}) USING parquet"]
@@ -89,12 +96,22 @@ class Warehouse:
                 clauses.append("OPTIONS (partitionOverwriteMode 'dynamic')")
             if partition_by:
                 clauses.append(f"PARTITIONED BY ({', '.join(map(quoted, partition_by))})")
-            if has_files:
+            if has_files or location != home:
                 clauses.append(f"LOCATION {literal(location)}")
-            self.spark.sql(" ".join(clauses))
-            if partition_by and has_files:
-                self.spark.catalog.recoverPartitions(full_name)
-        return Table(self.spark, full_name, tuple(partition_by))
+            if partition_by and is_replaced_whole:
+                self._without_partition_lists.sql(" ".join(clauses))
+            else:
+                self.spark.sql(" ".join(clauses))
+                if partition_by and has_files:
+                    self.spark.catalog.recoverPartitions(full_name)
+        return Table(self.spark, full_name, tuple(partition_by), home)
+
+    @cached_property
+    def _without_partition_lists(self) -> SparkSession:
+        """A session of its own, because the setting must not reach jobs that run meanwhile."""
+        session = self.spark.newSession()
+        session.conf.set("spark.sql.hive.manageFilesourcePartitions", "false")
+        return session
 
     def merge_table(
         self, name: str, columns: str, partitioning: Partitioning, db_prefix: str | None = None
@@ -177,6 +194,10 @@ class Warehouse:
         """A table's full name in the catalog."""
         return self._locate(name, db_prefix)[0]
 
+    def folder(self, name: str, db_prefix: str | None = None) -> str:
+        """The folder that a table of this name has or would get."""
+        return self._locate(name, db_prefix)[1]
+
     def _locate(self, name: str, db_prefix: str | None) -> tuple[str, str]:
         database, name = self.database(db_prefix), identifier(name)
         return f"{database}.{name}", f"{self.root}/{database}/{name}"

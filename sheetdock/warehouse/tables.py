@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Callable, Collection, Iterable, Sequence
 from contextlib import AbstractContextManager, nullcontext
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import NamedTuple
 from urllib.parse import unquote
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from sheetdock.functions.sql import literal, quoted
 from sheetdock.scratch import materialize, scratch_scope
 from sheetdock.session import session_settings
+from sheetdock.warehouse.locations import Storage, standby_table
 
 _OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 
@@ -35,11 +36,15 @@ def overwriting_partitions(spark: SparkSession) -> AbstractContextManager[None]:
 
 @dataclass(frozen=True)
 class Table:
-    """An existing table. Rows go into it by position, whatever their columns are called."""
+    """An existing table. Rows go into it by position, whatever their columns are called.
+
+    ``home`` is the folder that a warehouse has for the table, if it was opened by one.
+    """
 
     spark: SparkSession
     name: str
     partition_by: tuple[str, ...] = ()
+    home: str | None = None
 
     @classmethod
     def existing(cls, spark: SparkSession, name: str) -> Table:
@@ -60,16 +65,23 @@ class Table:
         self.insert(rows, overwrite=False)
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace all rows.
+        """Replace all rows. If that fails, the old ones stay.
 
-        Spark empties a table before it computes what goes into it. So a table that has something
-        to lose is touched only once its new rows are completely written elsewhere.
+        Spark empties a table before it computes what goes into it. So the rows of a table that has
+        something to lose go to its other folder, see :mod:`sheetdock.warehouse.locations`. A table
+        can't move if its owner chose its folder or the catalog lists its partitions. It is touched
+        only once its new rows are complete in scratch space.
         """
-        mode = overwriting_tables(self.spark) if self.partition_by else nullcontext()
-        with scratch_scope(self.spark), mode:
-            if not self.read().isEmpty():
-                rows = materialize(self._by_position(rows))
-            self.insert(rows, overwrite=True)
+        rows = self._by_position(rows)
+        with overwriting_tables(self.spark) if self.partition_by else nullcontext():
+            if self.read().isEmpty():
+                self.insert(rows, overwrite=True)
+            elif (storage := Storage.of(self.spark, self.name)).can_move(self.home):
+                with standby_table(self.spark, storage) as standby:
+                    replace(self, name=standby).insert(rows, overwrite=True)
+            else:
+                with scratch_scope(self.spark):
+                    self.insert(materialize(rows), overwrite=True)
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that get at least one of these rows, and leave the others."""
