@@ -1,6 +1,8 @@
 """Load spreadsheet deliveries into warehouse tables with Spark, for many feeds at once."""
 
+from sheetdock.plans.closing import Closing
 from sheetdock.plans.load import Load
+from sheetdock.plans.schedule import Schedule
 from sheetdock.plans.staged_loads import stage_feeds, stage_sheet
 from sheetdock.session import build_session
 from sheetdock.sources.files import FileTable, FolderTree
@@ -13,10 +15,12 @@ from sheetdock.warehouse.scripts import ScriptError, run_script
 
 __all__ = [
     "Archive",
+    "Closing",
     "FileTable",
     "FolderTree",
     "Landing",
     "Load",
+    "Schedule",
     "ScriptError",
     "Warehouse",
     "WorkbookError",

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import argparse
 import getpass
+import hashlib
+import json
 import logging
 import sys
 import uuid
@@ -24,6 +26,7 @@ from sheetdock.functions.outcomes import EXIT_CODES, SOURCE_MISSING, STAGE_FAILE
 from sheetdock.functions.times import RETENTION_DAYS
 from sheetdock.operators.deliveries import deliverable
 from sheetdock.plans import registry
+from sheetdock.plans.closing import Closing
 from sheetdock.plans.load import Load
 from sheetdock.plans.staged_loads import stage_sheet
 from sheetdock.scratch import scratch_scope
@@ -37,8 +40,10 @@ from sheetdock.streaming.profit import UpsertStream, WorkbookStream
 from sheetdock.streaming.runs import RunOutcomes
 from sheetdock.warehouse import Warehouse, staging
 from sheetdock.warehouse.archive import Archive
+from sheetdock.warehouse.destinations import Destination
 from sheetdock.warehouse.landing import Landing
-from sheetdock.warehouse.scripts import ScriptError, read_scripts
+from sheetdock.warehouse.scripts import ScriptError, read_scripts, write_scripts
+from sheetdock.warehouse.targets import appending_script
 
 Arguments = argparse.Namespace
 
@@ -57,7 +62,7 @@ _FAILURES_SHOWN = 20
 def ingest(spark: SparkSession, args: Arguments) -> int:
     """Load one feed through its existing staging table and its own SQL script."""
     warehouse = _warehouse(spark, args)
-    to = staging.Destination(args.db_prefix, args.target)
+    to = Destination(args.db_prefix, args.target)
     settings = {
         "env": args.env,
         "db_prefix": args.db_prefix,
@@ -70,7 +75,8 @@ def ingest(spark: SparkSession, args: Arguments) -> int:
         "email_to": args.email_to,
         "email_cc": args.email_cc,
     }
-    feed = spark.createDataFrame([{"feed_id": args.feed_id, **settings}], SCHEMAS["feeds"])
+    feed_id = _derived_feed_id(settings) if args.feed_id is None else args.feed_id
+    feed = spark.createDataFrame([{"feed_id": feed_id, **settings}], SCHEMAS["feeds"])
     run = Load(
         warehouse,
         {args.target: staging.existing_layout(warehouse, to)},
@@ -86,7 +92,7 @@ def load(spark: SparkSession, args: Arguments) -> int:
     run = Load(
         warehouse,
         stage_layouts(read_table_file(spark, args.stage_columns, "stage_columns")),
-        scripts=read_scripts(args.scripts) if args.scripts else None,
+        scripts=read_scripts(spark, args.scripts) if args.scripts else None,
         subfolder=LANDING_FOLDER if args.landed else "",
         **_load_options(args),
     )
@@ -97,6 +103,27 @@ def load(spark: SparkSession, args: Arguments) -> int:
     return _report(run.run(feeds, store))
 
 
+def scripts(spark: SparkSession, args: Arguments) -> int:
+    """Write an appending script for every target that has none in a folder yet."""
+    layouts = stage_layouts(read_table_file(spark, args.stage_columns, "stage_columns"))
+    texts = {target: appending_script(layout) for target, layout in layouts.items()}
+    for name in write_scripts(spark, args.folder, texts):
+        print(f"Wrote {args.folder}/{name}")
+    return 0
+
+
+def settle(spark: SparkSession, args: Arguments) -> int:
+    """List the scripts whose outcome is in doubt, or say how one of them ended."""
+    closing = Closing(_warehouse(spark, args))
+    for was_loaded, named in (True, args.loaded), (False, args.not_loaded):
+        if named:
+            run_key, *to = named
+            closing.settle(run_key, Destination(*to), was_loaded)
+    for run_key, to, reason in closing.doubts():
+        print(f"{run_key} {to.db_prefix} {to.target_table}: {reason}")
+    return 0
+
+
 def stage(spark: SparkSession, args: Arguments) -> int:
     """Overwrite an existing table with one sheet of the workbooks under a path."""
     files = FileTable.from_path(spark, args.path, args.pattern)
@@ -172,6 +199,13 @@ def job(spark: SparkSession, args: Arguments) -> int:
     return 0
 
 
+def _derived_feed_id(settings: dict[str, str]) -> int:
+    """A wider pattern or a corrected column list leaves the id as it is, so nothing loads twice."""
+    names = ("env", "db_prefix", "target_table", "base_path", "sheet_name")
+    digest = hashlib.sha256(json.dumps([settings[name] for name in names]).encode()).digest()
+    return int.from_bytes(digest[:7])
+
+
 def _warehouse(spark: SparkSession, args: Arguments) -> Warehouse:
     return Warehouse(spark, args.warehouse, args.name, args.buckets)
 
@@ -192,6 +226,7 @@ def _load_options(args: Arguments, default_key: str | None = None) -> dict:
         "skip_unchanged": args.skip_unchanged,
         "retention_days": args.retention_days,
         "region": Region.parse(args.range),
+        "until": args.until,
     }
 
 
@@ -233,7 +268,8 @@ def _parser() -> argparse.ArgumentParser:
         add("--root", default="/", help="file system or folder under which base paths lie")
         add("--user", default=getpass.getuser(), help="recorded as the loading user")
         add("--run-key", help="name of the run; giving it again continues that run")
-        add("--skip-unchanged", action="store_true", help="skip a file equal to the last archived")
+        add("--skip-unchanged", action="store_true", help="skip a file equal to the last loaded")
+        add("--until", type=date.fromisoformat, help="let files saved after this day wait")
 
     def cells(add: Callable) -> None:
         add("--range", default=LOAD_RANGE, help="cells to read; default: %(default)s")
@@ -251,7 +287,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--base-path", required=True, help="folder in which the files arrive")
     add("--email-to", help="recipients of the notice, separated by commas")
     add("--email-cc", help="recipients of a copy")
-    add("--feed-id", type=int, default=0, help="number of the feed in the audit")
+    add("--feed-id", type=int, help="number of the feed; default: derived from its settings")
 
     add = command(load, warehouse, retention, run, cells)
     add("--feeds", required=True, help="table of the feeds' settings")
@@ -261,6 +297,15 @@ def _parser() -> argparse.ArgumentParser:
     add("--landed", action="store_true", help="take files from the landing area")
     add("--drain", action="store_true", help="work through each feed's whole backlog")
 
+    add = command(scripts)
+    add("folder", help="folder of <target>.sql files")
+    add("--stage-columns", required=True, help="table of the staging tables' columns")
+
+    add = command(settle, warehouse)
+    doubt = {"nargs": 3, "metavar": ("RUN_KEY", "DB_PREFIX", "TARGET")}
+    add("--loaded", **doubt, help="the target has all of that run's rows")
+    add("--not-loaded", **doubt, help="the target has none of them, so load them again")
+
     add = command(stage, sheet, cells)
     add("path", help="a workbook or a folder of them")
     add("--table", required=True, help="the table to overwrite")

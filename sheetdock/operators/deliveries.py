@@ -16,6 +16,10 @@ from sheetdock.sources.files import FileStore
 
 WATCH_SETTINGS = ["feed_id", "base_path", "file_pattern"]
 WATCH = ["folder", "pattern"]
+# A feed that is pointed at another sheet or table has not loaded any file there.
+FEED_IDENTITY = ["feed_id", "db_prefix", "target_table", "sheet_name"]
+# A later delivery under a used name is another file.
+FILE_IDENTITY = ["file_id", "modified_at", "length"]
 _SHAPE = ["folder", "_head_length", "_tail_length"]
 _ANCHORS = [*_SHAPE, "_head", "_tail", "_salt"]
 _SALTS = "IF(_head_length = 0, 32, 1)"
@@ -90,6 +94,31 @@ def newest_matches(
     return join_summary(watches, newest, WATCH, "left").fillna(0, ["n_files"])
 
 
+def newest_waiting(
+    watches: DataFrame, listing: DataFrame, consumed: DataFrame, tie_break: str = "file_name"
+) -> DataFrame:
+    """Give every watch its newest file that its feed has not ``consumed``, or nulls.
+
+    The files of a folder and pattern are numbered once for all feeds that share them, and a feed
+    takes the first number that it hasn't used. So the work grows with the files and with what was
+    consumed, never with feeds times files.
+    """
+    files = materialize(matches(watches.select(*WATCH).distinct(), listing))
+    numbered = Series.of(files, WATCH, [newest_first(tie_break)]).annotate(place=row_number()).rows
+    used = (
+        consumed.select(*FEED_IDENTITY, *FILE_IDENTITY)
+        .join(watches.select(*FEED_IDENTITY, *WATCH), FEED_IDENTITY)
+        .join(numbered, [*WATCH, *FILE_IDENTITY])
+    )
+    options = used.selectExpr(
+        "feed_id", "stack(2, place, true, place + 1, false) AS (place, is_used)"
+    ).union(watches.selectExpr("feed_id", "1L", "false"))
+    free = options.groupBy("feed_id", "place").agg(F.max("is_used").alias("is_used"))
+    first = free.where("NOT is_used").groupBy("feed_id").agg(F.min("place").alias("place"))
+    placed = watches.join(first, "feed_id")
+    return join_summary(placed, numbered, [*WATCH, "place"], "left").drop("place")
+
+
 def all_deliveries(feeds: DataFrame, store: FileStore, subfolder: str = "") -> DataFrame:
     """One row per feed and file that is waiting for it."""
     watches = drop_watches(feeds, subfolder)

@@ -23,7 +23,8 @@ from sheetdock.sources.layouts import LINEAGE_COLUMNS, Layouts, StageColumn, Sta
 from sheetdock.sources.scan import LOAD_REGION, Region
 from sheetdock.sources.spreadsheet import read_sheet
 from sheetdock.warehouse import Warehouse, staging
-from sheetdock.warehouse.staging import Destination, StageTable
+from sheetdock.warehouse.destinations import Destination, Failures, destinations
+from sheetdock.warehouse.staging import StageTable
 from sheetdock.warehouse.tables import Table
 
 DEFAULT_RESTORE_DAY = date(2024, 1, 20)
@@ -59,11 +60,11 @@ def stage_feeds(
     store: FileStore,
     region: Region = LOAD_REGION,
 ) -> dict[Destination, StageTable]:
-    """Overwrite the staging tables with each feed's newest workbook, and return those tables.
+    """Overwrite the feeds' staging tables with their newest workbooks; return those that got one.
 
     A feed gives the files, sheet, column list, database prefix and target. ``stage_report`` gets
     one row per feed: its sheet's row count and the filled ``cells_outside`` the region, or the
-    file that couldn't be loaded and why.
+    file that couldn't be loaded and why. A table for which no workbook can be loaded is emptied.
     """
     with scratch_scope(warehouse.spark):
         settings = feeds.select(*LOAD_SETTINGS, "db_prefix")
@@ -79,12 +80,17 @@ def stage_feeds(
             F.expr(f"IF(file_id IS NULL, '{SOURCE_MISSING}', fault) AS fault"),
             "detail",
         )
-        tables = staging.destinations(stored.where("fault IS NULL"))
-        writes = [
-            partial(staging.overwrite_stages, warehouse, layouts, stored, tables),
+
+        def overwrite_all() -> Failures:
+            every_table = staging.tables_of(feeds, layouts)
+            return staging.overwrite_stages(warehouse, layouts, stored, every_table)
+
+        steps = [
+            overwrite_all,
+            partial(destinations, stored.where("fault IS NULL")),
             partial(warehouse.publish, "stage_report", report),
         ]
-        failures, _ = in_parallel(warehouse.spark, writes)
+        failures, tables, _ = in_parallel(warehouse.spark, steps)
     if failures:
         raise RuntimeError(f"These staging tables could not be written: {failures}")
     return {to: StageTable(warehouse, to.db_prefix, layouts[to.target_table]) for to in tables}

@@ -6,23 +6,35 @@ import re
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from pathlib import Path
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
+from sheetdock.scratch import hadoop_path
+from sheetdock.warehouse.records import names_in, read_text, write_text
+
 _COMMENT = r"--[^\n]*|/\*.*?\*/"
 _QUOTED = r"""'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|`[^`]*`"""
 _STATEMENT = re.compile(rf"(?:{_COMMENT}|{_QUOTED}|[^;])+", re.DOTALL)
 _VARIABLE = re.compile(r"\$\{var:(\w+)\}", re.IGNORECASE)
+_COMPOUND = re.compile(r"\s*BEGIN\b", re.IGNORECASE)
+_QUERY = re.compile(r"[\s(]*(SELECT|WITH|VALUES|FROM)\b", re.IGNORECASE)
+# Key words of statements that don't leave the same rows when they run again, or that may not.
+_ADDS_ROWS = re.compile(
+    r"\b(INSERT(?!\s+OVERWRITE)|MERGE\s+INTO|UPDATE|LOAD\s+DATA|EXECUTE|CALL)\b", re.IGNORECASE
+)
 
 
 class ScriptError(RuntimeError):
-    """A statement failed. Those before it have run and keep their effect; the rest have not."""
+    """A statement failed. Those before it have run and keep their effect; the rest have not.
+
+    ``has_added_rows`` says whether running the script again could double what they did.
+    """
 
-    def __init__(self, statement_no: int, cause: Exception):
+    def __init__(self, statement_no: int, cause: Exception, has_added_rows: bool):
         super().__init__(f"Statement {statement_no} failed: {cause}")
-        self.statement_no = statement_no
+        self.statement_no, self.has_added_rows = statement_no, has_added_rows
 
 
 def script_variables(db_prefix: str, user: str) -> dict[str, str]:
@@ -43,22 +55,37 @@ def temporary_views(**frames: DataFrame) -> Iterator[dict[str, str]]:
             frame.sparkSession.catalog.dropTempView(views[variable])
 
 
-def read_scripts(folder: str) -> dict[str, str]:
+def read_scripts(spark: SparkSession, folder: str) -> dict[str, str]:
     """The text of every ``<target_table>.sql`` in a folder, by target."""
-    if not Path(folder).is_dir():
+    names = names_in(spark, folder)
+    if names is None:
         raise FileNotFoundError(f"There is no folder of scripts at {folder}.")
-    return {path.stem: path.read_text("utf-8") for path in Path(folder).glob("*.sql")}
+    targets = (name.removesuffix(".sql") for name in names if name.endswith(".sql"))
+    return {target: read_text(spark, f"{folder}/{target}.sql") for target in targets}
 
 
-def statements(script: str) -> list[str]:
-    """Cut a script at its semicolons. A ``BEGIN ... END`` script is one statement to Spark."""
+def write_scripts(spark: SparkSession, folder: str, scripts: Mapping[str, str]) -> list[str]:
+    """Put scripts into a folder, but for the targets that have one there. Return the new names."""
+    if any("/" in target for target in scripts):
+        raise ValueError("The name of a target with a script can't hold a slash.")
+    file_system, path = hadoop_path(spark, folder)
+    file_system.mkdirs(path)
+    new = sorted({f"{target}.sql" for target in scripts} - set(names_in(spark, folder)))
+    for name in new:
+        write_text(spark, f"{folder}/{name}", scripts[name.removesuffix(".sql")])
+    return new
 
-    def code(text: str) -> str:
-        return re.sub(_COMMENT, " ", text, flags=re.DOTALL).strip()
 
-    if re.match(r"BEGIN\b", code(script), re.IGNORECASE):
+def _code(text: str) -> str:
+    """The text without its comments, strings and quoted names."""
+    return re.sub(f"{_COMMENT}|{_QUOTED}", " ", text, flags=re.DOTALL)
+
+
+def statements(script: str) -> list[str]:
+    """Cut a script at its semicolons. A ``BEGIN ... END`` script is one statement to Spark."""
+    if _COMPOUND.match(_code(script)):
         return [script]
-    return [piece.strip() for piece in _STATEMENT.findall(script) if code(piece)]
+    return [piece.strip() for piece in _STATEMENT.findall(script) if _code(piece).strip()]
 
 
 def run_script(spark: SparkSession, script: str, variables: Mapping[str, str]) -> int:
@@ -66,6 +93,7 @@ def run_script(spark: SparkSession, script: str, variables: Mapping[str, str]) -
 
     A variable is a bound parameter, ``:name`` or ``IDENTIFIER(:name)``, or is put into the text
     with ``${var:name}``. The latter takes only values that can't change a statement's meaning.
+    A query is computed and its rows are dropped, so ``SELECT assert_true(...)`` can guard the rest.
     """
 
     def value(match: re.Match) -> str:
@@ -78,8 +106,14 @@ def run_script(spark: SparkSession, script: str, variables: Mapping[str, str]) -
 
     pieces = statements(script)
     for statement_no, statement in enumerate(pieces, 1):
+        code = _code(statement)
         try:
-            spark.sql(_VARIABLE.sub(value, statement), args=dict(variables))
-        except (PySparkException, ValueError) as error:
-            raise ScriptError(statement_no, error) from error
+            result = spark.sql(_VARIABLE.sub(value, statement), args=dict(variables))
+            if _QUERY.match(code) and result.columns:
+                result.write.format("noop").mode("append").save()
+        except (PySparkException, Py4JJavaError, ValueError) as error:
+            # A statement that fails leaves nothing, unless it is made of several.
+            with_effect = pieces[: statement_no if _COMPOUND.match(code) else statement_no - 1]
+            has_added_rows = any(_ADDS_ROWS.search(_code(done)) for done in with_effect)
+            raise ScriptError(statement_no, error, has_added_rows) from error
     return len(pieces)

@@ -314,3 +314,35 @@ def archive_loaded_sources(w: World):
     for row in [*earlier, *added]:
         if row[2] not in purged or row[4].date() > date(2024, 1, 9):
             yield row
+
+
+def daily_runs(w: World, absent_scripts: dict[date, set[str]]):
+    for feed in w.feeds:
+        loaded, target_rows = [], 0
+        for day, absent in absent_scripts.items():
+            seen = (f for f in w.deliveries(feed) if f.modified_at.date() <= day)
+            file = next((f for f in seen if f not in loaded), None)
+            status, exit_code, row_count = w.outcome(feed, file and file.content)
+            if file and loaded and file.content == loaded[-1].content:
+                status, exit_code = "already_processed", 0
+            elif status == "success" and feed.target_table in absent:
+                status, exit_code = "target_failed", 1
+            elif status == "success":
+                loaded, target_rows = [*loaded, file], target_rows + row_count
+            yield feed.feed_id, day, file and file.file_id, status, exit_code, target_rows
+
+
+def backlog_passes(w: World, broken_scripts: list[set[tuple[str, str]]]):
+    for feed in w.feeds:
+        waiting, target_rows = w.deliveries(feed), 0
+        for pass_no, broken in enumerate(broken_scripts, 1):
+            for files_loaded, file in enumerate([*waiting, None]):
+                status, exit_code, row_count = w.outcome(feed, file and file.content)
+                if status == "success" and (feed.db_prefix, feed.target_table) in broken:
+                    status, exit_code = "target_failed", 1
+                if status != "success":
+                    break
+                target_rows += row_count
+            waiting = waiting[files_loaded:]
+            last_run = status, exit_code, file and file.file_id
+            yield feed.feed_id, pass_no, *last_run, files_loaded, target_rows
