@@ -57,10 +57,11 @@ def cell_changes(pairs: DataFrame, store: FileStore, archive: FileStore) -> Data
     rows = side(store, "file_id", True).union(side(archive, "archive_id", False))
     aligned = rows.groupBy("feed_id", "row_no").agg(
         F.expr("count(fault) AS faults"),
-        F.expr("coalesce(first(IF(is_new, cells, NULL), true), array()) AS new_cells"),
-        F.expr("coalesce(first(IF(is_new, NULL, cells), true), array()) AS old_cells"),
+        F.expr("coalesce(first(IF(is_new, cells, NULL), true), map()) AS new_cells"),
+        F.expr("coalesce(first(IF(is_new, NULL, cells), true), map()) AS old_cells"),
     )
-    differences = "array_remove(zip_with(new_cells, old_cells, (a, b) -> a <=> b), true)"
+    are_equal = "map_values(map_zip_with(new_cells, old_cells, (col_no, a, b) -> a <=> b))"
+    differences = f"array_remove({are_equal}, true)"
     compared = aligned.groupBy("feed_id").agg(
         F.expr("sum(faults) AS faults"), F.expr(f"sum(size({differences})) AS differences")
     )

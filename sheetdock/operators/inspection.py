@@ -24,8 +24,9 @@ CANDIDATE_TYPES = ("bigint", "double", "timestamp", "boolean")
 def text_rows(blocks: DataFrame) -> DataFrame:
     """The data rows as arrays of text that are exactly as long as their header."""
     rows = keep_data_rows(blocks).selectExpr(*SHEET, "size(header) AS width", "inline(rows)")
-    padding = "array_repeat(CAST(NULL AS STRING), width - size(cells))"
-    return rows.selectExpr(*SHEET, "row_no", f"slice(concat(cells, {padding}), 1, width) AS cells")
+    texts = """IF(map_keys(cells) = sequence(1, width), map_values(cells),
+                  transform(sequence(1, width), col_no -> cells[col_no]))"""
+    return rows.selectExpr(*SHEET, "row_no", f"{texts} AS cells")
 
 
 def range_rows(
@@ -35,18 +36,14 @@ def range_rows(
     if len(names) != region.width:
         raise ValueError(f"The range has {region.width} columns, but {len(names)} are named.")
     rows = blocks.selectExpr(*carry, "inline(rows)").where(f"row_no > {region.first_row}")
-    columns = (f"get(cells, {i}) AS {quoted(name)}" for i, name in enumerate(names))
+    columns = (f"cells[{col_no}] AS {quoted(name)}" for col_no, name in enumerate(names, 1))
     return rows.selectExpr(*carry, "row_no", *columns)
 
 
-def filled_cells(blocks: DataFrame, carry: Sequence[str], first_col: int = 1) -> DataFrame:
+def filled_cells(blocks: DataFrame, carry: Sequence[str]) -> DataFrame:
     """One row per ``cell`` that holds something, with its ``row_no`` and ``col_no``."""
-    cells = blocks.selectExpr(*carry, "inline(rows)").selectExpr(
-        *carry, "row_no", "posexplode(cells) AS (i, cell)"
-    )
-    return cells.where("cell IS NOT NULL").selectExpr(
-        *carry, "row_no", f"i + {first_col} AS col_no", "cell"
-    )
+    rows = blocks.selectExpr(*carry, "inline(rows)")
+    return rows.selectExpr(*carry, "row_no", "explode(cells) AS (col_no, cell)")
 
 
 def row_counts(blocks: DataFrame) -> DataFrame:
@@ -92,9 +89,9 @@ def tab_extents(blocks: DataFrame) -> DataFrame:
     tab = ["file_id", "tab_no", "sheet_name", "visibility"]
     rows = blocks.selectExpr(*tab, "inline_outer(rows)")
     return rows.groupBy(*tab).agg(
-        F.expr("coalesce(sum(array_size(array_compact(cells))), 0) AS filled_cells"),
+        F.expr("coalesce(sum(array_size(map_keys(cells))), 0) AS filled_cells"),
         F.expr("coalesce(max(row_no), 0) AS last_row"),
-        F.expr("coalesce(max(array_size(cells)), 0) AS last_col"),
+        F.expr("coalesce(max(array_max(map_keys(cells))), 0) AS last_col"),
     )
 
 
@@ -111,14 +108,14 @@ def cells_outside(blocks: DataFrame, region: Region = LOAD_REGION) -> DataFrame:
     )
     below = f"row_no > {region.last_row}"
 
-    def filled(first_col: str | int, count: str) -> str:
-        return f"size(array_compact(slice(cells, {first_col}, {count})))"
+    def filled(condition: str) -> str:
+        return f"size(filter(map_keys(cells), col_no -> {condition}))"
 
-    right = filled(region.last_col + 1, "size(cells)")
-    unheaded = filled("width + 1", f"{region.last_col} - width")
-    losing = rows.where(f"{below} OR size(cells) > width")
+    right = filled(f"col_no > {region.last_col}")
+    unheaded = filled(f"col_no > width AND col_no <= {region.last_col}")
+    losing = rows.where(f"{below} OR array_max(map_keys(cells)) > width")
     return losing.groupBy(*SHEET).agg(
-        F.expr(f"sum(IF({below}, {filled(1, 'size(cells)')}, 0)) AS cells_below"),
+        F.expr(f"sum(IF({below}, size(cells), 0)) AS cells_below"),
         F.expr(f"sum(IF({below}, 0, {right})) AS cells_right"),
         F.expr(f"sum(IF({below}, 0, {unheaded})) AS cells_unheaded"),
         F.expr(f"count_if({below}) AS rows_below"),
@@ -158,7 +155,7 @@ def unfit_cells(checked: DataFrame, layouts: Layouts) -> DataFrame:
     cells = (
         sheets.selectExpr(*SHEET, "places", "inline(rows)")
         .selectExpr(*SHEET, "row_no", "cells", "inline(places)")
-        .withColumn("raw_text", F.expr("get(cells, col_no - 1)"))
+        .withColumn("raw_text", F.expr("cells[col_no]"))
     )
     is_unfit = " OR ".join(
         f"(data_type = {literal(data_type)} AND {unfit_sql('raw_text', data_type)})"
@@ -174,7 +171,7 @@ def suggested_types(blocks: DataFrame, min_percent: int = 90) -> DataFrame:
     named = with_header_names(keep_data_rows(blocks))
     # Turned on its side, a block gives each column once, and so also the columns without values.
     by_column = """transform(names, (name, i) -> struct(
-        i + 1 AS col_no, name AS column_name, transform(rows, r -> get(r.cells, i)) AS texts))"""
+        i + 1 AS col_no, name AS column_name, transform(rows, r -> r.cells[i + 1]) AS texts))"""
     column = ["feed_id", "col_no", "column_name"]
     values = named.selectExpr("feed_id", f"inline({by_column})").selectExpr(
         *column, "explode_outer(texts) AS text"

@@ -66,7 +66,7 @@ def every_workbook(table: FileTable, region: Region, sheet_name: str | None = No
 
 def keep_data_rows(blocks: DataFrame, header_row: int = LOAD_REGION.first_row) -> DataFrame:
     """Keep the rows below the header with a filled cell under it, and count them as ``n_rows``."""
-    is_data = f"r.row_no > {header_row} AND array_max(slice(r.cells, 1, size(header))) IS NOT NULL"
+    is_data = f"r.row_no > {header_row} AND array_min(map_keys(r.cells)) <= size(header)"
     kept = blocks.withColumn("rows", F.expr(f"filter(rows, r -> {is_data})"))
     return kept.withColumn("n_rows", F.size("rows"))
 
@@ -197,7 +197,7 @@ def staged_rows(
     texts = rows.selectExpr(
         *carry,
         "row_no",
-        *(f"get(cells, col_nos[{i}] - 1) AS {quoted(name)}" for i, name in enumerate(layout.names)),
+        *(f"cells[col_nos[{i}]] AS {quoted(name)}" for i, name in enumerate(layout.names)),
     )
     return texts.select(
         *carry, "row_no", *(converted(column.name, column.data_type) for column in layout.columns)

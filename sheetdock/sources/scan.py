@@ -14,6 +14,9 @@ also when it is empty or can't be read.
 ``block_no``      0, 1, ... within the sheet
 ``rows``          ``(row_no, cells)`` for each row with a filled cell, the header row included
 ================  ==========================================================================
+
+``cells`` maps the number of a column in the region, from 1, to its cell. It has only the filled
+ones, so a value far to the right costs no more than any other.
 """
 
 from __future__ import annotations
@@ -29,8 +32,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from sheetdock.sources import xlsx
+from sheetdock.sources import packed, xlsx
 
+cloudpickle.register_pickle_by_value(packed)
 cloudpickle.register_pickle_by_value(xlsx)
 
 UNREADABLE = "unreadable"
@@ -43,7 +47,7 @@ _CELL_DETAILS = (
 _BLOCK = (
     "sheet_name string, tab_no int, visibility string, fault string, reason string,"
     " header array<string>, cells_outside bigint, block_no int,"
-    " rows array<struct<row_no: int, cells: array<{cell}>>>"
+    " rows array<struct<row_no: int, cells: map<int, {cell}>>>"
 )
 
 

@@ -12,13 +12,16 @@ from sheetdock.functions.names import file_path
 from sheetdock.functions.sql import quoted
 from sheetdock.operators.deliveries import deliverable
 from sheetdock.operators.sheets import keep_data_rows, scan_problem, with_header_names
-from sheetdock.scratch import materialize
+from sheetdock.scratch import materialize, new_folder
 from sheetdock.sources.files import FileTable
 from sheetdock.sources.scan import LOAD_REGION, WHOLE_SHEET, Region, scan_blocks
 
+_PROBLEMS_SHOWN = 20
+
 
 class WorkbookError(ValueError):
-    """Workbooks can't be read as asked. The message names each of them, one to a line."""
+    """Workbooks can't be read as asked. The message names them, one to a line. If they are many,
+    its last line is the folder of a Parquet table with all of them."""
 
 
 def read_sheet(
@@ -53,7 +56,7 @@ def read_sheet(
         "inline(rows)",
     )
     return placed.selectExpr(
-        *(f"get(cells, col_nos[{i}] - 1) AS {quoted(n)}" for i, n in enumerate(columns.values())),
+        *(f"cells[col_nos[{i}]] AS {quoted(n)}" for i, n in enumerate(columns.values())),
         "file_id AS _file_id",
         "row_no AS _row_no",
     )
@@ -82,8 +85,11 @@ def _refuse_bad_files(heads: DataFrame, required: Sequence[str]) -> None:
         .withColumns({"doubled": F.get(headers.repeated("name_keys"), 0), "lacking": lacking})
         .select(F.coalesce(scan_problem(), F.concat(file_path(), words)).alias("problem"))
         .where("problem IS NOT NULL")
-        .orderBy("problem")
-        .collect()
     )
-    if problems:
-        raise WorkbookError("\n".join(problem for (problem,) in problems))
+    lines = [problem for (problem,) in problems.orderBy("problem").take(_PROBLEMS_SHOWN + 1)]
+    if len(lines) > _PROBLEMS_SHOWN:
+        folder = new_folder(heads.sparkSession, "problems")
+        problems.write.parquet(folder)
+        lines[-1:] = ["There are more. This table lists them all:", folder]
+    if lines:
+        raise WorkbookError("\n".join(lines))

@@ -1,7 +1,7 @@
 """The task side of the sheet scan: the bytes of an .xlsx file in, blocks of cells out.
 
 This module only unpacks. Headers, blank rows, column lists and types are Spark expressions over
-its output. It is sent to executors by value, so it must not import the rest of the package.
+its output. It is sent to executors by value, and so must be all that it imports of the package.
 """
 
 from __future__ import annotations
@@ -14,11 +14,11 @@ import struct
 import zipfile
 import zlib
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from datetime import datetime, timedelta
 from decimal import Decimal
 from functools import lru_cache
-from itertools import batched, chain, pairwise, zip_longest
+from itertools import groupby, pairwise
 from urllib.parse import unquote
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
@@ -26,8 +26,10 @@ from xml.parsers import expat
 
 import pyarrow as pa
 
-# Rows wait until their whole file is known to be intact. Beyond this size they are let go, and
-# are decoded a second time once it is.
+from sheetdock.sources.packed import PackedList
+
+# Rows wait until their whole file is known to be intact. Beyond this much of a file's XML, they and
+# the shared strings wait compressed.
 HELD_BYTES = 16 << 20
 # Rough sizes of one block, which is one Spark row, and of one batch of blocks.
 BLOCK_BYTES = 256 << 10
@@ -55,7 +57,8 @@ _DAMAGE = (
 )
 
 Bounds = tuple[int, int, int, int]
-Row = tuple[int, list]
+# A row's number, and its filled cells by their column's number in the region.
+Row = tuple[int, dict]
 _NOWHERE = (1, 1, 0, 0)
 
 
@@ -146,21 +149,20 @@ def _prolog_parser(part: str) -> expat.XMLParserType:
     return parser
 
 
-def _texts(cells: list, detailed: bool) -> list[str | None]:
-    return [cell and cell[0] for cell in cells] if detailed else cells
-
-
-def _size(cells: list, detailed: bool) -> int:
-    return 12 * len(cells) + len("".join(filter(None, _texts(cells, detailed))))
+def _texts(cells: dict, detailed: bool) -> dict[int, str]:
+    return {col_no: cell[0] for col_no, cell in cells.items() if cell[0]} if detailed else cells
 
 
-def _merged(rows: Iterable[Row]) -> list[Row]:
-    """Sort rows that a file holds out of order, and lay the parts of a split row together."""
-    grid: dict[int, list] = {}
-    for row_no, cells in rows:
-        pairs = zip_longest(grid.get(row_no, ()), cells)
-        grid[row_no] = [old if new is None else new for old, new in pairs]
-    return sorted(grid.items())
+def _in_order(rows: Sequence[Row]) -> Iterable[Row]:
+    """A file may hold its rows in any order, and one row in several parts."""
+    row_nos = array("q", (row_no for row_no, _ in rows))
+    if all(a < b for a, b in pairwise(row_nos)):
+        return rows
+    places = sorted(range(len(row_nos)), key=row_nos.__getitem__)
+    return (
+        (row_no, {col_no: cell for place in parts for col_no, cell in rows[place][1].items()})
+        for row_no, parts in groupby(places, row_nos.__getitem__)
+    )
 
 
 class Memo:
@@ -205,11 +207,16 @@ class Workbook:
         self._is_1904 = book.get("workbookPr", {}).get("date1904") in ("1", "true")
 
         shared = dict(links.values())
-        items = self._elements(shared["sharedStrings"], "*") if "sharedStrings" in shared else ()
-        self._strings = [self._string(item) for item in items]
+        self._strings = []
+        if part := shared.get("sharedStrings"):
+            self._strings = self._held(part, map(self._string, self._elements(part, "*")))
         styles = self._whole(shared["styles"]) if "styles" in shared else b"<none/>"
         self._formats, self._date_styles = memo.styles(styles)
 
+    def _held(self, part: str, items: Iterable) -> Sequence:
+        self._room -= self._parts[part].file_size
+        return list(items) if self._room >= 0 else PackedList(items)
+
     def _chunks(self, part: str) -> Iterator[bytes]:
         prolog = _prolog_parser(part) if part.endswith((".xml", ".rels")) else None
         with self._zip.open(self._parts[part]) as stream:
@@ -285,18 +292,18 @@ class Workbook:
         return text, number, *number_format, error, has_formula, bool(stored) or empty_string
 
     def _rows(self, part: str, bounds: Bounds, detailed: bool = False) -> Iterator[Row]:
-        """Yield the filled rows of a region in the file's order; cells end at the last filled one.
+        """Yield the filled rows of a region in the file's order.
 
-        The cells outside are read too, so whether a file is readable never depends on the region.
+        Cells outside are checked too, so whether a file is readable never depends on the region.
         """
         first_row, first_col, last_row, last_col = bounds
         read, numbers = self.details if detailed else self.text, self._memo.column_numbers
-        row_no = 0
+        row_no, columns_before = 0, first_col - 1
         for row in self._elements(part, "*/{*}sheetData"):
             named = row.get("r") or (len(row) and row[0].get("r", "").upper())
             row_no = int(named.lstrip("ABCDEFGHIJKLMNOPQRSTUVWXYZ$")) if named else row_no + 1
             end_col = last_col if first_row <= row_no <= last_row else 0
-            cells, col_no = [], 0
+            cells, col_no = {}, 0
             for cell in row:
                 if address := cell.get("r"):
                     letters = address.rstrip("0123456789")
@@ -304,38 +311,20 @@ class Workbook:
                         col_no = numbers[letters] = column_number(letters)
                 else:
                     col_no += 1
-                if (value := read(cell)) is None:
-                    continue
-                if not first_col <= col_no <= end_col:
-                    self._outside += 1
-                elif gap := col_no - first_col - len(cells):
-                    cells.extend([None] * (gap + 1))
-                    cells[col_no - first_col] = value
-                else:
-                    cells.append(value)
+                if first_col <= col_no <= end_col:
+                    if (value := read(cell)) is not None:
+                        cells[col_no - columns_before] = value
+                elif cell.get("t", "n") != "n":
+                    self._outside += self.text(cell) is not None
+                elif stored := cell.findtext(self._v):
+                    self._outside += math.isfinite(float(stored))
             if cells:
                 yield row_no, cells
 
     def sheet(self, part: str, bounds: Bounds, detailed: bool) -> tuple[Iterable[Row], int]:
-        """Read a tab to its end. Return the region's rows in order, and count the cells outside."""
-        held, row_nos, largest, self._outside = [], array("q"), 0, 0
-        for row in self._rows(part, bounds, detailed):
-            size = _size(row[1], detailed)
-            self._room -= size
-            largest = max(largest, size)
-            row_nos.append(row[0])
-            if self._room >= 0:
-                held.append(row)
-        in_order = all(a < b for a, b in pairwise(row_nos))
-        if self._room >= 0:
-            return held if in_order else _merged(held), self._outside
-        if in_order:
-            return self._rows(part, bounds, detailed), self._outside
-        # Too many rows to sort at once: each further pass takes the next band of them.
-        bands = batched(sorted(set(row_nos)), max(HELD_BYTES // (largest or 1), 1))
-        regions = ((band[0], bounds[1], band[-1], bounds[3]) for band in bands)
-        passes = (_merged(self._rows(part, region, detailed)) for region in regions)
-        return chain.from_iterable(passes), self._outside
+        """Parse a tab, once. Return the region's rows in order, and count the cells outside."""
+        self._outside = 0
+        return _in_order(self._held(part, self._rows(part, bounds, detailed))), self._outside
 
     def verify(self) -> None:
         """Check the parts that weren't read: a readable file has no damage in any tab or part."""
@@ -383,13 +372,14 @@ def blocks_of(
         tab["cells_outside"] = outside
         block, size, block_no = [], 0, 0
         for row in rows:
+            texts = _texts(row[1], detailed)
             if row[0] == bounds[0]:
-                tab["header"] = _texts(row[1], detailed)
+                tab["header"] = list(map(texts.get, range(1, max(texts, default=0) + 1)))
             if size >= BLOCK_BYTES:
                 yield size, tab | {"block_no": block_no, "rows": block}
                 block, size, block_no = [], 0, block_no + 1
             block.append(row)
-            size += _size(row[1], detailed)
+            size += 16 * len(row[1]) + len("".join(texts.values()))
         yield size, tab | {"block_no": block_no, "rows": block}
 
 

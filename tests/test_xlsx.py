@@ -24,7 +24,8 @@ def blocks(content, sheet="Data", region=WHOLE_SHEET, detailed=False) -> list[di
 def grid(content, region=WHOLE_SHEET) -> dict[int, list]:
     decoded = blocks(content, region=region)
     assert "fault" not in decoded[0], decoded[0]
-    return {row_no: cells for block in decoded for row_no, cells in block["rows"]}
+    rows = (row for block in decoded for row in block["rows"])
+    return {row_no: [cells.get(i + 1) for i in range(max(cells))] for row_no, cells in rows}
 
 
 def text_of(cell, **options) -> str | None:
@@ -146,7 +147,7 @@ def test_the_last_row_and_column_of_a_region_are_inside():
 def test_a_region_starts_at_its_own_corner():
     content = book({"Data": [["x"] * 4, ["x", "b", None, "x"], ["x", None, "c"], ["x"] * 4]})
     [block] = blocks(content, region=Region.parse("C3:B2"))
-    assert block["header"] == ["b"] and block["rows"] == [(2, ["b"]), (3, [None, "c"])]
+    assert block["header"] == ["b"] and block["rows"] == [(2, {1: "b"}), (3, {2: "c"})]
 
 
 @pytest.mark.parametrize("cell_range", ["A1", "A0:B2", "A:B", "A1:B2:C3", "'Data'!A1:B2"])
@@ -166,7 +167,7 @@ def test_a_long_sheet_is_cut_into_blocks_that_each_carry_the_header():
 def test_details_tell_errors_from_text_and_missing_results_from_empty_ones():
     cells = ["#N/A", Xml('t="e"', "<v>#N/A</v>"), Xml("", "<f>A1</f>"), Xml('t="str"', "<f/><v/>")]
     [(_, details)] = blocks(book({"Data": [cells]}), detailed=True)[0]["rows"]
-    assert [(text, *rest) for text, _, _, _, *rest in details] == [
+    assert [(text, *rest) for text, _, _, _, *rest in details.values()] == [
         ("#N/A", None, False, True),
         (None, "#N/A", False, True),
         (None, None, True, False),
@@ -208,17 +209,41 @@ def test_a_damaged_file_gives_one_fault_and_no_rows(damage, region):
     assert block["fault"] == "unreadable" and block["rows"] == []
 
 
-def test_memory_does_not_grow_with_rows_times_the_last_column():
-    def peak(n_rows: int) -> int:
-        content = book({"Data": [{16_384: row} for row in range(n_rows)]})
-        tracemalloc.start()
-        decoded = xlsx.blocks_of(content, "Data", tuple(WHOLE_SHEET), False, xlsx.Memo())
-        assert sum(len(block["rows"]) for _, block in decoded) == n_rows
-        _, most = tracemalloc.get_traced_memory()
-        tracemalloc.stop()
-        return most
+def peak_memory(content: bytes, n_cells: int) -> int:
+    tracemalloc.start()
+    decoded = xlsx.blocks_of(content, "Data", tuple(WHOLE_SHEET), False, xlsx.Memo())
+    assert sum(len(cells) for _, block in decoded for _, cells in block["rows"]) == n_cells
+    _, most = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    return most
 
-    assert peak(2000) < 1.2 * peak(200) < 2 * xlsx.HELD_BYTES
+
+def test_a_cell_in_the_last_column_costs_what_one_in_the_first_does():
+    near, far = (book({"Data": [{col_no: n} for n in range(2000)]}) for col_no in (1, 16_384))
+    assert peak_memory(far, 2000) < 1.2 * peak_memory(near, 2000) < xlsx.HELD_BYTES / 4
+
+
+def test_rows_and_shared_strings_of_a_large_file_wait_compressed(monkeypatch):
+    monkeypatch.setattr(xlsx, "HELD_BYTES", 1 << 20)
+    content = book({"Data": [[f"remark {n} " * 100] for n in range(30_000)]}, shared=True)
+    assert peak_memory(content, 30_000) < 30_000 * 1200 / 3
+
+
+def test_a_large_sheet_with_rows_out_of_order_is_parsed_once(monkeypatch):
+    opened, open_part = [], zipfile.ZipFile.open
+    order = [*range(2, 3000), 1]
+    rows = (f'<row r="{n}"><c r="XFD{n}"><v>1</v></c></row>' for n in order)
+    content = book({"Data": "".join(rows)})
+
+    def recording(package, part):
+        opened.append(part.filename)
+        return open_part(package, part)
+
+    monkeypatch.setattr(xlsx, "HELD_BYTES", 1000)
+    monkeypatch.setattr(zipfile.ZipFile, "open", recording)
+    [block] = blocks(content)
+    assert block["rows"] == [(n, {16_384: "1"}) for n in sorted(order)]
+    assert len(opened) == len(set(opened))
 
 
 @pytest.mark.parametrize("held_bytes", [0, 100, 1 << 20])
@@ -232,7 +257,7 @@ def test_rows_come_in_order_however_few_of_them_can_be_held(monkeypatch, held_by
     for sheet in (scattered, [[n, n] for n in range(1, 30)]):
         [block] = blocks(book({"Data": sheet}))
         assert block["header"] == ["1", "1"]
-        assert block["rows"] == [(n, [str(n)] * 2) for n in range(1, 30)]
+        assert block["rows"] == [(n, {1: str(n), 2: str(n)}) for n in range(1, 30)]
     [block] = blocks(book({"Data": scattered + '<row r="40"><c><v>x</v></c></row>'}))
     assert block["fault"] == "unreadable" and block["rows"] == []
 
@@ -272,7 +297,7 @@ def test_no_random_damage_raises_an_error():
             "has_result": pa.bool_(),
         }
     )
-    row = pa.struct({"row_no": pa.int32(), "cells": pa.list_(cell)})
+    row = pa.struct({"row_no": pa.int32(), "cells": pa.map_(pa.int32(), cell)})
     schema = pa.schema({"sheet_name": pa.string(), "reason": pa.string(), "rows": pa.list_(row)})
     decoded = pa.Table.from_batches(xlsx.decode([files], schema, tuple(WHOLE_SHEET), True))
     assert set(decoded["file_id"].to_pylist()) == set(range(len(contents)))
