@@ -43,3 +43,9 @@ def literal_head(pattern: str) -> Column:
 def literal_tail(pattern: str) -> Column:
     """What every name that fits a pattern ends with."""
     return F.expr(f"substring_index(replace({pattern}, '?', '*'), '*', -1)")
+
+
+def literal_core(pattern: str) -> Column:
+    """The longest text between two wildcards of a pattern, which every name that fits holds."""
+    inner = f"regexp_extract_all({pattern}, '(?<=[*?])[^*?]+(?=[*?])', 0)"
+    return F.expr(f"nvl(array_max(transform({inner}, text -> (length(text), text))).text, '')")

@@ -20,8 +20,8 @@ WATCH = ["folder", "pattern"]
 FEED_IDENTITY = ["feed_id", "db_prefix", "target_table", "sheet_name"]
 # A later delivery under a used name is another file.
 FILE_IDENTITY = ["file_id", "modified_at", "length"]
-_SHAPE = ["folder", "_head_length", "_tail_length"]
-_ANCHORS = [*_SHAPE, "_head", "_tail", "_salt"]
+_SHAPE = ["folder", "_head_length", "_tail_length", "_core_length"]
+_ANCHORS = [*_SHAPE, "_head", "_tail", "_core", "_salt"]
 _SALTS = "IF(_head_length = 0, 32, 1)"
 
 
@@ -48,29 +48,40 @@ def newest_first(tie_break: str = "file_name") -> Column:
     return F.expr(f"struct(-unix_micros(modified_at) AS age, {tie_break} AS tie, file_id)")
 
 
-def matches(watches: DataFrame, listing: DataFrame) -> DataFrame:
-    """Pair each watch with the files directly in its folder whose whole name fits its pattern.
+def candidates(watches: DataFrame, listing: DataFrame) -> DataFrame:
+    """Pair each watch with the files in its folder whose name has its pattern's literal parts.
 
-    Joining on the folder alone would try every pattern of a shared folder on every file in it.
-    The literal start and end of a pattern are join keys as well: a file offers the start and end
-    of its name once for each pair of lengths that is in use in its folder. Patterns without a
-    literal start share their keys, so their files are salted over many tasks.
+    Joining on the folder alone would try every pattern of a shared folder on every file in it. So a
+    pattern's start, its end and its longest inner part, like ``_IN_`` in ``*_IN_*``, are join keys
+    as well. For each combination of their lengths that is in use in its folder, a file offers the
+    start and end of its name with each of its n-grams. Patterns without a literal start may share
+    their keys, so their files are salted over many tasks.
     """
-    anchored = watches.select(
-        "*",
-        names.literal_head("pattern").alias("_head"),
-        names.literal_tail("pattern").alias("_tail"),
-        names.pattern_regex("pattern").alias("_regex"),
-    ).selectExpr("*", "length(_head) AS _head_length", "length(_tail) AS _tail_length")
+    parts = {"_head": names.literal_head, "_tail": names.literal_tail, "_core": names.literal_core}
+    anchored = watches.select("*", *(of("pattern").alias(part) for part, of in parts.items()))
+    anchored = anchored.selectExpr("*", *(f"length({part}) AS {part}_length" for part in parts))
+    grams = """IF(_core_length BETWEEN 1 AND length(file_name),
+                  array_distinct(transform(sequence(1, length(file_name) - _core_length + 1),
+                                           start -> substr(file_name, start, _core_length))),
+                  array(''))"""
     offers = listing.join(anchored.select(*_SHAPE).distinct(), "folder").selectExpr(
         "*",
         "left(file_name, _head_length) AS _head",
         "right(file_name, _tail_length) AS _tail",
+        f"explode({grams}) AS _core",
         f"pmod(hash(file_name), {_SALTS}) AS _salt",
     )
-    salted = anchored.selectExpr("*", f"explode(sequence(0, {_SALTS} - 1)) AS _salt")
-    paired = offers.join(salted, _ANCHORS).where("regexp_like(file_name, _regex)")
-    return paired.drop(*_ANCHORS[1:], "_regex")
+    salted = anchored.select(
+        "*",
+        names.pattern_regex("pattern").alias("_regex"),
+        F.expr(f"explode(sequence(0, {_SALTS} - 1)) AS _salt"),
+    )
+    return offers.join(salted, _ANCHORS).drop(*_ANCHORS[1:])
+
+
+def matches(watches: DataFrame, listing: DataFrame) -> DataFrame:
+    """Pair each watch with the files directly in its folder whose whole name fits its pattern."""
+    return candidates(watches, listing).where("regexp_like(file_name, _regex)").drop("_regex")
 
 
 def newest_matches(

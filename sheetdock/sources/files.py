@@ -25,6 +25,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sheetdock.operators.bloom import BloomFilter
 from sheetdock.scratch import hadoop_path
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -36,7 +37,7 @@ _BYTES_PER_BATCH = 32 << 20
 # Decoding a megabyte of zipped workbooks keeps a core busy for about a second.
 _BYTES_PER_TASK = 1 << 20
 _TASKS_PER_CORE = 4
-# Picked files are announced to the scan by hash slot, which bounds that broadcast at any scale.
+# Files with many picks are announced by hash slot, which bounds that broadcast at any scale.
 _SLOTS = 1 << 20
 _PICKS_PER_COPY = 8
 _MOST_COPIES = 4096
@@ -73,6 +74,37 @@ def _pick_ids(wanted: DataFrame) -> list[str]:
     return [name for name in ("file_id", "feed_id") if name in wanted.columns]
 
 
+def _decoding_tasks(contents: DataFrame) -> int:
+    size = contents._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return _task_count(contents.sparkSession, int(str(size)))
+
+
+def fetch_contents(wanted: DataFrame, contents: DataFrame, key: str) -> DataFrame:
+    """Add to each pick the ``content`` of its ``key``, spread evenly over tasks.
+
+    A Bloom filter of the picks drops nearly all other files in the scan, and what is left is
+    shuffled once. A file with many picks is copied, so that they are spread too.
+    """
+    counts = wanted.groupBy(key).count()
+    n_keys, most_picks = counts.agg(F.count("*"), F.expr("nvl(max(count), 0)")).first()
+    files = BloomFilter.of(wanted, key, n_keys).sieve(contents.select(key, "content"), key)
+    by = [key]
+    if most_picks > _PICKS_PER_COPY:
+        slot = F.pmod(F.xxhash64(key), F.lit(_SLOTS)).alias("_slot")
+        needed = F.least(F.ceil(F.max("count") / _PICKS_PER_COPY), F.lit(_MOST_COPIES))
+        slots = counts.where(f"count > {_PICKS_PER_COPY}").groupBy(slot).agg(needed.alias("_n"))
+
+        def copied(rows: DataFrame, copy: Column) -> DataFrame:
+            announced = rows.select("*", slot).join(F.broadcast(slots), "_slot", "left")
+            return announced.select(*rows.columns, copy.alias("_copy"))
+
+        wanted = copied(wanted, F.pmod(F.xxhash64(*_pick_ids(wanted)), F.expr("nvl(_n, 1)")))
+        files, by = copied(files, F.expr("explode(sequence(0, nvl(_n, 1) - 1))")), [key, "_copy"]
+    tasks = _decoding_tasks(contents)
+    picks = wanted.repartition(tasks, *by).hint("shuffle_hash")
+    return picks.join(files.repartition(tasks, *by), by).drop("_copy")
+
+
 def _path_id():
     return F.xxhash64("folder", "file_name", "modified_at", "length")
 
@@ -82,12 +114,10 @@ class FileTable:
     """Files kept as rows of ``file_id``, ``folder``, ``file_name``, ``modified_at``, ``content``.
 
     If the rows also hold ``length`` and ``digest``, listing them doesn't read their bytes.
-    ``contents`` may name cheaper rows of ``file_id`` and ``content`` to fetch from.
     """
 
     files: DataFrame
     tie_break: str = "file_name"
-    contents: DataFrame | None = None
     key = ("file_id",)
 
     @classmethod
@@ -125,29 +155,11 @@ class FileTable:
         return self.with_length().selectExpr(*LISTING_COLUMNS, *([digest] if digests else []))
 
     def fetch(self, wanted: DataFrame) -> DataFrame:
-        """Files whose slot has no pick are dropped in the scan; the others meet their picks."""
-        slot = F.pmod(F.xxhash64("file_id"), F.lit(_SLOTS)).alias("_slot")
-        n_copies = F.least(F.ceil(F.max("count") / _PICKS_PER_COPY), F.lit(_MOST_COPIES))
-        slots = wanted.groupBy("file_id").count().groupBy(slot).agg(n_copies.alias("_copies"))
-
-        def dealt(rows: DataFrame, copy: Column) -> DataFrame:
-            announced = rows.select("*", slot).join(F.broadcast(slots), "_slot")
-            copies = announced.select(*rows.columns, copy.alias("_copy"))
-            return self.spread(copies, "file_id", "_copy")
-
-        picks = dealt(wanted, F.pmod(F.xxhash64(*_pick_ids(wanted)), F.col("_copies")))
-        every_copy = F.expr("explode(sequence(0, _copies - 1))")
-        files = dealt(self._stored.select("file_id", "content"), every_copy)
-        return picks.hint("shuffle_hash").join(files, ["file_id", "_copy"]).drop("_copy")
-
-    @property
-    def _stored(self) -> DataFrame:
-        return self.files if self.contents is None else self.contents
+        return fetch_contents(wanted, self.files, "file_id")
 
     def spread(self, rows: DataFrame, *by: str) -> DataFrame:
         """Deal rows of these files to as many tasks as decoding them needs."""
-        size = int(str(self._stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-        return rows.repartition(_task_count(rows.sparkSession, size), *by)
+        return rows.repartition(_decoding_tasks(self.files), *by)
 
 
 @dataclass(frozen=True)
