@@ -18,8 +18,9 @@ from sheetdock.scratch import materialize, scratch_scope
 from sheetdock.session import in_parallel
 from sheetdock.sources.inputs import SCHEMAS
 from sheetdock.warehouse import Warehouse
+from sheetdock.warehouse.layers import LayeredTable
 from sheetdock.warehouse.scripts import run_script, script_variables, temporary_views
-from sheetdock.warehouse.tables import MergeTable, Table
+from sheetdock.warehouse.tables import Table
 
 _MARGIN = (
     "feed_id bigint, month_start date, n_rows bigint, revenue decimal(28,2), cost decimal(28,2)"
@@ -59,13 +60,11 @@ def _stage_latest_runs(data: Dataset, db_prefix: str = DEFAULT_DB_PREFIX) -> Dat
     return data.warehouse.publish("profit_facts_stage", rows, db_prefix)
 
 
-def _profit_facts(data: Dataset) -> MergeTable:
+def _profit_facts(data: Dataset) -> LayeredTable:
     """The profit target. In a new warehouse it starts with the existing rows."""
-    facts = data.table("profit_facts")
-    target = data.warehouse.keyed_table(
-        "profit_facts", SCHEMAS["profit_facts"], ["feed_id"], DEFAULT_DB_PREFIX, facts
-    )
-    target.fill_once(facts)
+    columns = SCHEMAS["profit_facts"]
+    target = LayeredTable.open(data.warehouse, "profit_facts", columns, ROW_KEY, DEFAULT_DB_PREFIX)
+    target.fill_once(data.table("profit_facts"))
     return target
 
 
@@ -140,13 +139,11 @@ def promote_replace_months(
     month = F.trunc("fiscal_month", "month").alias("month")
     months = dated.select("feed_id", month).distinct()
 
-    def restated(stored: DataFrame) -> DataFrame:
-        kept = join_summary(stored.select("*", month), months, months.columns, "left_anti")
-        return kept.drop("month").unionByName(_as_loaded(dated, user))
-
+    stored = target.stored_near(dated).select(*ROW_KEY, month)
+    withdrawn = join_summary(stored, months, months.columns, "left_semi").distinct()
+    restate = partial(target.replace, withdrawn, _as_loaded(dated, user))
     rejects = staged.where("fiscal_month IS NULL")
-    set_aside = partial(data.warehouse.publish, "rows_without_month", rejects)
-    in_parallel(spark, [partial(target.rewrite, dated, restated), set_aside])
+    in_parallel(spark, [restate, partial(data.warehouse.publish, "rows_without_month", rejects)])
     return target.read()
 
 
@@ -170,15 +167,14 @@ def promote_upsert(
         ]
         winners, target, _ = in_parallel(spark, preparations)
         keys = winners.select(*ROW_KEY)
-        stored = target.stored_near(keys)
-        known = stored.groupBy(*ROW_KEY).agg(F.count("*").alias("replaced_rows"))
+        known = target.stored_near(keys).groupBy(*ROW_KEY).agg(F.count("*").alias("replaced_rows"))
         actions = keys.join(known, ROW_KEY, "left").selectExpr(
             *ROW_KEY,
             "IF(replaced_rows IS NULL, 'inserted', 'updated') AS action",
             "coalesce(replaced_rows, 0) AS replaced_rows",
         )
-        data.warehouse.publish("merged_keys", actions)
-        target.overwrite_partitions(stored.join(keys, ROW_KEY, "left_anti").unionByName(winners))
+        report = partial(data.warehouse.publish, "merged_keys", actions)
+        in_parallel(spark, [report, partial(target.replace, keys, winners)])
     return target.read()
 
 

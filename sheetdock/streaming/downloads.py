@@ -41,7 +41,7 @@ class LandingStream:
         self.landing.land(downloads, self.feeds)
 
     def read(self) -> DataFrame:
-        return self.landing.read().drop("length", "content")
+        return self.landing.copies().drop("length")
 
 
 class DownloadVersions:

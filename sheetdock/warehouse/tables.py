@@ -114,6 +114,20 @@ class Table:
             for (spec,) in specs
         ]
 
+    def drop_partitions(self, partitions: Iterable[Sequence[str]]) -> None:
+        """Drop the partitions with these values, which takes their files out of storage."""
+        levels = (zip(self.partition_by, map(literal, values)) for values in partitions)
+        specs = [f"PARTITION ({', '.join(map(' = '.join, level))})" for level in levels]
+        if not specs:
+            return
+        if self.spark.catalog.getTable(self.name).tableType != "MANAGED":
+            # The files of an external table would outlive their partition.
+            nulls = ", ".join(["NULL"] * (len(self.columns) - len(self.partition_by)))
+            for spec in specs:
+                self.spark.sql(f"INSERT OVERWRITE {self.name} {spec} SELECT {nulls} WHERE false")
+        self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(specs)} PURGE")
+        self.spark.catalog.refreshTable(self.name)
+
 
 class Partitioning(NamedTuple):
     """A partition column that is computed from a row's key and hidden from readers."""
@@ -154,8 +168,8 @@ class MergeTable:
         """The partitions in which rows with these keys belong."""
         return {value for (value,) in rows.select(self._partition_text()).distinct().collect()}
 
-    def append(self, rows: DataFrame) -> None:
-        self.table.insert(self._placed(rows), overwrite=False)
+    def append(self, rows: DataFrame, rebalance: bool = True) -> None:
+        self.table.insert(self._placed(rows), overwrite=False, rebalance=rebalance)
 
     def fill_once(self, rows: DataFrame) -> None:
         """Give an empty table its first rows; leave one that is in use as it is."""
@@ -182,43 +196,27 @@ class MergeTable:
         """Replace the partitions of these keys by ``change`` of their rows. It must empty none."""
         self.overwrite_partitions(change(self.stored_near(keys)))
 
-    def replace(self, keys: DataFrame, rows: DataFrame) -> None:
-        """Delete the stored rows that agree with one of ``keys`` in all its columns; add ``rows``.
+    def delete(
+        self,
+        partitions: Collection[str],
+        mark: Callable[[DataFrame], DataFrame],
+        tolerated: float = 0,
+    ) -> None:
+        """Remove from these partitions the rows for which ``mark`` adds a true ``is_deleted``.
 
-        A key needn't have new rows, so a partition can end up with none.
+        A partition of nothing else is dropped, and another is rewritten if they are more than the
+        ``tolerated`` share of its rows.
         """
-        stored = self.partitions()
-        if not stored:
-            self.overwrite_partitions(rows)
+        if not partitions:
             return
-        partition = self._partition_text().alias("partition")
-        marks = keys.select(partition, F.lit(False).alias("gains")).union(
-            rows.select(partition, F.lit(True))
-        )
-        gains = dict(marks.groupBy("partition").agg(F.max("gains")).collect())
-
-        def kept(partitions: Iterable[str]) -> DataFrame:
-            return self.read(partitions).join(keys, keys.columns, "left_anti")
-
-        emptied = {value for value in stored if gains.get(value) is False}
-        if emptied:
-            emptied -= self.partitions_of(kept(emptied))
-        self.overwrite_partitions(kept(stored & set(gains)).unionByName(rows))
-        self.clear(emptied)
+        per_partition = mark(self.read(partitions)).groupBy(self._partition_text())
+        shares = per_partition.agg(F.expr("avg(int(is_deleted))")).collect()
+        if thinned := [value for value, share in shares if tolerated < share < 1]:
+            self.overwrite_partitions(mark(self.read(thinned)).where("NOT is_deleted"))
+        self.clear(value for value, share in shares if share == 1)
 
     def clear(self, partitions: Iterable[str]) -> None:
-        """Drop these partitions, which takes their files out of storage."""
-        spark = self.table.spark
-        specs = [f"PARTITION ({self.partitioning.column} = {literal(p)})" for p in partitions]
-        if not specs:
-            return
-        if spark.catalog.getTable(self.name).tableType != "MANAGED":
-            # The files of an external table would outlive their partition.
-            nulls = ", ".join(["NULL"] * len(self._columns))
-            for spec in specs:
-                spark.sql(f"INSERT OVERWRITE TABLE {self.name} {spec} SELECT {nulls} WHERE false")
-        spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(specs)} PURGE")
-        spark.catalog.refreshTable(self.name)
+        self.table.drop_partitions(zip(partitions))
 
     @property
     def _columns(self) -> list[str]:
@@ -254,9 +252,12 @@ class VersionedTable:
         """The current rows of the buckets in which these keys belong."""
         return self.read(self.stored.partitions_of(keys) if self.stored.partitions() else ())
 
-    def add(self, versions: DataFrame) -> None:
+    def add(self, versions: DataFrame) -> set[str]:
+        """Append these versions, and return the buckets that were compacted after it."""
         self.stored.append(versions)
-        self.compact(self.crowded_buckets())
+        crowded = self.crowded_buckets()
+        self.compact(crowded)
+        return crowded
 
     def crowded_buckets(self) -> set[str]:
         """Every write gives its files one name, so names count the writes since a compaction."""

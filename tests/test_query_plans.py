@@ -5,15 +5,18 @@ import re
 
 import pytest
 
-from sheetdock import FileTable, FolderTree
+from sheetdock import FileTable, FolderTree, Landing
 from sheetdock.operators import deliveries, profit, sheets
+from sheetdock.operators.bloom import BloomFilter
 from sheetdock.operators.joins import join_summary
 from sheetdock.operators.logged_rows import typed_with_repeats
 from sheetdock.plans import logged_rows, workbooks
 from sheetdock.plans.registry import JOBS
+from sheetdock.scratch import materialize
 from sheetdock.session import session_settings
 from sheetdock.sources.inputs import read_input
 from sheetdock.warehouse.archive import Archive
+from sheetdock.warehouse.contents import ContentStore
 from tests.books import book
 from tests.compare import rows_of
 
@@ -53,7 +56,8 @@ def test_decoded_rows_are_not_shuffled(spark, awkward_dir, report):
     assert "Exchange" not in after_the_scan
 
 
-def test_listing_the_archive_does_not_read_its_bytes(warehouse):
+def test_listing_the_archive_does_not_read_its_bytes(spark, awkward_dir, warehouse):
+    Archive(warehouse).take_over(read_input(spark, awkward_dir, "archive_files"))
     [columns] = read_columns(Archive(warehouse).files().listing(digests=True))
     assert "content" not in columns and "digest" in columns
 
@@ -69,7 +73,7 @@ def test_estimates_read_only_their_columns(spark, awkward_dir):
 
 
 def shuffles_of_bytes(frame) -> list[str]:
-    """The part of the plan under each exchange that moves ``content``."""
+    """The part of the plan under each exchange that moves the bytes of files."""
 
     def walk(node):
         yield node
@@ -79,17 +83,52 @@ def shuffles_of_bytes(frame) -> list[str]:
 
     nodes = walk(frame._jdf.queryExecution().executedPlan().initialPlan())
     exchanges = (node for node in nodes if "Exchange" in node.nodeName())
-    return [node.toString() for node in exchanges if "content" in node.schema().fieldNames()]
+    return [node.toString() for node in exchanges if "binary" in node.schema().catalogString()]
 
 
 def test_only_picked_bytes_are_shuffled_and_only_once(spark, awkward_dir, tmp_path):
     feeds = read_input(spark, awkward_dir, "feeds")
     store = FileTable(read_input(spark, awkward_dir, "drop_files"))
     [shuffle] = shuffles_of_bytes(sheets.newest_sheets(feeds, store))
-    assert "BroadcastHashJoin [_slot" in shuffle
+    assert "BroadcastHashJoin [_block" in shuffle
     assert shuffles_of_bytes(sheets.newest_sheets(feeds, FolderTree(str(tmp_path)))) == []
 
 
+def test_bytes_are_shuffled_once_in_landing_and_never_in_archiving(
+    spark, awkward_dir, warehouse, monkeypatch
+):
+    shuffles = []
+
+    def count_shuffles(_store, rows, rebalance):
+        shuffles.append(len(shuffles_of_bytes(rows)) + rebalance)
+
+    monkeypatch.setattr(ContentStore, "add", count_shuffles)
+    downloads, feeds, files = (
+        read_input(spark, awkward_dir, name) for name in ("downloads", "feeds", "drop_files")
+    )
+    Landing(warehouse).land(downloads, feeds)
+    held = materialize(FileTable(files).with_length().selectExpr("*", "sha2(content, 256) digest"))
+    loaded = held.drop("content").selectExpr("*", "'prd' AS env", "folder AS base_path")
+    Archive(warehouse).add(held, loaded)
+    assert shuffles == [1, 0]
+
+
+def test_few_strangers_pass_the_filter_of_ten_million_picks(spark):
+    picks = spark.range(0, 30_000_000, 3)
+    passed = BloomFilter.of(picks, "id", 10_000_000).sieve(spark.range(3_000_000), "id")
+    counts = dict(rows_of(passed.groupBy(passed.id % 3 == 0).count()))
+    assert counts[True] == 1_000_000 and counts[False] < 0.005 * 2_000_000
+
+
+def test_patterns_with_only_an_inner_literal_are_tried_on_few_files(spark):
+    watches = spark.range(300).selectExpr("'/in' AS folder", "concat('*_', id, '_*?x*') AS pattern")
+    files = spark.range(3000).selectExpr(
+        "'/in' AS folder", "concat(id, '_', id % 300, '_', id % 300, '_.xlsx') AS file_name"
+    )
+    assert deliveries.candidates(watches, files).count() == 3000
+    assert deliveries.matches(watches, files).count() == 3000
+
+
 def test_row_history_reads_its_rows_once(spark, awkward_dir):
     plan = plan_of(
         profit.versions(typed_with_repeats(read_input(spark, awkward_dir, "sheet_rows")))

@@ -70,7 +70,8 @@ def test_a_late_or_failed_download_does_not_replace_a_newer_copy(serve, warehous
         {"downloads": [download(2, 1, b"B"), download(4, 3, b"busy", 503), download(1, 0, b"A")]},
     )
     assert_same_rows(job.read(), [("/in/1/input", "a.xlsx", 3, at(2), sha256(b"C").hexdigest())])
-    assert_same_rows(job.landing.with_replaced().select("content", "replaced"), [(b"C", 2)])
+    assert_same_rows(job.landing.read().select("content"), [(b"C",)])
+    assert_same_rows(job.landing.with_replaced().select("replaced"), [(2,)])
     assert_same_rows(job.landing.rejected().select("download_id", "outcome"), [(4, "http_503")])
 
 
