@@ -1,13 +1,16 @@
 """Overlaps between documents and benchmark items, found by spaced seeds.
 
 Texts are compared as lower-case runs of letters and digits, so case and punctuation hide nothing.
-A document overlaps an item if some 13 consecutive words of the item stand in the document with at
-most 2 of them replaced; words that fall beyond the document's ends count as replaced. An item of
-fewer words must appear whole and unchanged, and one of under 8 words is no evidence of a leak.
+In scripts that are written without spaces, each character is a word. A document overlaps an item if
+a *window* of the item stands in it with at most 2 in 13 of its words replaced, rounded down; words
+that fall beyond the document's ends count as replaced. A window is 13 consecutive words, or all of
+a shorter item, so an item of one common word is found wherever that word is.
 
-A seed hashes the words under the ones of a mask. Wherever two replacements fall among 13 words, one
-of the default masks fits between them, so joining seeds misses no overlap. Each hit is then
-verified on the words around it.
+A seed hashes the words under the ones of a mask. Wherever the replacements fall in a window, one of
+its masks fits between them, so joining seeds misses no overlap. The documents are read once for
+their seeds, and a Bloom filter of the items' seeds drops nearly all of them in the scan. A seed
+that many items share, like the stem of a question, is extended by the rarest words around it, so it
+doesn't pair every document with every item. Each hit is then verified on the words around it.
 
 Null texts overlap nothing. Repeated documents each get a result, and repeated items count once.
 Texts are read whole however long they are, other columns are ignored or, where rows are returned,
@@ -16,88 +19,166 @@ passed on unchanged, and an empty table gives an empty result.
 
 from __future__ import annotations
 
-import math
-from dataclasses import dataclass
-from functools import reduce
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sheetdock.llm.columns import indexes, keyed_rows, let, row_key, whole_text
 from sheetdock.llm.steps import Steps, store_result
+from sheetdock.operators.bloom import BloomFilter
+from sheetdock.operators.joins import join_summary
 
 OVERLAPS = "array<struct<item_id: bigint, start: int, end: int>>"
+# Thai and Lao, Myanmar, Khmer, and the blocks of kana and Han characters.
+_UNSPACED = (
+    r"\x{0E00}-\x{0EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}"
+    r"\x{3000}-\x{9FFF}\x{F900}-\x{FAFF}\x{FF66}-\x{FF9F}\x{20000}-\x{3FFFF}"
+)
+_WORD = rf"[a-z[\p{{L}}\p{{M}}\p{{N}}&&[^{_UNSPACED}]]]+|[\p{{L}}\p{{N}}]\p{{M}}*"
+# Nearly every seed of a corpus is a stranger, so the filter must let very few pass.
+_FILTER_BITS = 64
 
 
 @dataclass(frozen=True)
 class Matching:
-    """What counts as an overlap, and the masks that are sure to find one."""
+    """What counts as an overlap, and the families of masks to look for one with, the best first.
+
+    A seed is extended if the items have it in more than ``frequent`` places, which changes the
+    cost and not the result.
+    """
 
     window: int = 13
     substitutions: int = 2
-    shortest_item: int = 8
-    masks: tuple[str, ...] = ("111111", "11001010011")
+    families: tuple[tuple[str, ...], ...] = (("111111", "11001010011"), ("11011",))
+    frequent: int = 4
+
+    def allowed(self, window: Column) -> Column:
+        """How many words of a window of this length may be replaced."""
+        return F.floor(window * self.substitutions / self.window)
+
+    def masks_for(self, window: int) -> tuple[str, ...]:
+        """The first family that is sure to hit such a window, or else the longest sure run."""
+        allowed = window * self.substitutions // self.window
+        for masks in self.families:
+            placements = [
+                {shift + i for i, bit in enumerate(mask) if bit == "1"}
+                for mask in masks
+                for shift in range(window - len(mask) + 1)
+            ]
+            choices = combinations(range(window), allowed)
+            if all(any(ones.isdisjoint(replaced) for ones in placements) for replaced in choices):
+                return masks
+        return ("1" * (window // (allowed + 1)),)
 
 
 def _plain_words(text: Column) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    return F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0)
 
 
-def _seeds(texts: DataFrame, masks: tuple[str, ...], whole_only: bool = False) -> DataFrame:
-    """For each of the ``words`` and each mask, the text's ``key``, ``position`` and ``seed``."""
-    words, position = F.col("words"), F.col("position")
+def _seeds(texts: DataFrame, masks: Sequence[str], reach: int) -> DataFrame:
+    """Add each ``position`` in the ``words``, and the ``seed`` of each ``mask`` that fits there.
+
+    The words are padded with ``reach`` empty ones at both ends.
+    """
+    words, position, padding = F.col("words"), F.col("position"), F.array_repeat(F.lit(""), reach)
 
     def seed(mask: str) -> Column:
-        under_ones = [F.get(words, position + i) for i, bit in enumerate(mask) if bit == "1"]
-        hashed = F.xxhash64(F.lit(masks.index(mask)), *under_ones)
-        return F.when(position + len(mask) <= F.size(words), hashed) if whole_only else hashed
+        ones = [F.get(words, position + reach + i) for i, bit in enumerate(mask) if bit == "1"]
+        fits = position + len(mask) + 2 * reach <= F.size(words)
+        return F.when(fits, F.xxhash64(F.lit(int(mask, 2)), *ones))
+
+    padded = texts.withColumn("words", F.concat(padding, words, padding))
+    placed = padded.withColumn("position", F.explode(indexes(F.size(words) - 2 * reach)))
+    seeds = placed.select("*", F.posexplode(F.array(*map(seed, masks))).alias("mask", "seed"))
+    return seeds.where("seed IS NOT NULL")
+
+
+def _with_surroundings(seeds: DataFrame, reach: int) -> DataFrame:
+    """Replace ``words`` by 16-bit hashes of those ``around`` the position; null beyond the text."""
+    near = F.slice("words", F.col("position") + 1, 2 * reach + 1)
+    # Exploding one value makes Spark cut the slice before it copies the row, and not all words.
+    sliced = seeds.withColumn("around", F.explode(F.array(near))).drop("words", "mask")
+    hashes = "transform(around, word -> IF(word = '', NULL, smallint(hash(word) >> 16)))"
+    return sliced.withColumn("around", F.expr(hashes))
+
+
+def _extensions() -> Column:
+    """The seed together with each word around it."""
+    return F.expr("""array_compact(transform(
+        around, (word, offset) -> IF(word IS NULL, NULL, xxhash64(seed, offset, word))))""")
 
-    positions = indexes(F.size(words) - min(map(len, masks)) + 1)
-    return texts.select("key", "words", F.explode(positions).alias("position")).select(
-        "key", "position", F.explode(F.array(*map(seed, masks))).alias("seed")
+
+def _postings(places: DataFrame, matching: Matching) -> DataFrame:
+    """The items' seeds under a ``token``: the seed itself or, if it is frequent, its extensions.
+
+    An overlap agrees with a place in ``needed`` of the words around it. So one of them is left
+    when the ``needed`` - 1 most common extensions are dropped.
+    """
+    counted = join_summary(places, places.groupBy("seed").count(), ["seed"])
+    is_frequent = F.col("count") > matching.frequent
+    extended = counted.where(is_frequent).withColumn("token", F.explode(_extensions()))
+    common_first = Window.partitionBy("key", "position", "seed").orderBy(F.desc("count"), "token")
+    rarest = (
+        join_summary(extended.drop("count"), extended.groupBy("token").count(), ["token"])
+        .withColumn("rarity", F.row_number().over(common_first))
+        .where("rarity >= needed")
+    )
+    plain = counted.where(~is_frequent).withColumn("token", F.col("seed"))
+    return plain.unionByName(rarest.drop("rarity")).selectExpr(
+        "token", "key AS item", "position AS item_position", "around AS item_around", "needed"
     )
 
 
-def _hits(docs: DataFrame, item_seeds: DataFrame, matching: Matching) -> DataFrame:
-    """The ways to lay an item on a document, by ``shift``, with the first and last hit."""
+def _hits(steps: Steps, docs: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
+    """Pair each place in a document with the places in items that are posted under its tokens."""
+    reach = matching.window - 1
+    windows = [window for (window,) in items.select("window").distinct().collect()]
+    families = {window: matching.masks_for(window) for window in windows or [matching.window]}
+    masks = sorted({mask for family in families.values() for mask in family})
+    uses = (f"(window = {n} AND mask = {masks.index(m)})" for n in families for m in families[n])
+    needed = F.col("window") - matching.allowed(F.col("window"))
+    places = _with_surroundings(_seeds(items, masks, reach).where(" OR ".join(uses)), reach)
+    places = steps.store(places.withColumn("needed", needed))
+    postings = steps.store(_postings(places, matching))
+
+    known = postings.select("token").union(places.select("seed"))
+    bloom = BloomFilter.of(known, "token", known.count(), _FILTER_BITS)
+    bloom = replace(bloom, blocks=steps.store(bloom.blocks))
     texts = docs.select(row_key().alias("key"), _plain_words(whole_text()).alias("words"))
-    return (
-        _seeds(texts, matching.masks)
-        .join(F.broadcast(item_seeds), "seed")
-        .groupBy("key", "item", (F.col("position") - F.col("item_position")).alias("shift"))
-        .agg(F.min("item_position").alias("first"), F.max("item_position").alias("last"))
-    )
+    suspects = _with_surroundings(bloom.sieve(_seeds(texts, masks, reach), "seed"), reach)
+    offers = suspects.withColumn("token", F.explode(F.array_prepend(_extensions(), F.col("seed"))))
+    return bloom.sieve(offers, "token").join(postings, "token")
 
 
-def _alignments(
-    docs: DataFrame, benchmark: DataFrame, matching: Matching, block_seeds: int
-) -> DataFrame:
+def _alignments(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
     """Per document ``key``, the excerpts of items around its hits and where each starts."""
     with Steps(docs.sparkSession) as steps:
         items = benchmark.select(
             F.col("item_id").cast("long").alias("item_id"),
             _plain_words(whole_text()).alias("words"),
         )
-        items = items.where(F.size("words") >= matching.shortest_item).distinct()
+        window = F.least(F.size("words"), F.lit(matching.window))
+        items = items.where("size(words) > 0").distinct().withColumn("window", window)
         items = steps.store_numbered(items, "key")
-        seeds = _seeds(items, matching.masks, whole_only=True).where(F.col("seed").isNotNull())
-        seeds = steps.store(seeds.toDF("item", "item_position", "seed"))
-
-        # Only one block of seeds is broadcast at a time, so the corpus's seeds are never shuffled.
-        n_blocks = max(1, math.ceil(seeds.count() / block_seeds))
-        block = F.pmod(F.xxhash64("item", "item_position"), F.lit(n_blocks))
-        hits = [
-            steps.store(_hits(docs, seeds.where(block == n), matching)) for n in range(n_blocks)
-        ]
-        hits = reduce(DataFrame.unionByName, hits).groupBy("key", "item", "shift")
-        hits = hits.agg(F.min("first").alias("first"), F.max("last").alias("last"))
+
+        offsets = range(2 * matching.window - 1)
+        agreeing = " + ".join(f"IF(around[{i}] = item_around[{i}], 1, 0)" for i in offsets)
+        hits = (
+            _hits(steps, docs, items, matching)
+            .where(f"{agreeing} >= needed")
+            .groupBy("key", "item", (F.col("position") - F.col("item_position")).alias("shift"))
+            .agg(F.min("item_position").alias("first"), F.max("item_position").alias("last"))
+        )
 
         begin = F.greatest(F.col("first") - matching.window, F.lit(0))
         alignment = F.struct(
             "item_id",
             (begin + F.col("shift")).alias("start"),
             F.slice("words", begin + 1, F.col("last") + matching.window - begin).alias("excerpt"),
-            F.least(F.size("words"), F.lit(matching.window)).alias("window"),
+            "window",
         )
         aligned = hits.join(items.withColumnRenamed("key", "item"), "item")
         return store_result(
@@ -109,7 +190,7 @@ def _verify(text: Column, alignments: Column, matching: Matching) -> Column:
     def overlaps(words: Column) -> Column:
         def overlap(alignment: Column) -> Column:
             start, window = alignment.start, alignment["window"]
-            allowed = F.when(window == matching.window, matching.substitutions).otherwise(0)
+            allowed = matching.allowed(window)
 
             def close_windows(same: Column) -> Column:
                 def is_close(i: Column) -> Column:
@@ -139,36 +220,25 @@ def _verify(text: Column, alignments: Column, matching: Matching) -> Column:
     return F.when(alignments.isNull(), none).otherwise(let(_plain_words(text), overlaps))
 
 
-def _with_overlaps(
-    docs: DataFrame, benchmark: DataFrame, matching: Matching, block_seeds: int
-) -> DataFrame:
-    alignments = _alignments(docs, benchmark, matching, block_seeds)
+def _with_overlaps(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
     overlaps = _verify(F.col("row.text"), F.col("alignments"), matching)
-    joined = keyed_rows(docs, row_key()).join(alignments, "key", "left")
+    joined = keyed_rows(docs, row_key()).join(_alignments(docs, benchmark, matching), "key", "left")
     return joined.select("key", "row", overlaps.alias("overlaps"))
 
 
 def find_overlaps(
-    docs: DataFrame,
-    benchmark: DataFrame,
-    matching: Matching = Matching(),
-    block_seeds: int = 2_000_000,
+    docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
 ) -> DataFrame:
     """Return each ``doc_id`` with its ``overlaps``: the ``item_id``, ``start`` and ``end`` word.
 
-    ``benchmark`` has ``item_id`` and ``text``. Its seeds, two per word, are broadcast in blocks of
-    about ``block_seeds``, and the documents are read once per block.
+    ``benchmark`` has ``item_id`` and ``text``, and may be of any size.
     """
-    found = _with_overlaps(docs.select("doc_id", "text"), benchmark, matching, block_seeds)
+    found = _with_overlaps(docs.select("doc_id", "text"), benchmark, matching)
     return found.select("key.doc_id", "overlaps")
 
 
 def drop_contaminated(
-    docs: DataFrame,
-    benchmark: DataFrame,
-    matching: Matching = Matching(),
-    block_seeds: int = 2_000_000,
+    docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
 ) -> DataFrame:
     """Return the rows that overlap no item of the benchmark."""
-    found = _with_overlaps(docs, benchmark, matching, block_seeds)
-    return found.where(F.size("overlaps") == 0).select("row.*")
+    return _with_overlaps(docs, benchmark, matching).where("size(overlaps) = 0").select("row.*")

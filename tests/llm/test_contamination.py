@@ -9,19 +9,21 @@ import numpy as np
 import pytest
 from numpy.lib.stride_tricks import sliding_window_view
 
-from sheetdock.llm import jobs
+from sheetdock.llm import contamination, jobs
 from sheetdock.llm.contamination import Matching, drop_contaminated, find_overlaps
 from tests.llm.corpus import bag, documents, odd_rows, prose, sample_dir, sample_rows
 
 
 def codes(text):
-    return np.array([hash(word) for word in re.findall(r"[^\W_]+", (text or "").lower())], np.int64)
+    spaced = re.sub("[ぁ-鿿]", r" \g<0> ", (text or "").lower())
+    return np.array([hash(word) for word in re.findall(r"[^\W_]+", spaced)], np.int64)
 
 
 def overlaps(text, item):
-    if len(item) < 8 or np.isin(item, text).sum() < min(len(item), 11):
+    window = min(len(item), 13)
+    allowed = 2 * window // 13
+    if not np.isin(item, text).sum() >= window - allowed > 0:
         return False
-    window, allowed = (13, 2) if len(item) >= 13 else (len(item), 0)
     places = sliding_window_view(np.pad(text, window), window)
     return any(
         ((places != w).sum(axis=1) <= allowed).any() for w in sliding_window_view(item, window)
@@ -39,20 +41,22 @@ def benchmark(spark, items):
     return spark.createDataFrame(items, "item_id bigint, text string")
 
 
-def test_some_mask_fits_between_any_two_replacements():
-    matching = Matching()
-    for replaced in combinations(range(matching.window), matching.substitutions):
-        assert any(
-            all(shift + i not in replaced for i, bit in enumerate(mask) if bit == "1")
-            for mask in matching.masks
-            for shift in range(matching.window - len(mask) + 1)
-        )
+@pytest.mark.parametrize("matching", [Matching(), Matching(window=10, substitutions=3)])
+def test_in_every_window_some_mask_fits_between_the_replacements(matching):
+    for window in range(1, matching.window + 1):
+        allowed = window * matching.substitutions // matching.window
+        for replaced in combinations(range(window), allowed):
+            assert any(
+                all(shift + i not in replaced for i, bit in enumerate(mask) if bit == "1")
+                for mask in matching.masks_for(window)
+                for shift in range(window - len(mask) + 1)
+            )
 
 
-@pytest.mark.parametrize("block_seeds", [2_000_000, 300])
-def test_overlaps_are_those_of_all_alignments(spark, block_seeds):
+@pytest.mark.parametrize("matching", [Matching(), Matching(frequent=0)], ids=["plain", "extended"])
+def test_overlaps_are_those_of_all_alignments(spark, matching):
     rng = random.Random(5)
-    items = [(i, prose(i, size)) for i, size in enumerate([7, 8, 12, 13, 14, 40, 200])]
+    items = [(i, prose(i, size)) for i, size in enumerate([7, 8, 12, 13, 14, 40, 200, 1, 3, 5, 6])]
     items += [items[4], (None, prose(50, 20)), (20, None), (21, ""), (22, prose(5, 25))]
     rows = odd_rows()
     for doc_id in range(400):
@@ -63,7 +67,7 @@ def test_overlaps_are_those_of_all_alignments(spark, block_seeds):
         rows.append(
             (doc_id, f"{prose(doc_id + 99, doc_id % 4)} {leak} {prose(doc_id + 999, doc_id % 3)}")
         )
-    found = find_overlaps(documents(spark, rows), benchmark(spark, items), block_seeds=block_seeds)
+    found = find_overlaps(documents(spark, rows), benchmark(spark, items), matching)
     found = Counter(
         (row.doc_id, frozenset(o.item_id for o in row.overlaps)) for row in found.collect()
     )
@@ -71,6 +75,40 @@ def test_overlaps_are_those_of_all_alignments(spark, block_seeds):
     assert 100 < sum(bool(item_ids) for _, item_ids in found) < 300
 
 
+def test_short_and_unspaced_items_are_found(spark):
+    riddle = "小明有五个苹果，他吃了两个，又买了三个，现在有几个？"
+    twelve = "How many moons does the fourth planet of our solar system have?"
+    items = benchmark(spark, [(1, "What is the capital city of France?"), (2, riddle), (3, twelve)])
+    texts = {
+        "Quiz: what is the capital city of France": [1],
+        "What is the capital of Spain?": [],
+        f"今天的作业{riddle}请认真回答": [2],
+        riddle.replace("五", "六").replace("，", ""): [2],
+        "小明有一个妹妹，现在有几岁？": [],
+        twelve.replace("fourth", "fifth"): [3],
+        twelve.replace("fourth", "fifth").replace("moons", "rings"): [],
+    }
+    found = find_overlaps(documents(spark, list(enumerate(texts))), items).orderBy("doc_id")
+    assert [ids for (ids,) in found.select("overlaps.item_id").collect()] == list(texts.values())
+
+
+def test_a_shared_stem_does_not_pair_every_document_with_every_item(spark, monkeypatch):
+    pairs, find_hits = [], contamination._hits
+
+    def counting(*arguments):
+        hits = find_hits(*arguments)
+        pairs.append(hits.count())
+        return hits
+
+    monkeypatch.setattr(contamination, "_hits", counting)
+    stem = "which of the following is the most likely"
+    items = [(i, f"{stem} {prose(i, 12, 10**6)}") for i in range(1000)]
+    rows = [(i, f"{prose(2000 + i, 9)} {stem} {prose(3000 + i, 9)}") for i in range(500)]
+    found = find_overlaps(documents(spark, [*rows, (-1, items[5][1])]), benchmark(spark, items))
+    assert bag(found.selectExpr("doc_id", "explode(overlaps.item_id)")) == {(-1, 5): 1}
+    assert pairs[0] < 2000
+
+
 def test_an_overlap_is_located_and_its_document_dropped(spark):
     item = prose(1, 30)
     docs = documents(
