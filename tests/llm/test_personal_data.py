@@ -70,6 +70,9 @@ def test_checksums_and_context_decide_on_the_further_kinds(spark):
     expected = {
         "pay to GB82 WEST 1234 5698 7654 32 now": "pay to [IBAN] now",
         "pay to GB83 WEST 1234 5698 7654 32 now": None,
+        "BE68 5390 0754 7034 BIC GKCCBEBB": "[IBAN] BIC GKCCBEBB",
+        "ES9121000418450200051332 EUR 1200": "[IBAN] EUR 1200",
+        "BE68 5390 0754 7034 DE89 3704 0044 0532 0130 00": "[IBAN] [IBAN]",
         "my SSN is 219-09-9999": "my SSN is [SSN]",
         "part 219-09-9999": None,
         "SSN 000-09-9999": None,
