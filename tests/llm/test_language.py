@@ -1,15 +1,17 @@
 """Language identification, by its accuracy on documents it hasn't learned from."""
 
+import math
 import random
 import zlib
 from collections import Counter
 from dataclasses import replace
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 
 from sheetdock.llm import jobs
-from sheetdock.llm.language import codewords, identify, train
+from sheetdock.llm.language import TYPICAL_LOGIT, codewords, identify, train
 from tests.llm.corpus import bag, documents, odd_rows, sample_dir, sample_rows
 
 
@@ -56,6 +58,28 @@ def test_the_whole_text_counts_and_a_blend_is_ambiguous(spark, model):
     assert blend.ambiguous and blend.score < late.score
 
 
+def test_weights_losses_and_scores_are_those_of_a_plain_decoder(spark):
+    rows = [(i, speak(f"l{i % 4}", i, 1 + i % 3), f"l{i % 4}") for i in range(200)]
+    docs = documents(spark, rows)
+    fitted = train(docs)
+    logits = fitted.logits(pa.array(text for _, text, _ in rows)).tolist()
+    words, weights = dict(zip(fitted.languages, fitted.code.tolist())), {}
+    for language, word in words.items():
+        own = [bits for bits, row in zip(logits, rows) if row[2] == language]
+        right = [1 + sum(bits[i] * sign > 0 for bits in own) for i, sign in enumerate(word)]
+        weights[language] = [n / sum(right) for n in right]
+    assert any(len(set(of_bits)) > 1 for of_bits in weights.values())
+
+    def loss(bits, language):
+        terms = zip(weights[language], words[language], bits)
+        return sum(weight * math.log1p(math.exp(-sign * bit)) for weight, sign, bit in terms)
+
+    for row, bits in zip(identify(docs, fitted).orderBy("doc_id").collect(), logits, strict=True):
+        (least, language), (second, _), *_ = sorted((loss(bits, name), name) for name in words)
+        assert (row.lang_pred, row.score) == (language, pytest.approx(math.exp(-least), rel=1e-4))
+        assert row.ambiguous == (second - least < TYPICAL_LOGIT / 4)
+
+
 def test_odd_rows(spark, model):
     rows = [*odd_rows(), (1, "12 + 3 = 15 😀")]
     predicted = identify(documents(spark, rows), model).collect()
