@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from sheetdock.llm import jobs
+from sheetdock.plans.registry import options_of, summary_of
 from sheetdock.session import build_session
 
 
@@ -15,13 +16,17 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="python -m sheetdock.llm", description=__doc__)
     commands = parser.add_subparsers(dest="job", required=True)
     for job in jobs.ALL:
-        command = commands.add_parser(job.__name__, help=job.__doc__.replace("%", "%%"))
-        command.add_argument("data_dir", help="folder of documents.parquet and benchmark.parquet")
+        summary = summary_of(job).replace("%", "%%")
+        command = commands.add_parser(job.__name__, help=summary, description=job.__doc__)
+        command.add_argument("data_dir", help="folder of the input tables, each as <name>.parquet")
         command.add_argument("out", help="new folder for the result")
+        for option in options_of(job):
+            command.add_argument(f"--{option}", help=f"folder of the {option}; default: a new one")
         command.set_defaults(run=job)
     args = parser.parse_args(argv)
     spark = SparkSession.getActiveSession() or build_session()
-    args.run(spark, args.data_dir).write.parquet(args.out)
+    folders = {option: getattr(args, option) for option in options_of(args.run)}
+    args.run(spark, args.data_dir, **folders).write.parquet(args.out)
 
 
 if __name__ == "__main__":

@@ -24,6 +24,7 @@ from sheetdock.llm.near_duplicates import group_near_duplicates
 from sheetdock.llm.neighbours import Search, VectorIndex
 from sheetdock.llm.repeated_bytes import remove_repeated_bytes
 from sheetdock.llm.repeated_words import remove_repeated_words
+from sheetdock.llm.steps import write_table
 from sheetdock.llm.token_shards import Encoding, TokenShards
 from sheetdock.llm.vocabularies import Vocabulary
 from sheetdock.scratch import new_folder
@@ -67,11 +68,11 @@ def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
-def token_files(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def token_files(spark: SparkSession, data_dir: str, shards: str | None = None) -> DataFrame:
     """Write the corpus as token ids, by default into the shared folder, and read it back."""
     docs = read_documents(spark, data_dir)
-    shards = TokenShards.write(docs, training_encoding(), out or new_folder(spark, "tokens"))
-    return shards.documents(with_ids=False)
+    written = TokenShards.write(docs, training_encoding(), shards or new_folder(spark, "tokens"))
+    return written.documents(with_ids=False)
 
 
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,8 +118,13 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_rules(spark: SparkSession, data_dir: str, ledger: str | None = None) -> DataFrame:
-    """Build the quality ledger and judge it by the base policy and by the one for web text."""
-    entries = quality.build_ledger(read_documents(spark, data_dir), ledger)
+    """Build the quality ledger and judge it by the base policy and by the one for web text.
+
+    The folder ``ledger`` gets the tables ``entries`` and ``ablations``: what each rule costs.
+    """
+    ledger = ledger or new_folder(spark, "quality")
+    entries = quality.build_ledger(read_documents(spark, data_dir), f"{ledger}/entries")
+    write_table(quality.ablations(entries, quality.WEB_POLICY), f"{ledger}/ablations")
     return quality.apply_policy(entries, quality.WEB_POLICY).select(
         "doc_id",
         "n_words",
@@ -145,7 +151,8 @@ def cached_token_counts(spark: SparkSession, data_dir: str, cache: str | None =
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plan a mix as large as the corpus in which the sources weigh 5, 2 and 1 in turn."""
     docs = read_documents(spark, data_dir)
-    plan = mixing.plan_mix(docs, mixing.cyclic_weights(docs, SOURCE_WEIGHTS))
+    weights = mixing.cyclic_weights(docs, SOURCE_WEIGHTS)
+    plan = mixing.plan_mix(docs, weights, mixing.Recipe(in_part=True))
     return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 

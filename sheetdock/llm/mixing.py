@@ -3,8 +3,9 @@
 Each source is a queue of its documents in a seeded random order, which it may go through several
 times. A document's virtual finish time is the words its source has sent by its end, divided by the
 source's target. All queues are sorted together by that time and cut where the budget is spent. So
-every prefix of the mix holds the sources in proportion, and a source misses its target by about a
-document. Documents are taken whole.
+every prefix of the mix holds the sources in proportion. If documents are taken whole, a source
+misses its target by about a document. Taking the one in service at the cut in part, it meets its
+target to a few words.
 
 A document's size is its number of words; one without words, or with a null text, is never taken. A
 null source is a source like any other. Repeated rows are separate documents. Ties are broken by
@@ -21,17 +22,23 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sheetdock.functions.sql import quoted
 from sheetdock.llm.columns import WORD, keyed_rows, row_key, whole_text
 from sheetdock.llm.steps import Steps, store_result, total_of
+from sheetdock.operators.joins import join_summary
 
 
 @dataclass(frozen=True)
 class Recipe:
-    """The mix has ``budget_share`` of the corpus's words, and no source over ``max_epochs``."""
+    """The mix has ``budget_share`` of the corpus's words, and no source over ``max_epochs``.
+
+    With ``in_part``, the last document of each source is taken only as far as its target reaches.
+    """
 
     budget_share: float = 1.0
     max_epochs: int = 3
     seed: int = 0
+    in_part: bool = False
 
 
 def _queue() -> Column:
@@ -39,6 +46,17 @@ def _queue() -> Column:
     return F.struct(F.col("source").cast("string").alias("source"))
 
 
+def _identity(docs: DataFrame) -> Column:
+    """Equal for two rows only if they agree in all columns."""
+    others = F.struct(*(quoted(name) for name in docs.columns if name != "text"))
+    return F.struct(row_key().alias("doc"), F.xxhash64(F.to_json(others)).alias("others"))
+
+
+def _lot(recipe: Recipe) -> Column:
+    """A document's place in the shuffled queue of its source."""
+    return F.xxhash64(F.lit(recipe.seed), "key.doc")
+
+
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """Give the sources, in code point order and null last, the weights of ``cycle`` in turn."""
     with Steps(docs.sparkSession) as steps:
@@ -68,9 +86,9 @@ def _targets(sources: DataFrame, budget: int, max_epochs: int) -> DataFrame:
 def _schedule(
     steps: Steps, docs: DataFrame, weights: DataFrame, recipe: Recipe
 ) -> tuple[DataFrame, DataFrame]:
-    """Return the numbered documents with their targets, and one row for each that is drawn."""
+    """Return the numbered documents with their targets, and the ``words`` of each draw."""
     size = F.regexp_count(whole_text(), F.lit(WORD)).cast("long")
-    sized = docs.select(row_key().alias("key"), _queue().alias("queue"), size.alias("size"))
+    sized = docs.select(_identity(docs).alias("key"), _queue().alias("queue"), size.alias("size"))
     sized = steps.store_numbered(sized, "row_no")
     weights = weights.groupBy(_queue().alias("queue")).agg(F.sum("weight").alias("weight"))
     sources = sized.groupBy("queue").agg(F.sum("size").alias("source_size"))
@@ -79,17 +97,23 @@ def _schedule(
     budget = round(recipe.budget_share * total_of(sources, "source_size"))
     targets = _targets(sources, budget, recipe.max_epochs)
 
-    shuffled = sized.where("size > 0").withColumn("lot", F.xxhash64(F.lit(recipe.seed), "key"))
-    queued = steps.running_total(shuffled, "size", ["lot", "row_no"], per=["queue"])
-    sent = F.col("epoch") * F.col("source_size") + F.col("total")
+    shuffled = sized.where("size > 0").withColumn("lot", _lot(recipe))
+    queued = steps.running_total(shuffled, "size", ["lot", "key.others", "row_no"], per=["queue"])
+    before = F.col("epoch") * F.col("source_size") + F.col("total") - F.col("size")
+    due = F.round("target").cast("long") - before
+    words = F.least("size", due) if recipe.in_part else F.col("size")
     offered = (
         queued.join(targets.where("target > 0"), "queue")
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(recipe.max_epochs - 1))))
-        .select("row_no", "key", "queue", "size", "lot", (sent / F.col("target")).alias("finish"))
+        .withColumns({"words": words, "finish": (before + words) / F.col("target")})
+        .where("words > 0")
+        .select("row_no", "key", "queue", "size", "words", "lot", "finish")
     )
-    merged = steps.running_total(steps.store(offered), "size", ["finish", "lot", "queue"])
-    position = F.col("total") - F.col("size")
-    drawn = merged.where(F.col("total") <= budget).withColumn("position", position)
+    merged = steps.running_total(steps.store(offered), "words", ["finish", "lot", "queue"])
+    placed = merged.withColumn("position", F.col("total") - F.col("words"))
+    if recipe.in_part:
+        placed = placed.withColumn("words", F.least("words", budget - F.col("position")))
+    drawn = placed.where(f"words > 0 AND position + words <= {budget}")
     return sized.join(targets, "queue"), drawn
 
 
@@ -98,14 +122,14 @@ def plan_mix(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) ->
 
     ``weights`` has ``source`` and ``weight``; a source without a positive weight is left out.
     Returns ``doc_id``, ``source``, ``size``, ``source_size``, the source's ``target``, ``copies``
-    and ``taken``, which is copies times size.
+    and the words ``taken`` in them all.
     """
     with Steps(docs.sparkSession) as steps:
-        sized, drawn = _schedule(steps, docs, weights, recipe)
-        copies = drawn.groupBy("row_no").agg(F.count("*").alias("copies"))
-        plan = sized.join(copies, "row_no", "left").fillna({"copies": 0})
-        plan = plan.select("key.doc_id", "queue.source", "size", "source_size", "target", "copies")
-        return store_result(plan.withColumn("taken", F.col("size") * F.col("copies")))
+        sized, drawn = _schedule(steps, docs.select("doc_id", "text", "source"), weights, recipe)
+        taken = drawn.groupBy("row_no").agg(F.expr("count(*) copies"), F.expr("sum(words) taken"))
+        plan = sized.join(taken, "row_no", "left").fillna({"copies": 0, "taken": 0})
+        figures = ["size", "source_size", "target", "copies", "taken"]
+        return store_result(plan.select("key.doc.doc_id", "queue.source", *figures))
 
 
 def draw_mix(
@@ -113,14 +137,37 @@ def draw_mix(
 ) -> DataFrame:
     """Return the mix itself: each row of ``docs`` as many times as it is taken.
 
-    If ``position`` names a column, it gets the number of words before the row in the mix. Of rows
-    that agree in id, text and source, one stands for all.
+    A text that is taken in part ends after its last taken word. If ``position`` is given, a column
+    of that name is added or replaced, with the number of words before the row in the mix.
     """
     with Steps(docs.sparkSession) as steps:
         _, drawn = _schedule(steps, docs, weights, recipe)
-        drawn = store_result(drawn.select(F.struct("key", "queue").alias("key"), "position"))
-    rows = keyed_rows(docs, F.struct(row_key().alias("key"), _queue().alias("queue")))
-    mixed = rows.dropDuplicates(["key"]).join(drawn, "key")
+        drawn = store_result(drawn.select("key", "size", "words", "position"))
+    mixed = keyed_rows(docs, _identity(docs)).dropDuplicates(["key"]).join(drawn, "key")
+    row = F.col("row")
+    if recipe.in_part:
+        part = F.regexp_substr(row.text, F.format_string(r"(?:\s*+\S++){%d}+", "words"))
+        row = row.withField("text", F.when(F.expr("words < size"), part).otherwise(row.text))
     if position:
-        mixed = mixed.withColumn("row", F.col("row").withField(position, F.col("position")))
-    return mixed.select("row.*")
+        row = row.withField(quoted(position), F.col("position"))
+    return mixed.select(row.alias("row")).select("row.*")
+
+
+def with_finish_times(mix: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
+    """Put a drawn mix that has lost its order, as a table does, back into a fair one.
+
+    Returns every row's ``doc_id``, ``text`` and ``finish``: the share of its source's bytes that
+    has been sent by its end. Sorted by that, every prefix holds the sources in proportion, and a
+    document comes again only after all others of its source.
+    """
+    docs, size = mix.select("doc_id", "text", "source"), F.octet_length(whole_text()) + 1
+    sized = docs.select(_identity(docs).alias("key"), _queue().alias("queue"), size.alias("size"))
+    with Steps(mix.sparkSession) as steps:
+        copies = steps.store(sized.groupBy("key", "queue", "size").count())
+        epochs = copies.select("*", F.explode(F.sequence(F.lit(1), "count")).alias("epoch"))
+        queued = steps.running_total(epochs, "size", ["epoch", _lot(recipe)], per=["queue"])
+        sizes = epochs.groupBy("queue").agg(F.sum("size").alias("source_size"))
+        timed = join_summary(queued, sizes, ["queue"])
+        timed = store_result(timed.selectExpr("key", "total / source_size AS finish"))
+    rows = keyed_rows(docs, _identity(docs)).dropDuplicates(["key"])
+    return rows.join(timed, "key").select("row.doc_id", "row.text", "finish")

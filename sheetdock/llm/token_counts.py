@@ -2,8 +2,9 @@
 
 The cache is a Parquet table of ``(tokenizer, digest, n_tokens)``, partitioned by the tokenizer's
 digest. A run joins its texts' digests to it, encodes each distinct text that is missing once and
-appends the counts. An append that fails leaves nothing, and two runs that append the same digest
-do no harm.
+appends the counts. A Bloom filter of the run's digests is applied as the cache is read, so a small
+run shuffles only its own part of it. An append that fails leaves nothing, and two runs that append
+the same digest do no harm.
 
 A null text counts as empty. Every row gets a count, whatever its id. Texts are read whole however
 long they are, other columns are ignored, and an empty table gives an empty result.
@@ -22,6 +23,7 @@ from sheetdock.llm.arrays import in_chunks
 from sheetdock.llm.columns import doc_id, whole_text
 from sheetdock.llm.steps import Steps, store_result, write_table
 from sheetdock.llm.vocabularies import Vocabulary
+from sheetdock.operators.bloom import BloomFilter
 from sheetdock.operators.joins import join_summary
 from sheetdock.scratch import hadoop_path
 
@@ -65,15 +67,17 @@ def count_tokens(
 
     with Steps(spark) as steps:
         digests = steps.store(contents.drop("content"))
-        misses = digests.select("digest").distinct().join(cached_counts(), "digest", "left_anti")
-        misses = steps.store(misses)
+        wanted = BloomFilter.of(digests, "digest", digests.count())
+        known = wanted.sieve(cached_counts(), "digest")
+        misses = steps.store(digests.select("digest").distinct().join(known, "digest", "left_anti"))
         if not misses.isEmpty():
             # Few misses are broadcast and filter the scan; many meet the texts after deduplication.
             texts = contents.select("digest", "content").dropDuplicates(["digest"])
             texts = texts.join(misses, "digest", "left_semi")
             counts = texts.mapInArrow(partial(_encode, vocabulary=vocabulary), COUNTS)
             write_table(counts, partition, mode="append")
-        counts = cached_counts().groupBy("digest").agg(F.min("n_tokens").alias("n_tokens"))
+        known = wanted.sieve(cached_counts(), "digest")
+        counts = known.groupBy("digest").agg(F.min("n_tokens").alias("n_tokens"))
         counts = counts.join(misses.withColumn("missed", F.lit(True)), "digest", "left")
         was_cached = F.col("missed").isNull().alias("was_cached")
         counted = join_summary(digests, counts, ["digest"])

@@ -1,6 +1,6 @@
 """A corpus as token ids, in shards that can be searched without being decoded.
 
-Documents are range-partitioned by id, so the shards in order hold them in ascending order. Each
+Documents are range-partitioned by id or another column, so the shards hold them in that order. Each
 shard is one file under ``shards``, laid out as :mod:`sheetdock.llm.wavelet` says, and the table
 ``manifest`` gives each shard's first position in the corpus. Spark's own writer commits both, so a
 lost executor leaves no partial file and any file system will do.
@@ -198,13 +198,24 @@ class TokenShards:
 
     @classmethod
     def write(
-        cls, docs: DataFrame, encoding: Encoding, path: str, shard_tokens: int = 1 << 22
+        cls,
+        docs: DataFrame,
+        encoding: Encoding,
+        path: str,
+        shard_tokens: int = 1 << 22,
+        order_by: str | None = None,
     ) -> TokenShards:
-        """Encode all documents into the new folder ``path``, about ``shard_tokens`` to a file."""
+        """Encode all documents into the new folder ``path``, about ``shard_tokens`` to a file.
+
+        They are sorted by the column ``order_by``, if one is named, and then by id.
+        """
         encoding.check()
         shards = cls(docs.sparkSession, path)
+        columns = [doc_id().alias("doc_id"), whole_text().alias("text")]
         order = [F.col("doc_id").asc_nulls_last(), F.xxhash64("text")]
-        texts = docs.select(doc_id().alias("doc_id"), whole_text().alias("text"))
+        if order_by:
+            columns, order = [*columns, F.col(order_by).alias("place")], ["place", *order]
+        texts = docs.select(*columns)
         build = partial(_build_shards, encoding=encoding, shard_tokens=shard_tokens)
         cores = shards.spark.sparkContext.defaultParallelism
         waves = 1 + total_of(texts, F.octet_length("text")) // (cores * TASK_BYTES)

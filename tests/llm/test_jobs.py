@@ -8,7 +8,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from sheetdock.llm import jobs
+from sheetdock.llm import jobs, token_counts
 from sheetdock.llm.__main__ import main
 from sheetdock.llm.steps import Steps
 from sheetdock.llm.token_shards import TokenShards
@@ -72,6 +72,22 @@ def test_tasks_that_fail_once_change_nothing(spark, tmp_path):
     assert bag(calm) == bag(retried)
 
 
-def test_the_command_writes_the_result(spark, tmp_path):
-    main(["quality_rules", sample_dir(), str(tmp_path / "out")])
-    assert spark.read.parquet(str(tmp_path / "out")).count() == len(sample_rows())
+def test_the_command_writes_the_result_and_the_ledger(spark, tmp_path):
+    main(["quality_rules", sample_dir(), f"{tmp_path}/out", "--ledger", f"{tmp_path}/ledger"])
+    result, entries, ablations = (
+        spark.read.parquet(f"{tmp_path}/{name}")
+        for name in ("out", "ledger/entries", "ledger/ablations")
+    )
+    assert result.count() == entries.count() == len(sample_rows())
+    alone = result.where("NOT kept AND failed_rules NOT LIKE '%,%'").groupBy("failed_rules").count()
+    assert bag(ablations.where("in_policy AND n_decided > 0"), "rule", "n_decided") == bag(alone)
+
+
+def test_a_second_count_with_the_same_cache_encodes_nothing(spark, tmp_path, monkeypatch):
+    def count(out: str):
+        main(["cached_token_counts", sample_dir(), out, "--cache", f"{tmp_path}/cache"])
+        return bag(spark.read.parquet(out))
+
+    first = count(f"{tmp_path}/first")
+    monkeypatch.delattr(token_counts, "_encode")
+    assert count(f"{tmp_path}/second") == first
