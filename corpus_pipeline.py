@@ -2,11 +2,14 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables, and
 works on all that the stage before it kept. All but the last return the columns they were given.
-Null, empty and repeated rows are treated as each stage's operator says.
+Every stage reads whole texts however long they are, passes other columns on unchanged whatever they
+are called, and turns an empty table into an empty one.
 """
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,28 +21,49 @@ from sheetdock.scratch import new_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that fail a rule for web text, null and empty ones among them."""
+    """Drop the documents that fail a rule for web text, null and empty ones among them.
+
+    Each row is judged by its text alone, so repeated rows stay or go together.
+    """
     return quality.keep_accepted(docs, quality.WEB_POLICY)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of documents that share 80 % of their five-word shingles."""
+    """Keep the first of each group of documents that share 80 % of their five-word shingles.
+
+    The first has the smallest id, nulls last, and of equal ids the smallest hash of its text. Of
+    rows equal in id and text one stays. Texts without words are otherwise like no other.
+    """
     return near_duplicates.drop_near_duplicates(docs, Similarity(threshold=0.8, shingle_words=5))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the benchmark."""
+    """Drop the documents that hold a passage of the benchmark.
+
+    Null and empty texts stay, and repeated rows stay or go together.
+    """
     return contamination.drop_contaminated(docs, jobs.read_benchmark(spark, sf_dir))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw as many words as are left, by the sources' weights. A row may come up to three times."""
+    """Draw as many words as are left, by the sources' weights. A row may come up to three times.
+
+    Texts are taken whole, and those without words never. A null source is a source, repeated rows
+    are separate documents, and ties are broken by hashes, so a rerun draws the same.
+    """
     return mixing.draw_mix(docs, mixing.cyclic_weights(docs, jobs.SOURCE_WEIGHTS))
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write every row's token ids into the shared folder, and say where each can be found."""
-    shards = TokenShards.write(docs, jobs.training_encoding(), new_folder(spark, "tokens"))
+    """Write every row's token ids into the shared folder, and say where each can be found.
+
+    They come in the order of a fair queue, so a model that stops early has still seen the sources
+    in proportion. A null or empty text has only its end id, and repeated rows lie far apart.
+    """
+    encoding, folder = jobs.training_encoding(), new_folder(spark, "tokens")
+    with Steps(spark) as steps:
+        timed = steps.store(mixing.with_finish_times(docs))
+        shards = TokenShards.write(timed, encoding, folder, order_by="finish")
     return shards.documents(with_ids=False).withColumn("shards", F.lit(shards.path))
 
 
@@ -56,7 +80,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written as Parquet and read by the next."""
     docs = jobs.read_documents(spark, sf_dir)
     *filters, (_, last_stage) = STAGES
-    with Steps(spark) as steps:
+    with ExitStack() as tables:
         for _, stage in filters:
-            docs = steps.store(stage(spark, docs, sf_dir))
+            # A stage's input is removed as soon as its result is written.
+            with tables.pop_all():
+                docs = tables.enter_context(Steps(spark)).store(stage(spark, docs, sf_dir))
         return store_result(last_stage(spark, docs, sf_dir))
