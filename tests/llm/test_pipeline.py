@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
-from sheetdock.llm import jobs
+from sheetdock.llm import jobs, mixing
 from sheetdock.llm.steps import store_result
 from sheetdock.llm.token_shards import TokenShards
 from tests.llm.corpus import bag, documents, odd_rows, prose
@@ -41,9 +41,38 @@ def test_each_stage_removes_what_it_is_for(spark, tmp_path):
     assert bag(shards.documents(with_ids=False)) == bag(written.drop("shards"))
 
 
-@pytest.mark.parametrize("rows", [odd_rows(), []], ids=["odd", "empty"])
-def test_every_stage_takes_odd_and_empty_tables(spark, tmp_path, rows):
+def test_every_prefix_of_the_tokens_holds_the_sources_in_proportion(spark, tmp_path):
+    rows = [(i, prose(i, 50), "en", f"source{i // 40}") for i in range(120)]
+    written = corpus_pipeline.write_tokens(spark, documents(spark, rows + rows[:40]), str(tmp_path))
+    ids, seen = [row.doc_id for row in written.orderBy("start").collect()], Counter()
+    for doc_id in ids:
+        seen[doc_id // 40] += 1
+        assert all(abs(seen[s] - seen.total() * w / 4) < 2 for s, w in enumerate((2, 1, 1)))
+    assert sorted([doc_id for doc_id in ids if doc_id < 40][:40]) == list(range(40))
+
+
+def test_what_each_stage_makes_of_odd_rows(spark, tmp_path):
+    rows = odd_rows()
     folder = write_tables(spark, tmp_path, rows)
     docs = jobs.read_documents(spark, folder)
-    for _, stage in corpus_pipeline.STAGES:
-        assert (stage(spark, docs, folder).count() > 0) == bool(rows)
+    quality, near, clean, mix, tokens = (f(spark, docs, folder) for _, f in corpus_pipeline.STAGES)
+
+    def only(*places):
+        return bag(documents(spark, [rows[place] for place in places]))
+
+    assert bag(quality) == only(4, 5, 6, 7, 8, 10)
+    assert bag(near) in [only(0, 1, 2, 3, 4, 6, twin, 9, 10, 11) for twin in (7, 8)]
+    assert LEAK in rows[10][1][50_000:] and bag(clean) == only(*range(10), 11)
+    assert set(bag(mix)) <= set(only(3, 4, 6, 7, 8, 10, 11))
+    plan = mixing.plan_mix(docs, mixing.cyclic_weights(docs, jobs.SOURCE_WEIGHTS)).collect()
+    planned = Counter((row.doc_id, row.source) for row in plan for _ in range(row.copies))
+    assert planned and bag(mix, "doc_id", "source") == planned
+    ids = jobs.training_encoding().vocabulary.encoder()([row[1] or "" for row in rows])
+    counts = Counter((row[0], len(of_row) + 1) for row, of_row in zip(rows, ids))
+    assert bag(tokens, "doc_id", "n_tokens") == counts
+
+
+def test_every_stage_takes_an_empty_table(spark, tmp_path):
+    folder = write_tables(spark, tmp_path, [])
+    docs = jobs.read_documents(spark, folder)
+    assert all(stage(spark, docs, folder).isEmpty() for _, stage in corpus_pipeline.STAGES)
