@@ -38,6 +38,14 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
+def scoped_folder(spark: SparkSession, purpose: str) -> str:
+    """A new folder that goes with the :func:`scratch_scope` around the call, if there is one."""
+    folder, made = new_folder(spark, purpose), _made_in_scope.get()
+    if made is not None:
+        made.append(folder)
+    return folder
+
+
 def materialize(
     rows: DataFrame, partition_by: Sequence[str] = (), into: SparkSession | None = None
 ) -> DataFrame:
@@ -47,17 +55,14 @@ def materialize(
     only the columns and partitions they need.
     """
     spark = into or rows.sparkSession
-    folder = new_folder(spark, "rows")
-    made = _made_in_scope.get()
-    if made is not None:
-        made.append(folder)
+    folder = scoped_folder(spark, "rows")
     rows.write.parquet(folder, partitionBy=list(partition_by) or None)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove, at the end of the block, the tables that :func:`materialize` made inside it."""
+    """Remove, at the end of the block, the scratch tables that were made inside it."""
     made: list[str] = []
     token = _made_in_scope.set(made)
     try:

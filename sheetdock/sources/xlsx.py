@@ -6,6 +6,7 @@ its output. It is sent to executors by value, and so must be all that it imports
 
 from __future__ import annotations
 
+import gc
 import io
 import math
 import posixpath
@@ -353,6 +354,8 @@ def blocks_of(
     A file that is damaged or lacks the sheet gives only its fault, or without ``faults`` nothing.
     """
     nothing = {"sheet_name": sheet_name, "header": [], "block_no": 0, "rows": []}
+    # Parsing makes very many objects without cycles, and searching them for some is wasted.
+    gc.disable()
     try:
         book = Workbook(content or b"", memo)
         tabs = [tab for tab in book.tabs if sheet_name in (None, tab[1])]
@@ -360,12 +363,13 @@ def blocks_of(
         sheets = [(tab, *book.sheet(tab[3], bounds, detailed)) for tab in tabs]
         if sheets or faults:
             book.verify()
+        fault = {"fault": "no_sheet", "reason": f"it has {[tab[1] for tab in book.tabs]}"}
     except _DAMAGE as error:
-        if faults:
-            yield 0, nothing | {"fault": "unreadable", "reason": f"{type(error).__name__}: {error}"}
-        return
+        sheets, fault = [], {"fault": "unreadable", "reason": f"{type(error).__name__}: {error}"}
+    finally:
+        gc.enable()
     if faults and not sheets:
-        yield 0, nothing | {"fault": "no_sheet", "reason": f"it has {[t[1] for t in book.tabs]}"}
+        yield 0, nothing | fault
 
     for (tab_no, name, visibility, _), rows, outside in sheets:
         tab = {"sheet_name": name, "tab_no": tab_no, "visibility": visibility, "header": []}

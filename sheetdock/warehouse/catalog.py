@@ -43,10 +43,10 @@ class Warehouse:
     other tables in the database ``<name>``. Tables that the catalog already knows are used where
     they are. Without a lasting metastore, tables are found again in their folders under ``root``.
 
-    ``buckets`` is the number of hash partitions of new keyed tables. Loads and compactions
-    rewrite whole buckets, so choose it to keep them at a few gigabytes. By default a table is sized
-    by its first rows, or gets a bucket per core if those aren't known, as in a stream. A table
-    keeps the number it started with.
+    ``buckets`` is the number of hash partitions of new keyed tables. Compactions rewrite whole
+    buckets, so choose it to keep them at a few gigabytes. By default a table is sized by its first
+    rows, or gets a bucket per core if those aren't known, as in a stream. It keeps the number it
+    started with; only the targets of :mod:`sheetdock.warehouse.layers` gain buckets.
     """
 
     def __init__(

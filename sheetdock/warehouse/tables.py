@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections import Counter
+import re
 from collections.abc import Callable, Collection, Iterable, Sequence
 from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass, replace
@@ -254,19 +254,22 @@ class VersionedTable:
 
     def add(self, versions: DataFrame) -> set[str]:
         """Append these versions, and return the buckets that were compacted after it."""
+        is_first = not self.stored.partitions()
         self.stored.append(versions)
-        crowded = self.crowded_buckets()
+        crowded = set() if is_first else self.crowded_buckets()
         self.compact(crowded)
         return crowded
 
     def crowded_buckets(self) -> set[str]:
         """Every write gives its files one name, so names count the writes since a compaction."""
-        paths = (path.rsplit("/", 2) for path in self.stored.read().inputFiles())
-        writes = {
-            (folder.partition("=")[2], name.split("-", 2)[2][:36]) for _, folder, name in paths
-        }
-        counts = Counter(bucket for bucket, _ in writes)
-        return {bucket for bucket, count in counts.items() if count >= self.crowded}
+        spark, bucket = self.stored.table.spark, self.stored.partitioning.column
+        folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", Storage.of(spark, self.stored.name).folder)
+        files = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True).select(
+            F.regexp_extract("path", f"/{bucket}=([^/]+)/[^/]+$", 1).alias("bucket"),
+            F.regexp_extract("path", "/part-[0-9]+-([^/]{36})[^/]*$", 1).alias("write"),
+        )
+        counts = files.distinct().groupBy("bucket").count()
+        return {value for value, _ in counts.where(F.col("count") >= self.crowded).collect()}
 
     def compact(self, buckets: Collection[str]) -> None:
         if buckets:
