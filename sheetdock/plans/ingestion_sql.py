@@ -1,9 +1,9 @@
-"""What the landing and retention jobs of :mod:`sheetdock.plans.ingestion` return, in DuckDB's SQL.
+"""What some of the jobs of :mod:`sheetdock.plans.ingestion` return, in DuckDB's SQL.
 
 The other jobs there open workbooks, which SQL can't.
 """
 
-from sheetdock.plans.shared_sql import GOOD_DOWNLOADS, utc_day
+from sheetdock.plans.shared_sql import DELIVERIES, GOOD_DOWNLOADS, RUNS, utc_day
 
 LAND_DOWNLOADS = f"""
 WITH {GOOD_DOWNLOADS}
@@ -18,3 +18,26 @@ ARCHIVE_RETENTION = f"""
 SELECT archive_id, folder, file_name, {utc_day("modified_at")} AS source_date,
        octet_length(content) AS length
 FROM archive_files WHERE source_date > DATE '2024-01-31' - 22"""
+
+LANDING_STORAGE = f"""
+WITH contents AS (
+    SELECT max({utc_day("fetched_at")}) AS day, count(*) AS n, max(length) AS size
+    FROM ({LAND_DOWNLOADS}) GROUP BY digest)
+SELECT date_trunc('month', day)::DATE AS month, sum(n)::BIGINT AS n_copies, count(*) AS n_contents,
+       sum(n * size)::BIGINT AS copy_bytes, sum(size)::BIGINT AS stored_bytes,
+       0::BIGINT AS garbage_bytes
+FROM contents GROUP BY 1"""
+
+NEXT_UNCONSUMED_FILES = f"""
+WITH {DELIVERIES}, {RUNS},
+marked AS (
+    SELECT feed_id, file_id, file_name, recency,
+           EXISTS (SELECT 1 FROM runs
+                   WHERE runs.feed_id = deliveries.feed_id AND status = 'success'
+                     AND file_path = folder || '/' || file_name AND started_at >= modified_at
+           ) AS is_consumed
+    FROM deliveries)
+SELECT feed_id, count(*) FILTER (is_consumed) AS consumed_files,
+       min_by(file_id, recency) FILTER (NOT is_consumed) AS file_id,
+       min_by(file_name, recency) FILTER (NOT is_consumed) AS file_name
+FROM feeds LEFT JOIN marked USING (feed_id) GROUP BY feed_id"""

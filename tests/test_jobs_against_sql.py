@@ -28,6 +28,8 @@ STATEMENTS = {
     deliveries.feed_config_check: deliveries_sql.FEED_CONFIG_CHECK,
     deliveries.parse_listing_lines: deliveries_sql.PARSE_LISTING_LINES,
     ingestion.land_downloads: ingestion_sql.LAND_DOWNLOADS,
+    ingestion.landing_storage: ingestion_sql.LANDING_STORAGE,
+    ingestion.take_over_run_log: ingestion_sql.NEXT_UNCONSUMED_FILES,
     ingestion.archive_retention: ingestion_sql.ARCHIVE_RETENTION,
     logged_rows.clean_sheet_rows: logged_rows_sql.CLEAN_SHEET_ROWS,
     logged_rows.cast_to_table: logged_rows_sql.CAST_TO_TABLE,
