@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sheetdock.scratch import hadoop_path, new_folder
+from sheetdock.scratch import hadoop_path, new_folder, scoped_folder
 from sheetdock.session import session_settings
 
 STEP_SETTINGS = {
@@ -30,8 +30,8 @@ def write_table(rows: DataFrame, folder: str, mode: str = "error") -> DataFrame:
 
 
 def store_result(rows: DataFrame) -> DataFrame:
-    """Write a table that the caller will read. Like a checkpoint, it outlives the call."""
-    return write_table(rows, new_folder(rows.sparkSession, "result"))
+    """Write a table that the caller will read. It outlives the call, but not a scratch scope."""
+    return write_table(rows, scoped_folder(rows.sparkSession, "result"))
 
 
 class Steps:

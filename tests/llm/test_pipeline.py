@@ -2,8 +2,6 @@
 
 from collections import Counter
 
-import pytest
-
 import corpus_pipeline
 from sheetdock.llm import jobs, mixing
 from sheetdock.llm.steps import store_result
