@@ -83,12 +83,22 @@ def _with_cells(members: DataFrame, group: list[str], cell_weight: int) -> DataF
 def _compare(
     steps: Steps, seats: DataFrame, members: DataFrame, similarity: Similarity, cell_weight: int
 ) -> DataFrame:
-    """Link the nodes that ``seats`` puts at the same ``table``. Small tables share a task."""
+    """Link the nodes that ``seats`` puts at the same ``table``.
+
+    Tables are packed into blocks by a running total of their weight, and the blocks are dealt out
+    in turn. Hashing either would pile several full tables up in one task.
+    """
     seats = steps.store(seats.select("table", "node", "component", "weight"))
-    n_tasks = bucket_count(steps.spark, total_of(seats, "weight"), cell_weight)
-    task = F.pmod("table", F.lit(n_tasks)).alias("task")
-    tasks = seats.select(task, "node", "component").distinct()
-    blocks = tasks.join(members.select("node", "prefix", "text"), "node").groupBy("task")
+    weight = total_of(seats, "weight")
+    n_blocks = bucket_count(steps.spark, weight, cell_weight)
+    tables = seats.groupBy("table").agg(F.sum("weight").alias("weight"))
+    packed = steps.running_total(tables, "weight", ["table"]).selectExpr(
+        "table", f"int((total - weight) div {weight // n_blocks + 1}) AS block"
+    )
+    seated = seats.join(packed, "table").select("block", "node", "component").distinct()
+    n_tasks = min(n_blocks, int(steps.spark.conf.get("spark.sql.shuffle.partitions")))
+    texts = seated.join(members.select("node", "prefix", "text"), "node")
+    blocks = texts.repartitionById(n_tasks, "block").groupBy("block")
     return blocks.applyInArrow(
         lambda block: link_block(block, similarity), "node bigint, root bigint"
     )
