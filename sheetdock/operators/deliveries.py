@@ -18,8 +18,8 @@ WATCH_SETTINGS = ["feed_id", "base_path", "file_pattern"]
 WATCH = ["folder", "pattern"]
 # A feed that is pointed at another sheet or table has not loaded any file there.
 FEED_IDENTITY = ["feed_id", "db_prefix", "target_table", "sheet_name"]
-# A later delivery under a used name is another file.
-FILE_IDENTITY = ["file_id", "modified_at", "length"]
+# A later delivery under a used name is another file. Ids aren't used, as each store has its own.
+FILE_IDENTITY = ["folder", "file_name", "modified_at", "length"]
 _SHAPE = ["folder", "_head_length", "_tail_length", "_core_length"]
 _ANCHORS = [*_SHAPE, "_head", "_tail", "_core", "_salt"]
 _SALTS = "IF(_head_length = 0, 32, 1)"
@@ -118,8 +118,8 @@ def newest_waiting(
     numbered = Series.of(files, WATCH, [newest_first(tie_break)]).annotate(place=row_number()).rows
     used = (
         consumed.select(*FEED_IDENTITY, *FILE_IDENTITY)
-        .join(watches.select(*FEED_IDENTITY, *WATCH), FEED_IDENTITY)
-        .join(numbered, [*WATCH, *FILE_IDENTITY])
+        .join(watches.select(*FEED_IDENTITY, "pattern"), FEED_IDENTITY)
+        .join(numbered, ["pattern", *FILE_IDENTITY])
     )
     options = used.selectExpr(
         "feed_id", "stack(2, place, true, place + 1, false) AS (place, is_used)"
