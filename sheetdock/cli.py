@@ -34,6 +34,7 @@ from sheetdock.session import build_session
 from sheetdock.sources.files import FileStore, FileTable, FolderTree
 from sheetdock.sources.inputs import SCHEMAS, read_input_stream, read_table_file
 from sheetdock.sources.layouts import CUSTOMER_PROFIT, stage_layouts
+from sheetdock.sources.paging import S3Pages, WebHdfsPages
 from sheetdock.sources.scan import LOAD_RANGE, Region
 from sheetdock.streaming.downloads import DownloadVersions, LandingStream, LoadDelays
 from sheetdock.streaming.profit import UpsertStream, WorkbookStream
@@ -83,7 +84,7 @@ def ingest(spark: SparkSession, args: Arguments) -> int:
         scripts={args.target: Path(args.script).read_text("utf-8")},
         **_load_options(args, default_key=f"{args.run_date}-{uuid.uuid4().hex[:8]}"),
     )
-    return _report(run.run(feed, FolderTree(args.root)))
+    return _report(run.run(feed, _folder_tree(args)))
 
 
 def load(spark: SparkSession, args: Arguments) -> int:
@@ -215,7 +216,14 @@ def _store(warehouse: Warehouse, args: Arguments) -> FileStore:
         return Landing(warehouse).files()
     if args.files:
         return FileTable(read_table_file(warehouse.spark, args.files, "drop_files"))
-    return FolderTree(args.root)
+    return _folder_tree(args)
+
+
+def _folder_tree(args: Arguments) -> FolderTree:
+    if not args.list_through:
+        return FolderTree(args.root)
+    pages = S3Pages() if args.list_through == "s3" else WebHdfsPages(args.list_through, args.user)
+    return FolderTree(args.root, pages=pages)
 
 
 def _load_options(args: Arguments, default_key: str | None = None) -> dict:
@@ -266,6 +274,7 @@ def _parser() -> argparse.ArgumentParser:
 
     def run(add: Callable) -> None:
         add("--root", default="/", help="file system or folder under which base paths lie")
+        add("--list-through", help="list in pages: 's3', or the HDFS name node's web address")
         add("--user", default=getpass.getuser(), help="recorded as the loading user")
         add("--run-key", help="name of the run; giving it again continues that run")
         add("--skip-unchanged", action="store_true", help="skip a file equal to the last loaded")

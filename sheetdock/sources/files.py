@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from sheetdock.operators.bloom import BloomFilter
 from sheetdock.scratch import hadoop_path
+from sheetdock.sources.paging import Pages, list_by_ranges
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -168,11 +169,13 @@ class FolderTree:
 
     Executors list the folders and read the picked files, so no single machine holds the listing.
     A folder that is absent or closed to the job is empty. A ``file_id`` is a hash of the file's
-    path, time and size.
+    path, time and size. With the store's ``pages``, many tasks share a crowded remote folder, see
+    :mod:`sheetdock.sources.paging`. Without them, one task lists it.
     """
 
     root: str = "/"
     tasks: int | None = None
+    pages: Pages | None = None
     key = LISTING_COLUMNS
     tie_break = "file_name"
 
@@ -183,7 +186,10 @@ class FolderTree:
         """An object store lists times and sizes along with names. On a mounted disk they cost a
         request per file, so there the names are spread first and a crowded folder is shared out."""
         folders = self._spread(folders.select("folder").distinct(), "folder")
-        if urlparse(self.root).scheme in ("", "file"):
+        if self.pages:
+            tasks = self.tasks or _task_count(folders.sparkSession)
+            entries = list_by_ranges(folders, self.root, self.pages, tasks)
+        elif urlparse(self.root).scheme in ("", "file"):
             names = folders.mapInArrow(
                 partial(_list_names, self.root), "folder string, file_name string"
             )
