@@ -87,10 +87,12 @@ class WorkbookStream:
         self.rows.append_new(rows, [*SHEET, "row_no"])
         self.loaded_files.stored.append(newer)
 
-        if buckets := self.loaded_files.crowded_buckets():
+        if crowded := self.loaded_files.crowded_buckets():
+            # The view would show rows twice while their bucket splits, so they keep the first ones.
+            buckets = {str(self.rows.buckets.outermost(int(bucket))) for bucket in crowded}
             files = self.loaded_files.read(buckets).select(*SHEET)
             self.rows.overwrite_partitions(self.rows.read(buckets).join(files, SHEET, "left_semi"))
-            self.loaded_files.compact(buckets)
+            self.loaded_files.compact(crowded)
 
 
 class UpsertStream:

@@ -11,13 +11,19 @@ from collections.abc import Sequence
 from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sheetdock.functions.sql import literal, quoted
 from sheetdock.scratch import hadoop_path, new_folder
 from sheetdock.session import in_parallel
+from sheetdock.warehouse.buckets import MOST_BUCKETS, Buckets
 from sheetdock.warehouse.locations import current_folder
-from sheetdock.warehouse.tables import MergeTable, Partitioning, Table, VersionedTable
+from sheetdock.warehouse.tables import (
+    BucketedTable,
+    MergeTable,
+    Partitioning,
+    Table,
+    VersionedTable,
+)
 
 log = logging.getLogger(__name__)
 
@@ -25,7 +31,6 @@ _BUCKET_COLUMN = "bucket_of_"
 # A bucket starts at about 100 MB, which leaves the table room to grow thirtyfold.
 _FIRST_ROWS_PER_BUCKET = 2_000_000
 _FEWEST_BUCKETS = 8
-_MOST_BUCKETS = 1 << 16
 
 
 def identifier(text: str) -> str:
@@ -43,10 +48,10 @@ class Warehouse:
     other tables in the database ``<name>``. Tables that the catalog already knows are used where
     they are. Without a lasting metastore, tables are found again in their folders under ``root``.
 
-    ``buckets`` is the number of hash partitions of new keyed tables. Compactions rewrite whole
-    buckets, so choose it to keep them at a few gigabytes. By default a table is sized by its first
-    rows, or gets a bucket per core if those aren't known, as in a stream. It keeps the number it
-    started with; only the targets of :mod:`sheetdock.warehouse.layers` gain buckets.
+    ``buckets`` is the number of hash partitions that new keyed tables start with. By default a
+    table is sized by its first rows, or gets a bucket per core if those aren't known, as in a
+    stream. Tables of versions and the targets of :mod:`sheetdock.warehouse.layers` gain buckets as
+    they grow. For the others, choose a number that keeps a bucket at a few gigabytes.
     """
 
     def __init__(
@@ -131,7 +136,7 @@ class Warehouse:
         if self.buckets or first_rows is None:
             return self.buckets or self.spark.sparkContext.defaultParallelism
         needed = math.ceil(first_rows.count() / _FIRST_ROWS_PER_BUCKET)
-        return min(max(needed, _FEWEST_BUCKETS), _MOST_BUCKETS)
+        return min(max(needed, _FEWEST_BUCKETS), MOST_BUCKETS)
 
     def keyed_table(
         self,
@@ -140,15 +145,16 @@ class Warehouse:
         key: Sequence[str],
         db_prefix: str | None = None,
         first_rows: DataFrame | None = None,
-    ) -> MergeTable:
+    ) -> BucketedTable:
         """Open a table that is partitioned into buckets by a hash of ``key``.
 
         ``first_rows`` are only counted, and only if the table is new.
         """
-        buckets = self._stored_buckets(name, db_prefix) or self.bucket_count(first_rows)
-        bucket = F.expr(f"CAST(pmod(xxhash64({', '.join(key)}), {buckets}) AS INT)")
-        partitioning = Partitioning(f"{_BUCKET_COLUMN}{buckets}", "int", bucket)
-        return self.merge_table(name, columns, partitioning, db_prefix)
+        first = self._stored_buckets(name, db_prefix) or self.bucket_count(first_rows)
+        buckets = Buckets(f"xxhash64({', '.join(key)})", first)
+        partitioning = Partitioning(f"{_BUCKET_COLUMN}{first}", "int", buckets.of_row())
+        table = self.merge_table(name, columns, partitioning, db_prefix).table
+        return BucketedTable(table, partitioning, buckets)
 
     def versioned_table(
         self,
@@ -203,7 +209,7 @@ class Warehouse:
         return f"{database}.{name}", f"{self.root}/{database}/{name}"
 
     def _stored_buckets(self, name: str, db_prefix: str | None) -> int | None:
-        """The number of buckets is part of the partition column's name, so it can't get lost."""
+        """The first number of buckets is in the partition column's name, so it can't get lost."""
         full_name, location = self._locate(name, db_prefix)
         if self.spark.catalog.tableExists(full_name):
             names = self.spark.table(full_name).columns

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Collection, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass, replace
 from functools import cached_property
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from sheetdock.functions.sql import literal, quoted
 from sheetdock.scratch import materialize, scratch_scope
 from sheetdock.session import session_settings
+from sheetdock.warehouse.buckets import Buckets
 from sheetdock.warehouse.locations import Storage, standby_table
 
 _OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
@@ -222,11 +223,65 @@ class MergeTable:
     def _columns(self) -> list[str]:
         return [name for name in self.table.columns if name != self.partitioning.column]
 
+    def _partition(self) -> Column:
+        return self.partitioning.value
+
     def _partition_text(self) -> Column:
-        return self.partitioning.value.cast("string")
+        return self._partition().cast("string")
+
+    def _placed(self, rows: DataFrame, partition: Column | None = None) -> DataFrame:
+        partition = self._partition() if partition is None else partition
+        return rows.selectExpr(*map(quoted, self._columns)).select("*", partition)
+
+
+@dataclass(frozen=True)
+class BucketedTable(MergeTable):
+    """A table whose partitions are hash buckets, see :mod:`sheetdock.warehouse.buckets`."""
+
+    buckets: Buckets
+
+    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
+        """A bucket is read with those inside it, so no row is missed while it is half split."""
+        if partitions is None:
+            return super().read()
+        wanted = set(map(int, partitions))
+        return super().read(map(str, wanted | self._inside(wanted)))
+
+    def key_counts(self, partitions: Iterable[str], key: Sequence[str]) -> dict[str, int]:
+        """About how many keys each bucket has in which the rows of these partitions belong."""
+        per_bucket = self.read(partitions).groupBy(self._partition_text())
+        return dict(per_bucket.agg(F.approx_count_distinct(F.xxhash64(*key))).collect())
+
+    def split(self, doublings: Mapping[str, int], rows: DataFrame) -> None:
+        """Replace buckets by these rows of theirs, each bucket in ``2 ** doublings`` parts.
+
+        The parts are complete before their bucket goes, so readers must bear a row coming twice.
+        """
+        old = set(map(int, doublings))
+        splitting = set().union(*(self.buckets.to_split(n, doublings[str(n)]) for n in old))
+        split = self._split() | splitting
+        self.table.insert(self._placed(rows, self.buckets.of_row(split)), overwrite=True)
+        self.clear(
+            str(bucket)
+            for bucket in old | self._inside(old)
+            if bucket in split or not split.issuperset(self.buckets.around(bucket))
+        )
+
+    def _inside(self, outer: set[int]) -> set[int]:
+        listed = map(int, self.partitions()) if outer else ()
+        return {bucket for bucket in listed if not outer.isdisjoint(self.buckets.around(bucket))}
+
+    def _split(self) -> set[int]:
+        filled = set(map(int, self.partitions()))
+        # A new catalog lists the emptied folder of a split bucket again.
+        if unsure := filled & {outer for bucket in filled for outer in self.buckets.around(bucket)}:
+            bucket = F.col(self.partitioning.column)
+            with_rows = self.table.read().where(bucket.isin(unsure)).select(bucket).distinct()
+            filled -= unsure - {value for (value,) in with_rows.collect()}
+        return self.buckets.split_among(filled)
 
-    def _placed(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(*map(quoted, self._columns)).select("*", self.partitioning.value)
+    def _partition(self) -> Column:
+        return self.buckets.of_row(self._split())
 
 
 @dataclass(frozen=True)
@@ -235,13 +290,15 @@ class VersionedTable:
 
     New versions are appended to ``stored`` and readers take the greatest ``version`` of each key,
     so appending one twice does no harm. A bucket is compacted to its current rows once
-    ``crowded`` changes have written to it.
+    ``crowded`` changes have written to it. If those are more than ``rows_per_bucket``, the same
+    write splits it, so the cost of a lookup or a compaction doesn't grow with the table.
     """
 
-    stored: MergeTable
+    stored: BucketedTable
     key: Sequence[str]
     version: str
     crowded: int = 32
+    rows_per_bucket: int = 8_000_000
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         newest = Window.partitionBy(*self.key).orderBy(F.expr(self.version).desc())
@@ -273,4 +330,6 @@ class VersionedTable:
 
     def compact(self, buckets: Collection[str]) -> None:
         if buckets:
-            self.stored.overwrite_partitions(self.read(buckets))
+            sizes = self.stored.key_counts(buckets, self.key)
+            doublings = {at: (n // self.rows_per_bucket).bit_length() for at, n in sizes.items()}
+            self.stored.split(doublings, self.read(sizes))
