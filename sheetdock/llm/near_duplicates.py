@@ -8,8 +8,10 @@
 3. Nodes that share lists gather in cells of bounded size, and tasks count collisions and confirm
    links on the full sets. Every cell of a large group meets the group's first node, which connects
    a group of near copies in linear time.
-4. Lists that still span several cells and components are finished exactly, by comparing each cell
-   that has an outsider with the list's other cells. Tasks return forests, never all pairs.
+4. Lists that still span several cells and components are finished exactly. A filter on length and
+   on the rarest shingles, which loses no link, parts their nodes into shorter lists: form letters
+   meet only those with the same rare entry. In each, the cells that have an outsider are compared
+   with the list's other cells. Tasks return forests, never all pairs.
 
 A text is lower-cased from A to Z and split at ASCII white space. One that is null or has no word is
 linked with nothing. Rows that share an id are separate documents, and a null id is never the
@@ -22,7 +24,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sheetdock.llm.columns import keyed_rows, row_key, whole_text
@@ -34,6 +36,8 @@ from sheetdock.operators.joins import join_summary
 # Cells and tasks are sized in shingles, and a document counts for this many besides its own.
 DOCUMENT_WEIGHT = 300
 CELL_WEIGHT = 200_000
+# A list that has less than this share of the weight of the cells it touches gets cells of its own.
+THIN_SHARE = 0.25
 
 
 def _first_key(name: str) -> Column:
@@ -51,11 +55,15 @@ def _prefixes(steps: Steps, nodes: DataFrame, similarity: Similarity) -> DataFra
     return prefixes.select("node", prefix.alias("prefix")).where("size(prefix) > 0")
 
 
-def _able_to_link(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members that share enough of their shingles with all the others to be like one."""
-    shingles = members.select("node", "text").mapInArrow(
+def _shingles(members: DataFrame, similarity: Similarity) -> DataFrame:
+    return members.select("node", "text").mapInArrow(
         partial(list_shingles, similarity=similarity), "node bigint, shingle bigint"
     )
+
+
+def _able_to_link(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members that share enough of their shingles with all the others to be like one."""
+    shingles = _shingles(members, similarity)
     holders = shingles.groupBy("shingle").agg(F.count("*").alias("n"), F.min("node").alias("node"))
     own = holders.where("n = 1").groupBy("node").agg(F.count("*").alias("n_own"))
     shared = F.col("n_shingles") - F.coalesce("n_own", F.lit(0))
@@ -104,6 +112,64 @@ def _compare(
     )
 
 
+def _rare_shingle_lists(steps: Steps, members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Lists of ``token`` and ``node`` such that any two similar members are together in one.
+
+    Two sets have no more in common than the ``rest`` of either from their rarest common shingle
+    on. So a member is listed under a shingle only if its rest is enough for the list's smallest
+    member whose own rest is enough for a set of its size. Shingles with the same holders, such as
+    those of one phrase, share a token.
+    """
+    shingles = _shingles(members, similarity)
+    holders = F.count("*").alias("n_holders"), F.bit_xor(F.xxhash64("node")).alias("token")
+    shared = steps.store(shingles.groupBy("shingle").agg(*holders).where("n_holders > 1"))
+    commonest_first = Window.partitionBy("node").orderBy(F.desc("n_holders"), "token")
+    ranked = shingles.join(shared, "shingle").select(
+        "node", "token", F.count("*").over(commonest_first).alias("rest")
+    )
+    sized = ranked.distinct().join(members.select("node", "n_shingles"), "node")
+    rest, size = F.col("rest"), F.col("n_shingles")
+    prefixes = steps.store(sized.where(similarity.is_reached(rest, size)))
+
+    hosts = prefixes.where(similarity.is_reached(rest, 2 * size - rest))
+    smallest = hosts.groupBy("token").agg(F.min(size).alias("smallest"))
+    can_link = similarity.is_reached(rest, size + F.col("smallest") - rest)
+    listed = join_summary(prefixes, smallest, ["token"])
+    return listed.where((size >= F.col("smallest")) & can_link).select("token", "node")
+
+
+def _unfinished(steps: Steps, postings: DataFrame, cells: DataFrame) -> DataFrame:
+    """The lists that span several cells and components. Of those with equal members one stays."""
+    listed = steps.store(postings.select("token", "node").join(cells, "node"))
+    is_open = (F.min("cell") != F.max("cell")) & (F.min("component") != F.max("component"))
+    digest = F.array(*(F.bit_xor(F.xxhash64(F.lit(half), "node")) for half in (0, 1)))
+    lists = listed.groupBy("token").agg(is_open.alias("open"), digest.alias("digest"))
+    distinct = lists.where("open").groupBy("digest").agg(F.min("token").alias("token"))
+    return steps.store(join_summary(listed, distinct, ["token"], "left_semi").drop("cell"))
+
+
+def _in_cells(steps: Steps, listed: DataFrame, cell_weight: int) -> DataFrame:
+    """Give each posting a ``cell``. Large components get their own, so outsiders sit together.
+
+    The lists of a group share its cells, so that two cells are compared once for all of them. A
+    list that is scattered thinly over them would make them all meet, and is cut up by itself.
+    """
+    nodes = listed.drop("token").distinct()
+    is_large = nodes.groupBy("component").agg((F.sum("weight") > cell_weight).alias("large"))
+    side = F.when(F.col("large"), F.col("component")).otherwise(-1)
+    nodes = steps.store(join_summary(nodes, is_large, ["component"]).withColumn("side", side))
+    cells = steps.store(_with_cells(nodes, ["home", "side"], cell_weight))
+    listed = steps.store(listed.join(cells.select("node", "side", "cell"), "node"))
+
+    whole = cells.groupBy("cell").agg(F.sum("weight").alias("whole"))
+    parts = listed.groupBy("token", "cell").agg(F.sum("weight").alias("part")).join(whole, "cell")
+    is_thin = (F.sum("part") < THIN_SHARE * F.sum("whole")).alias("thin")
+    listed = steps.store(join_summary(listed, parts.groupBy("token").agg(is_thin), ["token"]))
+    apart = _with_cells(listed.where("thin"), ["token", "side"], cell_weight)
+    columns = ["token", "cell", "node", "component", "weight"]
+    return steps.store(listed.where("NOT thin").select(*columns).union(apart.select(*columns)))
+
+
 def _cells_to_compare(listed: DataFrame) -> DataFrame:
     """Pairs of cells in a list, of which one holds a node outside the list's largest component."""
     sizes = listed.groupBy("token", "component").count()
@@ -137,26 +203,19 @@ def _components(
     roots = connected_components(steps, _compare(steps, seats, members, similarity, cell_weight))
 
     cells = cells.join(roots, "node", "left").withColumn("component", F.coalesce("root", "node"))
-    listed = steps.store(
-        postings.select("token", "node").join(cells.drop("n_cells", "root"), "node")
-    )
-    is_open = (F.min("cell") != F.max("cell")) & (F.min("component") != F.max("component"))
-    unfinished = listed.groupBy("token").agg(is_open.alias("open")).where("open")
-    listed = steps.store(join_summary(listed, unfinished, ["token"], "left_semi").drop("cell"))
+    cells = cells.drop("n_cells", "root")
+    listed = _unfinished(steps, postings, cells)
     if listed.isEmpty():
         return roots
 
-    # Large components get cells of their own, so that the outsiders of a group sit together.
-    waiting = listed.drop("token").distinct()
-    is_large = waiting.groupBy("component").agg((F.sum("weight") > cell_weight).alias("large"))
-    side = F.when(F.col("large"), F.col("component")).otherwise(-1)
-    waiting = steps.store(join_summary(waiting, is_large, ["component"]).withColumn("side", side))
-    cells = steps.store(_with_cells(waiting, ["home", "side"], cell_weight))
-    pairs = _cells_to_compare(steps.store(listed.join(cells.select("node", "cell"), "node")))
-    tables = pairs.select(
-        F.xxhash64("a", "b").alias("table"), F.explode(F.array("a", "b")).alias("cell")
+    waiting = members.join(listed.select("node").distinct(), "node", "left_semi")
+    listed = _unfinished(steps, _rare_shingle_lists(steps, waiting, similarity), cells)
+    listed = _in_cells(steps, listed, cell_weight)
+    tables = _cells_to_compare(listed).selectExpr(
+        "xxhash64(a, b) AS table", "explode(array_distinct(array(a, b))) AS cell"
     )
-    links = _compare(steps, tables.join(cells, "cell"), members, similarity, cell_weight)
+    seats = tables.join(listed.drop("token").distinct(), "cell")
+    links = _compare(steps, seats, members, similarity, cell_weight)
     return connected_components(steps, roots.union(links))
 
 

@@ -85,6 +85,37 @@ def test_pages_that_only_share_a_template_are_never_compared(spark, monkeypatch)
     assert bag(groups, "doc_id", "component_id") == Counter((i, i) for i in range(1, 200))
 
 
+def form_letters(count, n_values):
+    """One text with six entries, each of which many other letters have too."""
+    rng = random.Random(5)
+    slots = [
+        [f"{prose(slot, 30)} {prose(1000 * (slot + 1) + value, 3)}" for value in range(n_values)]
+        for slot in range(6)
+    ]
+    return [(i, " ".join(map(rng.choice, slots))) for i in range(count)]
+
+
+def test_form_letters_with_nearly_the_same_entries_are_linked(spark):
+    letters = form_letters(400, 14)
+    rows = [(i, " ".join(text.split()[i % 4 * 3 :])) for i, text in letters]
+    expected = Counter(exact_groups(rows, "0.85"))
+    assert 200 < len({group for *_, group in expected}) < 390
+    assert bag(group_near_duplicates(documents(spark, rows), Similarity(0.85), 6000)) == expected
+
+
+def test_the_work_on_form_letters_grows_with_their_number(spark, monkeypatch):
+    compare, seated = near_duplicates._compare, Counter()
+
+    def counting(steps, seats, *arguments):
+        seated[count] += seats.count()
+        return compare(steps, seats, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "_compare", counting)
+    for count in 3000, 6000:
+        group_near_duplicates(documents(spark, form_letters(count, 100)), Similarity(0.85))
+    assert seated[3000] < 8 * 3000 and seated[6000] < 2.2 * seated[3000]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert group_near_duplicates(documents(spark, [])).collect() == []
 
