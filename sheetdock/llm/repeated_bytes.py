@@ -7,6 +7,9 @@ anchors together, and then sorts the windows around each such anchor to find the
 each. An anchor too frequent for one bucket is spread over several. Their windows are compared
 across the boundaries, one per bucket, by a last small join.
 
+The splitters stay in a table. Suffixes reach their buckets through as many levels of ranges as a
+bounded fan-out needs, so no task holds more splitters than that, however large the corpus is.
+
 Earlier means a smaller ``doc_id``. A null id comes after all others, and rows that share an id take
 nothing from each other. A null text is empty. A cut may fall inside a character, so what is kept is
 returned as bytes. Texts are read whole however long they are, other columns are ignored, and an
@@ -15,8 +18,10 @@ empty table gives an empty result.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +35,7 @@ from sheetdock.llm.steps import Steps, bucket_count, total_of
 
 SAMPLES_PER_BUCKET = 64
 BATCH_SUFFIXES = 1 << 17
+FAN_OUT = 1 << 10
 FINDINGS = "passage bigint, start int, end int, doc bigint, window binary"
 
 
@@ -129,13 +135,21 @@ class _SuffixSort:
             drawn = self.keys(suffixes[random.random(len(suffixes)) < share])
             yield pa.record_batch({"key": pa.array([key.tobytes() for key in drawn], pa.binary())})
 
+    def sorted_keys(self, keys: list[bytes]) -> np.ndarray:
+        return np.frombuffer(b"".join(sorted(keys)), np.uint8).reshape(-1, self.dtype.itemsize - 8)
+
+    def range_of(self, suffixes: np.ndarray, splitters: list[bytes]) -> np.ndarray:
+        ordered = _as_strings(self.sorted_keys(splitters))
+        return np.searchsorted(ordered, _as_strings(self.keys(suffixes)))
+
     def send(
-        self, batches: Iterator[pa.RecordBatch], splitters: np.ndarray
+        self, batches: Iterator[pa.RecordBatch], splitters: list[bytes], width: int
     ) -> Iterator[pa.RecordBatch]:
+        """Pack suffixes for ranges of ``width`` buckets. A range goes by its first bucket."""
+
         def packs(parts: list[np.ndarray]) -> pa.RecordBatch:
             suffixes = np.concatenate(parts, dtype=self.dtype)
-            buckets = np.searchsorted(_as_strings(splitters), _as_strings(self.keys(suffixes)))
-            return packs_by_bucket(suffixes, buckets)
+            return packs_by_bucket(suffixes, width * self.range_of(suffixes, splitters))
 
         held = []
         for suffixes in self.suffixes(batches):
@@ -146,10 +160,20 @@ class _SuffixSort:
         if held:
             yield packs(held)
 
-    def compare(self, packs: pa.Table, splitters: np.ndarray) -> pa.Table:
-        """Sort one bucket and return the spans in it that an earlier document holds."""
+    def send_on(self, packs: pa.Table, inner: pa.Table, width: int) -> pa.Table:
+        """Pack some suffixes of one range anew, for the ranges of ``width`` buckets inside it."""
+        suffixes = unpack(packs, self.dtype)
+        splitters = inner["keys"].combine_chunks().flatten().to_pylist()
+        firsts = np.repeat(packs["bucket"].to_numpy(), packs["count"].to_numpy())
+        buckets = firsts + width * self.range_of(suffixes, splitters)
+        return pa.Table.from_batches([packs_by_bucket(suffixes, buckets)])
+
+    def compare(self, packs: pa.Table, splitters: pa.Table) -> pa.Table:
+        """Sort the bucket between the splitters and return the spans an earlier document holds."""
         length, reach = self.windows.length, self.reach
         suffixes = unpack(packs, self.dtype)
+        if not len(suffixes):
+            return _findings(suffixes, 0, 0)
         ranks = multikey_quicksort(suffixes["text"])
         order = np.argsort(ranks)
         suffixes, heads = suffixes[order], run_starts(ranks[order])
@@ -161,9 +185,9 @@ class _SuffixSort:
         findings = [_findings(suffixes[later], first[later], last[later] + length)]
         suffixes, first, last = suffixes[~later], first[~later], last[~later]
 
-        bucket, leading = packs["bucket"][0].as_py(), slice(self.windows.anchor_length)
+        leading = slice(self.windows.anchor_length)
         anchors = _as_strings(suffixes["text"][:, leading])
-        borders = _as_strings(splitters[max(bucket - 1, 0) : bucket + 1, leading])
+        borders = _as_strings(self.sorted_keys(splitters["key"].to_pylist())[:, leading])
         at_border, heads = np.isin(anchors, borders), run_starts(anchors)
         sizes = np.diff(heads, append=len(anchors))
         docs = suffixes["doc"]
@@ -188,39 +212,73 @@ class _SuffixSort:
         return pa.concat_tables([*findings, _findings(suffixes[cut], starts[cut], ends[cut])])
 
 
-def _splitters(passages: DataFrame, sort: _SuffixSort, bucket_suffixes: int) -> np.ndarray:
-    """Executors range-sort a sample of the suffixes, and only each range's last is collected."""
+def _splitters(
+    steps: Steps, passages: DataFrame, sort: _SuffixSort, bucket_suffixes: int
+) -> DataFrame:
+    """For each ``bucket`` from 1 on, the ``key`` of a sampled suffix after which it begins."""
     n_suffixes = 2 * total_of(passages, F.octet_length("content")) / (sort.windows.choices + 1)
     n_buckets = bucket_count(passages.sparkSession, n_suffixes, bucket_suffixes)
     share = SAMPLES_PER_BUCKET * n_buckets / max(n_suffixes, 1)
-    with Steps(passages.sparkSession) as steps:
-        sample = steps.store(
-            passages.mapInArrow(lambda rows: sort.sample(rows, share), "key binary")
-        )
-        ranged = sample.repartitionByRange(n_buckets, "key")
-        lasts = ranged.groupBy(F.spark_partition_id()).agg(F.max("key").alias("key")).collect()
-    joined = b"".join(sorted(row.key for row in lasts))
-    return np.frombuffer(joined, np.uint8).reshape(-1, sort.dtype.itemsize - 8)
+    sample = steps.store(passages.mapInArrow(lambda rows: sort.sample(rows, share), "key binary"))
+    ranged = sample.repartitionByRange(n_buckets, "key")
+    lasts = ranged.groupBy(F.spark_partition_id()).agg(F.max("key").alias("key"))
+    numbered = steps.running_total(steps.store(lasts.selectExpr("key", "1 AS one")), "one", ["key"])
+    return steps.store(numbered.selectExpr("int(total) AS bucket", "key"))
+
+
+def _narrowed(
+    packed: DataFrame, splitters: DataFrame, sort: _SuffixSort, wide: int, narrow: int
+) -> DataFrame:
+    """Move suffixes from ranges of ``wide`` buckets to ranges of ``narrow`` ones.
+
+    A range is dealt into a share per bucket, and each share gets the splitters inside the range.
+    """
+    inner = (
+        splitters.where(f"bucket % {narrow} = 0 AND bucket % {wide} != 0")
+        .groupBy(F.expr(f"bucket - bucket % {wide}").alias("bucket"))
+        .agg(F.collect_list("key").alias("keys"))
+        .withColumn("share", F.expr(f"explode(sequence(0, {wide - 1}))"))
+    )
+    shares = packed.withColumn("share", F.pmod(F.hash("pack"), F.lit(wide)))
+    together = shares.groupBy("bucket", "share").cogroup(inner.groupBy("bucket", "share"))
+    return together.applyInArrow(lambda packs, keys: sort.send_on(packs, keys, narrow), PACKS)
+
+
+def _in_buckets(
+    passages: DataFrame, splitters: DataFrame, sort: _SuffixSort, fan_out: int
+) -> DataFrame:
+    """Packs of suffixes by ``bucket``. Fewer than ``fan_out`` splitters are collected."""
+    n_buckets = splitters.count() + 1
+    levels = max(1, math.ceil(math.log(n_buckets, fan_out)))
+    fan_out = min(fan_out, math.ceil(n_buckets ** (1 / levels)))
+    widths = [fan_out**level for level in reversed(range(levels))]
+    top = [key for (key,) in splitters.where(f"bucket % {widths[0]} = 0").select("key").collect()]
+    packed = passages.mapInArrow(lambda rows: sort.send(rows, top, widths[0]), PACKS)
+    for wide, narrow in pairwise(widths):
+        packed = _narrowed(packed, splitters, sort, wide, narrow)
+    return packed
 
 
 def remove_repeated_bytes(
-    docs: DataFrame, length: int = 50, bucket_suffixes: int = 1 << 17
+    docs: DataFrame, length: int = 50, bucket_suffixes: int = 1 << 17, fan_out: int = FAN_OUT
 ) -> DataFrame:
     """Remove each byte inside ``length`` consecutive bytes that an earlier document also has.
 
     Returns ``doc_id``, ``n_bytes``, ``n_removed``, the ``removed`` runs of bytes and the ``kept``
-    bytes. A task sorts about ``bucket_suffixes`` suffixes at a time.
+    bytes. A task sorts about ``bucket_suffixes`` suffixes at a time, and sends suffixes to at most
+    ``fan_out`` ranges.
     """
     windows = Windows(length, max(1, length // 2, length - 200), of_words=False)
     sort = _SuffixSort(windows)
     with Steps(docs.sparkSession) as steps:
         passages, places = candidate_passages(steps, docs, windows)
         passages = passages.select("passage", "first_doc", "content")
-        splitters = _splitters(passages, sort, bucket_suffixes)
-        packed = passages.mapInArrow(lambda rows: sort.send(rows, splitters), PACKS)
-        buckets = packed.groupBy("bucket")
+        splitters = _splitters(steps, passages, sort, bucket_suffixes)
+        packed = _in_buckets(passages, splitters, sort, fan_out)
+        borders = splitters.selectExpr("explode(array(bucket - 1, bucket)) AS bucket", "key")
+        buckets = packed.groupBy("bucket").cogroup(borders.groupBy("bucket"))
         findings = steps.store(
-            buckets.applyInArrow(lambda packs: sort.compare(packs, splitters), FINDINGS)
+            buckets.applyInArrow(lambda packs, keys: sort.compare(packs, keys), FINDINGS)
         )
 
         asked = findings.where(F.col("window").isNotNull())
