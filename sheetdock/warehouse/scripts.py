@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from sheetdock.scratch import hadoop_path
@@ -24,17 +24,26 @@ _QUERY = re.compile(r"[\s(]*(SELECT|WITH|VALUES|FROM)\b", re.IGNORECASE)
 _ADDS_ROWS = re.compile(
     r"\b(INSERT(?!\s+OVERWRITE)|MERGE\s+INTO|UPDATE|LOAD\s+DATA|EXECUTE|CALL)\b", re.IGNORECASE
 )
+# Key words before the name of a table that loses its rows, and before that of a new table.
+_REPLACES = re.compile(
+    r"\b(?:INSERT\s+OVERWRITE(?:\s+TABLE)?|(?:DROP|TRUNCATE|REPLACE)\s+TABLE(?:\s+IF\s+EXISTS)?"
+    r"|DELETE\s+FROM|ALTER\s+TABLE(?=.*\b(?:RENAME\s+TO|DROP|SET\s+LOCATION)\b))\s+([\w.]+)",
+    re.IGNORECASE | re.DOTALL,
+)
+_CREATES = re.compile(r"\b(?:CREATE|REPLACE)\s+TABLE\s+(?!IF\s)([\w.]+)", re.IGNORECASE)
+_READS = re.compile(r"\b(?:FROM|(?:AS|ALL|UNION)\s+TABLE)\b(.*)", re.IGNORECASE | re.DOTALL)
+_IDENTIFIER = r"\bIDENTIFIER\s*\(([^()]*)\)"
 
 
 class ScriptError(RuntimeError):
     """A statement failed. Those before it have run and keep their effect; the rest have not.
 
-    ``has_added_rows`` says whether running the script again could double what they did.
+    ``is_half_done`` says whether running the script again could double rows or lose some.
     """
 
-    def __init__(self, statement_no: int, cause: Exception, has_added_rows: bool):
+    def __init__(self, statement_no: int, cause: Exception, is_half_done: bool):
         super().__init__(f"Statement {statement_no} failed: {cause}")
-        self.statement_no, self.has_added_rows = statement_no, has_added_rows
+        self.statement_no, self.is_half_done = statement_no, is_half_done
 
 
 def script_variables(db_prefix: str, user: str) -> dict[str, str]:
@@ -88,6 +97,55 @@ def statements(script: str) -> list[str]:
     return [piece.strip() for piece in _STATEMENT.findall(script) if _code(piece).strip()]
 
 
+def _with_plain_names(text: str, variables: Mapping[str, str]) -> str:
+    """The text's code in lower case, with quoted, bound and substituted names spelled out."""
+
+    def plain(match: re.Match) -> str:
+        if match[1] is not None:
+            parts = re.findall(rf":(\w+)|({_QUOTED})", match[1])
+            return " " + "".join(variables.get(name, quoted[1:-1]) for name, quoted in parts)
+        return match[0] if match[0].startswith("`") else " "
+
+    text = _VARIABLE.sub(lambda match: variables.get(match[1].lower(), ""), text)
+    text = re.sub(f"{_COMMENT}|{_QUOTED}|{_IDENTIFIER}", plain, text, flags=re.I | re.DOTALL)
+    return text.replace("`", "").lower()
+
+
+def _is_among(table: str, names: Iterable[str]) -> bool:
+    """Whether one of the names may mean this table. One without a database may be in any."""
+    return any(f".{a}".endswith(f".{b}") for n in names for a, b in ((table, n), (n, table)))
+
+
+def _replaces_its_input(code: str) -> bool:
+    """Whether statements replace or remove a table whose earlier rows they have read.
+
+    Scripts append in this way where a table can't be read while it is written: they copy the
+    target together with the staged rows, and write the copy back or swap the two. A second run
+    would start from the changed target. Tables that a script has created itself don't count. This
+    goes by names, so it can't see a table behind a view that was defined elsewhere.
+    """
+    read, own = set(), set()
+    for statement in code.split(";"):
+        for sources in _READS.findall(_REPLACES.sub(" AS ", statement)):
+            read |= set(re.findall(r"[\w.]+", sources)) - own
+        if any(_is_among(table, read) for table in _REPLACES.findall(statement)):
+            return True
+        own.update(_CREATES.findall(statement))
+    return False
+
+
+def _is_half_done(begun: list[str], error: Exception, variables: Mapping[str, str]) -> bool:
+    """Whether it is unsafe to run again the statements of which the last has failed."""
+    *finished, failed = (_with_plain_names(statement, variables) for statement in begun)
+    if _COMPOUND.match(failed):
+        finished.append(failed)
+    if any(map(_ADDS_ROWS.search, finished)):
+        return True
+    # An append that fails leaves nothing, but an overwrite has emptied its table once it runs.
+    has_run = not _COMPOUND.match(failed) and not isinstance(error, AnalysisException | ValueError)
+    return _replaces_its_input(";".join([*finished, failed] if has_run else finished))
+
+
 def run_script(spark: SparkSession, script: str, variables: Mapping[str, str]) -> int:
     """Run a script's statements in order, stop at the first that fails, and return their number.
 
@@ -112,8 +170,6 @@ def run_script(spark: SparkSession, script: str, variables: Mapping[str, str]) -
             if _QUERY.match(code) and result.columns:
                 result.write.format("noop").mode("append").save()
         except (PySparkException, Py4JJavaError, ValueError) as error:
-            # A statement that fails leaves nothing, unless it is made of several.
-            with_effect = pieces[: statement_no if _COMPOUND.match(code) else statement_no - 1]
-            has_added_rows = any(_ADDS_ROWS.search(_code(done)) for done in with_effect)
-            raise ScriptError(statement_no, error, has_added_rows) from error
+            is_half_done = _is_half_done(pieces[:statement_no], error, variables)
+            raise ScriptError(statement_no, error, is_half_done) from error
     return len(pieces)
