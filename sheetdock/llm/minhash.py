@@ -115,6 +115,33 @@ def list_shingles(
         yield pa.record_batch({"node": nodes, "shingle": np.concatenate(sets).view(np.int64)})
 
 
+def rank_common_shingles(
+    batches: Iterator[pa.RecordBatch], similarity: Similarity, common: pa.Table
+) -> Iterator[pa.RecordBatch]:
+    """Per ``node`` the number of its shingles that are ``common``, and its other, ``rare`` ones.
+
+    A token's ``rest`` counts the text's common shingles from the commonest up to its own. Each
+    ``token`` is returned whose rest is enough of the set to link it.
+    """
+    common = common.sort_by([("n_holders", "descending"), ("token", "ascending")])
+    tokens = common["token"].to_numpy()
+    known, places = np.unique(common["shingle"].to_numpy().view(np.uint64), return_index=True)
+
+    def ranked(shingles: np.ndarray) -> tuple:
+        found = np.searchsorted(known, shingles)
+        is_common = found < np.searchsorted(known, shingles, "right")
+        held = tokens[np.sort(places[found[is_common]])]
+        rests = np.append(run_starts(held), len(held))[1:]
+        rests = rests[similarity.is_reached(rests, len(shingles))]
+        return len(held), held[rests - 1], rests, shingles[~is_common].view(np.int64)
+
+    for chunk in in_chunks(batches, "text"):
+        n_common, *lists = zip(*map(ranked, similarity.shingle_sets(chunk["text"])))
+        lists = [pa.array(values, pa.list_(pa.int64())) for values in lists]
+        names = ["node", "n_common", "token", "rest", "rare"]
+        yield pa.record_batch([chunk["node"], pa.array(n_common), *lists], names)
+
+
 def link_block(block: pa.Table, similarity: Similarity) -> pa.Table:
     """Return ``node`` and ``root`` for the components that the block connects: a forest.
 

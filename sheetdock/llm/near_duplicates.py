@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from sheetdock.llm.columns import keyed_rows, row_key, whole_text
 from sheetdock.llm.components import connected_components
-from sheetdock.llm.minhash import Similarity, link_block, list_shingles, sign
+from sheetdock.llm.minhash import Similarity, link_block, list_shingles, rank_common_shingles, sign
 from sheetdock.llm.steps import Steps, bucket_count, store_result, total_of
 from sheetdock.operators.joins import join_summary
 
@@ -38,6 +38,9 @@ DOCUMENT_WEIGHT = 300
 CELL_WEIGHT = 200_000
 # A list that has less than this share of the weight of the cells it touches gets cells of its own.
 THIN_SHARE = 0.25
+# Shingles with more holders than this are ranked in the tasks, which are sent at most so many.
+FEW_HOLDERS = 64
+MOST_COMMON = 1 << 18
 
 
 def _first_key(name: str) -> Column:
@@ -112,6 +115,33 @@ def _compare(
     )
 
 
+def _ranked_tokens(steps: Steps, members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Per ``node`` and ``token`` the ``rest``: its shared shingles that are at least as common.
+
+    Near copies all hold the same common shingles, and a join would make a row for each copy and
+    shingle. So those are ranked in the task that has the text, which leaves out the tokens whose
+    rest is too small for a link. All other shingles are joined to their counts.
+    """
+    holders = F.count("*").alias("n_holders"), F.bit_xor(F.xxhash64("node")).alias("token")
+    counted = _shingles(members, similarity).groupBy("shingle").agg(*holders)
+    shared = steps.store(counted.where("n_holders > 1"))
+    is_common = F.col("n_holders") > max(FEW_HOLDERS, total_of(shared, "n_holders") // MOST_COMMON)
+    rank = partial(
+        rank_common_shingles, similarity=similarity, common=shared.where(is_common).toArrow()
+    )
+    split = members.select("node", "text").mapInArrow(
+        rank,
+        "node bigint, n_common bigint, token array<bigint>, rest array<bigint>, rare array<bigint>",
+    )
+    split = steps.store(split)
+
+    commonest_first = Window.partitionBy("node").orderBy(F.desc("n_holders"), "token")
+    rest = (F.col("n_common") + F.count("*").over(commonest_first)).alias("rest")
+    rare = split.select("node", "n_common", F.explode("rare").alias("shingle"))
+    ranked = rare.join(shared, "shingle").select("node", "token", rest).distinct()
+    return ranked.union(split.select("node", F.inline(F.arrays_zip("token", "rest"))))
+
+
 def _rare_shingle_lists(steps: Steps, members: DataFrame, similarity: Similarity) -> DataFrame:
     """Lists of ``token`` and ``node`` such that any two similar members are together in one.
 
@@ -120,14 +150,8 @@ def _rare_shingle_lists(steps: Steps, members: DataFrame, similarity: Similarity
     member whose own rest is enough for a set of its size. Shingles with the same holders, such as
     those of one phrase, share a token.
     """
-    shingles = _shingles(members, similarity)
-    holders = F.count("*").alias("n_holders"), F.bit_xor(F.xxhash64("node")).alias("token")
-    shared = steps.store(shingles.groupBy("shingle").agg(*holders).where("n_holders > 1"))
-    commonest_first = Window.partitionBy("node").orderBy(F.desc("n_holders"), "token")
-    ranked = shingles.join(shared, "shingle").select(
-        "node", "token", F.count("*").over(commonest_first).alias("rest")
-    )
-    sized = ranked.distinct().join(members.select("node", "n_shingles"), "node")
+    ranked = _ranked_tokens(steps, members, similarity)
+    sized = ranked.join(members.select("node", "n_shingles"), "node")
     rest, size = F.col("rest"), F.col("n_shingles")
     prefixes = steps.store(sized.where(similarity.is_reached(rest, size)))
 

@@ -116,6 +116,51 @@ def test_the_work_on_form_letters_grows_with_their_number(spark, monkeypatch):
     assert seated[3000] < 8 * 3000 and seated[6000] < 2.2 * seated[3000]
 
 
+def near_copies(count):
+    """Copies of one text with a few words replaced, some too many to be linked with any other."""
+    rng, original = random.Random(4), prose(1, 120).split()
+    for i in range(count):
+        edited = list(original)
+        for place in rng.sample(range(120), rng.choice([1, 1, 1, 2, 3])):
+            edited[place] = f"edit{i}"
+        yield i, " ".join(edited)
+
+
+def count_joined_shingles(spark, monkeypatch) -> list[int]:
+    """A list that gets the number of rows of each join on shingles from now on."""
+    frame, sizes = type(spark.range(0)), []
+    join = frame.join
+
+    def counting(left, right, on=None, how=None):
+        joined = join(left, right, on, how)
+        if isinstance(on, str) and on == "shingle":
+            sizes.append(joined.count())
+        return joined
+
+    monkeypatch.setattr(frame, "join", counting)
+    return sizes
+
+
+def test_the_shingles_that_near_copies_all_hold_are_not_joined(spark, monkeypatch):
+    rows, joined = list(near_copies(300)), count_joined_shingles(spark, monkeypatch)
+    groups = group_near_duplicates(documents(spark, rows), Similarity(0.85), 20_000)
+    assert bag(groups) == Counter(exact_groups(rows, "0.85"))
+    assert joined and sum(joined) < len(rows)
+
+
+def test_lists_are_the_same_however_many_shingles_count_as_common(spark, monkeypatch):
+    texts = [text for _, text in [*form_letters(100, 4), *near_copies(60)]]
+    rows = [(node, text, len(shingles(text))) for node, text in enumerate(texts)]
+    members = spark.createDataFrame(rows, "node long, text string, n_shingles long")
+    lists = []
+    for few_holders, most_common in (len(rows), 1 << 18), (1, 1 << 18), (1, 400):
+        monkeypatch.setattr(near_duplicates, "FEW_HOLDERS", few_holders)
+        monkeypatch.setattr(near_duplicates, "MOST_COMMON", most_common)
+        with Steps(spark) as steps:
+            lists.append(bag(near_duplicates._rare_shingle_lists(steps, members, Similarity(0.85))))
+    assert lists[0] and lists[0] == lists[1] == lists[2]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert group_near_duplicates(documents(spark, [])).collect() == []
 
