@@ -7,6 +7,7 @@ from sheetdock.llm import jobs, mixing
 from sheetdock.llm.steps import store_result
 from sheetdock.llm.token_shards import TokenShards
 from tests.llm.corpus import bag, documents, odd_rows, prose
+from tests.llm.test_near_duplicates import count_joined_shingles, exact_groups, near_copies
 
 LEAK = prose(50, 30)
 
@@ -39,6 +40,14 @@ def test_each_stage_removes_what_it_is_for(spark, tmp_path):
     assert bag(shards.documents(with_ids=False)) == bag(written.drop("shards"))
 
 
+def test_a_crowd_of_near_copies_is_dropped_without_joining_its_shingles(spark, monkeypatch):
+    rows, joined = list(near_copies(700)), count_joined_shingles(spark, monkeypatch)
+    kept = corpus_pipeline.drop_near_duplicates(spark, documents(spark, rows), "")
+    firsts = {first for *_, first in exact_groups(rows, "0.8")}
+    assert bag(kept, "doc_id") == Counter((first,) for first in firsts)
+    assert joined and sum(joined) < len(rows)
+
+
 def test_every_prefix_of_the_tokens_holds_the_sources_in_proportion(spark, tmp_path):
     rows = [(i, prose(i, 50), "en", f"source{i // 40}") for i in range(120)]
     written = corpus_pipeline.write_tokens(spark, documents(spark, rows + rows[:40]), str(tmp_path))
